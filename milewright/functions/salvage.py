@@ -1,0 +1,48 @@
+"""Pick the complete objects out of damaged JSON, which Spark's own parser can only accept or reject as a whole."""
+
+import json
+import re
+from collections.abc import Iterator
+from contextlib import suppress
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def complete_objects(document: Column) -> Column:
+    """The text of every object that is finished before a document's end or its first syntax error.
+
+    An object counts if it is a top-level value or an element of a top-level array, closed or not. The helpers are
+    local functions so that they travel with the task, and executors need no copy of this package.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def values_of(text: str) -> Iterator[str]:
+        decoder = json.JSONDecoder(parse_int=str, parse_constant=refuse)
+        position, in_array, after_element = 0, False, False
+        while (position := _SPACE.match(text, position).end()) < len(text):
+            if text[position] == ("]" if in_array else "["):
+                position, in_array, after_element = position + 1, not in_array, False
+                continue
+            if after_element:
+                if text[position] != ",":
+                    return
+                position = _SPACE.match(text, position + 1).end()
+            start, position = position, decoder.raw_decode(text, position)[1]
+            after_element = in_array
+            yield text[start:position]
+
+    def objects_of(text: str | None) -> Iterator[str]:
+        with suppress(ValueError, RecursionError):
+            yield from (value for value in values_of(text or "") if value.startswith("{"))
+
+    @F.arrow_udf("array<string>")
+    def scan(documents: pa.Array) -> pa.Array:
+        return pa.array([list(objects_of(text)) for text in documents.to_pylist()], pa.list_(pa.string()))
+
+    return scan(document)

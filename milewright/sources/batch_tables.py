@@ -1,0 +1,117 @@
+"""Parquet tables that grow by numbered batches, one folder per batch.
+
+Writing a batch again replaces its folder, and readers skip folders whose write never finished. A job that redoes
+its last batch after a failure therefore neither loses nor doubles a row.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from milewright.sources import filesystem
+from milewright.sources.tables import write_table
+
+_BATCH = "batch"
+_REMOVED = "removed"
+
+
+class AppendTable:
+    """A table to which every batch adds rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        self.schema = _as_struct(schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch and read it back."""
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return write_table(typed, self._folder(batch_id))
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The finished batches in order, optionally only those numbered below ``before``."""
+        markers = filesystem.glob(self.spark, f"{self.path}/{_BATCH}=*/_SUCCESS")
+        finished = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(batch_id for batch_id in finished if before is None or batch_id < before)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those numbered below ``before``."""
+        return self.read_batches(self.batch_ids(before)).drop(_BATCH)
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, each with its number in a ``batch`` column."""
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        if not batch_ids:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{_BATCH}={batch_id}"
+
+
+class KeyedTable:
+    """A table with one current row per key, in which null is a key like any other.
+
+    A batch writes only the rows that it changes. Every ``snapshot_every`` batches the changes are folded into a full
+    snapshot, so a reader never merges more than that many folders. Superseded folders are left to the storage's
+    retention rules.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 30
+    ):
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        with_flag = StructType([*self._snapshots.schema, StructField(_REMOVED, BooleanType())])
+        self._changes = AppendTable(spark, f"{path}/changes", with_flag)
+
+    def next_batch_id(self) -> int:
+        """The number after that of the last finished batch, or 0 for a new table."""
+        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=-1) + 1
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make these rows the whole table."""
+        self._snapshots.append(rows, batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int, removed_keys: DataFrame | None = None) -> None:
+        """Insert or replace rows, and take out ``removed_keys``. A key may occur only once among the two."""
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if removed_keys is not None:
+            removals = removed_keys.select(*self.keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._changes.append(changes, batch_id)
+        _, change_ids = self._layers(before=batch_id + 1)
+        if len(change_ids) >= self.snapshot_every:
+            self.replace(self.read(before=batch_id + 1), batch_id)
+
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a batch.
+
+        ``narrow`` drops unwanted keys ahead of the merge. It may only look at key columns.
+        """
+        snapshot_ids, change_ids = self._layers(before)
+        snapshot = self._snapshots.read_batches(snapshot_ids).drop(_BATCH)
+        changes = self._changes.read_batches(change_ids)
+        if narrow and snapshot_ids:
+            snapshot = narrow(snapshot)
+        if narrow and change_ids:
+            changes = narrow(changes)
+        if len(change_ids) > 1:
+            values = F.struct(*[name for name in changes.columns if name not in self.keys])
+            changes = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("row")).select(*self.keys, "row.*")
+        untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED))
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the changes made since."""
+        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
+        folded = max(snapshot_ids, default=-1)
+        return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > folded]
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
