@@ -52,16 +52,17 @@ def promo_results(stored: DataFrame, return_days: tuple[int, int] = (30, 120)) -
         .groupBy("promo_code", "customer_id")
         .agg(F.min("transaction_date").alias("first_use"), *sums)
     )
-    flights = days.select(F.col("customer_id").alias("flyer"), F.col("transaction_date").alias("flown_on")).distinct()
-    returns = flights.where(
-        (F.col("flyer") == F.col("customer_id").outer())
-        & F.date_diff("flown_on", F.col("first_use").outer()).between(*return_days)
-    )
-    return (
-        users.withColumn("returned", returns.exists())
-        .groupBy("promo_code")
-        .agg(*sums, F.count("*").alias("members"), F.count_if("returned").alias("returning_members"))
-        .select("promo_code", "uses", "members", "bonus_points", "earned_points", "returning_members")
+    flights = days.select("customer_id", "transaction_date").distinct().toDF("flyer", "flown_on")
+    is_return = (F.col("flyer") == F.col("customer_id")) & F.date_diff("flown_on", "first_use").between(*return_days)
+    returning = users.join(flights, is_return, "left_semi").groupBy("promo_code").count()
+    codes = users.groupBy("promo_code").agg(*sums, F.count("*").alias("members"))
+    return codes.join(returning, "promo_code", "left").select(
+        "promo_code",
+        "uses",
+        "members",
+        "bonus_points",
+        "earned_points",
+        F.zeroifnull("count").alias("returning_members"),
     )
 
 

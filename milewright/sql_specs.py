@@ -1,7 +1,8 @@
 """The plain SQL that states what each exact job returns.
 
 A job's statement lies beside its code as ``sql/NAME.sql``, in DuckDB's dialect and without regard for scale. The tests
-hold the Spark plans to these statements. A file can build on others by naming them in a ``-- uses:`` line.
+hold the Spark plans to these statements. A line such as ``-- uses: split_log_records AS texts, parsed_texts`` makes
+other files available as common table expressions, each of which can read those before it.
 """
 
 import re
@@ -11,7 +12,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statements(*more_folders: Path) -> dict[str, str]:
-    """Every statement of the package, and of any further folders, by name and ready to run over the input tables."""
+    """Every statement of the package, and of any further folders, by name and with the files that it uses."""
     files = [path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")]
     texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
@@ -19,7 +20,8 @@ def statements(*more_folders: Path) -> dict[str, str]:
         uses = _USES.search(texts[name])
         if not uses:
             return texts[name]
-        parts = ",\n".join(f"{used} AS (\n{complete(used)})" for used in uses[1].split(", "))
+        aliased = [use.split(" AS ") for use in uses[1].split(", ")]
+        parts = ",\n".join(f"{names[-1]} AS (\n{complete(names[0])})" for names in aliased)
         return f"WITH {parts}\nSELECT * FROM (\n{texts[name]})\n"
 
     return {name: complete(name) for name in texts}
