@@ -4,16 +4,16 @@
 a partial result, so the functions here check the syntax with a schema that no value can violate.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-
-# Put at the start of every string before decoding, to tell the string "12" from the number 12 afterwards.
-_STRING_TAG = "'"
+_AS_TEXTS = "map<string,string>"
 
 
 def decode(text: Column, schema: DataType | str) -> Column:
@@ -21,19 +21,15 @@ def decode(text: Column, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def is_single_value(text: Column) -> Column:
-    """True where the text is exactly one well-formed JSON value.
+def is_object(text: Column) -> Column:
+    """True where the text is exactly one well-formed JSON object; never null.
 
     The text goes into an array ahead of its own hash, which is read as the second element in that case only.
     """
-    seal = F.xxhash64(text).cast("string")
-    values = decode(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return F.get(values, 1).eqNullSafe(seal)
-
-
-def is_object(text: Column) -> Column:
-    """True where the text is exactly one well-formed JSON object; never null."""
-    return text.rlike(r"\A\s*\{") & is_single_value(text)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    second = F.get(decode(sealed, "array<struct<_seal: bigint>>"), 1)
+    return text.rlike(r"\A\s*\{") & second["_seal"].eqNullSafe(seal)
 
 
 def decode_object(text: Column, schema: StructType | str) -> Column:
@@ -61,30 +57,34 @@ def document_objects(document: Column, schema: StructType) -> Column:
     )
 
 
+def may_continue(document: Column) -> Column:
+    """False only if nothing follows a document's first value, given that this is a well-formed object or array.
+
+    Within one value, a closing bracket is followed by a comma or another closing bracket, unless it is in a string.
+    """
+    return document.rlike(r"[\]}]\s*+[^,\]}]")
+
+
 def object_members(text: Column) -> Column:
     """The members of a well-formed JSON object as an array of ``(key, json_type, value)``, in written order.
 
-    ``value`` is the decoded text of a string, null for a JSON null, and compact JSON for anything else.
+    ``value`` is the decoded text of a string, null for a JSON null, and compact JSON for anything else. That makes
+    the string ``"12"`` look like the number 12, so types are read from a copy with a space after every quote.
     """
 
-    def describe(entry: Column) -> Column:
-        raw = entry["value"]
-        is_string = raw.startswith(_STRING_TAG)
+    def describe(entry: Column, spaced: Column) -> Column:
         json_type = (
-            F.when(raw.isNull(), "null")
-            .when(is_string, "string")
-            .when(raw.startswith("{"), "object")
-            .when(raw.startswith("["), "array")
-            .when(raw.isin("true", "false"), "boolean")
+            F.when(spaced.isNull(), "null")
+            .when(spaced.startswith(" "), "string")
+            .when(spaced.startswith("{"), "object")
+            .when(spaced.startswith("["), "array")
+            .when(spaced.isin("true", "false"), "boolean")
             .otherwise("number")
         )
-        untagged = F.regexp_replace(raw, f'"{_STRING_TAG}({_STRING_BODY}")', '"$1')
-        value = F.when(is_string, F.substr(raw, F.lit(2))).otherwise(untagged)
-        key = F.substr(entry["key"], F.lit(2))
-        return F.struct(key.alias("key"), json_type.alias("json_type"), value.alias("value"))
+        return F.struct(entry["key"].alias("key"), json_type.alias("json_type"), entry["value"].alias("value"))
 
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY}")', f'"{_STRING_TAG}$1')
-    return F.transform(F.map_entries(decode(tagged, "map<string,string>")), describe)
+    spaced_values = F.map_values(decode(F.replace(text, F.lit('"'), F.lit('" ')), _AS_TEXTS))
+    return F.zip_with(F.map_entries(decode(text, _AS_TEXTS)), spaced_values, describe)
 
 
 def distinct_members(text: Column) -> Column:
@@ -97,8 +97,7 @@ def distinct_members(text: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_only)
 
-    # The one-element array binds the members to a name, so that the object is decoded once.
-    return F.transform(F.array(object_members(text)), drop_overridden)[0]
+    return _let(object_members(text), drop_overridden)
 
 
 def member(members: Column, key: str) -> Column:
@@ -106,10 +105,14 @@ def member(members: Column, key: str) -> Column:
     return F.try_element_at(F.filter(members, lambda found: found["key"] == key), F.lit(-1))
 
 
-def member_json(found: Column) -> Column:
-    """A member's value as JSON text; ``null`` if the member is absent."""
-    quoted = F.regexp_extract(F.to_json(F.array(found["value"])), r"(?s)\[(.*)\]", 1)
-    return F.when(found["json_type"] == "string", quoted).otherwise(F.coalesce(found["value"], F.lit("null")))
+def member_json(members: Column, key: str) -> Column:
+    """The value of an object's member as JSON text; ``null`` if the member is absent."""
+
+    def as_json(found: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(found["value"])), r"(?s)\[(.*)\]", 1)
+        return F.when(found["json_type"] == "string", quoted).otherwise(F.coalesce(found["value"], F.lit("null")))
+
+    return _let(member(members, key), as_json)
 
 
 def value_at(members: Column, path: str, default: str | None = None) -> Column:
@@ -119,19 +122,24 @@ def value_at(members: Column, path: str, default: str | None = None) -> Column:
     a JSON null gives null.
     """
 
-    def enter(parent: Column) -> Column:
-        return object_members(F.when(parent["json_type"] == "object", parent["value"]))
+    def text_if_object(parent: Column) -> Column:
+        return F.when(parent["json_type"] == "object", parent["value"])
 
     def value_or_default(found: Column) -> Column:
         return F.when(found.isNull(), F.lit(default)).otherwise(found["value"])
 
     *parents, leaf = path.split(".")
     for key in parents:
-        members = F.transform(F.array(member(members, key)), enter)[0]
-    return F.transform(F.array(member(members, leaf)), value_or_default)[0]
+        members = object_members(_let(member(members, key), text_if_object))
+    return _let(member(members, leaf), value_or_default)
 
 
 def shape_of(text: Column) -> Column:
     """Well-formed JSON with every string value emptied and every number set to 0, leaving only keys and types."""
     no_strings = F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
     return F.regexp_replace(no_strings, rf'\G(?<kept>(?:"{_STRING_BODY}"|[^"\d-]++)*+)[-+.\deE]++', "${kept}0")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

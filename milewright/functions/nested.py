@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milewright.functions.values import loose_date
+from milewright.functions.values import at_path, loose_date
 from milewright.schema import FIELDS, JSON_FEED, NESTED_EXTRAS, NESTED_PATHS
 
 
@@ -29,7 +29,5 @@ def nested_transaction(record: Column) -> list[Column]:
 
 
 def _field(record: Column, name: str) -> Column:
-    value = record
-    for step in NESTED_PATHS[name].split("."):
-        value = value[step]
+    value = at_path(record, NESTED_PATHS[name])
     return loose_date(value) if name == "transaction_date" else value

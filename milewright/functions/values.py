@@ -31,6 +31,19 @@ def present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def at_path(struct: Column, path: str) -> Column:
+    """The field at a dotted path below a struct."""
+    return reduce(Column.getField, path.split("."), struct)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value for a ``select`` or ``withColumn``, as a column that the optimizer cannot see through.
+
+    Without this, a filter on a costly column is pushed below the projection, and both compute it.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))
@@ -56,6 +69,12 @@ def month_of(moment: str) -> Column:
     return F.trunc(F.col(moment).cast("date"), "month")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp as the time in UTC without a zone, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("microsecond", F.unix_micros(instant), epoch)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one timestamp to a later one, whatever the session's time zone."""
     return (end - start).cast("bigint")

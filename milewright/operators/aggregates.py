@@ -20,11 +20,13 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *others
     return _unpack(rows.groupBy(*keys).agg(greatest, *others))
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: ``row_count``, ``distinct_values``, ``top_value`` and its ``top_count``. Ties go to the least value."""
-    counts = rows.groupBy(*keys, value).count().withColumn("rarity", -F.col("count"))
+def most_frequent(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key: ``row_count``, ``distinct_values``, ``top_value`` and its ``top_count``. Ties go to the least value.
+
+    ``counts`` is a histogram as ``groupBy(*keys, value).count()`` makes it.
+    """
     sizes = (F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))
-    return first_row(counts, keys, ["rarity", value], *sizes).select(
+    return first_row(counts.withColumn("rarity", -F.col("count")), keys, ["rarity", value], *sizes).select(
         *keys, "row_count", "distinct_values", F.col(value).alias("top_value"), F.col("count").alias("top_count")
     )
 
@@ -38,20 +40,19 @@ def exact_percentiles(
     it. Positions are summed within blocks of 65,536 neighbouring values and then across blocks, so for 32-bit values
     no window holds more than 65,536 rows, however large a key is.
     """
-    blocked = counts.withColumns({"_key": F.struct(*keys), "_block": F.shiftright(value, _BLOCK_BITS)})
-    per_key = Window.partitionBy("_key")
+    blocked = counts.withColumn("_block", F.struct(*keys, F.shiftright(value, _BLOCK_BITS).alias("_number")))
+    per_key = Window.partitionBy(*[F.col("_block")[name] for name in keys])
     blocks = (
-        blocked.groupBy("_key", "_block")
+        blocked.groupBy("_block")
         .agg(F.sum("count").alias("size"))
         .select(
-            "_key",
             "_block",
             (F.sum("size").over(per_key.orderBy("_block")) - F.col("size")).alias("_before"),
             F.sum("size").over(per_key).alias("_total"),
         )
     )
-    within_block = F.sum("count").over(Window.partitionBy("_key", "_block").orderBy(value))
-    placed = blocked.join(blocks, ["_key", "_block"]).withColumn("_position", F.col("_before") + within_block)
+    within_block = F.sum("count").over(Window.partitionBy("_block").orderBy(value))
+    placed = blocked.join(blocks, "_block").withColumn("_position", F.col("_before") + within_block)
     picks = [
         F.min(F.when(F.col("_position") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

@@ -3,22 +3,22 @@
 Each pass is stored in the shared scratch folder, so plans stay short and a lost executor costs part of one pass.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from milewright.operators.joins import lookup_join
+from milewright.operators.joins import lookup_join, pair_join
 from milewright.schema import struct_of
 from milewright.session import shuffle_partitions, task_rows
 from milewright.sources.scratch import materialize
 
-_RANK_STEPS_PER_PASS = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of an undirected graph its component's least node and size: ``component``, ``size``.
@@ -48,61 +48,112 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The PageRank of every ``node`` along edges with a positive ``weight``. The ranks sum to 1.
+    """The PageRank of every ``node`` along a stored table of edges with a positive ``weight``. The ranks sum to 1.
 
-    Nodes without outgoing edges share their rank evenly with all nodes. Passes of several steps run until one moves
-    the ranks by less than ``tolerance`` in total.
+    Nodes without outgoing edges share their rank evenly with all nodes. The ranks are then proportional to the
+    solution of ``score = 1 + damped inflow`` (Del Corso, Gulli and Romani, 2005), which is found block by block: a
+    task solves the equations of one block of nodes exactly, taking the inflow from other blocks from the pass before.
+    Passes run until the ranks are off by less than ``tolerance`` in total, so a single block needs only one.
     """
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    outflow = nodes.join(edges.groupBy("src").agg(F.sum("weight").alias("outflow")), "src", "left")
-    shares = edges.join(outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("share"))
-    # A loop that carries nothing keeps a node in the sums when no edge leads to it.
-    loops = outflow.select(
-        "src", F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.col("outflow").isNull().alias("dead_end")
-    )
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
-    state = links.where(F.col("dead_end").isNotNull()).select(
-        "src", "dead_end", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")
-    )
-    while True:
-        node_count, mass, stranded, moved = state.agg(
-            F.count("*"),
-            F.sum("rank"),
-            F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
-            F.sum(F.abs(F.col("rank") - F.col("before"))),
-        ).first()
-        start = state.select("src", "dead_end", (F.col("rank") / F.lit(mass)).alias("before"))
-        ranks = start.select("src", F.col("before").alias("rank"))
-        if node_count == 0 or moved < tolerance:
-            return ranks.withColumnRenamed("src", "node")
-        floor = (1 - damping + damping * stranded / mass) / node_count
-        next_rank = (floor + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")
-        for _ in range(_RANK_STEPS_PER_PASS):
-            ranks = links.join(ranks.hint("shuffle_hash"), "src").groupBy(F.col("dst").alias("src")).agg(next_rank)
-        state = materialize(ranks.join(start, "src"))
+    block_count = max(1, math.ceil(edges.count() / task_rows(edges.sparkSession)))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(block_count))
+
+    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    share = damping * F.col("weight") / F.col("outflow")
+    links = materialize(lookup_join(edges, outflows, ["src"]).select("src", "dst", share.alias("share")))
+    inside = block_of("src") == block_of("dst")
+    inner_links = links.where(inside).withColumn("block", block_of("dst"))
+    supplied = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("supply", F.lit(1.0))
+    error = math.inf
+    while error >= tolerance * (1 - damping):
+        scores = materialize(_solve_blocks(supplied.withColumn("block", block_of("node")), inner_links))
+        supplied, error = _resupply(scores, links.where(~inside)) if block_count > 1 else (supplied, 0.0)
+    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("rank"))
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
     """The fewest edges, as ``hops``, from every ``src`` to every other ``dst`` that it can reach.
 
-    The search runs breadth first from all nodes at once. While the frontier is thin it is extended by all known paths
-    instead of single edges, which doubles the depth in each pass and makes short work of long chains.
+    If the distinct edges prove few they are broadcast, and the tasks share out the sources to search from. Otherwise
+    all searches advance together by joins.
     """
+    edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    return _hops_by_broadcast(edges) if edges.count() <= task_rows(edges.sparkSession) else _hops_by_join(edges)
+
+
+def _hops_by_broadcast(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
-    apart = F.col("src") != F.col("dst")
-    edges = materialize(edges.where(apart).select("src", "dst", F.lit(1).alias("hops")).distinct())
+    shared_edges = spark.sparkContext.broadcast(edges.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared_edges.value
+        nodes = pc.unique(pa.concat_arrays([table[end].combine_chunks() for end in ("src", "dst")]))
+        sources, targets = (pc.index_in(table[end], nodes).to_numpy() for end in ("src", "dst"))
+        for batch in batches:
+            for origin in pc.index_in(batch["src"], nodes).to_pylist():
+                hops = np.full(len(nodes), -1, np.int32)
+                frontier, depth = [origin], 0
+                while len(frontier):
+                    hops[frontier] = depth
+                    onward = targets[hops[sources] == depth]
+                    frontier, depth = onward[hops[onward] < 0], depth + 1
+                reached = np.flatnonzero(hops > 0)
+                origins = pa.repeat(nodes[origin], len(reached))
+                yield pa.record_batch({"src": origins, "dst": nodes.take(reached), "hops": hops[reached]})
+
+    origins = edges.repartition(shuffle_partitions(spark), "src").select("src").distinct()
+    return origins.mapInArrow(search, StructType([*edges.schema, *struct_of(hops=IntegerType())]))
+
+
+def _hops_by_join(edges: DataFrame) -> DataFrame:
+    """While the frontier is thin it is extended by all known paths, which doubles the depth in each pass."""
+    spark = edges.sparkSession
+    edges = edges.withColumn("hops", F.lit(1))
     target_count = edges.select("dst").distinct().count()
     paths, depth = edges, 1
     while frontier_size := (frontier := paths.where(F.col("hops") == depth)).count():
         doubling = frontier_size * target_count <= task_rows(spark) * shuffle_partitions(spark)
         onward = (paths if doubling else edges).toDF("via", "dst", "further")
-        longer = frontier.toDF("src", "via", "hops").join(onward, "via").where(apart)
+        longer = pair_join(frontier.toDF("src", "via", "hops"), onward, ["via"]).where(F.col("src") != F.col("dst"))
         longer = longer.select("src", "dst", (F.col("hops") + F.col("further")).alias("hops"))
         paths = materialize(paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
         depth += depth if doubling else 1
     return paths
 
 
+def _solve_blocks(supplied: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``score`` that equals a node's ``supply`` plus what flows in along the links of its ``block``."""
+
+    def solve(nodes: pa.Table, inner: pa.Table) -> pa.Table:
+        sources, targets = (pc.index_in(inner[end], nodes["node"]).to_numpy() for end in ("src", "dst"))
+        shares = inner["share"].to_numpy()
+        score = moving = nodes["supply"].to_numpy()
+        while moving.sum() > np.finfo(float).eps * score.sum():
+            moving = np.bincount(targets, moving[sources] * shares, len(nodes))
+            score = score + moving
+        return nodes.select(["node", "supply"]).append_column("score", pa.array(score))
+
+    schema = struct_of(node=supplied.schema["node"].dataType, supply=DoubleType(), score=DoubleType())
+    return supplied.groupBy("block").cogroup(links.groupBy("block")).applyInArrow(solve, schema)
+
+
+def _resupply(scores: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
+    """Each node's next ``supply``, given the links between blocks, and the total change as a share of all scores."""
+    inflows = (
+        links.join(scores, F.col("src") == F.col("node"))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+    )
+    state = materialize(scores.join(inflows, "node", "left").fillna({"inflow": 0.0}))
+    # At the solution the supplies exceed the inflows by 1 per node. Scaling to that saves most of the passes.
+    scale = state.agg(F.count("*") / (F.sum("supply") - F.sum("inflow"))).first()[0]
+    supply = 1 + scale * F.col("inflow")
+    change = state.agg(F.sum(F.abs(supply / scale - F.col("supply"))) / F.sum("score")).first()[0]
+    return state.select("node", supply.alias("supply")), change
+
+
 def _local_trees(ranked_edges: DataFrame) -> DataFrame:
     """Merge bounded chunks of (src, dst, rank of src, rank of dst) into trees: every ``node`` with its ``root``."""
     spark = ranked_edges.sparkSession

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milewright.functions.values import total
 from milewright.session import broadcast_bytes, shuffle_partitions, task_rows
 from milewright.sources.scratch import materialize_sized
 
 _SAMPLES_PER_TASK = 50
-_HASH_BYTES = 8
+_BYTES_PER_HASH = 32
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,8 +26,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     whose rows are salted while their lookup rows are copied to every salt.
     """
     spark = rows.sparkSession
-    lookup, size = materialize_sized(lookup)
-    if size <= broadcast_bytes(spark):
+    lookup, stored_bytes = materialize_sized(lookup)
+    if stored_bytes <= broadcast_bytes(spark) and _plain_bytes(lookup) <= broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows_per_task, tasks = task_rows(spark), shuffle_partitions(spark)
     rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
@@ -58,12 +59,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     Only the hashes of the wanted keys are broadcast, and only if they fit. Otherwise all rows are returned, so this
     saves work ahead of an exact join and never stands in for one.
     """
-    if wanted.count() * _HASH_BYTES > broadcast_bytes(rows.sparkSession):
+    if wanted.count() * _BYTES_PER_HASH > broadcast_bytes(rows.sparkSession):
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def _plain_bytes(table: DataFrame) -> int:
+    """A table's size as JSON text, which follows its size in memory however well its files are compressed."""
+    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+
+
 def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count("*").alias(name))
 

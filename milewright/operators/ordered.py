@@ -38,6 +38,8 @@ class OrderedScan:
         max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         slice_rows = max(task_rows(spark), row_count // max_slices)
         cuts = _cut_points(rows, keys, order, slice_rows, max_slices)
+        if cuts.isEmpty():
+            return cls(rows, tuple(keys), tuple(order), False)
         sliced = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col("_key"), "left").select(
             *rows.columns, _cuts_before(F.col("_cuts"), F.struct(*order), max_slices).alias(_SLICE)
         )

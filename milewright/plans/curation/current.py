@@ -34,9 +34,11 @@ def version_order(columns: Sequence[str]) -> tuple[str, ...]:
 def latest_versions(stored: DataFrame, columns: Sequence[str] = STORED_COLUMNS, *others: Column) -> DataFrame:
     """The named columns of each reference's current row, and any other aggregates over the reference's rows."""
     order = version_order(columns)
-    versions = stored.where(F.col("transaction_ref").isNotNull()).select("transaction_ref", *order)
+    # Spark sorts fastest when the first eight bytes of a key decide, and all references begin alike.
+    sort_key = F.xxhash64("transaction_ref").alias("sort_key")
+    versions = stored.where(F.col("transaction_ref").isNotNull()).select(sort_key, "transaction_ref", *order)
     unwanted = [name for name in versions.columns if name not in columns]
-    return last_row(versions, ["transaction_ref"], order, *others).drop(*unwanted)
+    return last_row(versions, ["sort_key", "transaction_ref"], order, *others).drop(*unwanted)
 
 
 def current_transactions(stored: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> DataFrame:

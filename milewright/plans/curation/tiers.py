@@ -16,7 +16,7 @@ def tier_periods(stored: DataFrame) -> DataFrame:
 
     The last word on each day counts. The windows run over those days, so the calendar bounds them for any member.
     """
-    dated = stored.where(has_member() & present("transaction_date") & extras.may_hold("tier_status"))
+    dated = stored.where(has_member() & present("transaction_date"))
     mentions = with_extras(dated.select("customer_id", "transaction_date", "loaded_at", "additional_data"), extras.tier)
     days = last_row(mentions.where(present("tier")), ["customer_id", "transaction_date"], ["loaded_at", "tier"])
 
@@ -47,11 +47,11 @@ def with_tier(transactions: DataFrame, periods: DataFrame) -> DataFrame:
 
 def member_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build each member's tier history as periods that neither overlap nor leave gaps."""
-    return tier_periods(read_stored(spark, tables_dir))
+    return tier_periods(read_stored(spark, tables_dir, spread=True))
 
 
 def tier_at_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every transaction, also those that name no tier, the tier that its member held on the day of the flight."""
     stored = read_stored(spark, tables_dir)
     transactions = stored.select("transaction_ref", "customer_id", "transaction_date", "earned_points", "source_type")
-    return with_tier(transactions, tier_periods(stored))
+    return with_tier(transactions, member_tier_history(spark, tables_dir))

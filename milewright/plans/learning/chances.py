@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions import extras
-from milewright.functions.values import has_member, total
+from milewright.functions.values import has_member, present, total
 from milewright.plans.curation.current import read_stored
+from milewright.plans.curation.enrichment import with_extras
 from milewright.plans.learning.evaluation import is_held_out, report
 from milewright.schema import JSON_FEED
 from milewright.sources.scratch import materialize
@@ -77,8 +78,7 @@ def lapse_risks(stored: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
 
 def promo_propensities(stored: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """Each member's ``propensity`` to use a code in the months from the cutoff, and whether they ``responded``."""
-    code = F.when(extras.may_hold("code_used"), extras.promo_code(extras.decode_bag(F.col("additional_data"))))
-    members = member_histories(stored, cutoff, months, uses_code=code.isNotNull())
+    members = member_histories(with_extras(stored, extras.promo_code), cutoff, months, uses_code=present("promo_code"))
     # Only the JSON feed carries codes, so its rows are a member's opportunities to have been seen using one.
     features = {
         **_activity_features(),
@@ -103,7 +103,7 @@ def promo_propensity(
     spark: SparkSession, tables_dir: str, folder: str | None = None, as_of: date = CUTOFF
 ) -> DataFrame:
     """Learn the chance that a member uses a promotion code in the next half year, and report the held-out error."""
-    propensities = promo_propensities(read_stored(spark, tables_dir), as_of)
+    propensities = promo_propensities(read_stored(spark, tables_dir, spread=True), as_of)
     report(squared_errors(propensities, "responded", "propensity"), "promo_propensity", folder)
     return propensities
 

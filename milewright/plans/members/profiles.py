@@ -29,7 +29,7 @@ def preferences(stored: DataFrame) -> DataFrame:
         F.lit(["channel", "departure", "arrival", "cabin"]), F.array(clean_channel(), *clean_route(), "cabin")
     )
     known = current.select("customer_id", F.explode(aspects).alias("aspect", "value")).where(present("value"))
-    return most_frequent(known, ["customer_id", "aspect"], "value").select(
+    return most_frequent(known.groupBy(*known.columns).count(), ["customer_id", "aspect"], "value").select(
         "customer_id",
         "aspect",
         F.col("top_value").alias("favourite"),

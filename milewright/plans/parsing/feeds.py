@@ -39,10 +39,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def landed_transactions(feeds: Feeds, grammar: LogGrammar = STANDARD_GRAMMAR) -> DataFrame:
+def landed_transactions(feeds: Feeds, grammar: LogGrammar = STANDARD_GRAMMAR, json_lines: bool = False) -> DataFrame:
     """The canonical rows of all feeds, each with its ``record_no`` and the other columns of its file."""
     return stack(
-        text_transactions(files, grammar) if feed == TEXT_FEED else json_transactions(files)
+        text_transactions(files, grammar) if feed == TEXT_FEED else json_transactions(files, json_lines)
         for feed, files in feeds.items()
     )
 

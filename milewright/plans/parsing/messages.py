@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milewright.functions import json_text
 from milewright.functions.nested import nested_fields
-from milewright.functions.values import all_of, loose_date
+from milewright.functions.values import all_of, computed_once, loose_date
 from milewright.schema import CANONICAL_COLUMNS, JSON_FEED, NESTED_EXTRAS, NESTED_PATHS, NESTED_SCHEMA
 from milewright.sources.tables import read_table
 
@@ -41,9 +41,7 @@ def normalized(messages: DataFrame) -> DataFrame:
     holders_fit = all_of(
         F.coalesce(json_text.member(members, key)["json_type"] == "object", F.lit(True)) for key in _FIELD_HOLDERS
     )
-    extras = [
-        F.concat(F.lit(f'"{key}":'), json_text.member_json(json_text.member(members, key))) for key in NESTED_EXTRAS
-    ]
+    extras = [F.concat(F.lit(f'"{key}":'), json_text.member_json(members, key)) for key in NESTED_EXTRAS]
     return (
         _with_members(messages)
         .withColumn("accepted", members.isNotNull() & holders_fit)
@@ -83,7 +81,8 @@ def json_path_lookup(
 
 def _with_members(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
-    return messages.withColumn("members", F.when(json_text.is_object(payload), json_text.object_members(payload)))
+    members = F.when(json_text.is_object(payload), json_text.object_members(payload))
+    return messages.withColumn("members", computed_once(members))
 
 
 def _nested_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,9 +69,8 @@ def promo_results(stored: DataFrame, return_days: tuple[int, int] = (30, 120)) -
 def fare_yield(stored: DataFrame) -> DataFrame:
     """Points per unit of fare for each currency and cabin, over transactions with a positive fare and known points."""
     current = current_transactions(stored, ["earned_points", "additional_data"])
-    priced = current.where(present("earned_points") & extras.may_hold("fare_paid"))
     return (
-        with_extras(priced, extras.fare_currency, extras.fare_amount, extras.cabin)
+        with_extras(current.where(present("earned_points")), extras.fare_currency, extras.fare_amount, extras.cabin)
         .where(F.col("fare_amount") > 0)
         .groupBy("fare_currency", "cabin")
         .agg(

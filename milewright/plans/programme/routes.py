@@ -39,9 +39,8 @@ def top_routes(stored: DataFrame, per_month: int = 10) -> DataFrame:
 def route_ratings(stored: DataFrame) -> DataFrame:
     """Every route with its transactions and the ratings among them, on a scale of five."""
     routed = current_transactions(stored, [*_ROUTE, "additional_data"]).where(present(*_ROUTE))
-    rated_bag = F.when(extras.may_hold("feedback_rating"), F.col("additional_data"))
     return (
-        with_extras(routed.withColumn("additional_data", rated_bag), extras.rating)
+        with_extras(routed, extras.rating)
         .groupBy(*clean_route())
         .agg(
             F.count("*").alias("transactions"),

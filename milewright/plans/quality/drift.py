@@ -54,18 +54,26 @@ def schema_drift(messages: DataFrame, declared: StructType = NESTED_SCHEMA) -> D
 
 
 def bag_profile(transactions: DataFrame) -> DataFrame:
-    """Per feed and attribute, at the top of the bag or one object down: how often it is filled, and with what."""
+    """Per feed and attribute, at the top of the bag or one object down: how often it is filled, and with what.
+
+    Most bags recur, so equal bags are counted first and each is decoded once.
+    """
     bag, top = F.col("additional_data"), F.col("top")
-    tops = transactions.select("source_type", F.explode(F.when(is_object(bag), distinct_members(bag))).alias("top"))
+    bags = transactions.groupBy("source_type", bag).count()
+    tops = bags.select("source_type", "count", F.explode(F.when(is_object(bag), distinct_members(bag))).alias("top"))
     nests = top["json_type"] == "object"
     entries = tops.select(
         "source_type",
+        "count",
         F.when(nests, top["key"]).alias("parent"),
         F.inline(F.when(nests, distinct_members(top["value"])).otherwise(F.array(top))),
     )
-    scalars = entries.where(F.col("json_type").isin("string", "number", "boolean"))
-    named = scalars.withColumn("attribute", F.concat_ws(".", "parent", "key"))
-    return most_frequent(named, ["source_type", "attribute"], "value")
+    counts = (
+        entries.where(F.col("json_type").isin("string", "number", "boolean"))
+        .groupBy("source_type", F.concat_ws(".", "parent", "key").alias("attribute"), "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    return most_frequent(counts, ["source_type", "attribute"], "value")
 
 
 def json_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def json_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extras_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the attribute bags: which keys each feed fills, how often, and with which values."""
-    return bag_profile(read_stored(spark, tables_dir, spread=True))
+    return bag_profile(read_stored(spark, tables_dir))
 
 
 def _declared_types(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from milewright.functions.grammar import LINE_LABEL, STANDARD_GRAMMAR, LogGrammar
 from milewright.functions.text import field_value, rule_outcome
-from milewright.functions.values import month_of, names_where
+from milewright.functions.values import computed_once, month_of, names_where
 from milewright.operators.joins import lookup_join
 from milewright.plans.curation.current import read_stored
 from milewright.schema import CANONICAL_SCHEMA, FIELDS
@@ -54,7 +54,7 @@ def unknown_labels(files: DataFrame, grammar: LogGrammar = STANDARD_GRAMMAR) ->
         f"(?{'i' if rule.ignore_case else ''}:{re.escape(rule.label)})" for rule in grammar.rules if rule.label
     )
     lines = files.select("file_id", "sender", "arrived_at", F.explode(F.split("content", "\n")).alias("line"))
-    labelled = lines.withColumn("label", F.regexp_extract("line", LINE_LABEL, 1))
+    labelled = lines.withColumn("label", computed_once(F.regexp_extract("line", LINE_LABEL, 1)))
     per_file = (
         labelled.where(~F.col("label").rlike(rf"\A(?:|{known})\z"))
         .groupBy("label", "file_id", "sender", "arrived_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milewright.functions.grammar import CORRECTION_STAMP
 from milewright.functions.text import text_fields
 from milewright.functions.values import names_where, present, total
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import lookup_join, narrow_to
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import latest_versions, read_stored, version_order
 from milewright.plans.parsing.feeds import landed_transactions, read_feeds
@@ -22,12 +22,14 @@ _POSITION = ("arrived_at", "file_id", "record_no")
 def repeated_references(stored: DataFrame) -> DataFrame:
     """One row per reference that was loaded more than once, with its ``kind`` and the points credited in excess.
 
-    Rows are first reduced to one per reference, member and points. Distinct members and points are then counted
-    without gathering any reference's values in one place.
+    A plain count finds the few repeated references. Their rows are reduced to one per member and points, so that
+    distinct values are counted without gathering any reference's rows in one place.
     """
     order = version_order(["earned_points"])
+    referenced = stored.where(present("transaction_ref")).select(*_KEY, *order)
+    repeated = referenced.groupBy(*_KEY).count().where(F.col("count") > 1).drop("count")
     variants = (
-        stored.where(present("transaction_ref"))
+        lookup_join(referenced, repeated, _KEY, "left_semi")
         .groupBy("transaction_ref", "customer_id", "earned_points")
         .agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"), F.max(F.struct(*order)).alias("last"))
     )

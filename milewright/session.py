@@ -20,8 +20,8 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which the library broadcasts a table."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 * 2**20)))
+    """The largest measured size, before compression, at which the library broadcasts a table."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

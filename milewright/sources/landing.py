@@ -1,11 +1,16 @@
-"""The folder layout of an ingest root, and the stream of files that land in it."""
+"""The folder layout of an ingest root, and the files that land in it."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from milewright.functions.values import in_utc
 from milewright.sources.filesystem import as_pattern
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class LandingRoot:
@@ -35,13 +40,43 @@ class LandingRoot:
         return f"{self.path.rstrip('/')}/{name}"
 
 
-def watch_files(spark: SparkSession, folder: str, remember_days: int, max_files: int | None = None) -> DataFrame:
-    """Stream every new file of a folder as one row with the whole file in ``content``.
+@dataclass(frozen=True)
+class FileSource:
+    """How the files of a folder become rows of ``file_name``, ``arrived_at`` in UTC and the whole ``content``.
+
+    Files are known by name, so each must appear complete. Empty files give no row, and bytes that are not UTF-8 are
+    replaced.
 
-    The folder need not exist yet. Files are known by name, so each must appear complete. A file that is more than
-    ``remember_days`` older than the newest one is neither read nor remembered.
+    Attributes:
+        decompress: Whether to unpack files named ``.gz``, ``.bz2`` and so on. This needs Spark's text reader, which
+            takes about four times as long to open a file.
+        max_files_per_batch: A limit that cuts a backlog into several batches.
+        remember_days: A file that is this much older than the newest one is neither read nor remembered. Lower it
+            to save memory if old files are moved away.
     """
-    reader = spark.readStream.format("text").options(wholetext=True, maxFileAge=f"{remember_days}d")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(as_pattern(folder)).withColumnRenamed("value", "content").select("content")
+
+    decompress: bool = False
+    max_files_per_batch: int | None = None
+    remember_days: int = 36_500
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The files that the folder has now."""
+        return self._load(spark.read, folder)
+
+    def watch(self, spark: SparkSession, folder: str) -> DataFrame:
+        """A stream of every file that the folder has or gets. The folder need not exist yet."""
+        reader = spark.readStream.option("maxFileAge", f"{self.remember_days}d")
+        if self.max_files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return self._load(reader, as_pattern(folder))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        if self.decompress:
+            files, content = reader.load(path, "text", wholetext=True), F.col("value")
+        else:
+            files, content = reader.load(path, "binaryFile", _BINARY_FILE), F.col("content").cast("string")
+        return files.select(
+            F.col("_metadata.file_name"),
+            in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+            F.make_valid_utf8(content).alias("content"),
+        )

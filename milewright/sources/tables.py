@@ -10,17 +10,17 @@ from milewright.sources.filesystem import as_pattern
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table.
 
-    ``spread`` is for jobs that spend their time parsing: a table with fewer splits than the cluster has cores is
+    ``spread`` is for jobs that spend their time parsing: a small table in fewer files than the cluster has cores is
     dealt out to all of them. A table large enough to keep the cluster busy is never shuffled.
     """
-    table = spark.read.parquet(_table_path(tables_dir, name))
+    table = spark.read.parquet(table_path(tables_dir, name))
     return _deal_out(table) if spread and _leaves_cores_idle(table) else table
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Follow a table as a stream: first the files that it has, then every file that is added."""
     table = read_table(spark, tables_dir, name)
-    stream = spark.readStream.schema(table.schema).parquet(as_pattern(_table_path(tables_dir, name)))
+    stream = spark.readStream.schema(table.schema).parquet(as_pattern(table_path(tables_dir, name)))
     return _deal_out(stream) if spread and _leaves_cores_idle(table) else stream
 
 
@@ -30,12 +30,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _table_path(tables_dir: str, name: str) -> str:
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a folder of tables keeps the named one."""
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
-    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+    """Spark cuts a small file into one split per core, but its one row group still goes to a single task."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.rdd.getNumPartitions() < 2 * cores and len(table.inputFiles()) < cores
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar
-from milewright.plans.parsing.feeds import landed_transactions
-from milewright.schema import CANONICAL_COLUMNS, FEEDS
-from milewright.session import default_settings
+from milewright.functions.values import in_utc
+from milewright.plans.parsing.feeds import Feeds, landed_transactions
+from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS
 from milewright.sources import filesystem
-from milewright.sources.landing import LandingRoot, watch_files
+from milewright.sources.landing import FileSource, LandingRoot
+from milewright.sources.tables import table_path
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
 from milewright.streaming.runner import QueryGroup
 
@@ -40,23 +41,21 @@ class IngestJob:
 
     Attributes:
         feeds: The feeds to watch. They are part of the stored progress, so they must stay the same for one root.
+        source: How files are found and read.
         grammar: The rules for text logs.
+        json_lines: Whether every line of a JSON file is a document, instead of the whole file being one.
         preview: A second sink that prints a few rows of each batch. It reads the files again, for debugging.
         keep_metrics: Whether to store the figures of every batch in ``metrics/``.
-        stamp_load_time: Whether to add ``loaded_at``, the batch's time in UTC, which the analysis jobs need.
-        max_files_per_batch: A limit per feed that cuts a backlog into several batches.
-        remember_days: How long file names are remembered. Lower it to save memory if old files are archived.
     """
 
     spark: SparkSession
     root: str
     feeds: Sequence[str] = FEEDS
+    source: FileSource = FileSource()
     grammar: LogGrammar = STANDARD_GRAMMAR
+    json_lines: bool = False
     preview: ConsolePreview | None = None
     keep_metrics: bool = False
-    stamp_load_time: bool = False
-    max_files_per_batch: int | None = None
-    remember_days: int = 36_500
 
     @cached_property
     def folders(self) -> LandingRoot:
@@ -71,14 +70,7 @@ class IngestJob:
     @cached_property
     def transactions(self) -> DataFrame:
         """The stream of canonical rows."""
-        files = {
-            feed: watch_files(self.spark, self.folders.raw(feed), self.remember_days, self.max_files_per_batch)
-            for feed in self.feeds
-        }
-        rows = landed_transactions(files, self.grammar).select(*CANONICAL_COLUMNS)
-        if self.stamp_load_time:
-            return rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
-        return rows
+        return self._parse({feed: self.source.watch(self.spark, self.folders.raw(feed)) for feed in self.feeds})
 
     def check_feeds(self) -> dict[str, str]:
         """Each feed's status: ``read``, or ``skipped`` for as long as its folder is missing."""
@@ -94,10 +86,7 @@ class IngestJob:
 
         A failure of any sink stops the others, and is logged and raised.
         """
-        # Spark would otherwise start one task per new file just to look up its size.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        with default_settings(self.spark, settings), QueryGroup(every) as group:
+        with QueryGroup(self.spark, every) as group:
             statuses = self.check_feeds()
             rows = self.metrics.observe(self.transactions) if self.keep_metrics else self.transactions
             writer = rows.writeStream.format("parquet").option("path", self.folders.processed)
@@ -108,6 +97,32 @@ class IngestJob:
             group.wait(on_poll=(lambda: self.metrics.record(query)) if self.keep_metrics else None)
         return statuses
 
+    def publish(self, tables_dir: str, every: str | None = DEFAULT_INTERVAL) -> None:
+        """Keep the tables that the analysis jobs read up to date from the raw folders, apart from ``run``.
+
+        ``processed_txns`` gets the canonical rows with their batch's time as ``loaded_at``. ``text_files`` and
+        ``json_files`` get one row per file, so that audits and backfills read a few large files instead of listing
+        and opening millions of small ones. A folder does not say who uploaded a file, so ``sender`` is null.
+        """
+        files = {feed: self.source.watch(self.spark, self.folders.raw(feed)) for feed in self.feeds}
+        identity = [F.xxhash64("file_name").alias("file_id"), "file_name", F.lit(None).cast("string").alias("sender")]
+        tables = {f"{feed}_files": rows.select(*identity, "arrived_at", "content") for feed, rows in files.items()}
+        tables["processed_txns"] = self._parse(files).withColumn("loaded_at", in_utc(F.current_timestamp()))
+        with QueryGroup(self.spark, every) as group:
+            self.check_feeds()
+            for name, rows in tables.items():
+                writer = rows.writeStream.format("parquet").option("path", table_path(tables_dir, name))
+                group.start(name, writer, LandingRoot(str(tables_dir)).checkpoint(name))
+            group.wait()
+
     def read(self) -> DataFrame:
         """The output so far. Spark reads only the files of finished batches, so leftovers of a crash never show."""
-        return self.spark.read.schema(self.transactions.schema).parquet(self.folders.processed)
+        return self.spark.read.schema(CANONICAL_SCHEMA).parquet(self.folders.processed)
+
+    def dry_run(self) -> DataFrame:
+        """The canonical rows of all files that the raw folders have now. Nothing is written or marked as taken."""
+        present = [feed for feed, status in self.check_feeds().items() if status == "read"]
+        return self._parse({feed: self.source.read(self.spark, self.folders.raw(feed)) for feed in present})
+
+    def _parse(self, files: Feeds) -> DataFrame:
+        return landed_transactions(files, self.grammar, self.json_lines).select(*CANONICAL_COLUMNS)

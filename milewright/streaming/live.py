@@ -37,7 +37,7 @@ class LiveTable(ABC):
 
     def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Take in what the stream has now or, with ``every``, keep doing so until stopped. Returns the table."""
-        with QueryGroup(every) as group:
+        with QueryGroup(self.spark, every) as group:
             self.start(stream, group)
             group.wait()
         return self.read()

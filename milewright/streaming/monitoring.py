@@ -50,8 +50,7 @@ class BatchMetrics:
             return
         for progress in query.recentProgress:
             if progress.batchId > self._recorded and "addBatch" in progress.durationMs:
-                report = json.loads(progress.json)
-                self.table.append(stack(self._feed_row(report, feed) for feed in self._feeds), progress.batchId)
+                self.table.append(self._figures(json.loads(progress.json)), progress.batchId)
                 self._recorded = progress.batchId
 
     def read(self) -> DataFrame:
@@ -59,23 +58,26 @@ class BatchMetrics:
         so_far = F.sum("file_count").over(Window.partitionBy("source_type").orderBy("batch_no"))
         return self.table.read().withColumn("files_so_far", so_far)
 
-    def _feed_row(self, report: dict, feed: str) -> DataFrame:
-        source_no = self._feeds.index(feed)
-        source = report["sources"][source_no]
-        start, end = ((source[edge] or {}).get("logOffset", -1) for edge in ("startOffset", "endOffset"))
+    def _figures(self, report: dict) -> DataFrame:
+        """One row per feed from a batch's progress report."""
         counts = report.get("observedMetrics", {}).get(_OBSERVATION, {})
-        figures = {
-            "batch_no": report["batchId"],
-            "source_type": feed,
-            "started_at": report["timestamp"],
-            "start_offset": start,
-            "end_offset": end,
-            "row_count": counts.get(f"{feed}_rows", 0),
-            "unreadable_rows": counts.get(f"{feed}_unreadable", 0),
-            "duration_ms": report["batchDuration"],
-        }
-        literals = [F.lit(value).alias(name) for name, value in figures.items()]
-        return self._files_taken(source_no, start + 1, end).agg(F.count("*").alias("file_count"), *literals)
+        files, rows = [], []
+        for source_no, (feed, source) in enumerate(zip(self._feeds, report["sources"], strict=True)):
+            start, end = ((source[edge] or {}).get("logOffset", -1) for edge in ("startOffset", "endOffset"))
+            files.append(self._files_taken(source_no, start + 1, end).select(F.lit(feed).alias("feed")))
+            reported = {
+                "batch_no": report["batchId"],
+                "source_type": feed,
+                "started_at": report["timestamp"],
+                "start_offset": start,
+                "end_offset": end,
+                "row_count": counts.get(f"{feed}_rows", 0),
+                "unreadable_rows": counts.get(f"{feed}_unreadable", 0),
+                "duration_ms": report["batchDuration"],
+            }
+            literals = [F.lit(value).alias(name) for name, value in reported.items()]
+            rows.append(F.struct(*literals, F.count_if(F.col("feed") == feed).alias("file_count")))
+        return stack(files).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
     def _files_taken(self, source_no: int, first: int, last: int) -> DataFrame:
         if first > last:

@@ -10,7 +10,7 @@ from milewright.functions.values import present
 from milewright.operators.aggregates import first_row
 from milewright.operators.joins import narrow_to, pair_join
 from milewright.plans.curation.current import read_stored
-from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, stream_feeds
+from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, stack, stream_feeds
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, JSON_FEED, TEXT_FEED, struct_of
 from milewright.sources.batch_tables import AppendTable
 from milewright.sources.scratch import materialize, output_folder
@@ -72,8 +72,12 @@ class CrossFeedMatches(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.sightings.append(batch, batch_id)
-        earlier = narrow_to(self.sightings.read(before=batch_id), new, _KEY)
-        pairs = self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new))
+        pairs = self._match(new, new)
+        if batch_id > 0:
+            # The bound reaches the Parquet scan, which then skips the files of all older batches by their footers.
+            in_reach = F.col("arrived_at") >= new.agg(F.min("arrived_at") - F.lit(self.within)).scalar()
+            earlier = materialize(narrow_to(self.sightings.read(before=batch_id).where(in_reach), new, _KEY))
+            pairs = stack([pairs, self._match(new, earlier), self._match(earlier, new)])
         self.pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:

@@ -3,13 +3,18 @@
 import logging
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from types import TracebackType
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milewright.session import default_settings
+
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class QueryGroup:
@@ -18,22 +23,27 @@ class QueryGroup:
     ``every`` is the time between batches, such as ``"1 minute"``. With None the queries take what is there and end.
     """
 
-    def __init__(self, every: str | None):
+    def __init__(self, spark: SparkSession, every: str | None):
+        self._spark = spark
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._queries: dict[str, StreamingQuery] = {}
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> "QueryGroup":
+        # A file source would otherwise start one task per new file just to look up its size.
+        listing_tasks = str(self._spark.sparkContext.defaultParallelism)
+        self._cleanup.enter_context(default_settings(self._spark, {_LISTING_TASKS: listing_tasks}))
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
         if isinstance(error, Exception):
             logger.error("Stopping after a failure", exc_info=error)
-        for query in self._queries.values():
-            query.stop()
+        self._cleanup.close()
 
     def start(self, name: str, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query that resumes from the progress kept in ``checkpoint``."""
         self._queries[name] = writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
+        self._cleanup.callback(self._queries[name].stop)
         logger.info("Started %s with its progress in %s", name, checkpoint)
         return self._queries[name]
 
