@@ -57,6 +57,17 @@ def document_objects(document: Column, schema: StructType) -> Column:
     )
 
 
+def document_fault(document: Column) -> Column:
+    """Why a file cannot be read: ``not_a_document``, ``impure_array`` or ``broken_syntax``; null if it can."""
+    text = without_byte_order_mark(document)
+    cause = (
+        F.when(~text.rlike(r"\A\s*[\[{]"), "not_a_document")
+        .when(F.try_parse_json(text).isNotNull(), "impure_array")
+        .otherwise("broken_syntax")
+    )
+    return F.when(F.exists(document_objects(document, StructType()), lambda record: record.isNull()), cause)
+
+
 def may_continue(document: Column) -> Column:
     """False only if nothing follows a document's first value, given that this is a well-formed object or array.
 

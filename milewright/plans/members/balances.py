@@ -1,4 +1,6 @@
-"""What each member has earned, counting every transaction once."""
+"""What each member has earned and still holds, counting every transaction once."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from milewright.operators.joins import lookup_join
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
 from milewright.plans.curation.enrichment import with_extras
+from milewright.plans.members.profiles import SCORING_DAY
 
 
 def points_summary(stored: DataFrame) -> DataFrame:
@@ -44,6 +47,29 @@ def statement(stored: DataFrame, trailing_days: int = 365) -> DataFrame:
     return lookup_join(numbered, years, member_day).select(*columns, "line_no", "balance", "trailing_year_points")
 
 
+def expiry(stored: DataFrame, day: date, idle_months: int = 12) -> DataFrame:
+    """Each member's ``live_points`` and ``expired_points`` on a day, if a balance lapses after ``idle_months``.
+
+    Every flight before ``expires_on`` extends the whole balance. The windows run over daily totals.
+    """
+    current = current_transactions(stored, ["customer_id", "transaction_date", "earned_points"])
+    days = (
+        current.where(has_member() & (F.col("transaction_date") < day))
+        .groupBy("customer_id", "transaction_date")
+        .agg(total("earned_points").alias("points"))
+        .withColumn("expires_on", F.add_months("transaction_date", idle_months))
+    )
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("transaction_date"))
+    lapses = F.col("expires_on") <= F.coalesce(F.lag("transaction_date").over(newest_first), F.lit(day))
+    judged = days.withColumn("lapses", lapses).withColumn("expired", F.bool_or("lapses").over(newest_first))
+    return judged.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_flight"),
+        F.max("expires_on").alias("expires_on"),
+        total(F.when(~F.col("expired"), F.col("points"))).alias("live_points"),
+        total(F.when(F.col("expired"), F.col("points"))).alias("expired_points"),
+    )
+
+
 def member_points_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up each member's earned points, extra points and activity."""
     return points_summary(read_stored(spark, tables_dir))
@@ -52,3 +78,8 @@ def member_points_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List each member's transactions with the running balance and the points of the trailing year."""
     return statement(read_stored(spark, tables_dir))
+
+
+def points_expiry(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
+    """Work out which points have lapsed after a year without a flight, and when each member's others will."""
+    return expiry(read_stored(spark, tables_dir), as_of)

@@ -8,6 +8,7 @@ from milewright.plans.parsing.text_logs import (
     extract_date_and_points,
     extract_string_fields,
     log_records_array,
+    parse_text_records,
     record_as_json,
     recover_merged_records,
     reparse_with_extra_rules,
@@ -23,6 +24,7 @@ __all__ = [
     "json_path_lookup",
     "log_records_array",
     "normalize_json_messages",
+    "parse_text_records",
     "read_json_documents",
     "record_as_json",
     "recover_merged_records",

@@ -78,6 +78,13 @@ def extract_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_records(spark, tables_dir).select("record_id", bag.alias("additional_data"))
 
 
+def parse_text_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn records that were sent one at a time into canonical rows, leaving out only those without any text."""
+    body = F.col("body")
+    records = _single_records(spark, tables_dir).where(body != "")
+    return records.select("record_id", "received_at", *text.text_transaction(body))
+
+
 def record_as_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse each record completely into one flat JSON string, ready to hand to a queue or another system."""
     message = text.transaction_json(F.col("body"))

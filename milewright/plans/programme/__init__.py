@@ -6,7 +6,9 @@ from milewright.plans.programme.reports import (
     fare_points_yield,
     perk_uptake_by_tier,
     promo_code_results,
+    tier_movements,
 )
+from milewright.plans.programme.restatements import monthly_restatements
 from milewright.plans.programme.routes import (
     airport_fewest_legs,
     airport_hub_rank,
@@ -22,8 +24,10 @@ __all__ = [
     "destination_affinity",
     "fare_points_yield",
     "frequent_attribute_sets",
+    "monthly_restatements",
     "perk_uptake_by_tier",
     "promo_code_results",
     "route_feedback",
+    "tier_movements",
     "top_routes_by_month",
 ]

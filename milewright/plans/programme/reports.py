@@ -1,13 +1,13 @@
 """What the programme gives out, by channel, promotion, fare and tier. Every transaction is counted once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions import extras
 from milewright.functions.values import clean_channel, has_member, month_of, null_if_empty, present, total
 from milewright.plans.curation.current import current_transactions, read_stored
 from milewright.plans.curation.enrichment import with_extras
-from milewright.plans.curation.tiers import tier_periods, with_tier
+from milewright.plans.curation.tiers import member_tier_history, tier_periods, with_tier
 from milewright.sources.scratch import materialize
 
 
@@ -99,6 +99,21 @@ def perk_uptake(stored: DataFrame) -> DataFrame:
     )
 
 
+def tier_moves(periods: DataFrame) -> DataFrame:
+    """How often one tier period is followed by each other tier, and how many days it lasted on average."""
+    next_tier = F.lead("tier").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return (
+        periods.withColumns({"from_tier": F.col("tier"), "to_tier": next_tier})
+        .where(present("to_tier"))
+        .groupBy("from_tier", "to_tier")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("customer_id").alias("members"),
+            F.avg(F.date_diff("valid_to", "valid_from")).alias("mean_days_held"),
+        )
+    )
+
+
 def channel_points_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report transactions, members and points by month, channel and feed, with subtotals and a grand total."""
     return points_rollup(read_stored(spark, tables_dir))
@@ -117,3 +132,8 @@ def fare_points_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 def perk_uptake_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the use of lounges, promotions and extra points between tiers, across both feeds."""
     return perk_uptake(read_stored(spark, tables_dir))
+
+
+def tier_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the moves between tiers and how long members held the old one, to tune the qualification rules."""
+    return tier_moves(member_tier_history(spark, tables_dir))

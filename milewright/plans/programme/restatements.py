@@ -1,0 +1,42 @@
+"""How far the points of a month have moved since its books were closed."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from milewright.functions.values import month_of, present, total
+from milewright.operators.aggregates import last_row
+from milewright.plans.curation.current import read_stored, version_order
+from milewright.plans.quality.timeliness import LATE_AFTER_DAYS
+
+
+def restatements(stored: DataFrame, grace_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Each flight month's transactions and points as they stood ``grace_days`` after its end, and as they stand now.
+
+    Both figures count one version of each reference: the one that was current at the time. A reference is first
+    reduced to its last version before each close, so the calendar bounds the window however often it was replayed.
+    """
+    order = version_order(["transaction_date", "earned_points"])
+    next_close = F.trunc(F.date_sub(F.col("loaded_at").cast("date"), grace_days), "month")
+    rows = stored.select("transaction_ref", next_close.alias("booked_in"), *order)
+    versions = last_row(rows.where(present("transaction_ref")), ["transaction_ref", "booked_in"], order).withColumn(
+        "replaced_in", F.lead("booked_in").over(Window.partitionBy("transaction_ref").orderBy("booked_in"))
+    )
+    month, is_current = month_of("transaction_date"), F.col("replaced_in").isNull()
+    was_current = (F.col("booked_in") <= month) & (is_current | (F.col("replaced_in") > month))
+    return (
+        versions.unionByName(rows.where(~present("transaction_ref")), allowMissingColumns=True)
+        .where(present("transaction_date") & (was_current | is_current))
+        .groupBy(month.alias("txn_month"))
+        .agg(
+            F.count_if(was_current).alias("closing_transactions"),
+            total(F.when(was_current, F.col("earned_points"))).alias("closing_points"),
+            F.count_if(is_current).alias("current_transactions"),
+            total(F.when(is_current, F.col("earned_points"))).alias("current_points"),
+        )
+        .withColumn("restated_points", F.col("current_points") - F.col("closing_points"))
+    )
+
+
+def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how late and corrected transactions have changed each month's points since the month was closed."""
+    return restatements(read_stored(spark, tables_dir))

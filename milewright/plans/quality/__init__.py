@@ -7,10 +7,15 @@ from milewright.plans.quality.fields import (
     parse_review_sample,
     unknown_log_labels,
 )
-from milewright.plans.quality.files import duplicate_files, file_ingest_manifest, quarantine_bad_records
+from milewright.plans.quality.files import (
+    duplicate_files,
+    file_ingest_manifest,
+    quarantine_bad_records,
+    unreadable_json_files,
+)
 from milewright.plans.quality.outliers import points_outliers
 from milewright.plans.quality.references import conflicting_references, correction_change_log, cross_feed_reconciliation
-from milewright.plans.quality.timeliness import load_lag_profile
+from milewright.plans.quality.timeliness import load_lag_profile, sender_volume_anomalies
 
 __all__ = [
     "conflicting_references",
@@ -26,5 +31,7 @@ __all__ = [
     "parse_review_sample",
     "points_outliers",
     "quarantine_bad_records",
+    "sender_volume_anomalies",
     "unknown_log_labels",
+    "unreadable_json_files",
 ]

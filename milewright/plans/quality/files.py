@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewright.functions.values import is_unreadable, missing_required, seconds_between
+from milewright.functions.json_text import document_fault
+from milewright.functions.values import computed_once, is_unreadable, missing_required, present, seconds_between
 from milewright.operators.aggregates import first_row
 from milewright.operators.joins import lookup_join
 from milewright.plans.parsing.feeds import Feeds, files_with_rows, landed_transactions, read_feeds
 from milewright.schema import FIELDS
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
-from milewright.sources.tables import write_table
+from milewright.sources.tables import read_table, write_table
 
 
 def manifest(feeds: Feeds) -> DataFrame:
@@ -79,6 +80,12 @@ def quarantine(landed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         return usable, write_table(judged.where(~complete), f"{folder}/quarantine")
 
 
+def faulty_documents(json_files: DataFrame) -> DataFrame:
+    """The JSON files that the feed cannot read, with the ``cause``."""
+    judged = json_files.withColumn("cause", computed_once(document_fault(F.col("content"))))
+    return judged.where(present("cause")).select("file_id", "file_name", "sender", "arrived_at", "cause", "content")
+
+
 def file_ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every landed file: its size, the rows and points that it gave, and whether it was readable."""
     return manifest(read_feeds(spark, tables_dir))
@@ -96,6 +103,11 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, folder: str | N
     return set_aside.select("source_type", "file_id", "record_no", "file_name", "missing_fields", "unreadable")
 
 
+def unreadable_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand the raw content of every unreadable JSON file back with the cause, so that its sender can repair it."""
+    return faulty_documents(read_table(spark, tables_dir, "json_files", spread=True))
+
+
 def _length(array: Column) -> Column:
     return F.size(array).cast("bigint")
 

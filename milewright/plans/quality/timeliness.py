@@ -1,11 +1,12 @@
-"""How long transactions take to reach the store."""
+"""Whether data comes when it should: how long transactions take, and how steadily senders deliver."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_channel, present, total
 from milewright.operators.aggregates import exact_percentiles
 from milewright.plans.curation.current import read_stored
+from milewright.plans.parsing.feeds import read_feeds, stack
 
 # A transaction that is loaded more than this many days after its flight is late.
 LATE_AFTER_DAYS = 7
@@ -31,6 +32,40 @@ def lag_profile(stored: DataFrame) -> DataFrame:
     )
 
 
+def unusual_volumes(files: DataFrame, baseline_days: int = 14, deviations: float = 3) -> DataFrame:
+    """The days on which a sender's number of files is a ``surge`` or a ``drop`` against its mean of the days before.
+
+    Days without files count, up to the latest arrival of any file. Counts are compared after Anscombe's transform,
+    which gives random arrivals a standard deviation of 1 at any rate, so one threshold fits small and large senders.
+    """
+
+    def steadied(count: str) -> Column:
+        return 2 * F.sqrt(F.col(count) + 3 / 8)
+
+    busy_days = files.groupBy("sender", F.col("arrived_at").cast("date").alias("day")).count()
+    next_busy = F.lead("day").over(Window.partitionBy("sender").orderBy("day"))
+    days = (
+        busy_days.where(present("sender"))
+        .withColumn("until", F.coalesce(F.date_sub(next_busy, 1), busy_days.agg(F.max("day")).scalar()))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.date_diff("until", "day"))))
+        .select(
+            "sender",
+            F.date_add("day", "offset").alias("arrival_date"),
+            F.when(F.col("offset") == 0, F.col("count")).otherwise(0).alias("file_count"),
+        )
+    )
+    baseline = Window.partitionBy("sender").orderBy("arrival_date").rowsBetween(-baseline_days, -1)
+    usual = F.when(F.count("*").over(baseline) == baseline_days, F.avg("file_count").over(baseline))
+    departure = steadied("file_count") - steadied("usual_files")
+    anomaly = F.when(departure > deviations, "surge").when(departure < -deviations, "drop")
+    return days.withColumn("usual_files", usual).withColumn("anomaly", anomaly).where(present("anomaly"))
+
+
+def sender_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the days on which a sender delivered far more or far fewer files than in the two weeks before."""
+    return unusual_volumes(stack(read_feeds(spark, tables_dir).values()))
+
+
 def load_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how many days pass between a flight and the loading of its transaction, by feed and channel."""
     return lag_profile(read_stored(spark, tables_dir))

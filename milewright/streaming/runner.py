@@ -14,7 +14,6 @@ from milewright.session import default_settings
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class QueryGroup:
@@ -30,9 +29,7 @@ class QueryGroup:
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "QueryGroup":
-        # A file source would otherwise start one task per new file just to look up its size.
-        listing_tasks = str(self._spark.sparkContext.defaultParallelism)
-        self._cleanup.enter_context(default_settings(self._spark, {_LISTING_TASKS: listing_tasks}))
+        self._cleanup.enter_context(default_settings(self._spark, _small_file_settings(self._spark)))
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
@@ -82,6 +79,14 @@ class QueryGroup:
             )
 
 
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's defaults spend a task per new file on finding its size, and a task and an output file per 32 files."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def _monitor(step: Callable[[], None]) -> None:
     try:
         step()
