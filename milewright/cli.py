@@ -63,7 +63,8 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS and value is not None}
-    result = JOBS[options.job](build_session(f"milewright {options.job}"), options.tables_dir, **given)
+    spark = build_session(f"milewright {options.job}", options.conf)
+    result = JOBS[options.job](spark, options.tables_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -83,7 +84,7 @@ def _ingest_job(options: argparse.Namespace, **sinks) -> IngestJob:
         attributes={name: rule for name, rule in rules.items() if name not in FIELDS},
     )
     return IngestJob(
-        build_session("milewright ingest"),
+        build_session("milewright ingest", options.conf),
         options.root,
         feeds=[options.only] if options.only else FEEDS,
         source=FileSource(options.decompress, options.max_files),
@@ -95,6 +96,7 @@ def _ingest_job(options: argparse.Namespace, **sinks) -> IngestJob:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="milewright", description=__doc__)
+    parser.add_argument("--conf", action=_Assignments, const=str, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     ingest = commands.add_parser("ingest", help="append the transactions of new raw files to ROOT/processed")

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 from milewright.operators.joins import lookup_join, pair_join
 from milewright.schema import struct_of
 from milewright.session import shuffle_partitions, task_rows
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     If the distinct edges prove few they are broadcast, and the tasks share out the sources to search from. Otherwise
     all searches advance together by joins.
     """
-    edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    return _hops_by_broadcast(edges) if edges.count() <= task_rows(edges.sparkSession) else _hops_by_join(edges)
+    edges, edge_count = materialize_counted(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    return _hops_by_broadcast(edges) if edge_count <= task_rows(edges.sparkSession) else _hops_by_join(edges)
 
 
 def _hops_by_broadcast(edges: DataFrame) -> DataFrame:

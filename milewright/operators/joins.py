@@ -6,17 +6,18 @@ called and choose a plan from what they find.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from milewright.functions.values import total
 from milewright.session import broadcast_bytes, shuffle_partitions, task_rows
-from milewright.sources.scratch import materialize_sized
+from milewright.sources.scratch import materialize_counted
 
 _SAMPLES_PER_TASK = 50
 _BYTES_PER_HASH = 32
+_BYTES_PER_FIELD = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,8 +27,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     whose rows are salted while their lookup rows are copied to every salt.
     """
     spark = rows.sparkSession
-    lookup, stored_bytes = materialize_sized(lookup)
-    if stored_bytes <= broadcast_bytes(spark) and _plain_bytes(lookup) <= broadcast_bytes(spark):
+    lookup, size = materialize_counted(lookup, _bytes_in_memory(F.struct(*lookup.columns), lookup.schema))
+    if size <= broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows_per_task, tasks = task_rows(spark), shuffle_partitions(spark)
     rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
@@ -53,21 +54,29 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _grid_join(left, right, keys, grid, "inner")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is certainly not in the stored table ``wanted``.
+def key_filter(wanted: DataFrame, row_count: int, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, rows whose key is certainly not in the stored table ``wanted``.
 
-    Only the hashes of the wanted keys are broadcast, and only if they fit. Otherwise all rows are returned, so this
-    saves work ahead of an exact join and never stands in for one.
+    Only the hashes of the wanted keys are broadcast, and only if ``row_count``, the counted size of that table, lets
+    them fit. Otherwise the step keeps all rows, so it saves work ahead of an exact join and never stands in for one.
     """
-    if wanted.count() * _BYTES_PER_HASH > broadcast_bytes(rows.sparkSession):
-        return rows
-    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-
-
-def _plain_bytes(table: DataFrame) -> int:
-    """A table's size as JSON text, which follows its size in memory however well its files are compressed."""
-    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if row_count * _BYTES_PER_HASH > broadcast_bytes(wanted.sparkSession):
+        return lambda rows: rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """A value's size once it is unpacked, which the size of its compressed files says little about."""
+    if isinstance(data_type, StructType):
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, (StringType, BinaryType)):
+        content = F.zeroifnull(F.octet_length(value))
+    elif isinstance(data_type, (ArrayType, MapType)):
+        content = F.zeroifnull(F.octet_length(F.to_json(value)) + F.size(value) * _BYTES_PER_FIELD)
+    else:
+        content = 0
+    return F.lit(_BYTES_PER_FIELD).cast("bigint") + content
 
 
 def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

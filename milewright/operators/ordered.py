@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milewright.session import shuffle_partitions, task_rows
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize_counted
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
@@ -31,14 +31,13 @@ class OrderedScan:
     def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedScan":
         """Store the rows and slice their heavy keys. ``order`` ascends with null first and is unique within a key."""
         spark = rows.sparkSession
-        rows = materialize(rows)
-        row_count = rows.count()
+        rows, row_count = materialize_counted(rows)
         if row_count <= task_rows(spark):
             return cls(rows, tuple(keys), tuple(order), False)
         max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         slice_rows = max(task_rows(spark), row_count // max_slices)
-        cuts = _cut_points(rows, keys, order, slice_rows, max_slices)
-        if cuts.isEmpty():
+        cuts, heavy_keys = materialize_counted(_cut_points(rows, keys, order, slice_rows, max_slices))
+        if not heavy_keys:
             return cls(rows, tuple(keys), tuple(order), False)
         sliced = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col("_key"), "left").select(
             *rows.columns, _cuts_before(F.col("_cuts"), F.struct(*order), max_slices).alias(_SLICE)
@@ -124,7 +123,7 @@ def _cut_points(
     sample = rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_at")).sample(step / slice_rows, seed=0)
     numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy("_at")))
     cuts = numbered.where(F.col("_number") % step == 0).orderBy(F.xxhash64("_key", "_at")).limit(max_cuts)
-    return materialize(cuts.groupBy("_key").agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+    return cuts.groupBy("_key").agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
 
 
 def _cuts_before(cuts: Column, position: Column, max_cuts: int) -> Column:

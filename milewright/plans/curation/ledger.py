@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from milewright.operators.aggregates import last_row
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import key_filter
 from milewright.plans.curation.current import latest_versions, read_stored
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, read_feeds
 from milewright.schema import CANONICAL_SCHEMA, struct_of
 from milewright.sources.batch_tables import KeyedTable
-from milewright.sources.scratch import materialize, output_folder, scratch_scope
+from milewright.sources.scratch import materialize_counted, output_folder, scratch_scope
 
 _KEY = ["transaction_ref"]
 _LEDGER_SCHEMA = StructType([*CANONICAL_SCHEMA, *struct_of(updated_at=TimestampNTZType(), action=StringType())])
@@ -45,11 +45,11 @@ class Ledger:
         ``action`` tells how a row relates to the seeded ledger. Rows without a reference are set aside.
         """
         with scratch_scope(self.spark):
-            landed = materialize(landed.select(*_LANDED_SCHEMA.fieldNames()))
+            landed, row_count = materialize_counted(landed.select(*_LANDED_SCHEMA.fieldNames()))
             referenced = F.col("transaction_ref").isNotNull()
             self.set_aside.upsert(landed.where(~referenced), self.set_aside.next_batch_id())
 
-            held = self.transactions.read(narrow=lambda rows: narrow_to(rows, landed, _KEY))
+            held = self.transactions.read(narrow=key_filter(landed, row_count, _KEY))
             offers = last_row(landed.where(referenced), _KEY, ARRIVAL_ORDER)
             winners = offers.join(held.select(*_KEY, "updated_at", "action"), _KEY, "left").where(
                 F.col("updated_at").isNull() | (F.col("updated_at") <= F.col("arrived_at"))

@@ -20,7 +20,7 @@ from milewright.plans.curation.current import read_stored
 from milewright.plans.learning.chances import CUTOFF
 from milewright.plans.programme.routes import visited_airports, visitor_counts
 from milewright.session import broadcast_bytes
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize, materialize_counted
 
 # Scores are rounded, so that ties go by airport and not by the order in which the votes were added.
 _SCORE_DIGITS = 10
@@ -31,10 +31,11 @@ def recommendations(history: DataFrame, choices: int = 5) -> DataFrame:
 
     The votes are broadcast as a matrix if the number of airports allows it, and are joined otherwise.
     """
-    visited = materialize(visited_airports(history))
-    airports = materialize(visitor_counts(visited).withColumn("share", F.col("visitors") / visited.count()))
+    visited, member_count = materialize_counted(visited_airports(history))
+    share = F.col("visitors") / member_count
+    airports, airport_count = materialize_counted(visitor_counts(visited).withColumn("share", share))
     pairs = count_together(visited, "airports")
-    matrix_fits = airports.count() ** 2 * np.float64().nbytes <= broadcast_bytes(history.sparkSession)
+    matrix_fits = airport_count**2 * np.float64().nbytes <= broadcast_bytes(history.sparkSession)
     return (_score_by_matrix if matrix_fits else _score_by_join)(visited, airports, pairs, choices)
 
 

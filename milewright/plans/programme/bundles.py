@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from milewright.functions.json_text import is_object
 from milewright.plans.curation.current import current_transactions, read_stored
 from milewright.schema import TEXT_FEED
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize_counted
 
 
 def attribute_sets(stored: DataFrame, min_percent: int = 1) -> DataFrame:
@@ -15,8 +15,8 @@ def attribute_sets(stored: DataFrame, min_percent: int = 1) -> DataFrame:
     bag = F.col("additional_data")
     keys = F.when(is_object(bag), F.array_distinct(F.json_object_keys(bag))).otherwise(F.array())
     current = current_transactions(stored, ["additional_data", "source_type"])
-    baskets = materialize(current.where(F.col("source_type") == TEXT_FEED).select(keys.alias("items")))
-    basket_count = baskets.count()
+    from_text = current.where(F.col("source_type") == TEXT_FEED)
+    baskets, basket_count = materialize_counted(from_text.select(keys.alias("items")))
     # The miner rounds its threshold in floating point, so it gets a slightly lower one and the exact cut follows.
     miner = FPGrowth(itemsCol="items", minSupport=min_percent / 100 * 0.999)
     frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") * 100 >= basket_count * min_percent)

@@ -9,7 +9,7 @@ from milewright.operators.cooccurrence import count_together
 from milewright.operators.graphs import hop_counts, page_rank
 from milewright.plans.curation.current import current_transactions, read_stored
 from milewright.plans.curation.enrichment import with_extras
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize, materialize_counted
 
 _ROUTE = ("departure", "arrival")
 _LOW_RATING = 2
@@ -84,10 +84,10 @@ def visitor_counts(visited: DataFrame) -> DataFrame:
 
 def affinities(transactions: DataFrame, min_members: int = 5) -> DataFrame:
     """The airport pairs that at least ``min_members`` have both visited; ``lift`` is 1 for unrelated airports."""
-    visited = materialize(visited_airports(transactions))
+    visited, member_count = materialize_counted(visited_airports(transactions))
     visitors = visitor_counts(visited)
     pairs = count_together(visited, "airports").toDF("airport_a", "airport_b", "members_both")
-    expected = F.col("members_a").cast("double") * F.col("members_b") / visited.count()
+    expected = F.col("members_a").cast("double") * F.col("members_b") / member_count
     return (
         pairs.where(F.col("members_both") >= min_members)
         .join(visitors.toDF("airport_b", "members_b"), "airport_b")

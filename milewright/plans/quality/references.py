@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from milewright.functions.grammar import CORRECTION_STAMP
 from milewright.functions.text import text_fields
 from milewright.functions.values import names_where, present, total
-from milewright.operators.joins import lookup_join, narrow_to
+from milewright.operators.joins import key_filter, lookup_join
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import latest_versions, read_stored, version_order
 from milewright.plans.parsing.feeds import landed_transactions, read_feeds
 from milewright.plans.parsing.text_logs import log_records
 from milewright.schema import FEEDS, VERSIONED_FIELDS
-from milewright.sources.scratch import materialize
+from milewright.sources.scratch import materialize_counted
 from milewright.sources.tables import read_table
 
 _KEY = ["transaction_ref"]
@@ -88,14 +88,13 @@ def corrections(text_files: DataFrame, stored: DataFrame) -> DataFrame:
     A stored version has no arrival time, so it sorts ahead of the landed versions of its reference.
     """
     record = F.col("record")
-    parsed = materialize(
-        log_records(text_files).select(
-            *_POSITION, record.contains(CORRECTION_STAMP).alias("corrects"), *text_fields(record)
-        )
-    ).where(present("transaction_ref"))
-    corrected = parsed.where("corrects")
-    landed = narrow_to(parsed, corrected, _KEY).withColumn("origin", F.lit("landed"))
-    held = latest_versions(narrow_to(stored, corrected, _KEY), [*_KEY, *VERSIONED_FIELDS])
+    parsed = log_records(text_files).select(
+        *_POSITION, record.contains(CORRECTION_STAMP).alias("corrects"), *text_fields(record)
+    )
+    parsed, correction_count = materialize_counted(parsed, F.col("corrects").cast("int"))
+    corrected_only = key_filter(parsed.where("corrects"), correction_count, _KEY)
+    landed = corrected_only(parsed.where(present(*_KEY))).withColumn("origin", F.lit("landed"))
+    held = latest_versions(corrected_only(stored), [*_KEY, *VERSIONED_FIELDS])
     versions = landed.unionByName(held.withColumn("origin", F.lit("stored")), allowMissingColumns=True)
 
     scan = OrderedScan.over(versions, _KEY, _POSITION).with_previous("old", F.struct("origin", *VERSIONED_FIELDS))

@@ -1,6 +1,16 @@
-"""The canonical transaction row, and the nested layout in which JSON senders deliver it."""
+"""The canonical transaction row, the nested layout in which JSON senders deliver it, and the tables that jobs read."""
 
-from pyspark.sql.types import BooleanType, DataType, DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 TEXT_FEED = "text"
 JSON_FEED = "json"
@@ -56,3 +66,20 @@ NESTED_PATHS = {
 
 # The parts of a nested record that go into the attribute bag.
 NESTED_EXTRAS = ("additional_info", "promo_details")
+
+_FILES = struct_of(
+    file_id=LongType(), file_name=StringType(), sender=StringType(), arrived_at=TimestampNTZType(), content=StringType()
+)
+_MESSAGES = struct_of(message_id=LongType(), received_at=TimestampNTZType(), payload=StringType())
+_RECEIPT = struct_of(record_id=LongType(), received_at=TimestampNTZType())
+
+# The input tables by name. Their timestamps have no zone and mean UTC.
+TABLE_SCHEMAS = {
+    "text_files": _FILES,
+    "json_files": _FILES,
+    "text_records": StructType([*_RECEIPT, *struct_of(body=StringType())]),
+    "json_messages": _MESSAGES,
+    "flat_messages": _MESSAGES,
+    "nested_records": StructType([*_RECEIPT, *NESTED_SCHEMA]),
+    "processed_txns": StructType([*CANONICAL_SCHEMA, *struct_of(loaded_at=TimestampNTZType())]),
+}

@@ -8,10 +8,18 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.milewright.taskRows"
 BROADCAST_BYTES = "spark.milewright.broadcastBytes"
 
+# Jobs run unattended, so they serve no web page. They also skip recording the Python call site of every column, and
+# let all their streams share generated code instead of compiling it again for each.
+_USUAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "milewright", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session. The master, memory and storage credentials are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Get a session. The master, memory and storage credentials are left to ``settings`` and ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**_USUAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -16,10 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    file_system, hadoop_path = resolve(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

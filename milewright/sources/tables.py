@@ -4,24 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milewright.sources.filesystem import as_pattern
+from milewright.schema import TABLE_SCHEMAS
+from milewright.sources import filesystem
+
+# The usual size of a Parquet row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table.
+    """Read one of the input tables with its declared schema.
 
-    ``spread`` is for jobs that spend their time parsing: a small table in fewer files than the cluster has cores is
+    ``spread`` is for jobs that spend their time parsing: a table with fewer row groups than the cluster has cores is
     dealt out to all of them. A table large enough to keep the cluster busy is never shuffled.
     """
-    table = spark.read.parquet(table_path(tables_dir, name))
-    return _deal_out(table) if spread and _leaves_cores_idle(table) else table
+    path = table_path(tables_dir, name)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return _on_all_cores(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Follow a table as a stream: first the files that it has, then every file that is added."""
-    table = read_table(spark, tables_dir, name)
-    stream = spark.readStream.schema(table.schema).parquet(as_pattern(table_path(tables_dir, name)))
-    return _deal_out(stream) if spread and _leaves_cores_idle(table) else stream
+    path = table_path(tables_dir, name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    # Only under its plain path does Spark honour the commit log of a folder that another stream fills.
+    source = path if filesystem.is_folder(spark, path) else filesystem.as_pattern(path)
+    stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(source)
+    return _on_all_cores(stream, path) if spread else stream
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,11 +44,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
-def _leaves_cores_idle(table: DataFrame) -> bool:
-    """Spark cuts a small file into one split per core, but its one row group still goes to a single task."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.rdd.getNumPartitions() < 2 * cores and len(table.inputFiles()) < cores
-
-
-def _deal_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    file_count, size = filesystem.usage(spark, path)
+    return rows.repartition(cores) if max(file_count, size // _ROW_GROUP_BYTES) < cores else rows

@@ -8,12 +8,12 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from milewright.functions.values import present
 from milewright.operators.aggregates import first_row
-from milewright.operators.joins import narrow_to, pair_join
+from milewright.operators.joins import key_filter, pair_join
 from milewright.plans.curation.current import read_stored
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, stack, stream_feeds
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, JSON_FEED, TEXT_FEED, struct_of
 from milewright.sources.batch_tables import AppendTable
-from milewright.sources.scratch import materialize, output_folder
+from milewright.sources.scratch import materialize, materialize_counted, output_folder
 from milewright.streaming.live import LiveTable
 
 _KEY = ["transaction_ref"]
@@ -43,9 +43,9 @@ class FirstSeenReferences(LiveTable):
         return stream.select("arrived_at", "file_id", "record_no", *CANONICAL_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch)
+        landed, row_count = materialize_counted(batch)
         history = self.stored.select(*_KEY).unionByName(self.credited.read(before=batch_id).select(*_KEY))
-        seen = narrow_to(history, landed, _KEY).distinct()
+        seen = history.transform(key_filter(landed, row_count, _KEY)).distinct()
         firsts = first_row(landed.where(present(*_KEY)), _KEY, ARRIVAL_ORDER).join(seen, _KEY, "left_anti")
         self.credited.append(firsts.unionByName(landed.where(~present(*_KEY))), batch_id)
 
@@ -76,7 +76,8 @@ class CrossFeedMatches(LiveTable):
         if batch_id > 0:
             # The bound reaches the Parquet scan, which then skips the files of all older batches by their footers.
             in_reach = F.col("arrived_at") >= new.agg(F.min("arrived_at") - F.lit(self.within)).scalar()
-            earlier = materialize(narrow_to(self.sightings.read(before=batch_id).where(in_reach), new, _KEY))
+            earlier = self.sightings.read(before=batch_id).where(in_reach)
+            earlier = materialize(earlier.transform(key_filter(new, new.count(), _KEY)))
             pairs = stack([pairs, self._match(new, earlier), self._match(earlier, new)])
         self.pairs.append(pairs, batch_id)
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions.values import has_member, present, total
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import key_filter
 from milewright.plans.parsing.feeds import stack
 from milewright.plans.parsing.json_documents import flattened
 from milewright.schema import FEEDS
 from milewright.sources.batch_tables import KeyedTable
-from milewright.sources.scratch import materialize, output_folder
+from milewright.sources.scratch import materialize, materialize_counted, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable
 
@@ -37,10 +37,10 @@ class LiveSessions(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sums = [total(name).alias(name) for name in self.amounts]
         slots = batch.groupBy(self.key, F.window("at", f"{int(self.gap.total_seconds())} seconds"))
-        spans = materialize(
+        spans, span_count = materialize_counted(
             slots.agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"), *sums).drop("window")
         )
-        held = self.sessions.read(before=batch_id, narrow=lambda rows: narrow_to(rows, spans, [self.key]))
+        held = self.sessions.read(before=batch_id, narrow=key_filter(spans, span_count, [self.key]))
         pieces = spans.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
 
         placed = materialize(self._with_opening(pieces))

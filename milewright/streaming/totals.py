@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_channel, missing_required, present, total
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import key_filter
 from milewright.plans.parsing.feeds import file_records, landed_transactions, stack, stream_feeds
 from milewright.plans.parsing.messages import normalized
 from milewright.plans.quality.timeliness import LATE_AFTER_DAYS, load_lag
 from milewright.session import default_settings
 from milewright.sources.batch_tables import KeyedTable
-from milewright.sources.scratch import materialize, output_folder
+from milewright.sources.scratch import materialize_counted, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable
 from milewright.streaming.runner import QueryGroup
@@ -120,8 +120,10 @@ class HourlyChannelPoints(LiveTotals):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hours = batch.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"), "channel")
-        added = materialize(hours.agg(F.count("*").alias("transactions"), total("earned_points").alias("points")))
-        held = self.totals.read(before=batch_id, narrow=lambda rows: narrow_to(rows, added, self.keys))
+        added, hour_count = materialize_counted(
+            hours.agg(F.count("*").alias("transactions"), total("earned_points").alias("points"))
+        )
+        held = self.totals.read(before=batch_id, narrow=key_filter(added, hour_count, self.keys))
         sums = [F.sum(name).alias(name) for name in ("transactions", "points")]
         self.totals.upsert(held.unionByName(added).groupBy(*self.keys).agg(*sums), batch_id)
 
