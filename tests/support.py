@@ -1,31 +1,24 @@
 """Helpers for building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import os
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from milewright.schema import CANONICAL_SCHEMA, NESTED_SCHEMA
+from milewright.schema import TABLE_SCHEMAS
+from milewright.session import BROADCAST_BYTES, TASK_ROWS, build_session
 
-_TIME = pa.timestamp("us")
-_FILES = [("file_id", pa.int64()), ("file_name", pa.string()), ("sender", pa.string()), ("arrived_at", _TIME)]
-_MESSAGES = pa.schema([("message_id", pa.int64()), ("received_at", _TIME), ("payload", pa.string())])
-
-TABLE_SCHEMAS = {
-    "text_files": pa.schema([*_FILES, ("content", pa.string())]),
-    "json_files": pa.schema([*_FILES, ("content", pa.string())]),
-    "text_records": pa.schema([("record_id", pa.int64()), ("received_at", _TIME), ("body", pa.string())]),
-    "json_messages": _MESSAGES,
-    "flat_messages": _MESSAGES,
-    "nested_records": pa.schema([("record_id", pa.int64()), ("received_at", _TIME), *to_arrow_schema(NESTED_SCHEMA)]),
-    "processed_txns": pa.schema([*to_arrow_schema(CANONICAL_SCHEMA), ("loaded_at", _TIME)]),
-}
+# Limits so low that small tables take the paths meant for huge ones: heavy keys are split and nothing is broadcast.
+TIGHT_LIMITS = {TASK_ROWS: "10", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Values for the columns that are never null. Ids default to the row's position.
 _DEFAULTS = {
@@ -38,6 +31,54 @@ _DEFAULTS = {
 }
 
 
+def local_session(scratch: Path) -> SparkSession:
+    """A small session whose shared folder is ``scratch``."""
+    settings = {
+        "spark.master": "local[4]",
+        "spark.checkpoint.dir": str(scratch),
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("milewright tests", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def sample_dir(scale: str) -> str:
+    """The sample tables of one scale, such as ``sf0.01``."""
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of literal rows."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def evaluate(spark: SparkSession, texts: Iterable[str | None], *columns: Column) -> list[dict]:
+    """The given columns for each value of the column ``text``, in order."""
+    numbered = frame_of(spark, enumerate(texts), "position int, text string")
+    return rows_of(numbered.orderBy("position").select(*columns))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one file to each named input table under a folder. Columns that a row leaves out are null or a default."""
     for name, rows in tables.items():
@@ -45,7 +86,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
         part = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(filled, TABLE_SCHEMAS[name]), part)
+        pq.write_table(pa.Table.from_pylist(filled, to_arrow_schema(TABLE_SCHEMAS[name])), part)
     return str(folder)
 
 
