@@ -6,18 +6,17 @@ called and choose a plan from what they find.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from milewright.functions.values import total
 from milewright.session import broadcast_bytes, shuffle_partitions, task_rows
-from milewright.sources.scratch import materialize_counted
+from milewright.sources.scratch import materialize_sized
 
 _SAMPLES_PER_TASK = 50
 _BYTES_PER_HASH = 32
-_BYTES_PER_FIELD = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,12 +26,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     whose rows are salted while their lookup rows are copied to every salt.
     """
     spark = rows.sparkSession
-    lookup, size = materialize_counted(lookup, _bytes_in_memory(F.struct(*lookup.columns), lookup.schema))
-    if size <= broadcast_bytes(spark):
+    lookup, stored_bytes = materialize_sized(lookup)
+    if stored_bytes <= broadcast_bytes(spark) and _plain_bytes(lookup) <= broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows_per_task, tasks = task_rows(spark), shuffle_partitions(spark)
-    rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
-    sampled = _rows_per_key(rows.select(*keys).sample(rate, seed=0), keys, "sampled")
+    key_hash, rate = _key_hash(rows, lookup, keys), min(1.0, _SAMPLES_PER_TASK / rows_per_task)
+    sampled = _rows_per_key(rows.select(*keys).sample(rate, seed=0), key_hash, "sampled")
     heavy = _heaviest(sampled.withColumn("work", F.col("sampled") / rate))
     grid = [(key["_hash"], min(tasks, math.ceil(key.work / rows_per_task)), 1) for key in heavy.collect()]
     return _grid_join(rows, lookup, keys, grid, how)
@@ -45,7 +44,8 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     inputs are read twice, so pass stored tables.
     """
     rows_per_task, tasks = task_rows(left.sparkSession), shuffle_partitions(left.sparkSession)
-    sides = _rows_per_key(left, keys, "height").join(_rows_per_key(right, keys, "width"), "_hash")
+    key_hash = _key_hash(left, right, keys)
+    sides = _rows_per_key(left, key_hash, "height").join(_rows_per_key(right, key_hash, "width"), "_hash")
     grid = []
     for key in _heaviest(sides.withColumn("work", F.col("height").cast("double") * F.col("width"))).collect():
         tiles = min(tasks, math.ceil(key.work / rows_per_task))
@@ -54,33 +54,31 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _grid_join(left, right, keys, grid, "inner")
 
 
-def key_filter(wanted: DataFrame, row_count: int, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, without a shuffle, rows whose key is certainly not in the stored table ``wanted``.
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose key is certainly not in the stored table ``wanted``.
 
-    Only the hashes of the wanted keys are broadcast, and only if ``row_count``, the counted size of that table, lets
-    them fit. Otherwise the step keeps all rows, so it saves work ahead of an exact join and never stands in for one.
+    Only the hashes of the wanted keys are broadcast, and only if they fit. Otherwise all rows are returned, so this
+    saves work ahead of an exact join and never stands in for one.
     """
-    if row_count * _BYTES_PER_HASH > broadcast_bytes(wanted.sparkSession):
-        return lambda rows: rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
-    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    if wanted.count() * _BYTES_PER_HASH > broadcast_bytes(rows.sparkSession):
+        return rows
+    key_hash = _key_hash(rows, wanted, keys)
+    return rows.join(F.broadcast(wanted.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
-def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
-    """A value's size once it is unpacked, which the size of its compressed files says little about."""
-    if isinstance(data_type, StructType):
-        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, (StringType, BinaryType)):
-        content = F.zeroifnull(F.octet_length(value))
-    elif isinstance(data_type, (ArrayType, MapType)):
-        content = F.zeroifnull(F.octet_length(F.to_json(value)) + F.size(value) * _BYTES_PER_FIELD)
-    else:
-        content = 0
-    return F.lit(_BYTES_PER_FIELD).cast("bigint") + content
+def _plain_bytes(table: DataFrame) -> int:
+    """A table's size as JSON text, which follows its size in memory however well its files are compressed."""
+    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
 
 
-def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count("*").alias(name))
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys of two tables. It depends on the type, so both use the wider one."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
+
+
+def _rows_per_key(rows: DataFrame, key_hash: Column, name: str) -> DataFrame:
+    return rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias(name))
 
 
 def _heaviest(keys: DataFrame) -> DataFrame:
@@ -96,11 +94,12 @@ def _grid_join(
     if not grid:
         return left.join(right, list(keys), how)
     shards = F.broadcast(left.sparkSession.createDataFrame(grid, "_hash bigint, _left int, _right int"))
+    key_hash = _key_hash(left, right, keys)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number parts identical rows and, unlike a random salt, repeats when a task is run again.
         salt = F.xxhash64(F.spark_partition_id(), *side.columns)
-        return side.join(shards, F.xxhash64(*keys) == F.col("_hash"), "left").select(
+        return side.join(shards, key_hash == F.col("_hash"), "left").select(
             *side.columns,
             F.coalesce(F.pmod(salt, F.col(own)).cast("int"), F.lit(0)).alias(own),
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other) - 1, F.lit(0)))).alias(other),

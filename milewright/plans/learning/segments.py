@@ -35,11 +35,10 @@ def segmented_members(stored: DataFrame, scoring_day: date, segments: int = 5, s
     if members.isEmpty():
         return members.withColumn("segment", F.lit(0))
     vectors = members.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    stages = [
-        StandardScaler(inputCol="logs", outputCol="position", withMean=True),
-        KMeans(featuresCol="position", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01),
-    ]
-    return Pipeline(stages=stages).fit(vectors).transform(vectors).select(*members.columns, "segment")
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
+    # The block solver fails when there are fewer distinct positions than segments.
+    k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return Pipeline(stages=[scaler, k_means]).fit(vectors).transform(vectors).select(*members.columns, "segment")
 
 
 def member_segments(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:

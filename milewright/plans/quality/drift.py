@@ -31,14 +31,14 @@ def schema_drift(messages: DataFrame, declared: StructType = NESTED_SCHEMA) -> D
         .withColumn("path", F.lit(None).cast("string"))
         .withColumn("shape_id", F.sha2("value", 256))
     )
-    levels = []
+    shape, levels = ("shape_id", "messages", "first_seen"), []
     while not levels or not objects.isEmpty():
-        members = objects.select("shape_id", "messages", "first_seen", "path", F.inline(distinct_members(F.col("value"))))
+        members = objects.select(*shape, "path", F.inline(distinct_members(F.col("value"))))
         levels.append(materialize(members.withColumn("path", F.concat_ws(".", "path", "key"))))
         objects = levels[-1].where(F.col("json_type") == "object")
 
     # A key with a dot in it can spell the same path as a nested key; the message still counts once.
-    found = stack(levels).select("shape_id", "messages", "first_seen", "path", "json_type").distinct()
+    found = stack(levels).select(*shape, "path", "json_type").distinct()
     declared_types = F.create_map(*[F.lit(part) for entry in _declared_types(declared) for part in entry])
     expected = F.try_element_at(declared_types, F.col("path"))
     verdict = (

@@ -1,9 +1,18 @@
 """Questions about paths on any file system that Spark can reach (local, HDFS, S3 and so on)."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much is stored at or below a path."""
+
+    files: int
+    bytes: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,11 +31,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
-def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+def usage(spark: SparkSession, path: str) -> Usage:
     """The number of files at or below a path, and their bytes."""
     file_system, hadoop_path = resolve(spark, path)
     summary = file_system.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -75,8 +75,10 @@ class FileSource:
             files, content = reader.load(path, "text", wholetext=True), F.col("value")
         else:
             files, content = reader.load(path, "binaryFile", _BINARY_FILE), F.col("content").cast("string")
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return files.select(
-            F.col("_metadata.file_name"),
+            name.alias("file_name"),
             in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
             F.make_valid_utf8(content).alias("content"),
         )

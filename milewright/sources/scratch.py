@@ -12,10 +12,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from milewright.functions.values import total
 from milewright.sources import filesystem
 from milewright.sources.tables import write_table
 
@@ -36,6 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy lasts until the enclosing ``scratch_scope`` ends or, without one, until the application does.
     """
+    return materialize_sized(rows)[0]
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also tell the bytes that the stored copy takes."""
     spark = rows.sparkSession
     scope = _scope.get()
     path = _fresh_name(scope or _shared_root(spark), "scratch")
@@ -43,14 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope is None:
         file_system, hadoop_path = filesystem.resolve(spark, path)
         file_system.deleteOnExit(hadoop_path)
-    return stored
-
-
-def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also count the rows, or sum their ``weight``, while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, total(F.lit(1) if weight is None else weight).alias("total")))
-    return stored, observation.get["total"]
+    return stored, filesystem.usage(spark, path).bytes
 
 
 @contextmanager

@@ -47,5 +47,5 @@ def table_path(tables_dir: str, name: str) -> str:
 def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    file_count, size = filesystem.usage(spark, path)
-    return rows.repartition(cores) if max(file_count, size // _ROW_GROUP_BYTES) < cores else rows
+    usage = filesystem.usage(spark, path)
+    return rows.repartition(cores) if max(usage.files, usage.bytes // _ROW_GROUP_BYTES) < cores else rows

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from milewright.functions.values import has_member, present, total
 from milewright.operators.aggregates import last_row
-from milewright.operators.joins import key_filter
+from milewright.operators.joins import narrow_to
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.parsing.json_documents import flattened
 from milewright.sources.batch_tables import AppendTable, KeyedTable
-from milewright.sources.scratch import materialize, materialize_counted, output_folder
+from milewright.sources.scratch import materialize, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable
 
@@ -45,19 +45,18 @@ class MemberBalances(LiveTable):
         return stream.where(present(*_REFERENCE)).select(*_REFERENCE, *_VERSION_ORDER, *_MEMBER, "earned_points")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offered, offer_count = materialize_counted(last_row(batch, _REFERENCE, _VERSION_ORDER))
-        replaced = self.versions.read(before=batch_id, narrow=key_filter(offered, offer_count, _REFERENCE)).select(
-            *_REFERENCE, F.struct(*_VERSION_ORDER).alias("held"), F.col("customer_id").alias("loser")
-        )
-        newer = F.col("held").isNull() | (F.struct(*_VERSION_ORDER) > F.col("held"))
+        offered = materialize(last_row(batch, _REFERENCE, _VERSION_ORDER))
+        held = self.versions.read(before=batch_id, narrow=lambda rows: narrow_to(rows, offered, _REFERENCE))
+        version = F.struct(*_VERSION_ORDER)
+        replaced = held.select(*_REFERENCE, version.alias("held"), F.col("customer_id").alias("loser"))
+        newer = F.col("held").isNull() | (version > F.col("held"))
         accepted = materialize(offered.join(replaced, _REFERENCE, "left").where(newer))
         self.versions.upsert(accepted, batch_id)
 
         parties = accepted.select(F.explode(F.array("customer_id", "loser")).alias("customer_id"))
-        touched, member_count = materialize_counted(parties.where(has_member()).distinct())
+        touched = materialize(parties.where(has_member()).distinct())
         sums = (
-            self.versions.read(before=batch_id + 1)
-            .transform(key_filter(touched, member_count, _MEMBER))
+            narrow_to(self.versions.read(before=batch_id + 1), touched, _MEMBER)
             .groupBy(*_MEMBER)
             .agg(
                 F.count("*").alias("transactions"),
@@ -90,10 +89,8 @@ class PointsMilestones(LiveTable):
         return stream.where(has_member()).select(*_MEMBER, "loaded_at", "earned_points")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loads, load_count = materialize_counted(
-            batch.groupBy(*_MEMBER, "loaded_at").agg(total("earned_points").alias("points"))
-        )
-        held = self.standings.read(before=batch_id, narrow=key_filter(loads, load_count, _MEMBER))
+        loads = materialize(batch.groupBy(*_MEMBER, "loaded_at").agg(total("earned_points").alias("points")))
+        held = self.standings.read(before=batch_id, narrow=lambda rows: narrow_to(rows, loads, _MEMBER))
         # An opening balance has no load time, so it sorts ahead of the member's loads.
         entries = loads.unionByName(held.withColumnRenamed("balance", "points"), allowMissingColumns=True)
         running = OrderedScan.over(entries, _MEMBER, ["loaded_at"]).with_running_sums(balance=F.col("points")).rows

@@ -68,8 +68,8 @@ def test_a_document_gives_its_objects_or_one_unreadable_record(spark):
 
 def test_a_wrong_type_nulls_only_itself(spark):
     wrong = ['"12"', "1.0", "2147483648", "true", "[1]", '{"channel": "inner"}', '""']
-    credit = '{{"earned_points": {}, "channel": "web"}}'
-    records = [f'{{"flight_details": [{v}], "transaction_info": {credit.format(v)}, "customer_id": "1"}}' for v in wrong]
+    credits = {value: f'{{"earned_points": {value}, "channel": "web"}}' for value in wrong}
+    records = [f'{{"flight_details": [{v}], "transaction_info": {credits[v]}, "customer_id": "1"}}' for v in wrong]
     files = frame_of(spark, [(f"[{','.join(records)}]",), *zip(records)], "content string")
     expected = dict.fromkeys(FIELDS) | {"customer_id": "1", "channel": "web"}
     assert rows_of(json_transactions(files).select(*FIELDS)) == [expected] * 2 * len(wrong)
@@ -139,8 +139,8 @@ def test_a_missing_path_gives_the_default_and_a_null_value_does_not(spark):
 
 def test_flat_messages_without_a_payload_are_dropped_and_broken_ones_are_null(spark):
     texts = [None, "", f"[{ONE}]", '{"customer_id": 1, "customer_id": 2, "earned_points": "5"}']
-    rows = conformed(payloads(spark, texts))
-    assert tuples_of(rows, "message_id", "customer_id", "earned_points") == [(1, None, None), (2, None, None), (3, "2", None)]
+    rows = tuples_of(conformed(payloads(spark, texts)), "message_id", "customer_id", "earned_points")
+    assert rows == [(1, None, None), (2, None, None), (3, "2", None)]
 
 
 def test_the_spelling_of_a_bag_does_not_matter(spark):

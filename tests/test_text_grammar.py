@@ -134,7 +134,8 @@ def test_added_rules_fill_gaps_and_never_override(spark):
     grammar = STANDARD_GRAMMAR.extended(
         fields={"customer_id": labelled("Member", "#", DIGITS)}, attributes={"gate": labelled("Gate", ":", WORD)}
     )
-    rows = evaluate(spark, ["Member # 1 Gate: B2", "Member #1 Customer 2"], *text.text_transaction(F.col("text"), grammar))
+    records = ["Member # 1 Gate: B2", "Member #1 Customer 2"]
+    rows = evaluate(spark, records, *text.text_transaction(F.col("text"), grammar))
     assert [(row["customer_id"], row["additional_data"]) for row in rows] == [("1", '{"gate":"B2"}'), ("2", "{}")]
 
 
