@@ -54,10 +54,16 @@ def text_fields(record: Column, names: Sequence[str] = FIELDS, grammar: LogGramm
 
 
 def attribute_bag(record: Column, grammar: LogGrammar = STANDARD_GRAMMAR) -> Column:
-    """The attributes and flags that a record mentions, as a JSON object of strings."""
-    values = [strip(capture(record, rule)).alias(key) for key, rule in grammar.attributes.items()]
-    flags = [F.when(record.rlike(rule.regex), "Yes").alias(key) for key, rule in grammar.flags.items()]
-    return F.to_json(F.struct(*values, *flags), {"ignoreNullFields": "true"})
+    """The attributes and flags that a record mentions, as a JSON object of strings.
+
+    The bag is built as a map, so only the few values that are found get stripped and written. A struct with a field
+    per rule would also make the generated code of a whole transaction too long for the JVM to compile.
+    """
+    found = {key: F.regexp_extract(record, rule.regex, 1) for key, rule in grammar.attributes.items()}
+    found |= {key: F.when(record.rlike(rule.regex), "Yes") for key, rule in grammar.flags.items()}
+    by_key = F.map_from_arrays(F.lit(list(found)), F.array(*found.values()))
+    mentioned = F.map_filter(by_key, lambda _, value: value != "")
+    return F.to_json(F.transform_values(mentioned, lambda _, value: strip(value)))
 
 
 def text_transaction(record: Column, grammar: LogGrammar = STANDARD_GRAMMAR) -> list[Column]:
