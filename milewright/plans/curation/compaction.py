@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewright.plans.curation.current import STORED_COLUMNS, read_stored
+from milewright.plans.curation.current import read_stored
 from milewright.session import default_settings
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import write_table
 
 # Shuffled bytes per output file. Parquet comes out at about half of this.
 _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
@@ -16,20 +16,22 @@ class RowCountMismatch(RuntimeError):
     """A rewritten table does not have as many rows as its source."""
 
 
-def compact_by_month(transactions: DataFrame, path: str) -> DataFrame:
-    """Store transactions with one folder per ``txn_month``, check the row count and read the table back.
+def compact_by_month(transactions: DataFrame, target: ReplacedTable) -> DataFrame:
+    """Replace a table by the transactions, with one folder per ``txn_month``, if all of their rows were written.
 
     The rebalance hint gives a small month a single file and splits a large month over as many tasks and files as its
     size calls for.
     """
+
+    def has_every_row(compacted: DataFrame) -> None:
+        expected, written = transactions.count(), compacted.count()
+        if written != expected:
+            raise RowCountMismatch(f"{written} rows were written for {target.path}, but its source has {expected}")
+
     month = F.coalesce(F.date_format("transaction_date", "yyyy-MM"), F.lit("unknown"))
     by_month = transactions.withColumn("txn_month", month).hint("rebalance", "txn_month")
     with default_settings(transactions.sparkSession, _LARGE_FILES):
-        compacted = write_table(by_month, path, partition_by=["txn_month"])
-    expected, written = transactions.count(), compacted.count()
-    if written != expected:
-        raise RowCountMismatch(f"{path} has {written} rows, but its source has {expected}")
-    return compacted
+        return target.replace(by_month, partition_by=["txn_month"], check=has_every_row)
 
 
 def compact_output_by_month(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -37,5 +39,5 @@ def compact_output_by_month(spark: SparkSession, tables_dir: str, folder: str |
 
     The table is ``by_month`` under ``folder``; a second run replaces it.
     """
-    path = f"{output_folder(spark, folder, 'compact_output_by_month')}/by_month"
-    return compact_by_month(read_stored(spark, tables_dir).select(*STORED_COLUMNS), path)
+    target = ReplacedTable(spark, f"{output_folder(spark, folder, 'compact_output_by_month')}/by_month")
+    return compact_by_month(read_stored(spark, tables_dir), target)

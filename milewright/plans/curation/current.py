@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from milewright.operators.aggregates import last_row
 from milewright.schema import CANONICAL_COLUMNS
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import read_table, write_table
+from milewright.sources.tables import read_table
 
 STORED_COLUMNS = (*CANONICAL_COLUMNS, "loaded_at")
 
@@ -53,4 +54,4 @@ def dedup_transactions(spark: SparkSession, tables_dir: str, folder: str | None
     The table is ``current`` under ``folder``; a second run replaces it.
     """
     current = current_transactions(read_stored(spark, tables_dir))
-    return write_table(current, f"{output_folder(spark, folder, 'dedup_transactions')}/current")
+    return ReplacedTable(spark, f"{output_folder(spark, folder, 'dedup_transactions')}/current").replace(current)

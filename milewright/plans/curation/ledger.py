@@ -9,7 +9,7 @@ from milewright.operators.joins import narrow_to
 from milewright.plans.curation.current import latest_versions, read_stored
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, read_feeds
 from milewright.schema import CANONICAL_SCHEMA, struct_of
-from milewright.sources.batch_tables import KeyedTable
+from milewright.sources.outputs import KeyedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
 
 _KEY = ["transaction_ref"]

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -18,5 +18,6 @@ def is_held_out() -> Column:
 
 def report(evaluation: DataFrame, job: str, folder: str | None) -> None:
     """Log a model's one-row evaluation and store it as the table ``evaluation`` under ``folder``."""
-    path = f"{output_folder(evaluation.sparkSession, folder, job)}/evaluation"
-    logger.info("%s on held-out data: %s", job, write_table(evaluation, path).first().asDict())
+    spark = evaluation.sparkSession
+    stored = ReplacedTable(spark, f"{output_folder(spark, folder, job)}/evaluation").replace(evaluation)
+    logger.info("%s on held-out data: %s", job, stored.first().asDict())

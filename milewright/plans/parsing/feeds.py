@@ -14,8 +14,9 @@ from milewright.plans.parsing.json_documents import flatten_nested_records, json
 from milewright.plans.parsing.messages import conform_flat_messages
 from milewright.plans.parsing.text_logs import text_transactions
 from milewright.schema import CANONICAL_COLUMNS, FEEDS, NESTED_SCHEMA, TEXT_FEED
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import read_table, stream_table, write_table
+from milewright.sources.tables import read_table, stream_table
 
 # Each feed's name with its files: one row per file, the whole file in ``content``.
 Feeds = Mapping[str, DataFrame]
@@ -75,7 +76,7 @@ def unified_backfill(spark: SparkSession, tables_dir: str, folder: str | None =
     """
     rows = landed_transactions(read_feeds(spark, tables_dir))
     ordered = rows.select("file_id", "record_no", "file_name", "arrived_at", *CANONICAL_COLUMNS)
-    return write_table(ordered, f"{output_folder(spark, folder, 'unified_backfill')}/backfill")
+    return ReplacedTable(spark, f"{output_folder(spark, folder, 'unified_backfill')}/backfill").replace(ordered)
 
 
 def union_uneven_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

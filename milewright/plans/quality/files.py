@@ -9,8 +9,9 @@ from milewright.operators.aggregates import first_row
 from milewright.operators.joins import lookup_join
 from milewright.plans.parsing.feeds import Feeds, files_with_rows, landed_transactions, read_feeds
 from milewright.schema import FIELDS
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
-from milewright.sources.tables import read_table, write_table
+from milewright.sources.tables import read_table
 
 
 def manifest(feeds: Feeds) -> DataFrame:
@@ -72,12 +73,13 @@ def quarantine(landed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
     The rows are parsed once for the two tables. Quarantined rows keep all their columns, for repair.
     """
+    spark = landed.sparkSession
     verdict = {"missing_fields": missing_required(), "unreadable": is_unreadable()}
     complete = F.col("missing_fields") == ""
-    with scratch_scope(landed.sparkSession):
+    with scratch_scope(spark):
         judged = materialize(landed.withColumns(verdict))
-        usable = write_table(judged.where(complete).drop(*verdict), f"{folder}/usable")
-        return usable, write_table(judged.where(~complete), f"{folder}/quarantine")
+        usable = ReplacedTable(spark, f"{folder}/usable").replace(judged.where(complete).drop(*verdict))
+        return usable, ReplacedTable(spark, f"{folder}/quarantine").replace(judged.where(~complete))
 
 
 def faulty_documents(json_files: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from milewright.functions.values import clean_channel, clean_route, has_member,
 from milewright.operators.bloom import build_filter, probe_filter
 from milewright.plans.curation.current import read_stored
 from milewright.plans.parsing.feeds import landed_transactions, read_feeds
+from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import write_table
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -84,8 +84,8 @@ def approx_active_members(spark: SparkSession, tables_dir: str, folder: str | No
 
     The sketches are the table ``member_sketches`` under ``folder``.
     """
-    path = f"{output_folder(spark, folder, 'approx_active_members')}/member_sketches"
-    return members_by_period(write_table(member_sketches(read_stored(spark, tables_dir)), path))
+    sketches = ReplacedTable(spark, f"{output_folder(spark, folder, 'approx_active_members')}/member_sketches")
+    return members_by_period(sketches.replace(member_sketches(read_stored(spark, tables_dir))))
 
 
 def approx_points_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +103,6 @@ def approx_known_refs(spark: SparkSession, tables_dir: str, folder: str | None =
 
     The summary is the table ``reference_filter`` under ``folder``, at about two bytes per reference.
     """
-    path = f"{output_folder(spark, folder, 'approx_known_refs')}/reference_filter"
-    summary = write_table(build_filter(read_stored(spark, tables_dir), "transaction_ref"), path)
+    table = ReplacedTable(spark, f"{output_folder(spark, folder, 'approx_known_refs')}/reference_filter")
+    summary = table.replace(build_filter(read_stored(spark, tables_dir), "transaction_ref"))
     return screened_references(landed_transactions(read_feeds(spark, tables_dir)), summary)

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, landing folders, scratch space and tables that change batch by batch."""
+"""Reading and writing: input tables, landing folders, scratch space and the tables that jobs keep."""

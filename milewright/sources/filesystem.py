@@ -1,5 +1,6 @@
-"""Questions about paths on any file system that Spark can reach (local, HDFS, S3 and so on)."""
+"""Paths on any file system that Spark can reach (local, HDFS, S3 and so on)."""
 
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -38,10 +39,21 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, except for hidden files; none if the folder does not exist."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # Fetching thousands of paths from the JVM one by one takes seconds, so they come as one text: {uri,uri,...}
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(r"/([^/.][^/]*)(?=,[\w+.-]+:/|}$)", listing)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and any folders above it."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
 
 
 def as_pattern(path: str) -> str:

@@ -1,10 +1,9 @@
-"""Parquet tables that grow by numbered batches, one folder per batch.
+"""The Parquet tables that jobs keep: replaced whole, added to, or updated by key.
 
-Writing a batch again replaces its folder, and readers skip folders whose write never finished. A job that redoes
-its last batch after a failure therefore neither loses nor doubles a row.
+Every write goes to a new folder, and counts once an empty marker file names that folder. So readers never see half a
+write, a job can repeat its last write after a failure without doubling a row, and nothing stored is ever removed.
 """
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +13,75 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from milewright.sources import filesystem
 from milewright.sources.tables import write_table
 
+Check = Callable[[DataFrame], None]
+
 _BATCH = "batch"
 _REMOVED = "removed"
 
 
-class AppendTable:
-    """A table to which every batch adds rows."""
+class _NumberedFolders:
+    """The folders ``PREFIX<number>/attempt-<n>`` below one path, with their markers in ``_finished``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
+        self._prefix = prefix
+
+    def _write(
+        self, rows: DataFrame, number: int, partition_by: Sequence[str] = (), check: Check | None = None
+    ) -> DataFrame:
+        attempt = len(filesystem.names_in(self.spark, f"{self.path}/{self._prefix}{number}"))
+        stored = write_table(rows, self._folder(number, attempt), partition_by)
+        if check:
+            check(stored)
+        filesystem.touch(self.spark, f"{self.path}/_finished/{number}-{attempt}")
+        return stored
+
+    def _finished(self) -> dict[int, str]:
+        """Each finished number, in order, with the folder of its last finished attempt."""
+        markers = filesystem.names_in(self.spark, f"{self.path}/_finished")
+        attempts = sorted(tuple(map(int, marker.split("-"))) for marker in markers)
+        return {number: self._folder(number, attempt) for number, attempt in attempts}
+
+    def _folder(self, number: int, attempt: int) -> str:
+        return f"{self.path}/{self._prefix}{number}/attempt-{attempt}"
+
+
+class ReplacedTable(_NumberedFolders):
+    """A table that every run replaces as a whole. Readers get the old version until the new one is complete."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "version-")
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
+        """Make these rows the table and read them back. If ``check`` raises on them, the table stays as it was."""
+        return self._write(rows, max(self._finished(), default=-1) + 1, partition_by, check)
+
+    def location(self) -> str:
+        """The plain Parquet folder of the current version, which any engine can read."""
+        if not (versions := self._finished()):
+            raise FileNotFoundError(f"No table at {self.path}")
+        return versions[max(versions)]
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        return self.spark.read.parquet(self.location())
+
+
+class AppendTable(_NumberedFolders):
+    """A table to which every batch adds rows. A batch that is stored again counts once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, f"{_BATCH}=")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and read it back."""
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return write_table(typed, self._folder(batch_id))
+        return self._write(rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]), batch_id)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order, optionally only those numbered below ``before``."""
-        markers = filesystem.glob(self.spark, f"{self.path}/{_BATCH}=*/_SUCCESS")
-        finished = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(batch_id for batch_id in finished if before is None or batch_id < before)
+        return [batch_id for batch_id in self._finished() if before is None or batch_id < before]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
@@ -46,18 +92,16 @@ class AppendTable:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not batch_ids:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_BATCH}={batch_id}"
+        folders = self._finished()
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[folders[batch_id] for batch_id in batch_ids])
 
 
 class KeyedTable:
     """A table with one current row per key, in which null is a key like any other.
 
     A batch writes only the rows that it changes. Every ``snapshot_every`` batches the changes are folded into a full
-    snapshot, so a reader never merges more than that many folders. Superseded folders are left to the storage's
-    retention rules.
+    snapshot, so a reader never merges more than that many folders.
     """
 
     def __init__(
@@ -111,7 +155,3 @@ class KeyedTable:
         snapshot_ids = self._snapshots.batch_ids(before)[-1:]
         folded = max(snapshot_ids, default=-1)
         return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > folded]
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -34,8 +34,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, *, spread: boo
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as a table, replacing what an earlier run stored there, and read the table back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Store rows in a folder that does not exist yet, and read them back."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from milewright.operators.aggregates import last_row
 from milewright.operators.joins import narrow_to
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.parsing.json_documents import flattened
-from milewright.sources.batch_tables import AppendTable, KeyedTable
+from milewright.sources.outputs import AppendTable, KeyedTable
 from milewright.sources.scratch import materialize, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milewright.functions.values import is_unreadable
 from milewright.plans.parsing.feeds import stack
-from milewright.sources.batch_tables import AppendTable
+from milewright.sources.outputs import AppendTable
 
 _OBSERVATION = "feed_counts"
 _METRICS_SCHEMA = """

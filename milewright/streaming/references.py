@@ -12,7 +12,7 @@ from milewright.operators.joins import narrow_to, pair_join
 from milewright.plans.curation.current import read_stored
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, stack, stream_feeds
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, JSON_FEED, TEXT_FEED, struct_of
-from milewright.sources.batch_tables import AppendTable
+from milewright.sources.outputs import AppendTable
 from milewright.sources.scratch import materialize, output_folder
 from milewright.streaming.live import LiveTable
 

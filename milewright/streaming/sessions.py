@@ -11,7 +11,7 @@ from milewright.operators.joins import narrow_to
 from milewright.plans.parsing.feeds import stack
 from milewright.plans.parsing.json_documents import flattened
 from milewright.schema import FEEDS
-from milewright.sources.batch_tables import KeyedTable
+from milewright.sources.outputs import KeyedTable
 from milewright.sources.scratch import materialize, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable

@@ -9,7 +9,7 @@ from milewright.plans.parsing.feeds import file_records, landed_transactions, st
 from milewright.plans.parsing.messages import normalized
 from milewright.plans.quality.timeliness import LATE_AFTER_DAYS, load_lag
 from milewright.session import default_settings
-from milewright.sources.batch_tables import KeyedTable
+from milewright.sources.outputs import KeyedTable
 from milewright.sources.scratch import materialize, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable

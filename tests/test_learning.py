@@ -19,6 +19,7 @@ from milewright.plans import learning
 from milewright.plans.learning.chances import CUTOFF
 from milewright.plans.learning.forecast import FORECAST_START
 from milewright.plans.learning.topics import NO_TOPIC, with_topics
+from milewright.sources.outputs import ReplacedTable
 from tests.support import (
     TIGHT_LIMITS,
     assert_same_rows,
@@ -77,7 +78,8 @@ def test_chances_beat_the_base_rate_and_their_error_is_reported(spark, large_dir
     error = fmean((row[chance] - row[outcome]) ** 2 for row in held_out)
     baseline = fmean((rate - row[outcome]) ** 2 for row in held_out)
     assert error <= 0.92 * baseline
-    assert spark.read.parquet(str(tmp_path / "evaluation")).first() == pytest.approx((len(held_out), error, baseline))
+    reported = ReplacedTable(spark, str(tmp_path / "evaluation")).read().first()
+    assert reported == pytest.approx((len(held_out), error, baseline))
 
 
 def test_outcomes_are_watched_for_exactly_half_a_year(spark, tmp_path):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from milewright.plans import curation, parsing, quality
-from milewright.sources.batch_tables import AppendTable, KeyedTable
+from milewright.sources.outputs import AppendTable, KeyedTable, ReplacedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
 from milewright.sources.tables import stream_table
 from tests.support import frame_of, tuples_of, write_tables
@@ -39,11 +39,25 @@ def test_following_a_missing_table_is_an_error(spark, tmp_path):
 
 def test_a_repeated_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), ROWS)
-    for batch_id, row in [(0, ("a", 1)), (1, ("b", 2)), (1, ("b", 2)), (2, ("c", 3))]:
+    for batch_id, row in [(0, ("a", 1)), (10, ("b", 2)), (10, ("b", 2)), (11, ("c", 3))]:
         table.append(frame_of(spark, [row], ROWS), batch_id)
-    (tmp_path / "batch=2" / "_SUCCESS").unlink()
+    (tmp_path / "_finished" / "11-0").unlink()
     assert tuples_of(table.read()) == [("a", 1), ("b", 2)]
-    assert tuples_of(table.read(before=1)) == [("a", 1)]
+    assert tuples_of(table.read(before=10)) == [("a", 1)]
+    table.append(frame_of(spark, [("c", 3)], ROWS), 11)
+    assert tuples_of(table.read_batches([10, 11])) == [("b", 2, 10), ("c", 3, 11)]
+
+
+def test_a_table_is_replaced_only_by_a_complete_and_checked_version(spark, tmp_path):
+    table = ReplacedTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    earlier_reader = table.replace(spark.range(2))
+    with pytest.raises(ZeroDivisionError):
+        table.replace(spark.range(3), check=lambda _: 1 / 0)
+    assert table.read().count() == 2
+    table.replace(spark.range(4))
+    assert (table.read().count(), earlier_reader.count()) == (4, 2)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
@@ -60,20 +74,25 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, table",
     [
-        parsing.unified_backfill,
-        quality.quarantine_bad_records,
-        curation.dedup_transactions,
-        curation.compact_output_by_month,
-        curation.upsert_landed_files,
+        (parsing.unified_backfill, "backfill"),
+        (quality.quarantine_bad_records, "quarantine"),
+        (curation.dedup_transactions, "current"),
+        (curation.compact_output_by_month, "by_month"),
     ],
 )
-def test_a_second_run_leaves_the_same_table_and_spares_its_neighbours(spark, odd_dir, tmp_path, job):
-    (tmp_path / "notes.txt").write_text("not ours")
-    first = tuples_of(job(spark, odd_dir, str(tmp_path)))
-    assert first and tuples_of(job(spark, odd_dir, str(tmp_path))) == first
-    assert (tmp_path / "notes.txt").exists()
+def test_a_second_run_leaves_the_same_table_and_removes_no_file(spark, odd_dir, tmp_path, job, table):
+    first = job(spark, odd_dir, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    job(spark, odd_dir, str(tmp_path))
+    assert tuples_of(ReplacedTable(spark, str(tmp_path / table)).read(), *first.columns) == tuples_of(first) != []
+    assert files < set(tmp_path.rglob("*"))
+
+
+def test_merging_the_same_files_again_changes_nothing(spark, odd_dir, tmp_path):
+    first = tuples_of(curation.upsert_landed_files(spark, odd_dir, str(tmp_path)))
+    assert tuples_of(curation.upsert_landed_files(spark, odd_dir, str(tmp_path))) == first != []
 
 
 def test_compaction_gives_each_small_month_one_file(spark, odd_dir, tmp_path):
@@ -86,7 +105,7 @@ def test_compaction_gives_each_small_month_one_file(spark, odd_dir, tmp_path):
 def test_every_landed_row_is_either_usable_or_quarantined(spark, odd_dir, tmp_path):
     origin = ("source_type", "file_id", "record_no")
     set_aside = tuples_of(quality.quarantine_bad_records(spark, odd_dir, str(tmp_path)), *origin)
-    usable = tuples_of(spark.read.parquet(str(tmp_path / "usable")), *origin)
+    usable = tuples_of(ReplacedTable(spark, str(tmp_path / "usable")).read(), *origin)
     assert usable and sorted(usable + set_aside) == tuples_of(parsing.unified_backfill(spark, odd_dir), *origin)
 
 
