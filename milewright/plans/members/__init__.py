@@ -1,7 +1,7 @@
 """Answer questions about single members and their accounts."""
 
 from milewright.plans.members.balances import member_points_summary, member_statement, points_expiry
-from milewright.plans.members.integrity import double_credit_claims, linked_member_accounts
+from milewright.plans.members.integrity import double_credit_claims, linked_member_accounts, shared_account_signals
 from milewright.plans.members.profiles import channel_switching, cohort_retention, member_preferences, member_rfm_scores
 from milewright.plans.members.travel import member_journeys, travel_companions
 
@@ -16,5 +16,6 @@ __all__ = [
     "member_rfm_scores",
     "member_statement",
     "points_expiry",
+    "shared_account_signals",
     "travel_companions",
 ]

@@ -47,10 +47,11 @@ def statement(stored: DataFrame, trailing_days: int = 365) -> DataFrame:
     return lookup_join(numbered, years, member_day).select(*columns, "line_no", "balance", "trailing_year_points")
 
 
-def expiry(stored: DataFrame, day: date, idle_months: int = 12) -> DataFrame:
-    """Each member's ``live_points`` and ``expired_points`` on a day, if a balance lapses after ``idle_months``.
+def earning_days(stored: DataFrame, day: date, idle_months: int = 12) -> DataFrame:
+    """Each member's ``points`` per flight date before a day, with the date they ``lapsed_on`` if they have by then.
 
-    Every flight before ``expires_on`` extends the whole balance. The windows run over daily totals.
+    A balance lapses after ``idle_months`` without a flight: every flight before ``expires_on`` extends all of it. The
+    windows run over daily totals, which the calendar bounds.
     """
     current = current_transactions(stored, ["customer_id", "transaction_date", "earned_points"])
     days = (
@@ -59,14 +60,19 @@ def expiry(stored: DataFrame, day: date, idle_months: int = 12) -> DataFrame:
         .agg(total("earned_points").alias("points"))
         .withColumn("expires_on", F.add_months("transaction_date", idle_months))
     )
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("transaction_date"))
-    lapses = F.col("expires_on") <= F.coalesce(F.lag("transaction_date").over(newest_first), F.lit(day))
-    judged = days.withColumn("lapses", lapses).withColumn("expired", F.bool_or("lapses").over(newest_first))
-    return judged.groupBy("customer_id").agg(
+    newest_first, due = Window.partitionBy("customer_id").orderBy(F.desc("transaction_date")), F.col("expires_on")
+    lapse = F.when(due <= F.coalesce(F.lag("transaction_date").over(newest_first), F.lit(day)), due)
+    return days.withColumn("lapsed_on", lapse).withColumn("lapsed_on", F.min("lapsed_on").over(newest_first))
+
+
+def expiry(days: DataFrame) -> DataFrame:
+    """Each member's ``live_points`` and ``expired_points``, from their ``earning_days``."""
+    expired = present("lapsed_on")
+    return days.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_flight"),
         F.max("expires_on").alias("expires_on"),
-        total(F.when(~F.col("expired"), F.col("points"))).alias("live_points"),
-        total(F.when(F.col("expired"), F.col("points"))).alias("expired_points"),
+        total(F.when(~expired, F.col("points"))).alias("live_points"),
+        total(F.when(expired, F.col("points"))).alias("expired_points"),
     )
 
 
@@ -82,4 +88,4 @@ def member_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def points_expiry(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Work out which points have lapsed after a year without a flight, and when each member's others will."""
-    return expiry(read_stored(spark, tables_dir), as_of)
+    return expiry(earning_days(read_stored(spark, tables_dir), as_of))

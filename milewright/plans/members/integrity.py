@@ -1,13 +1,13 @@
-"""Signs that points are credited twice: repeated claims for one flight, and accounts that share references."""
+"""Signs of misuse: repeated claims for one flight, accounts that share references, and people who share an account."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewright.functions.values import has_member, present, total
+from milewright.functions.values import clean_route, has_member, present, total
 from milewright.operators.aggregates import first_row
 from milewright.operators.graphs import connected_components
 from milewright.operators.joins import lookup_join
-from milewright.plans.curation.current import latest_versions, read_stored
+from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
 
 
 def repeated_claims(stored: DataFrame) -> DataFrame:
@@ -51,6 +51,32 @@ def account_groups(stored: DataFrame) -> DataFrame:
     )
 
 
+def account_sharing(stored: DataFrame) -> DataFrame:
+    """The members with days whose legs no single traveller can chain, in whatever order they were flown.
+
+    Every departure that no arrival at the same airport accounts for starts another traveller's day. A transfer over
+    land looks the same, so it is the share of such days that tells.
+    """
+    day = ["customer_id", "transaction_date"]
+    legs = (
+        current_transactions(stored, [*day, "flight_no", "departure", "arrival"])
+        .select(*day, F.upper("flight_no").alias("flight_no"), *clean_route())
+        .where(has_member() & present("transaction_date", "flight_no") & (F.col("departure") != F.col("arrival")))
+        .distinct()
+    )
+    ends = legs.select(*day, F.explode(F.create_map("departure", F.lit(1), "arrival", F.lit(-1))).alias("airport", "n"))
+    airports = ends.groupBy(*day, "airport").agg(F.greatest(F.sum("n"), F.lit(0)).alias("starters"))
+    days = airports.groupBy(*day).agg(F.sum("starters").alias("travellers"))
+    is_shared = F.col("travellers") > 1
+    members = days.groupBy("customer_id").agg(
+        F.count("*").alias("flight_days"),
+        F.count_if(is_shared).alias("shared_days"),
+        F.max("travellers").alias("most_travellers"),
+        F.max(F.when(is_shared, F.col("transaction_date"))).alias("last_shared_date"),
+    )
+    return members.where(F.col("shared_days") > 0)
+
+
 def double_credit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find flights that were credited to the same member more than once under different references."""
     return repeated_claims(read_stored(spark, tables_dir))
@@ -59,3 +85,8 @@ def double_credit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_member_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the accounts that credits for the same reference tie together, directly or through other accounts."""
     return account_groups(read_stored(spark, tables_dir))
+
+
+def shared_account_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find accounts that several people seem to earn on, because one person cannot have flown a day's legs."""
+    return account_sharing(read_stored(spark, tables_dir))

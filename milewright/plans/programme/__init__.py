@@ -1,5 +1,6 @@
 """Report on the programme as a whole: channels, promotions, perks and routes."""
 
+from milewright.plans.programme.accounting import monthly_restatements, points_liability
 from milewright.plans.programme.bundles import frequent_attribute_sets
 from milewright.plans.programme.reports import (
     channel_points_rollup,
@@ -8,13 +9,13 @@ from milewright.plans.programme.reports import (
     promo_code_results,
     tier_movements,
 )
-from milewright.plans.programme.restatements import monthly_restatements
 from milewright.plans.programme.routes import (
     airport_fewest_legs,
     airport_hub_rank,
     destination_affinity,
     route_feedback,
     top_routes_by_month,
+    unserved_markets,
 )
 
 __all__ = [
@@ -26,8 +27,10 @@ __all__ = [
     "frequent_attribute_sets",
     "monthly_restatements",
     "perk_uptake_by_tier",
+    "points_liability",
     "promo_code_results",
     "route_feedback",
     "tier_movements",
     "top_routes_by_month",
+    "unserved_markets",
 ]

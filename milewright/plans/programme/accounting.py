@@ -1,4 +1,6 @@
-"""How far the points of a month have moved since its books were closed."""
+"""The books of the programme: the points that it owes, and how closed months have moved since."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql import functions as F
 from milewright.functions.values import month_of, present, total
 from milewright.operators.aggregates import last_row
 from milewright.plans.curation.current import read_stored, version_order
+from milewright.plans.members.balances import earning_days
+from milewright.plans.members.profiles import SCORING_DAY
 from milewright.plans.quality.timeliness import LATE_AFTER_DAYS
 
 
@@ -37,6 +41,26 @@ def restatements(stored: DataFrame, grace_days: int = LATE_AFTER_DAYS) -> DataFr
     )
 
 
+def liability(days: DataFrame) -> DataFrame:
+    """Roll the points owed forward through every month in which ``earning_days`` earn or lose any.
+
+    Points expire in the month of their last valid day. The running sum is over one row per month.
+    """
+    earned = days.select(month_of("transaction_date"), "points", F.lit(0))
+    expired = days.where(present("lapsed_on")).select(F.trunc(F.date_sub("lapsed_on", 1), "month"), F.lit(0), "points")
+    months = earned.union(expired).toDF("month", "earned", "expired").groupBy("month")
+    moves = months.agg(F.sum("earned").alias("earned_points"), F.sum("expired").alias("expired_points"))
+    change = F.col("earned_points") - F.col("expired_points")
+    closed = moves.withColumn("closing_points", F.sum(change).over(Window.orderBy("month")))
+    opening = (F.col("closing_points") - change).alias("opening_points")
+    return closed.select("month", opening, "earned_points", "expired_points", "closing_points")
+
+
+def points_liability(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
+    """Report month by month the points that the programme owes its members: opening, earned, expired and closing."""
+    return liability(earning_days(read_stored(spark, tables_dir), as_of))
+
+
 def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how late and corrected transactions have changed each month's points since the month was closed."""
     return restatements(read_stored(spark, tables_dir))

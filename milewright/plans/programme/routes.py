@@ -9,6 +9,7 @@ from milewright.operators.cooccurrence import count_together
 from milewright.operators.graphs import hop_counts, page_rank
 from milewright.plans.curation.current import current_transactions, read_stored
 from milewright.plans.curation.enrichment import with_extras
+from milewright.plans.members.travel import journeys
 from milewright.sources.scratch import materialize
 
 _ROUTE = ("departure", "arrival")
@@ -70,6 +71,23 @@ def hub_ranks(transactions: DataFrame) -> DataFrame:
     return traffic.join(page_rank(network), "node").toDF("airport", "departures", "arrivals", "hub_rank")
 
 
+def markets_without_nonstop(stored: DataFrame) -> DataFrame:
+    """The ends of members' journeys that no single leg has ever joined, with the travel between them."""
+    markets = (
+        journeys(stored)
+        .where((F.col("legs") > 1) & (F.col("origin") != F.col("destination")))
+        .groupBy("origin", "destination")
+        .agg(
+            F.count("*").alias("journeys"),
+            F.count_distinct("customer_id").alias("members"),
+            F.avg("legs").alias("mean_legs"),
+            F.sum("points").alias("points"),
+        )
+    )
+    nonstop = route_network(stored).select(F.col("src").alias("origin"), F.col("dst").alias("destination"))
+    return markets.join(nonstop, nonstop.columns, "left_anti")
+
+
 def visited_airports(transactions: DataFrame) -> DataFrame:
     """Each member's distinct arrival ``airports``. The network bounds the list, however much an account flies."""
     visits = transactions.where(has_member() & present("arrival"))
@@ -119,3 +137,8 @@ def airport_fewest_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def destination_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find airports that the same members fly to, for cross-selling destinations."""
     return affinities(read_stored(spark, tables_dir))
+
+
+def unserved_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the airports that members travel between only by connecting, as candidates for a nonstop route."""
+    return markets_without_nonstop(read_stored(spark, tables_dir))

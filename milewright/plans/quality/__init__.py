@@ -1,6 +1,6 @@
 """Check what was loaded: files, fields, references, schemas, delays and outliers."""
 
-from milewright.plans.quality.drift import extras_key_profile, json_schema_drift
+from milewright.plans.quality.drift import extras_key_profile, json_schema_drift, landed_value_drift
 from milewright.plans.quality.fields import (
     extraction_rule_audit,
     field_completeness,
@@ -15,6 +15,7 @@ from milewright.plans.quality.files import (
 )
 from milewright.plans.quality.outliers import points_outliers
 from milewright.plans.quality.references import conflicting_references, correction_change_log, cross_feed_reconciliation
+from milewright.plans.quality.repairs import misread_text_values, repair_quarantined_rows
 from milewright.plans.quality.timeliness import load_lag_profile, sender_volume_anomalies
 
 __all__ = [
@@ -27,10 +28,13 @@ __all__ = [
     "field_completeness",
     "file_ingest_manifest",
     "json_schema_drift",
+    "landed_value_drift",
     "load_lag_profile",
+    "misread_text_values",
     "parse_review_sample",
     "points_outliers",
     "quarantine_bad_records",
+    "repair_quarantined_rows",
     "sender_volume_anomalies",
     "unknown_log_labels",
     "unreadable_json_files",

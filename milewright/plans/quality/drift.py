@@ -1,4 +1,4 @@
-"""Profile the keys that JSON messages and attribute bags really carry."""
+"""Notice when the input changes: the keys that messages and bags really carry, and the mix of their values."""
 
 from collections.abc import Iterator
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructType
 
 from milewright.functions.json_text import distinct_members, is_object, shape_of
-from milewright.operators.aggregates import most_frequent
+from milewright.functions.values import clean_channel, clean_route
+from milewright.operators.aggregates import last_row, most_frequent
+from milewright.operators.joins import lookup_join
 from milewright.plans.curation.current import read_stored
-from milewright.plans.parsing.feeds import stack
+from milewright.plans.parsing.feeds import landed_transactions, read_feeds, stack
 from milewright.schema import NESTED_SCHEMA
 from milewright.sources.scratch import materialize
 from milewright.sources.tables import read_table
@@ -76,6 +78,41 @@ def bag_profile(transactions: DataFrame) -> DataFrame:
     return most_frequent(counts, ["source_type", "attribute"], "value")
 
 
+def value_drift(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per feed and aspect, how far the mix of values in the landed rows is from that in the stored rows.
+
+    ``distance`` is the share of rows that would have to change for the two mixes to be equal. ``top_value`` is the
+    value whose share has moved most, by ``top_shift``. Null is a value, and points count by sign and digits.
+    """
+    departure, arrival = clean_route()
+    aspects = {
+        "channel": clean_channel(),
+        "departure": departure,
+        "arrival": arrival,
+        "points_digits": F.translate(F.col("earned_points").cast("string"), "012345678", "999999999"),
+    }
+    group, is_landed = ["source_type", "aspect"], F.col("is_landed")
+    counts = materialize(
+        stack([stored.withColumn("is_landed", F.lit(False)), landed.withColumn("is_landed", F.lit(True))])
+        .withColumns(aspects)
+        .unpivot(["source_type", "is_landed"], list(aspects), "aspect", "top_value")
+        .groupBy(*group, "top_value")
+        .agg(F.count_if(~is_landed).alias("earlier"), F.count_if(is_landed).alias("later"))
+    )
+    sizes = counts.groupBy(*group).agg(F.sum("earlier").alias("stored_rows"), F.sum("later").alias("landed_rows"))
+    comparable = sizes.where(F.least("stored_rows", "landed_rows") > 0)
+    shift = F.col("later") / F.col("landed_rows") - F.col("earlier") / F.col("stored_rows")
+    shifts = lookup_join(counts, comparable, group, "inner").withColumns({"top_shift": shift, "size": F.abs(shift)})
+    summary = ((F.sum("size") / 2).alias("distance"), F.count_if(F.col("earlier") == 0).alias("new_values"))
+    drifts = last_row(shifts, sizes.columns, ["size", "top_value"], *summary)
+    return drifts.select(*sizes.columns, "distance", "new_values", "top_value", "top_shift")
+
+
+def landed_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the mix of channels, airports and points in the landed files with the stored history."""
+    return value_drift(read_stored(spark, tables_dir), landed_transactions(read_feeds(spark, tables_dir)))
+
+
 def json_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the keys and types that JSON messages really carry with the declared schema."""
     return schema_drift(read_table(spark, tables_dir, "json_messages", spread=True))

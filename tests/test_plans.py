@@ -16,6 +16,7 @@ SINGLE_PASS_JOBS = [
     "extract_attributes",
     "file_ingest_manifest",
     "json_path_lookup",
+    "misread_text_values",
     "normalize_json_messages",
     "parse_text_records",
     "read_json_documents",
