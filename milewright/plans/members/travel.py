@@ -1,16 +1,13 @@
 """How members travel: the journeys that their legs add up to, and with whom they fly."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_route, has_member, present, total
-from milewright.operators.joins import lookup_join, pair_join
+from milewright.operators.meetings import repeated_meetings
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import latest_versions, read_stored
 from milewright.plans.members.profiles import TRAVEL_ORDER
-from milewright.sources.scratch import materialize
-
-_FLIGHT = ["day", "flight_no", "departure", "arrival"]
 
 
 def journeys(stored: DataFrame, max_layover_days: int = 1) -> DataFrame:
@@ -37,36 +34,14 @@ def journeys(stored: DataFrame, max_layover_days: int = 1) -> DataFrame:
 
 
 def companions(stored: DataFrame, min_days: int = 3) -> DataFrame:
-    """The pairs of members who were on the same flight on at least ``min_days`` different days.
-
-    This is an exact overlap join by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Flights are ordered from
-    quiet to crowded. The quietest flight that a qualifying pair shares leaves each of the two ``min_days - 1`` other
-    days with more crowded flights. So a member's most crowded flights never have to suggest partners, however many
-    people are on them, and are only looked up for the pairs that quieter flights have suggested.
-    """
-    seats = _seats_with_cutoff(stored, min_days)
-    suggests = _crowd_rank() <= F.col("cutoff")
-    a, b = (
-        seats.where(suggests).select(*_FLIGHT, F.struct("cutoff", "customer_id").alias(side)) for side in ("a", "b")
-    )
-    # With a's cutoff the lower one, any shared flight that this misses is among a's flights above the cutoff.
-    met = pair_join(a, b, _FLIGHT).where(F.col("a") < F.col("b"))
-    met = materialize(met.select(F.col("a.customer_id").alias("a"), F.col("b.customer_id").alias("b"), "day"))
-
-    crowded = seats.where(~suggests).select(F.col("customer_id").alias("a"), *_FLIGHT)
-    to_check = pair_join(materialize(met.select("a", "b").distinct()), crowded, ["a"])
-    also_met = to_check.join(seats.withColumnRenamed("customer_id", "b"), ["b", *_FLIGHT], "left_semi")
-    return (
-        met.unionByName(also_met.select(*met.columns))
-        .groupBy(F.least("a", "b").alias("customer_a"), F.greatest("a", "b").alias("customer_b"))
-        .agg(
-            F.count("*").alias("shared_flights"),
-            F.count_distinct("day").alias("shared_days"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-        )
-        .where(F.col("shared_days") >= min_days)
+    """The pairs of members who were on the same flight on at least ``min_days`` different days."""
+    seats = stored.where(has_member() & present("flight_no", "transaction_date", "departure", "arrival")).select(
+        F.col("customer_id").alias("person"),
+        F.col("transaction_date").alias("day"),
+        F.struct(F.upper("flight_no").alias("flight_no"), *clean_route()).alias("place"),
     )
+    pairs = repeated_meetings(seats, min_days)
+    return pairs.toDF("customer_a", "customer_b", "shared_flights", "shared_days", "first_date", "last_date")
 
 
 def member_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,30 +52,3 @@ def member_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def travel_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find pairs of members who keep taking the same flights, for household and companion offers."""
     return companions(read_stored(spark, tables_dir))
-
-
-def _crowd_rank() -> Column:
-    return F.struct("crowd", *_FLIGHT)
-
-
-def _seats_with_cutoff(stored: DataFrame, min_days: int) -> DataFrame:
-    """Who was on which flight with others, and the member's ``cutoff``: the rank of their last flight that suggests.
-
-    Members who were in company on fewer than ``min_days`` days have no cutoff and are left out.
-    """
-    flown = stored.where(has_member() & present("flight_no", "transaction_date", "departure", "arrival"))
-    seats = materialize(
-        flown.select(
-            "customer_id",
-            F.col("transaction_date").alias("day"),
-            F.upper("flight_no").alias("flight_no"),
-            *clean_route(),
-        ).distinct()
-    )
-    crowds = seats.groupBy(*_FLIGHT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    in_company = materialize(lookup_join(seats, crowds, _FLIGHT, "inner"))
-
-    days = in_company.groupBy("customer_id", "day").agg(F.max(_crowd_rank()).alias("cutoff"))
-    most_crowded_first = Window.partitionBy("customer_id").orderBy(F.desc("cutoff"))
-    cutoffs = days.withColumn("place", F.row_number().over(most_crowded_first)).where(F.col("place") == min_days)
-    return materialize(lookup_join(in_company, cutoffs.select("customer_id", "cutoff"), ["customer_id"], "inner"))

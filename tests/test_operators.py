@@ -14,10 +14,11 @@ from milewright.operators.bloom import build_filter, probe_filter
 from milewright.operators.cooccurrence import count_together
 from milewright.operators.graphs import connected_components, hop_counts, page_rank
 from milewright.operators.joins import lookup_join, narrow_to, pair_join
+from milewright.operators.meetings import repeated_meetings
 from milewright.operators.ordered import OrderedScan, as_of_join
 from milewright.plans.programme import airport_hub_rank
 from milewright.session import BROADCAST_BYTES, TASK_ROWS
-from tests.support import configured, frame_of, plan_of, sample_dir, table_rows, tuples_of
+from tests.support import TIGHT_LIMITS, configured, frame_of, plan_of, sample_dir, table_rows, tuples_of
 
 MANY_TASKS = {TASK_ROWS: "500", "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
 
@@ -183,6 +184,30 @@ def test_items_are_counted_together_within_and_across_bands(spark, band_width):
     assert {(a, b): count for a, b, count in counted.collect()} == expected
 
 
+@pytest.mark.parametrize("small_group, limits", [(3, {}), (3, TIGHT_LIMITS), (100, {})])
+def test_repeated_meetings_equal_trying_every_pair(spark, small_group, limits):
+    draw = random.Random(5)
+    events = [(day, place) for day in range(12) for place in "wxyz"]
+    attended = {person: set(draw.choices(events, [8, 3, 1, 1] * 12, k=draw.randrange(9))) for person in range(60)}
+    attended |= {20: set(events), 40: set(events[::2])}
+    expected = []
+    for a, b in combinations(attended, 2):
+        days = [day for day, _ in attended[a] & attended[b]]
+        if len(set(days)) >= 3:
+            expected.append((a, b, len(days), len(set(days)), min(days), max(days)))
+    rows = [(person, *event) for person in attended for event in attended[person]]
+    with configured(spark, limits):
+        pairs = repeated_meetings(frame_of(spark, rows * 2, "person int, day int, place string"), 3, small_group)
+        assert tuples_of(pairs) == expected
+
+
+def test_huge_crowds_on_many_days_are_not_paired(spark):
+    people = spark.range(40_001).select(F.col("id").alias("person"), (F.col("id") % 40_000).alias("ticket"))
+    places = F.array(F.lit(0), F.col("ticket") % 200, F.floor(F.col("ticket") / 200))
+    visits = people.select("person", F.posexplode(places).alias("day", "place"))
+    assert tuples_of(repeated_meetings(visits, 3), "a", "b", "days") == [(0, 40_000, 3)]
+
+
 def test_bloom_filter_misses_nothing_and_admits_few_others(spark):
     probed = probe_filter(spark.range(40_000), "id", build_filter(spark.range(20_000), "id"), "maybe")
     admitted = dict(probed.where("maybe").groupBy(F.col("id") < 20_000).count().collect())
