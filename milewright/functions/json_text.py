@@ -17,7 +17,10 @@ _AS_TEXTS = "map<string,string>"
 
 
 def decode(text: Column, schema: DataType | str) -> Column:
-    """Decode the first value of a text that is known to be well formed."""
+    """Decode the first value of a text that is known to be well formed.
+
+    Of a struct's repeated keys, the last that is null or fits its type counts.
+    """
     return F.from_json(text, schema, _STRICT)
 
 
