@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,14 @@ from milewright.plans.members.profiles import SCORING_DAY
 from milewright.sources.scratch import materialize
 
 _MEASURES = ("active_days", "points", "recency_days")
+_MAX_STARTS = 3
+_MIN_SEGMENT_SHARE = 0.01
 
 
 def segmented_members(stored: DataFrame, scoring_day: date, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each member's activity before a day and their k-means ``segment``.
 
-    The measures are taken as standardised logarithms, so that pooled accounts and inflated credits do not get
-    segments to themselves.
+    The measures are taken as standardised logarithms, so that pooled accounts and inflated credits weigh less.
     """
     members = materialize(
         stored.where(has_member() & (F.col("transaction_date") < scoring_day))
@@ -35,12 +35,23 @@ def segmented_members(stored: DataFrame, scoring_day: date, segments: int = 5, s
     if members.isEmpty():
         return members.withColumn("segment", F.lit(0))
     vectors = members.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    # The block solver fails when there are fewer distinct positions than segments.
-    k_means = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
-    return Pipeline(stages=[scaler, k_means]).fit(vectors).transform(vectors).select(*members.columns, "segment")
+    positions = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    return _k_means(positions, segments, seed).transform(positions).select(*members.columns, "segment")
 
 
 def member_segments(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Learn five segments of members with like activity, for targeted marketing."""
     return segmented_members(read_stored(spark, tables_dir), as_of)
+
+
+def _k_means(positions: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of a few fits. Another start is tried only while a segment is spent on a handful of outliers."""
+    # The block solver fails when there are fewer distinct positions than segments.
+    k_means = KMeans(predictionCol="segment", k=segments, maxIter=50, tol=0.01, solver="row")
+    models = []
+    for attempt in range(_MAX_STARTS):
+        models.append(k_means.setSeed(seed + attempt).fit(positions))
+        sizes = models[-1].summary.clusterSizes
+        if min(sizes) >= _MIN_SEGMENT_SHARE * sum(sizes):
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milewright.functions.values import is_unreadable
 from milewright.plans.parsing.feeds import stack
+from milewright.sources import filesystem
 from milewright.sources.outputs import AppendTable
 
 _OBSERVATION = "feed_counts"
@@ -82,7 +83,8 @@ class BatchMetrics:
     def _files_taken(self, source_no: int, first: int, last: int) -> DataFrame:
         if first > last:
             return self.spark.range(0)
-        lists = [f"{self._checkpoint}/sources/{source_no}/{{{n},{n}.compact}}" for n in range(first, last + 1)]
+        offsets = [f"{self._checkpoint}/sources/{source_no}/{offset}" for offset in range(first, last + 1)]
+        lists = [path if filesystem.exists(self.spark, path) else f"{path}.compact" for path in offsets]
         return self.spark.read.schema("batchId bigint").json(lists).where(F.col("batchId").between(first, last))
 
 

@@ -32,9 +32,9 @@ _DEFAULTS = {
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """A small session whose shared folder is ``scratch``."""
+    """A small session that tries a failed task again, as a cluster does, with ``scratch`` as its shared folder."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",

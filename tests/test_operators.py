@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from milewright.operators.aggregates import exact_percentiles, first_row, last_row
@@ -127,6 +128,20 @@ def test_ordered_scan_carries_sums_and_values_across_slices(spark, either_limits
     assert tuples_of(scanned, "position", "total", "previous") == expected
 
 
+def test_tasks_that_die_halfway_and_run_again_change_nothing(spark, tight_limits):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise OSError("the executor is gone")
+
+    def numbered_and_sized(rows):
+        sized = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        return tuples_of(OrderedScan.over(sized, ["key"], ["id"]).with_running_sums(number=F.lit(1)).rows)
+
+    steady = hot_range(spark, 300)
+    assert numbered_and_sized(steady.mapInArrow(die_once, steady.schema)) == numbered_and_sized(steady)
+
+
 def test_as_of_join_takes_the_latest_change_up_to_and_including_the_time(spark, either_limits):
     askers = [(key, position // 4 if value else None) for key, position, value in skewed_rows(200)]
     changes = [(key, time, f"{key}@{time:02}") for key in ("hot", "a") for time in (5, 6, 30)]
