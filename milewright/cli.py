@@ -89,6 +89,7 @@ def _ingest_job(options: argparse.Namespace, **sinks) -> IngestJob:
         feeds=[options.only] if options.only else FEEDS,
         source=FileSource(options.decompress, options.max_files),
         grammar=grammar,
+        huge_logs=options.huge_logs,
         json_lines=options.json_lines,
         **sinks,
     )
@@ -132,6 +133,7 @@ def _add_landing_options(parser: argparse.ArgumentParser) -> None:
     timing.add_argument("--once", dest="every", action="store_const", const=None, help="take what is there and stop")
     parser.add_argument("--only", choices=FEEDS, help="watch just one feed")
     parser.add_argument("--rule", **_RULE_OPTION)
+    parser.add_argument("--huge-logs", action="store_true", help="let many tasks share each text file")
     parser.add_argument("--json-lines", action="store_true", help="JSON files hold one document per line")
     parser.add_argument("--decompress", action="store_true", help="unpack files named .gz, .bz2 and so on")
     parser.add_argument("--max-files", type=int, metavar="N", help="take at most N files per feed and batch")

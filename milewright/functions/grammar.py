@@ -32,6 +32,11 @@ class Marker:
     fence: str
     padded: bool = True
 
+    @property
+    def usual_spelling(self) -> str:
+        """The marker as most senders write it."""
+        return (" " if self.padded else "").join([self.fence, self.phrase, self.fence])
+
 
 @dataclass(frozen=True)
 class Rule:

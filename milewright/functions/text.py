@@ -30,6 +30,11 @@ def split_records(document: Column, grammar: LogGrammar = STANDARD_GRAMMAR) -> C
     return F.coalesce(F.nullif(pieces, no_records), F.when(document != "", F.array(document)), no_records)
 
 
+def holds_records(document: Column, grammar: LogGrammar = STANDARD_GRAMMAR) -> Column:
+    """Whether a document has anything besides markers and white space."""
+    return ~document.rlike(rf"\A(?:(?U:\s)|{grammar.marker_regex})*+\z")
+
+
 def capture(record: Column, rule: Rule) -> Column:
     """The value at a rule's leftmost match, or null."""
     return null_if_empty(F.regexp_extract(record, rule.regex, 1))

@@ -1,6 +1,6 @@
 """Read files of nested JSON records and bring them to the canonical columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions import json_text
@@ -10,24 +10,16 @@ from milewright.schema import NESTED_SCHEMA
 from milewright.sources.tables import read_table
 
 
-def json_records(files: DataFrame, json_lines: bool = False) -> DataFrame:
-    """Replace each file's ``content`` by one row per nested ``record``, which is null for a broken document.
-
-    A document is the whole file or, with ``json_lines``, each of its lines.
-    """
-
-    def objects_of(document: Column) -> Column:
-        return json_text.document_objects(document, NESTED_SCHEMA)
-
-    content = F.col("content")
-    records = F.flatten(F.transform(F.split(content, "\n"), objects_of)) if json_lines else objects_of(content)
+def json_records(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by one row per nested ``record``, which is null for a broken file."""
+    records = json_text.document_objects(F.col("content"), NESTED_SCHEMA)
     numbered = files.select("*", F.posexplode(records).alias("record_no", "record"))
     return numbered.withColumn("record_no", F.col("record_no") + 1).drop("content")
 
 
-def json_transactions(files: DataFrame, json_lines: bool = False) -> DataFrame:
+def json_transactions(files: DataFrame) -> DataFrame:
     """Replace each JSON file's ``content`` by its canonical rows and their ``record_no``. Works on streams too."""
-    return json_records(files, json_lines).select("*", *nested_transaction(F.col("record"))).drop("record")
+    return json_records(files).select("*", *nested_transaction(F.col("record"))).drop("record")
 
 
 def flattened(records: DataFrame) -> DataFrame:

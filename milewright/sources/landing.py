@@ -45,7 +45,8 @@ class FileSource:
     """How the files of a folder become rows of ``file_name``, ``arrived_at`` in UTC and the whole ``content``.
 
     Files are known by name, so each must appear complete. Empty files give no row, and bytes that are not UTF-8 are
-    replaced.
+    replaced. Given a ``cut_at`` text, a file gives one row for each piece between its occurrences instead, which lets
+    many tasks share a file of any size.
 
     Attributes:
         decompress: Whether to unpack files named ``.gz``, ``.bz2`` and so on. This needs Spark's text reader, which
@@ -59,20 +60,21 @@ class FileSource:
     max_files_per_batch: int | None = None
     remember_days: int = 36_500
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, cut_at: str | None = None) -> DataFrame:
         """The files that the folder has now."""
-        return self._load(spark.read, folder)
+        return self._load(spark.read, folder, cut_at)
 
-    def watch(self, spark: SparkSession, folder: str) -> DataFrame:
+    def watch(self, spark: SparkSession, folder: str, cut_at: str | None = None) -> DataFrame:
         """A stream of every file that the folder has or gets. The folder need not exist yet."""
         reader = spark.readStream.option("maxFileAge", f"{self.remember_days}d")
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._load(reader, as_pattern(folder))
+        return self._load(reader, as_pattern(folder), cut_at)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        if self.decompress:
-            files, content = reader.load(path, "text", wholetext=True), F.col("value")
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str, cut_at: str | None) -> DataFrame:
+        if self.decompress or cut_at:
+            cutting = {"lineSep": cut_at} if cut_at else {"wholetext": True}
+            files, content = reader.load(path, "text", **cutting), F.col("value")
         else:
             files, content = reader.load(path, "binaryFile", _BINARY_FILE), F.col("content").cast("string")
         # Spark gives the name as part of a URI, in which a plus sign stands for itself.

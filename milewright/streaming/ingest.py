@@ -4,7 +4,7 @@ Each batch is a single stage from file to Parquet, with no shuffle and no Python
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar
+from milewright.functions.text import holds_records
 from milewright.functions.values import in_utc
-from milewright.plans.parsing.feeds import Feeds, landed_transactions
-from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS
+from milewright.plans.parsing.feeds import landed_transactions
+from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS, JSON_FEED, TEXT_FEED
 from milewright.sources import filesystem
 from milewright.sources.landing import FileSource, LandingRoot
 from milewright.sources.tables import table_path
@@ -43,7 +44,9 @@ class IngestJob:
         feeds: The feeds to watch. They are part of the stored progress, so they must stay the same for one root.
         source: How files are found and read.
         grammar: The rules for text logs.
-        json_lines: Whether every line of a JSON file is a document, instead of the whole file being one.
+        huge_logs: Whether tasks share each log, by first cutting it where the grammar's first marker has its usual
+            spelling. Logs may then have any size, but one that holds no record no longer shows as an unreadable row.
+        json_lines: Whether every line of a JSON file is a document. Tasks then share each file, of any size.
         preview: A second sink that prints a few rows of each batch. It reads the files again, for debugging.
         keep_metrics: Whether to store the figures of every batch in ``metrics/``.
     """
@@ -53,6 +56,7 @@ class IngestJob:
     feeds: Sequence[str] = FEEDS
     source: FileSource = FileSource()
     grammar: LogGrammar = STANDARD_GRAMMAR
+    huge_logs: bool = False
     json_lines: bool = False
     preview: ConsolePreview | None = None
     keep_metrics: bool = False
@@ -70,7 +74,7 @@ class IngestJob:
     @cached_property
     def transactions(self) -> DataFrame:
         """The stream of canonical rows."""
-        return self._parse({feed: self.source.watch(self.spark, self.folders.raw(feed)) for feed in self.feeds})
+        return self._parse(self.source.watch, self.feeds)
 
     def check_feeds(self) -> dict[str, str]:
         """Each feed's status: ``read``, or ``skipped`` for as long as its folder is missing."""
@@ -107,7 +111,7 @@ class IngestJob:
         files = {feed: self.source.watch(self.spark, self.folders.raw(feed)) for feed in self.feeds}
         identity = [F.xxhash64("file_name").alias("file_id"), "file_name", F.lit(None).cast("string").alias("sender")]
         tables = {f"{feed}_files": rows.select(*identity, "arrived_at", "content") for feed, rows in files.items()}
-        tables["processed_txns"] = self._parse(files).withColumn("loaded_at", in_utc(F.current_timestamp()))
+        tables["processed_txns"] = self.transactions.withColumn("loaded_at", in_utc(F.current_timestamp()))
         with QueryGroup(self.spark, every) as group:
             self.check_feeds()
             for name, rows in tables.items():
@@ -122,7 +126,14 @@ class IngestJob:
     def dry_run(self) -> DataFrame:
         """The canonical rows of all files that the raw folders have now. Nothing is written or marked as taken."""
         present = [feed for feed, status in self.check_feeds().items() if status == "read"]
-        return self._parse({feed: self.source.read(self.spark, self.folders.raw(feed)) for feed in present})
+        return self._parse(self.source.read, present)
 
-    def _parse(self, files: Feeds) -> DataFrame:
-        return landed_transactions(files, self.grammar, self.json_lines).select(*CANONICAL_COLUMNS)
+    def _parse(self, open_folder: Callable[..., DataFrame], feeds: Sequence[str]) -> DataFrame:
+        def documents(feed: str) -> DataFrame:
+            folder = self.folders.raw(feed)
+            if feed == TEXT_FEED and self.huge_logs:
+                pieces = open_folder(self.spark, folder, cut_at=self.grammar.markers[0].usual_spelling)
+                return pieces.where(holds_records(F.col("content"), self.grammar))
+            return open_folder(self.spark, folder, cut_at="\n" if feed == JSON_FEED and self.json_lines else None)
+
+        return landed_transactions({feed: documents(feed) for feed in feeds}, self.grammar).select(*CANONICAL_COLUMNS)

@@ -1,5 +1,7 @@
 """The command line. The log text is made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from milewright.cli import main
@@ -13,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == JOBS.keys()
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_ingest_takes_added_rules(spark, tmp_path):
     (tmp_path / "raw/text").mkdir(parents=True)
     (tmp_path / "raw/text/log.txt").write_text("Member=7 Gate=B2")

@@ -17,7 +17,7 @@ from milewright.sources.landing import FileSource
 from milewright.streaming import stream_daily_points_late_rows
 from milewright.streaming.ingest import IngestJob, NoFeedError
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
-from tests.support import tuples_of
+from tests.support import configured, tuples_of
 
 COMMIT_LOG = "checkpoints/parquet/commits"
 SINK_LOG = "processed/_spark_metadata"
@@ -194,11 +194,29 @@ def test_failed_monitoring_does_not_stop_the_job(spark, root, monkeypatch, caplo
     assert members_of(job) == ["0042", "77", "88"] and "Monitoring failed" in caplog.text
 
 
-def test_compressed_json_lines_can_be_read(spark, tmp_path):
-    land(tmp_path, "json/lines.json.gz", gzip.compress(b'{"customer_id": "1"}\n{"customer_id": "2"}\n'))
-    job = IngestJob(spark, str(tmp_path), source=FileSource(decompress=True), json_lines=True)
+def test_compressed_files_can_be_read(spark, tmp_path):
+    land(tmp_path, "text/log.txt.gz", gzip.compress(LOG.encode()))
+    land(tmp_path, "json/document.json.gz", gzip.compress(json.dumps(DOCUMENT, indent=2).encode()))
+    job = IngestJob(spark, str(tmp_path), source=FileSource(decompress=True))
     job.run(every=None)
-    assert members_of(job) == ["1", "2"]
+    assert members_of(job) == ["0042", "77", "88"]
+
+
+def test_json_lines_are_documents_of_their_own(spark, tmp_path):
+    land(tmp_path, "json/lines.json", '{"customer_id": "1"}\r\n\ncut{\n{"customer_id": "2"}\n')
+    job = IngestJob(spark, str(tmp_path), json_lines=True)
+    job.run(every=None)
+    assert members_of(job) == [None, "1", "2"]
+
+
+def test_tasks_share_a_huge_log_and_find_the_same_rows(spark, tmp_path):
+    markers = ["--- End of Transaction ---", "---end of transaction---", "----- End of Transaction ---\r\n"]
+    land(tmp_path, "text/huge.txt", "".join(LOG.replace("0042", str(n)) + markers[n % 3] for n in range(300)))
+    job = IngestJob(spark, str(tmp_path), huge_logs=True)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5003"}):
+        job.run(every=None)
+    assert len(job.read().inputFiles()) > 20
+    assert tuples_of(job.read()) == tuples_of(IngestJob(spark, str(tmp_path)).dry_run())
 
 
 def test_published_tables_feed_the_other_jobs_without_leftovers_of_a_crash(spark, root):

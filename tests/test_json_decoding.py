@@ -75,12 +75,6 @@ def test_a_wrong_type_nulls_only_itself(spark):
     assert rows_of(json_transactions(files).select(*FIELDS)) == [expected] * 2 * len(wrong)
 
 
-def test_json_lines_are_documents_of_their_own(spark):
-    files = frame_of(spark, [(f"{ONE}\r\n\ncut{{\n{TWO}\n",)], "content string")
-    rows = json_transactions(files, json_lines=True)
-    assert tuples_of(rows, "record_no", "customer_id") == [(1, "1"), (2, None), (3, "2")]
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_dates_may_be_short_or_timed_but_not_impossible(spark, ansi):
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
