@@ -46,10 +46,16 @@ def liability(days: DataFrame) -> DataFrame:
 
     Points expire in the month of their last valid day. The running sum is over one row per month.
     """
-    earned = days.select(month_of("transaction_date"), "points", F.lit(0))
-    expired = days.where(present("lapsed_on")).select(F.trunc(F.date_sub("lapsed_on", 1), "month"), F.lit(0), "points")
-    months = earned.union(expired).toDF("month", "earned", "expired").groupBy("month")
-    moves = months.agg(F.sum("earned").alias("earned_points"), F.sum("expired").alias("expired_points"))
+    dates = F.array("transaction_date", F.date_sub("lapsed_on", 1))
+    moves = (
+        days.select("points", F.posexplode(dates).alias("step", "day"))
+        .where(present("day"))
+        .groupBy(month_of("day").alias("month"))
+        .agg(
+            total(F.when(F.col("step") == 0, F.col("points"))).alias("earned_points"),
+            total(F.when(F.col("step") == 1, F.col("points"))).alias("expired_points"),
+        )
+    )
     change = F.col("earned_points") - F.col("expired_points")
     closed = moves.withColumn("closing_points", F.sum(change).over(Window.orderBy("month")))
     opening = (F.col("closing_points") - change).alias("opening_points")

@@ -84,3 +84,16 @@ class FileSource:
             in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
             F.make_valid_utf8(content).alias("content"),
         )
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many small files.
+
+    By default Spark looks up where each file's blocks lie, spends a task per new file on finding its size, and spends
+    a task and an output file per 32 files.
+    """
+    return {
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }

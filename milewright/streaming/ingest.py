@@ -17,7 +17,7 @@ from milewright.functions.values import in_utc
 from milewright.plans.parsing.feeds import landed_transactions
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS, JSON_FEED, TEXT_FEED
 from milewright.sources import filesystem
-from milewright.sources.landing import FileSource, LandingRoot
+from milewright.sources.landing import FileSource, LandingRoot, small_file_settings
 from milewright.sources.tables import table_path
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
 from milewright.streaming.runner import QueryGroup
@@ -90,7 +90,7 @@ class IngestJob:
 
         A failure of any sink stops the others, and is logged and raised.
         """
-        with QueryGroup(self.spark, every) as group:
+        with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
             statuses = self.check_feeds()
             rows = self.metrics.observe(self.transactions) if self.keep_metrics else self.transactions
             writer = rows.writeStream.format("parquet").option("path", self.folders.processed)
@@ -112,7 +112,7 @@ class IngestJob:
         identity = [F.xxhash64("file_name").alias("file_id"), "file_name", F.lit(None).cast("string").alias("sender")]
         tables = {f"{feed}_files": rows.select(*identity, "arrived_at", "content") for feed, rows in files.items()}
         tables["processed_txns"] = self.transactions.withColumn("loaded_at", in_utc(F.current_timestamp()))
-        with QueryGroup(self.spark, every) as group:
+        with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
             self.check_feeds()
             for name, rows in tables.items():
                 writer = rows.writeStream.format("parquet").option("path", table_path(tables_dir, name))

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from types import TracebackType
 
@@ -20,16 +20,17 @@ class QueryGroup:
     """A context in which queries run. Leaving it, normally or by any query's failure, stops all of them.
 
     ``every`` is the time between batches, such as ``"1 minute"``. With None the queries take what is there and end.
+    ``settings`` hold within the context, except for those that the deployment has chosen itself.
     """
 
-    def __init__(self, spark: SparkSession, every: str | None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, every: str | None, settings: Mapping[str, str] | None = None):
+        self._settings = default_settings(spark, settings or {})
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._queries: dict[str, StreamingQuery] = {}
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "QueryGroup":
-        self._cleanup.enter_context(default_settings(self._spark, _small_file_settings(self._spark)))
+        self._cleanup.enter_context(self._settings)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
@@ -79,14 +80,6 @@ class QueryGroup:
             )
 
 
-def _small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark's defaults spend a task per new file on finding its size, and a task and an output file per 32 files."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-
-
 def _monitor(step: Callable[[], None]) -> None:
     try:
         step()
