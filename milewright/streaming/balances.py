@@ -32,8 +32,8 @@ class MemberBalances(LiveTable):
     """The table ``balances``, in which only the latest version of each reference counts.
 
     Follows canonical rows with ``received_at`` and ``record_id``, in any order. The current ``versions`` are stored
-    too. A batch sums up afresh every member who gains or loses a version, which takes back replaced points and also
-    lets ``last_received`` fall when a member's newest transaction moves to someone else.
+    too. A batch credits each version that it accepts and debits the one that this replaces, so a member's history is
+    only looked at when their newest transaction moves to someone else and ``last_received`` has to fall.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,30 +47,40 @@ class MemberBalances(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = materialize(last_row(batch, _REFERENCE, _VERSION_ORDER))
         held = self.versions.read(before=batch_id, narrow=lambda rows: narrow_to(rows, offered, _REFERENCE))
-        version = F.struct(*_VERSION_ORDER)
-        replaced = held.select(*_REFERENCE, version.alias("held"), F.col("customer_id").alias("loser"))
-        newer = F.col("held").isNull() | (version > F.col("held"))
+        replaced = held.select(*_REFERENCE, F.struct(*_VERSION_ORDER, *_MEMBER, "earned_points").alias("old"))
+        old = F.col("old")
+        newer = old.isNull() | (F.struct(*_VERSION_ORDER) > F.struct(*[f"old.{name}" for name in _VERSION_ORDER]))
         accepted = materialize(offered.join(replaced, _REFERENCE, "left").where(newer))
         self.versions.upsert(accepted, batch_id)
 
-        parties = accepted.select(F.explode(F.array("customer_id", "loser")).alias("customer_id"))
-        touched = materialize(parties.where(has_member()).distinct())
-        sums = (
-            narrow_to(self.versions.read(before=batch_id + 1), touched, _MEMBER)
+        entries = _credits_and_debits(accepted)
+        opening = self.balances.read(before=batch_id, narrow=lambda rows: narrow_to(rows, entries, _MEMBER))
+        updated = materialize(
+            entries.withColumn("touched", F.lit(True))
+            .unionByName(opening, allowMissingColumns=True)
             .groupBy(*_MEMBER)
             .agg(
-                F.count("*").alias("transactions"),
-                total("earned_points").alias("balance"),
-                F.max("received_at").alias("last_received"),
+                *[total(name).alias(name) for name in ("transactions", "balance")],
+                *[F.max(name).alias(name) for name in ("last_received", "last_lost", "touched")],
             )
+            .where("touched")
         )
-        updated = materialize(touched.join(sums, _MEMBER, "left"))
-        holds_any = present("transactions")
-        self.balances.upsert(updated.where(holds_any), batch_id, removed_keys=updated.where(~holds_any))
+        holds_any = F.col("transactions") > 0
+        holders = self._with_newest_kept(updated.where(holds_any), batch_id)
+        self.balances.upsert(holders, batch_id, removed_keys=updated.where(~holds_any))
 
     def read(self) -> DataFrame:
         return self.balances.read()
 
+    def _with_newest_kept(self, members: DataFrame, batch_id: int) -> DataFrame:
+        """Look ``last_received`` up again for the members who have just lost the transaction that it came from."""
+        losers = members.where(F.col("last_lost") == F.col("last_received"))
+        if losers.isEmpty():
+            return members
+        kept = narrow_to(self.versions.read(before=batch_id + 1), losers, _MEMBER)
+        newest = kept.groupBy(*_MEMBER).agg(F.max("received_at").alias("newest"))
+        return members.join(newest, _MEMBER, "left").withColumn("last_received", F.coalesce("newest", "last_received"))
+
 
 class PointsMilestones(LiveTable):
     """The table ``announcements``: when each member's running points first reached each milestone.
@@ -131,6 +141,18 @@ def stream_points_milestones(
     return milestones.follow(stream_table(spark, tables_dir, "processed_txns"), every)
 
 
+def _credits_and_debits(accepted: DataFrame) -> DataFrame:
+    """What the accepted versions add to their members' balances, and what their ``old`` versions take away."""
+
+    def entries(versions: DataFrame, sign: int, time: str) -> DataFrame:
+        points = F.col("earned_points").cast("bigint") * sign
+        signed = versions.where(has_member()).select(*_MEMBER, F.lit(sign), points, "received_at")
+        return signed.toDF(*_MEMBER, "transactions", "balance", time)
+
+    debits = entries(accepted.select("old.*"), -1, "last_lost")
+    return entries(accepted, 1, "last_received").unionByName(debits, allowMissingColumns=True)
+
+
 def _first_reaching(milestone: int) -> Column:
     moment = F.struct(F.col("loaded_at").alias("reached_at"), "balance", F.lit(milestone).alias("milestone"))
     return F.min(F.when(F.col("balance") >= milestone, moment))
