@@ -1,4 +1,7 @@
-"""Pick the complete objects out of damaged JSON, which Spark's own parser can only accept or reject as a whole."""
+"""Two walks through JSON that Spark's own parser cannot make: into damaged text, and down to any depth.
+
+Their helpers are local functions so that they travel with the task, and executors need no copy of this package.
+"""
 
 import json
 import re
@@ -10,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = re.compile(r"[ \t\r\n]*")
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
 
 def complete_objects(document: Column) -> Column:
     """The text of every object that is finished before a document's end or its first syntax error.
 
-    An object counts if it is a top-level value or an element of a top-level array, closed or not. The helpers are
-    local functions so that they travel with the task, and executors need no copy of this package.
+    An object counts if it is a top-level value or an element of a top-level array, closed or not.
     """
 
     def refuse(constant: str) -> None:
@@ -46,3 +49,28 @@ def complete_objects(document: Column) -> Column:
         return pa.array([list(objects_of(text)) for text in documents.to_pylist()], pa.list_(pa.string()))
 
     return scan(document)
+
+
+def typed_paths(text: Column) -> Column:
+    """The distinct dotted ``path`` and ``json_type`` of the keys at any depth of a well-formed JSON object.
+
+    Arrays are not entered, and of repeated keys the last counts. Null has no paths.
+    """
+
+    def paths_of(document: str | None) -> Iterator[tuple[str, str]]:
+        waiting = [("", json.loads(document or "{}", parse_int=float))]
+        while waiting:
+            prefix, members = waiting.pop()
+            for key, value in members.items():
+                # An escape can spell half a surrogate pair, which no string column can hold.
+                path = prefix + key.encode(errors="replace").decode()
+                yield path, _JSON_TYPES.get(type(value), "null")
+                if isinstance(value, dict):
+                    waiting.append((f"{path}.", value))
+
+    @F.arrow_udf("array<struct<path: string, json_type: string>>")
+    def walk(documents: pa.Array) -> pa.Array:
+        entry = pa.struct({"path": pa.string(), "json_type": pa.string()})
+        return pa.array([sorted(set(paths_of(document))) for document in documents.to_pylist()], pa.list_(entry))
+
+    return walk(text)

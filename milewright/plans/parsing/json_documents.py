@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions import json_text
+from milewright.functions.json_walks import complete_objects
 from milewright.functions.nested import nested_transaction
-from milewright.functions.salvage import complete_objects
 from milewright.schema import NESTED_SCHEMA
 from milewright.sources.tables import read_table
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructType
 
 from milewright.functions.json_text import distinct_members, is_object, shape_of
+from milewright.functions.json_walks import typed_paths
 from milewright.functions.values import clean_channel, clean_route
 from milewright.operators.aggregates import last_row, most_frequent
 from milewright.operators.joins import lookup_join
@@ -22,25 +23,12 @@ _JSON_TYPES = {StructType: "object", ArrayType: "array", NumericType: "number",
 def schema_drift(messages: DataFrame, declared: StructType = NESTED_SCHEMA) -> DataFrame:
     """One row per key path and JSON type that occurs at any depth, with a ``verdict`` against the declared schema.
 
-    Messages are reduced to their shapes, of which there are few, and only those are taken apart, level by level.
+    Messages are reduced to their shapes, of which there are few, and only those are taken apart.
     """
     payload = F.col("payload")
-    shaped = messages.select("message_id", "received_at", F.when(is_object(payload), shape_of(payload)).alias("value"))
-    objects = (
-        shaped.distinct()
-        .groupBy("value")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"))
-        .withColumn("path", F.lit(None).cast("string"))
-        .withColumn("shape_id", F.sha2("value", 256))
-    )
-    shape, levels = ("shape_id", "messages", "first_seen"), []
-    while not levels or not objects.isEmpty():
-        members = objects.select(*shape, "path", F.inline(distinct_members(F.col("value"))))
-        levels.append(materialize(members.withColumn("path", F.concat_ws(".", "path", "key"))))
-        objects = levels[-1].where(F.col("json_type") == "object")
-
-    # A key with a dot in it can spell the same path as a nested key; the message still counts once.
-    found = stack(levels).select(*shape, "path", "json_type").distinct()
+    shaped = messages.select("message_id", "received_at", F.when(is_object(payload), shape_of(payload)).alias("shape"))
+    tallies = (F.count("*").alias("messages"), F.min("received_at").alias("first_seen"))
+    found = shaped.distinct().groupBy("shape").agg(*tallies).select("*", F.inline(typed_paths(F.col("shape"))))
     declared_types = F.create_map(*[F.lit(part) for entry in _declared_types(declared) for part in entry])
     expected = F.try_element_at(declared_types, F.col("path"))
     verdict = (

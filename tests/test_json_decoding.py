@@ -154,6 +154,12 @@ def test_drift_follows_objects_to_any_depth_and_counts_a_message_once(spark, tmp
     ]
 
 
+def test_hostile_messages_neither_stall_nor_fail_the_drift_report(spark, tmp_path):
+    hostile = ['{"a":' * 500 + "1" + "}" * 500, '{"half \\ud800": 1}', '{"b":' * 5000 + "1" + "}" * 5000]
+    drift = json_schema_drift(spark, write_tables(tmp_path, json_messages=[{"payload": text} for text in hostile]))
+    assert tuples_of(drift.where("json_type = 'number'"), "path") == [(".".join("a" * 500),), ("half ?",)]
+
+
 def test_salvage_finds_the_objects_finished_before_any_cut(spark):
     objects = [json.dumps({"customer_id": str(n), "note": {"text": '}], "\\'}}) for n in range(4)]
     whole = f'[{objects[0]}, 7, [{ONE}], "{{}}",\n{objects[1]}] null {objects[2]}\n[{objects[3]}]'
