@@ -10,7 +10,8 @@ WITH versions AS (
     )
     WHERE transaction_ref IS NOT NULL
 ), linked AS (
-    SELECT *, lag(version) OVER (PARTITION BY transaction_ref ORDER BY arrived_at NULLS FIRST, file_id, record_no) AS was
+    SELECT *, lag(version) OVER (PARTITION BY transaction_ref ORDER BY arrived_at NULLS FIRST, file_id, record_no)
+        AS was
     FROM versions
 )
 SELECT file_id, record_no, transaction_ref, coalesce(was.origin, 'none') AS predecessor,
