@@ -10,8 +10,9 @@ WITH months AS (
             arrival DESC NULLS LAST, transaction_date DESC NULLS LAST, earned_points DESC NULLS LAST
     )
 ), counted AS (
-    SELECT txn_month, earned_points, true AS closing FROM at_close WHERE date_trunc('month',
-        transaction_date) = txn_month
+    SELECT txn_month, earned_points, true AS closing
+    FROM at_close
+    WHERE date_trunc('month', transaction_date) = txn_month
     UNION ALL
     SELECT date_trunc('month', transaction_date)::DATE, earned_points, false FROM dedup_transactions
 )
