@@ -9,16 +9,23 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milewright.session import default_settings
 from milewright.sources import filesystem
 from milewright.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -42,13 +49,19 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     scope = _scope.get()
     path = _fresh_name(scope or _shared_root(spark), "scratch")
-    stored = write_table(rows, path)
+    with sparing_disk(spark):
+        stored = write_table(rows, path)
     if scope is None:
         file_system, hadoop_path = filesystem.resolve(spark, path)
         file_system.deleteOnExit(hadoop_path)
     return stored, filesystem.usage(spark, path).bytes
 
 
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the writes of a block compress well, and give up their shuffle files as soon as each is complete."""
+    return default_settings(spark, _SPARING_DISK)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what a block materializes as soon as it ends, so that a long-lived stream leaves nothing behind."""

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool
     """
     path = table_path(tables_dir, name)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _on_all_cores(table, path) if spread else table
+    return on_all_cores(table, path) if spread else table
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, *, spread: boo
     # Only under its plain path does Spark honour the commit log of a folder that another stream fills.
     source = path if filesystem.is_folder(spark, path) else filesystem.as_pattern(path)
     stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(source)
-    return _on_all_cores(stream, path) if spread else stream
+    return on_all_cores(stream, path) if spread else stream
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +44,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from a path, unless it has a file or row group for every core."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     usage = filesystem.usage(spark, path)
