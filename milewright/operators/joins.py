@@ -98,7 +98,8 @@ def _grid_join(
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number parts identical rows and, unlike a random salt, repeats when a task is run again.
-        salt = F.xxhash64(F.spark_partition_id(), *side.columns)
+        hashable = [name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
+        salt = F.xxhash64(F.spark_partition_id(), *hashable)
         return side.join(shards, key_hash == F.col("_hash"), "left").select(
             *side.columns,
             F.coalesce(F.pmod(salt, F.col(own)).cast("int"), F.lit(0)).alias(own),
