@@ -94,7 +94,8 @@ def _exploded_shingles(
 
 def _items(benchmark: DataFrame, length: int, threshold: float) -> DataFrame:
     """Each distinct ``item`` with its distinct ``shingles``, of which a document must hold ``item.needed``."""
-    worded = benchmark.select("item_id", "text").distinct().select("item_id", F.xxhash64("text").alias("hash"), _words())
+    distinct = benchmark.select("item_id", "text").distinct()
+    worded = distinct.select("item_id", F.xxhash64("text").alias("hash"), _words())
     shingled = worded.where(F.size("words") > 0).withColumn("shingles", F.array_distinct(_shingles(length)))
     size = F.size("shingles").cast("long")
     needed = F.ceil(F.round(size * threshold, 9))

@@ -45,12 +45,12 @@ def in_fold(fold: int, folds: int) -> Column:
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row for each ``document`` in ``kept``.
 
-    Of a document's repeated rows, the one whose other columns sort first stays. Repeats are merged before the
-    shuffle, and the join reuses that shuffle.
+    Of a document's repeated rows, the one whose other columns sort first as JSON text stays. Repeats are merged
+    before the shuffle, and the join reuses that shuffle.
     """
-    row = F.struct("*")
-    keyed = docs.select(document_key(), row.alias("row"))
-    single = keyed.groupBy("document").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    other_columns = F.to_json(F.col("row").dropFields("text"), {"ignoreNullFields": "false"})
+    single = keyed.groupBy("document").agg(F.min_by("row", other_columns).alias("row"))
     return single.join(kept.select("document"), "document", "left_semi").select("row.*")
 
 

@@ -120,7 +120,8 @@ class LanguageIdentifier:
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_verdicts(texts[rows], trees, order) for rows in byte_slices(texts, _WINDOW_BYTES)])
+            slices = byte_slices(texts, _WINDOW_BYTES)
+            return pa.concat_arrays([_verdicts(texts[rows], trees, order) for rows in slices])
 
         return identify(F.coalesce(text, F.lit("")))
 

@@ -1,14 +1,42 @@
 """The corpus jobs with their production parameters. Each takes ``(spark, tables_dir)`` and reads whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.llm.decontamination import contamination
 from milewright.llm.digest_index import DigestIndex
 from milewright.llm.documents import in_fold, read_corpus_table
+from milewright.llm.html_extraction import main_texts
+from milewright.llm.katz import KatzModel
 from milewright.llm.language_id import LanguageIdentifier
 from milewright.llm.mixing import Mix
+from milewright.llm.pii import personal_data
+from milewright.llm.pii_labelers import BASE_KINDS
+from milewright.llm.sentence_spans import remove_repeated_spans
 from milewright.llm.simhash import near_duplicate_groups
+from milewright.llm.vocabulary import Vocabulary
+from milewright.llm.warc import PAGE_ID_FIELD, archive_pages, read_records, resolve_revisits
+from milewright.sources.scratch import materialize, output_folder
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Score every document by a Katz trigram model and a unigram baseline, both learned from nine tenths of them."""
+    folder = output_folder(spark, folder, "language_model")
+    docs, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(0, folds=10)
+    vocabulary = Vocabulary.learn(docs.where(~held_out), f"{folder}/vocabulary")
+    encoded = vocabulary.encode(docs, f"{folder}/encoded")
+    model = KatzModel.train(encoded.where(~held_out), vocabulary, f"{folder}/model", order=3)
+    baseline = encoded.select("row", "doc_id", vocabulary.unigram_scores(F.col("tokens")).alias("unigrams"))
+    return baseline.join(model.score(encoded), "row").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "unigrams.n_tokens",
+        "unigrams.n_known",
+        F.lit(vocabulary.frequencies.tokens).cast("long").alias("train_tokens"),
+        "unigrams.base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("unigrams.n_tokens")).alias("perplexity"),
+    )
 
 
 def training_mix(docs: DataFrame) -> Mix:
@@ -21,11 +49,42 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_mix(read_corpus_table(spark, tables_dir, "documents")).decisions()
 
 
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages with each payload stored once, and list what the archives give back for every page."""
+    folder = output_folder(spark, folder, "archives")
+    archive_pages(read_corpus_table(spark, tables_dir, "pages"), folder)
+    return resolve_revisits(materialize(read_records(spark, folder, payloads=False))).select(
+        F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original")[PAGE_ID_FIELD.lower()].cast("long").alias("refers_to"),
+        "fault",
+    )
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Add the documents to the digest index in ``folder``, by default a new one, and name the copy that stays."""
     return DigestIndex(spark, folder).add(read_corpus_table(spark, tables_dir, "documents")).drop("document")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the spans that are certain."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data(read_corpus_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.concat("certain", "added")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter of the labels out of the training."""
     docs, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(2, folds=4)
@@ -34,6 +93,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "verdict.*")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document the runs of sentences that have occurred before."""
+    return remove_repeated_spans(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return main_texts(read_corpus_table(spark, tables_dir, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell for every document whether it holds four fifths of the five-word shingles of any benchmark item."""
     docs, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
