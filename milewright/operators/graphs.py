@@ -25,10 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, tasks merge the edges that they happen to hold into trees. Trees that share a node are the edges of
     the next, smaller graph. Random ranks choose the roots, so even a long chain shrinks by a steady share per pass,
-    and a hub shrinks to one row per task before anything is shuffled by node.
+    and a hub shrinks to one row per task before anything is shuffled by node. Each pass uses only as many tasks as its
+    edges fill, since scattered edges hardly merge.
     """
     parents_by_pass = []
     while True:
+        edges = materialize(edges.select("src", "dst"))
+        edges = edges.coalesce(max(1, math.ceil(edges.count() / task_rows(edges.sparkSession))))
         seed = F.lit(len(parents_by_pass))
         best_root = F.min_by("root", F.struct(F.xxhash64("root", seed), "root")).over(Window.partitionBy("node"))
         ranked = edges.select("src", "dst", F.xxhash64("src", seed), F.xxhash64("dst", seed))
