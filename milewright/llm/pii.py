@@ -134,9 +134,10 @@ def estimate_reliabilities(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and for each counted pattern of votes the chance that its spans are personal data.
 
-    Labelers are taken to err independently and to be no worse than chance. They are measured against each other at
-    even odds, because lower ones would wear down a labeler merely for voting alone.
+    Labelers are taken to err independently and to be no worse than chance. They are measured against each other,
+    so a vote that stands alone says nothing about its labeler.
     """
+    counts = counts * (np.abs(votes).sum(axis=1) > 1)
     accuracies, cast = np.array(assumed), counts @ np.abs(votes)
     prior_votes = _PRIOR_VOTES + _PRIOR_SHARE * cast
     for _ in range(_EM_STEPS):

@@ -76,11 +76,12 @@ def test_planted_spans_are_added_and_other_texts_are_left_alone(spark):
     ]
 
 
-def test_a_flood_of_harmless_candidates_changes_no_verdict(spark):
+@pytest.mark.parametrize("flood, lost", [(HARMLESS[:2] + HARMLESS[3:], None), (HARMLESS, "national_id")])
+def test_a_flood_of_harmless_candidates_discredits_only_a_labeler_that_it_contradicts(spark, flood, lost):
     texts = [frame.format(value) for _, frame, value in PLANTED]
-    rows = [*enumerate(texts), *((100 + n, HARMLESS[n % 5] + f" and {n:09d}") for n in range(5000))]
+    rows = [*enumerate(texts), *((100 + n, flood[n % len(flood)] + f" and {n:09d}") for n in range(5000))]
     found = personal_data(documents(spark, rows), max_examples=2000).where(F.size("added") > 0)
-    assert tuples_of(found, "doc_id") == [(n,) for n in range(len(PLANTED))]
+    assert tuples_of(found, "doc_id") == [(n,) for n, (kind, _, _) in enumerate(PLANTED) if kind != lost]
 
 
 def test_reliabilities_are_recovered_without_labels():
