@@ -53,13 +53,13 @@ class KatzModel:
     ) -> "KatzModel":
         """Learn from the encoded form of the rows that the vocabulary counted, and store the model in a new folder.
 
-        ``shard_tokens`` sets the memory of a task. Its default, a million, grows with the square root of a huge
+        ``shard_tokens`` sets the memory of a task. Its default, half a million, grows with the square root of a huge
         corpus, so that blocks stay large enough to compress. Neither it nor ``parts`` changes any probability.
         """
         if order < 2:
             raise ValueError("The order must be at least 2.")
         spark, frequencies = encoded.sparkSession, vocabulary.frequencies
-        shard_tokens = shard_tokens or max(2**20, 10 * math.isqrt(frequencies.tokens))
+        shard_tokens = shard_tokens or max(2**19, 10 * math.isqrt(frequencies.tokens))
         dealer = _Dealer(frequencies, vocabulary.end_id, order, shard_tokens)
         parts = min(parts, dealer.layout.plain_shards)
         cells = _cells(spark, dealer.layout, parts)
@@ -167,15 +167,11 @@ class _Shard:
         if order == 1:
             kept, mass = _unigram_mass(self._frequencies, self._discounts)
             return np.where(grams[0] < self._frequencies.size, self._discounted_counts(grams), mass - kept) / mass
-        lower = self.probabilities(shortened(grams, order - 1))
-        if order not in self._backoffs:
-            return lower
-        block, weights = self._backoffs[order]
-        contexts = unpack(block)
-        context = find(contexts[:-1], grams[:-1])
-        probabilities = np.append(np.frombuffer(weights), 1.0)[context] * lower
-        counts = self._discounted_counts(grams)
-        return np.divide(counts, contexts[-1, context], out=probabilities, where=counts > 0)
+        context_counts, weights = self._contexts(grams[:-1])
+        probabilities = self._discounted_counts(grams) / context_counts
+        unseen = np.flatnonzero(probabilities == 0)
+        probabilities[unseen] = weights[unseen] * self.probabilities(shortened(grams[:, unseen], order - 1))
+        return probabilities
 
     def context_sums(self) -> pa.Table:
         """Each context with three sums over its n-grams: counts, counts freed, and discounted counts an order down."""
@@ -189,6 +185,15 @@ class _Shard:
             sums.append({"order": order, "block": pack(contexts), "sums": values.T.tobytes()})
         return pa.Table.from_pylist(sums)
 
+    def _contexts(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's count and backoff weight, which are both 1 if it was never seen."""
+        if len(contexts) + 1 not in self._backoffs:
+            return np.ones(contexts.shape[1]), np.ones(contexts.shape[1])
+        block, weights = self._backoffs[len(contexts) + 1]
+        table = unpack(block)
+        at = find(table[:-1], contexts)
+        return np.append(table[-1], 1)[at], np.append(np.frombuffer(weights), 1.0)[at]
+
     def _discounted_counts(self, grams: np.ndarray) -> np.ndarray:
         order = len(grams)
         if order == 1:

@@ -75,10 +75,12 @@ def shortened(grams: np.ndarray, order: int) -> np.ndarray:
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of ``keys`` in ascending order, and for each the sum of its columns of ``values``."""
-    ranks = _ranks(keys)
-    by_rank = np.argsort(ranks)
-    starts = run_starts(ranks[by_rank])
-    return keys.take(by_rank[starts], axis=1), np.add.reduceat(values.take(by_rank, axis=-1), starts, axis=-1)
+    ranks, places = _ranks(keys), np.arange(keys.shape[1])
+    if np.any(ranks[1:] < ranks[:-1]):
+        places = np.argsort(ranks)
+        ranks, values = ranks[places], values.take(places, axis=-1)
+    starts = run_starts(ranks)
+    return keys.take(places[starts], axis=1), np.add.reduceat(values, starts, axis=-1)
 
 
 def find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -110,8 +112,11 @@ def pack(table: np.ndarray, compressor: zstandard.ZstdCompressor | None = None)
 def unpack(block: bytes) -> np.ndarray:
     """The table that was packed."""
     widths = block[1 : 1 + block[0]]
-    planes = iter(np.frombuffer(zstandard.decompress(block[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1))
-    return np.stack([sum(next(planes).astype(np.int64) << 8 * byte for byte in range(width)) for width in widths])
+    planes = np.frombuffer(zstandard.decompress(block[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
+    digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    for plane, place in zip(planes, (place for row, width in zip(digits, widths) for place in row.T[:width])):
+        place[:] = plane
+    return digits.view("<i8")[:, :, 0]
 
 
 def _ranks(table: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from milewright.sources.tables import write_table
 # The token after the last word of every text. No word has a space.
 END = "<end of text>"
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _LONGEST_SENT_WORD = 32
 _PARTLY_ENCODED = "doc_id long, tokens binary, rare array<struct<position long, word string>>"
 
@@ -149,6 +149,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "count": [len(texts)]})
         for rows in byte_slices(texts, 2 * _SLICE_BYTES):
             yield pa.record_batch(_words(texts[rows])[0].value_counts().flatten(), ["word", "count"])
+    pa.default_memory_pool().release_unused()
 
 
 def _encode_common(
@@ -167,3 +168,4 @@ def _encode_common(
             tokens = frequencies.packed(np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts)))
             by_text = pa.ListArray.from_arrays(rare_starts.astype(np.int32), rare)
             yield pa.record_batch({"doc_id": doc_ids[rows], "tokens": tokens, "rare": by_text})
+    pa.default_memory_pool().release_unused()
