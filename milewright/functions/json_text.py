@@ -1,20 +1,34 @@
 """Read JSON text strictly: only well-formed input is decoded, and a wrongly typed value nulls only itself.
 
 ``from_json`` alone is more forgiving than that. It stops after the first value and hides some syntax errors behind
-a partial result, so the functions here check the syntax with a schema that no value can violate.
+a partial result, so the functions here check the syntax with a schema that no value can violate. It also respells
+fractions, reads null as absent and skips a wrongly typed repeat of a key. Where that matters, the text is marked up
+before it is parsed, and the marks are taken out of the result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import getitem, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _AS_TEXTS = "map<string,string>"
 
+# A code point that Unicode keeps out of interchanged text, for programs to use as a marker.
+_MARK = "\ufdd0"
+_MAY_HAVE_FRACTION = r"\d[.eE][-+.\deE]*+\s*+[,\]}]"
+_NEXT_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+)([-+.\deE]++)'
+_NEXT_NUMBER_OR_NULL = rf'\G((?:"{_STRING_BODY}"|[^"\dn-]++)*+)(null|[-+.\deE]++)'
+_NEXT_KEY = rf'\G((?:"{_STRING_BODY}"(?!\s*+:)|[^"]++)*+)("{_STRING_BODY}")'
+_AS_MARKED_STRING = f'$1"{_MARK}$2{_MARK}"'
+_SET_TO_NULL_FIRST = f'$1"{_MARK}<":0,$2:null,"{_MARK}>":0,$2'
+_MARKED = f'(?s)"{_MARK}<".*?"{_MARK}>":0,|"?{_MARK}([-+.\\w]++){_MARK}"?'
+
 
 def decode(text: Column, schema: DataType | str) -> Column:
     """Decode the first value of a text that is known to be well formed.
@@ -35,9 +49,25 @@ def is_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{") & second["_seal"].eqNullSafe(seal)
 
 
-def decode_object(text: Column, schema: StructType | str) -> Column:
-    """A struct of the declared keys, or null unless the text is exactly one JSON object."""
-    return F.when(is_object(text), decode(text, schema))
+def decode_message(text: Column, schema: StructType) -> Column:
+    """Decode a well-formed object, keeping numbers in string fields as written.
+
+    Of repeated keys the last counts, even if its type is wrong and it therefore gives null.
+    """
+    marked = F.regexp_replace(_mark_fractions(text), _NEXT_KEY, _SET_TO_NULL_FIRST)
+    needs_marks = text.rlike(_MAY_HAVE_FRACTION) | _may_repeat_typed_key(text, schema)
+    return F.when(needs_marks, _unmarked(decode(marked, schema), schema)).otherwise(decode(text, schema))
+
+
+def decode_object(text: Column, schema: StructType) -> Column:
+    """Like ``decode_message``, but null unless the text is exactly one JSON object."""
+    return F.when(is_object(text), decode_message(text, schema))
+
+
+def decode_records(text: Column, schema: DataType) -> Column:
+    """Like ``decode``, but numbers in string fields are kept as written."""
+    exact = _unmarked(decode(_mark_fractions(text), schema), schema)
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(decode(text, schema))
 
 
 def without_byte_order_mark(document: Column) -> Column:
@@ -54,7 +84,7 @@ def document_objects(document: Column, schema: StructType) -> Column:
     text = without_byte_order_mark(document)
     readable = F.forall(decode(text, ArrayType(StructType())), lambda element: element.isNotNull())
     return (
-        F.when(readable, decode(text, ArrayType(schema)))
+        F.when(readable, decode_records(text, ArrayType(schema)))
         .when(text.rlike(r"\S"), F.array(F.lit(None).cast(schema)))
         .otherwise(F.array())
     )
@@ -65,7 +95,7 @@ def document_fault(document: Column) -> Column:
     text = without_byte_order_mark(document)
     cause = (
         F.when(~text.rlike(r"\A\s*[\[{]"), "not_a_document")
-        .when(F.try_parse_json(text).isNotNull(), "impure_array")
+        .when(decode(text, "array<string>").isNotNull(), "impure_array")
         .otherwise("broken_syntax")
     )
     return F.when(F.exists(document_objects(document, StructType()), lambda record: record.isNull()), cause)
@@ -119,33 +149,46 @@ def member(members: Column, key: str) -> Column:
     return F.try_element_at(F.filter(members, lambda found: found["key"] == key), F.lit(-1))
 
 
-def member_json(members: Column, key: str) -> Column:
-    """The value of an object's member as JSON text; ``null`` if the member is absent."""
+def excerpt(text: Column, keys: Sequence[str]) -> Column:
+    """A JSON object with just these members of a well-formed one, values unchanged; absent ones are ``null``."""
 
     def as_json(found: Column) -> Column:
         quoted = F.regexp_extract(F.to_json(F.array(found["value"])), r"(?s)\[(.*)\]", 1)
         return F.when(found["json_type"] == "string", quoted).otherwise(F.coalesce(found["value"], F.lit("null")))
 
-    return _let(member(members, key), as_json)
+    def joined(members: Column) -> Column:
+        return F.concat_ws(",", *[F.concat(F.lit(f'"{key}":'), _let(member(members, key), as_json)) for key in keys])
+
+    marked = F.when(text.rlike(_MAY_HAVE_FRACTION), _mark_fractions(text)).otherwise(text)
+    return _unmarked(F.concat(F.lit("{"), _let(object_members(marked), joined), F.lit("}")), StringType())
 
 
-def value_at(members: Column, path: str, default: str | None = None) -> Column:
-    """The value at a dotted path below an object's members.
+def values_at(text: Column, paths: Mapping[str, str], default: str | None = None) -> Column:
+    """A struct with the value at each named dotted path: a string as it is, anything else as compact JSON.
 
-    Every step is a key; arrays are not indexed. A path that does not exist gives ``default``, while one that ends at
-    a JSON null gives null.
+    Every step is a key, of which the last repeat counts; arrays are not indexed. A path that does not exist, as in
+    any text that is not one JSON object, gives ``default``, while one that ends at a JSON null gives null. All paths
+    share one parse, except that a path needs another than the paths that lead through its end.
     """
+    steps = {name: path.split(".") for name, path in paths.items()}
+    layer_of = {name: sum(own[: len(other)] == other for other in steps.values()) for name, own in steps.items()}
+    schemas = {n: _schema_of([steps[name] for name in paths if layer_of[name] == n]) for n in layer_of.values()}
+
+    def parsed(schema: StructType) -> Column:
+        marked = F.regexp_replace(text, _NEXT_NUMBER_OR_NULL, _AS_MARKED_STRING)
+        reset = F.regexp_replace(marked, _NEXT_KEY, _SET_TO_NULL_FIRST)
+        return decode(F.when(_may_repeat_typed_key(text, schema), reset).otherwise(marked), schema)
 
-    def text_if_object(parent: Column) -> Column:
-        return F.when(parent["json_type"] == "object", parent["value"])
+    def values(layers: Column) -> Column:
+        found = {name: reduce(getitem, own, layers[str(layer_of[name])]) for name, own in steps.items()}
+        return F.struct(*[value_or_default(value).alias(name) for name, value in found.items()])
 
-    def value_or_default(found: Column) -> Column:
-        return F.when(found.isNull(), F.lit(default)).otherwise(found["value"])
+    def value_or_default(value: Column) -> Column:
+        is_null = value == f"{_MARK}null{_MARK}"
+        return F.when(value.isNull(), F.lit(default)).when(~is_null, _unmarked(value, StringType()))
 
-    *parents, leaf = path.split(".")
-    for key in parents:
-        members = object_members(_let(member(members, key), text_if_object))
-    return _let(member(members, leaf), value_or_default)
+    layers = F.struct(*[parsed(schema).alias(str(layer)) for layer, schema in schemas.items()])
+    return _let(F.when(is_object(text), layers), values)
 
 
 def shape_of(text: Column) -> Column:
@@ -154,6 +197,46 @@ def shape_of(text: Column) -> Column:
     return F.regexp_replace(no_strings, rf'\G(?<kept>(?:"{_STRING_BODY}"|[^"\d-]++)*+)[-+.\deE]++', "${kept}0")
 
 
+def _schema_of(paths: Sequence[Sequence[str]]) -> DataType:
+    """The type that has a string at the end of each path, none of which leads through the end of another."""
+    if not paths[0]:
+        return StringType()
+    keys = dict.fromkeys(path[0] for path in paths)
+    return StructType([StructField(key, _schema_of([path[1:] for path in paths if path[0] == key])) for key in keys])
+
+
+def _may_repeat_typed_key(text: Column, schema: StructType) -> Column:
+    """False only if no key that can have a wrong type occurs twice. An escape could spell any key."""
+
+    def typed_keys(struct: StructType) -> Iterator[str]:
+        for field in struct:
+            if not isinstance(field.dataType, StringType):
+                yield field.name
+            if isinstance(field.dataType, StructType):
+                yield from typed_keys(field.dataType)
+
+    twice = (F.substring_index(text, f'"{key}"', 2) != text for key in typed_keys(schema))
+    return reduce(or_, twice, text.contains("\\u") | text.contains("\\/"))
+
+
+def _mark_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_FRACTION, _AS_MARKED_STRING)
+
+
+def _unmarked(value: Column, data_type: DataType) -> Column:
+    """A decoded value with the marks taken out of all its strings."""
+
+    def fields_of(struct: Column) -> Column:
+        fields = [_unmarked(struct[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(struct.isNotNull(), F.struct(*fields))
+
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _unmarked(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        return _let(value, fields_of)
+    return F.regexp_replace(value, _MARKED, "$1") if isinstance(data_type, StringType) else value
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]

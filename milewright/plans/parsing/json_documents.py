@@ -40,7 +40,7 @@ def salvaged_transactions(files: DataFrame) -> DataFrame:
     intact = (F.size(fed) > 0) & ~json_text.may_continue(text)
     scanned = read.withColumn("found", complete_objects(F.when(~intact, text)))
     lost = F.slice("found", F.size(fed) + 1, F.size("found"))
-    records = F.concat(fed, F.transform(lost, lambda found: json_text.decode(found, NESTED_SCHEMA)))
+    records = F.concat(fed, F.transform(lost, lambda found: json_text.decode_records(found, NESTED_SCHEMA)))
     others = [name for name in files.columns if name != "content"]
     counted = scanned.withColumn("fed_count", F.size(fed))
     return counted.select(*others, "fed_count", F.posexplode(records).alias("position", "record")).select(

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from milewright.functions import json_text
 from milewright.functions.nested import nested_fields
 from milewright.functions.values import all_of, computed_once, loose_date
-from milewright.schema import CANONICAL_COLUMNS, JSON_FEED, NESTED_EXTRAS, NESTED_PATHS, NESTED_SCHEMA
+from milewright.schema import CANONICAL_COLUMNS, JSON_FEED, NESTED_EXTRAS, NESTED_PATHS, NESTED_SCHEMA, struct_of
 from milewright.sources.tables import read_table
 
 # The paths that json_path_lookup reads unless it is given others.
@@ -21,7 +22,7 @@ USUAL_PATHS = {
 }
 
 _FIELD_HOLDERS = sorted({path.split(".")[0] for path in NESTED_PATHS.values() if "." in path})
-_FLAT_SCHEMA = ", ".join(f"{name} {'int' if name == 'earned_points' else 'string'}" for name in CANONICAL_COLUMNS)
+_FLAT_SCHEMA = struct_of(**dict.fromkeys(CANONICAL_COLUMNS, StringType()) | {"earned_points": IntegerType()})
 
 
 def conformed(messages: DataFrame) -> DataFrame:
@@ -37,19 +38,19 @@ def normalized(messages: DataFrame) -> DataFrame:
     A message is refused, and gets only nulls, unless it is a JSON object whose flight details and transaction info
     are objects or absent. Works on streams too.
     """
-    members, accepted = F.col("members"), F.col("accepted")
+    payload, members, accepted = F.col("payload"), F.col("members"), F.col("accepted")
+    is_object = json_text.is_object(payload)
     holders_fit = all_of(
         F.coalesce(json_text.member(members, key)["json_type"] == "object", F.lit(True)) for key in _FIELD_HOLDERS
     )
-    extras = [F.concat(F.lit(f'"{key}":'), json_text.member_json(members, key)) for key in NESTED_EXTRAS]
     return (
-        _with_members(messages)
+        messages.withColumn("members", computed_once(F.when(is_object, json_text.object_members(payload))))
         .withColumn("accepted", members.isNotNull() & holders_fit)
-        .withColumn("record", F.when(accepted, json_text.decode(F.col("payload"), NESTED_SCHEMA)))
+        .withColumn("record", F.when(accepted, json_text.decode_message(payload, NESTED_SCHEMA)))
         .select(
             "*",
             *nested_fields(F.col("record")),
-            F.when(accepted, F.concat(F.lit("{"), F.concat_ws(",", *extras), F.lit("}"))).alias("additional_data"),
+            F.when(accepted, json_text.excerpt(payload, NESTED_EXTRAS)).alias("additional_data"),
             F.when(accepted, JSON_FEED).alias("source_type"),
         )
         .drop("payload", "members", "record")
@@ -57,9 +58,9 @@ def normalized(messages: DataFrame) -> DataFrame:
 
 
 def values_at_paths(messages: DataFrame, paths: Mapping[str, str], default: str | None = None) -> DataFrame:
-    """Replace each ``payload`` by one column per named path; see ``json_text.value_at``."""
-    values = {name: json_text.value_at(F.col("members"), path, default) for name, path in paths.items()}
-    return _with_members(messages).withColumns(values).drop("payload", "members")
+    """Replace each ``payload`` by one column per named path; see ``json_text.values_at``."""
+    found = messages.withColumn("payload", json_text.values_at(F.col("payload"), paths, default))
+    return found.select(*[name for name in messages.columns if name != "payload"], "payload.*")
 
 
 def conform_flat_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,11 +80,5 @@ def json_path_lookup(
     return values_at_paths(_nested_messages(spark, tables_dir), paths, default)
 
 
-def _with_members(messages: DataFrame) -> DataFrame:
-    payload = F.col("payload")
-    members = F.when(json_text.is_object(payload), json_text.object_members(payload))
-    return messages.withColumn("members", computed_once(members))
-
-
 def _nested_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "json_messages", spread=True).select("message_id", "payload")

@@ -3,15 +3,17 @@
 import json
 import random
 from collections import Counter
+from dataclasses import dataclass
 
 import pytest
 from pyspark.sql.types import BooleanType, DataType, IntegerType, StringType, StructType
 
 from milewright.plans import parsing, quality
 from milewright.schema import NESTED_EXTRAS, NESTED_SCHEMA
-from tests.support import assert_same_rows, rows_of, tuples_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, tuples_of, write_tables
 
-SCALARS = ["null", "true", "false", "7", "-0", "2147483648", "1.5", '""', '"7"', '"a}],\\"\\\\"', '"\\u00e9"', '"{}"']
+NUMBERS = ["7", "-3", "2147483648", "1.50", "12345678.0", "12345678901234567890.5", "1e400", "-2E-3"]
+SCALARS = [*NUMBERS, "null", "true", "false", '"1.0]"', '""', '"7"', '"a}],\\"\\\\"', '"\\u00e9"', '"{}"']
 BROKEN = object()
 
 
@@ -23,8 +25,15 @@ class Members(dict):
         self.pairs = pairs
 
 
-DECODER = json.JSONDecoder(object_pairs_hook=Members)
-JSON_TYPES = {Members: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+@dataclass(frozen=True)
+class Fraction:
+    """A number with a point or an exponent, as it was written."""
+
+    text: str
+
+
+DECODER = json.JSONDecoder(object_pairs_hook=Members, parse_float=Fraction)
+JSON_TYPES = {Members: "object", list: "array", str: "string", int: "number", Fraction: "number", bool: "boolean"}
 
 
 def random_json(draw: random.Random, data_type: DataType) -> str:
@@ -55,19 +64,29 @@ def only_value(text: str):
         return BROKEN
 
 
-def typed(value, data_type: DataType):
-    """A value in a declared type, or None. Of repeated keys, the last that is null or fits its type counts."""
+def compact(value) -> str:
+    match value:
+        case Members():
+            return "{" + ",".join(f"{compact(key)}:{compact(given)}" for key, given in value.pairs) + "}"
+        case list():
+            return "[" + ",".join(map(compact, value)) + "]"
+    return value.text if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
+
+
+def typed(value, data_type: DataType, in_file: bool = False):
+    """A value in a declared type, or None. Of repeated keys the last counts; in a file, only if null or well typed."""
     match data_type, value:
         case StructType(), Members():
             fields = dict.fromkeys(data_type.names)
             for key, given in value.pairs:
-                if key in fields and (given is None or typed(given, data_type[key].dataType) is not None):
-                    fields[key] = typed(given, data_type[key].dataType)
+                fitted = typed(given, data_type[key].dataType, in_file) if key in fields else None
+                if key in fields and not (in_file and given is not None and fitted is None):
+                    fields[key] = fitted
             return fields
         case (StringType(), str() | None) | (BooleanType(), bool()):
             return value
         case StringType(), _:
-            return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            return compact(value)
         case IntegerType(), int() if not isinstance(value, bool) and -(2**31) <= value < 2**31:
             return value
     return None
@@ -99,10 +118,39 @@ def test_documents(spark, tables_dir, texts):
         records = value if isinstance(value, list) else [value]
         readable = all(isinstance(record, dict) for record in records)
         for record in records if readable else [Members([])]:
-            expected.append({"file_id": file_id, **typed(record, NESTED_SCHEMA), "unreadable": not readable})
+            expected.append({"file_id": file_id, **typed(record, NESTED_SCHEMA, True), "unreadable": not readable})
     assert_same_rows(rows_of(parsing.read_json_documents(spark, tables_dir)), expected)
 
 
+def test_causes_of_unreadable_files(spark, tables_dir, texts):
+    causes = tuples_of(quality.unreadable_json_files(spark, tables_dir), "file_id", "cause")
+    for file_id, cause in causes:
+        assert (cause == "impure_array") == isinstance(first_value(texts[file_id]), list), texts[file_id]
+    assert len({cause for _, cause in causes}) == 3
+
+
+def test_flat_messages_take_the_last_repeat_and_keep_numbers_as_written(spark, tmp_path):
+    payloads = [
+        '{"earned_points":5,"earned_points":"x","customer_id":12345678.0}',
+        '{"earned_points":5,"\\u0065arned_points":[],"customer_id":{"earned_points":1e400,"a":null}}',
+        '{"earned_points":"x","earned_points":5,"customer_id":"{\\"a\\":null,\\"a\\":1.0}"}',
+    ]
+    tables_dir = write_tables(tmp_path, flat_messages=[{"payload": payload} for payload in payloads])
+    found = parsing.conform_flat_messages(spark, tables_dir)
+    assert tuples_of(found, "message_id", "earned_points", "customer_id") == [
+        (1, None, "12345678.0"),
+        (2, None, '{"earned_points":1e400,"a":null}'),
+        (3, 5, '{"a":null,"a":1.0}'),
+    ]
+
+
+def test_paths_share_one_parse_and_may_lead_through_each_other(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, json_messages=[{"payload": '{"a": {"b": null, "c": [1.10]}}'}])
+    found = parsing.json_path_lookup(spark, tables_dir, {"a": "a", "b": "a.b", "c": "a.c", "d": "a.c.d", "e": "a.c"})
+    assert tuples_of(found) == [(1, '{"b":null,"c":[1.10]}', None, "[1.10]", "n/a", "[1.10]")]
+    assert plan_of(parsing.json_path_lookup(spark, tables_dir)).count("from_json") == 2
+
+
 def test_normalized_messages(spark, tables_dir, objects):
     credit_fields, expected = NESTED_SCHEMA["transaction_info"].dataType.names, {}
     for number, message in objects.items():
@@ -111,7 +159,7 @@ def test_normalized_messages(spark, tables_dir, objects):
             expected[number] = (*credit.values(), {key: message.get(key) for key in NESTED_EXTRAS})
     accepted = parsing.normalize_json_messages(spark, tables_dir).where("accepted")
     found = tuples_of(accepted, "message_id", *credit_fields, "additional_data")
-    assert {number: (*credit, json.loads(bag)) for number, *credit, bag in found} == expected
+    assert {number: (*credit, DECODER.decode(bag)) for number, *credit, bag in found} == expected
 
 
 def test_path_lookup(spark, tables_dir, texts, objects):
@@ -150,6 +198,6 @@ def test_salvage(spark, tables_dir, texts):
     for file_id, text in texts.items():
         beginnings = [text[: at + 1] + closing for at in range(len(text)) if text[at] == "}" for closing in ("", "]")]
         longest = max(map(values_in, beginnings), key=len, default=[])
-        records = [typed(value, NESTED_SCHEMA) for value in longest if isinstance(value, dict)]
+        records = [typed(value, NESTED_SCHEMA, True) for value in longest if isinstance(value, dict)]
         expected += [(file_id, number, record["customer_id"]) for number, record in enumerate(records, start=1)]
     assert tuples_of(parsing.salvage_json_files(spark, tables_dir), "file_id", "record_no", "customer_id") == expected
