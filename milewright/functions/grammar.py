@@ -40,11 +40,16 @@ class Marker:
 
 @dataclass(frozen=True)
 class Rule:
-    """One way to write a value, which is group 1 of ``pattern``. The rule of a flag needs no group."""
+    """One way to write a value, which is group 1 of ``pattern``. The rule of a flag needs no group.
+
+    A labelled rule also tells its ``label``, its ``separators`` and the ``form`` of its value, for the audits.
+    """
 
     pattern: str
     label: str | None = None
     ignore_case: bool = False
+    separators: str = ""
+    form: str = ""
 
     @property
     def regex(self) -> str:
@@ -55,7 +60,8 @@ class Rule:
 def labelled(label: str, separators: str, value: str, *, gap: bool = True, ignore_case: bool = False) -> Rule:
     """A rule for ``Label: value`` with any one of ``separators``; ``gap`` allows white space before it."""
     space = r"\s*" if gap else ""
-    return Rule(rf"{re.escape(label)}{space}[{re.escape(separators)}]\s*({value})", label, ignore_case)
+    pattern = rf"{re.escape(label)}{space}[{re.escape(separators)}]\s*({value})"
+    return Rule(pattern, label, ignore_case, separators, value)
 
 
 def prose(before: str, value: str, after: str = "", *, ignore_case: bool = False) -> Rule:
@@ -68,19 +74,19 @@ def prose(before: str, value: str, after: str = "", *, ignore_case: bool = False
 class LogGrammar:
     """How logs are cut into records and read.
 
-    A field's rules are tried in order. Attributes and then flags enter the bag in the order given.
+    The rules of a field or attribute are tried in order. Attributes and then flags enter the bag in the order given.
     """
 
     markers: tuple[Marker, ...]
     fields: Mapping[str, tuple[Rule, ...]]
-    attributes: Mapping[str, Rule]
+    attributes: Mapping[str, tuple[Rule, ...]]
     flags: Mapping[str, Rule]
 
     @property
     def rules(self) -> list[Rule]:
         """Every rule of the grammar."""
-        field_rules = [rule for rules in self.fields.values() for rule in rules]
-        return [*field_rules, *self.attributes.values(), *self.flags.values()]
+        value_rules = [rule for rules in (*self.fields.values(), *self.attributes.values()) for rule in rules]
+        return [*value_rules, *self.flags.values()]
 
     @property
     def marker_regex(self) -> str:
@@ -100,12 +106,14 @@ class LogGrammar:
     def extended(
         self, fields: Mapping[str, Rule] | None = None, attributes: Mapping[str, Rule] | None = None
     ) -> "LogGrammar":
-        """A grammar that tries the given field rules after the present ones, and collects further attributes."""
-        added = dict(fields or {})
-        if unknown := added.keys() - self.fields.keys():
+        """A grammar that tries the given rules after any present ones, so that no value it reads today changes."""
+        if unknown := dict(fields or {}).keys() - self.fields.keys():
             raise ValueError(f"No such field: {', '.join(sorted(unknown))}")
-        merged = {name: (*rules, added[name]) if name in added else rules for name, rules in self.fields.items()}
-        return replace(self, fields=merged, attributes={**self.attributes, **(attributes or {})})
+
+        def appended(rules: Mapping[str, tuple[Rule, ...]], added: Mapping[str, Rule] | None) -> dict:
+            return {**rules, **{name: (*rules.get(name, ()), rule) for name, rule in (added or {}).items()}}
+
+        return replace(self, fields=appended(self.fields, fields), attributes=appended(self.attributes, attributes))
 
 
 # The markers, labels, separators and value forms that today's senders write.
@@ -132,23 +140,23 @@ STANDARD_GRAMMAR = LogGrammar(
         "channel": (labelled("Channel", "=:", WORD, gap=False), labelled("Source", "=", WORD)),
     },
     attributes={
-        "tier_status": labelled("Tier Status", ":", WORD),
-        "additional_miles": labelled("Additional Miles", "=", DIGITS),
-        "special_request": labelled("Special Request", ":", PHRASE),
-        "seat_location": labelled("Seat Location", ":", PHRASE),
-        "co_branded_card": labelled("Co-branded Card Used", ":", WORD),
-        "booking_class": labelled("Booking Class", ":", PHRASE),
-        "fare_paid": labelled("Fare Paid", "=", PHRASE),
-        "miles_multiplier": labelled("Miles Multiplier", ":", PHRASE),
-        "special_service": labelled("Special_Service_Request", ":", PHRASE),
-        "premium_membership": labelled("Premium Membership", "=", WORD),
-        "seat_changed": labelled("Seat Changed", ":", PHRASE),
-        "wifi_package": labelled("WiFi Package", "|", PHRASE),
-        "feedback_rating": labelled("Feedback Rating", ":", PHRASE),
-        "partner": labelled("PARTNER", ":", PHRASE_BEFORE_PIPE),
-        "booking_notes": labelled("Booking Notes", ":", PHRASE),
-        "status_match": labelled("Status Match Request", "|", PHRASE),
-        "agent_comment": labelled("Agent Comment", ":", PHRASE),
+        "tier_status": (labelled("Tier Status", ":", WORD),),
+        "additional_miles": (labelled("Additional Miles", "=", DIGITS),),
+        "special_request": (labelled("Special Request", ":", PHRASE),),
+        "seat_location": (labelled("Seat Location", ":", PHRASE),),
+        "co_branded_card": (labelled("Co-branded Card Used", ":", WORD),),
+        "booking_class": (labelled("Booking Class", ":", PHRASE),),
+        "fare_paid": (labelled("Fare Paid", "=", PHRASE),),
+        "miles_multiplier": (labelled("Miles Multiplier", ":", PHRASE),),
+        "special_service": (labelled("Special_Service_Request", ":", PHRASE),),
+        "premium_membership": (labelled("Premium Membership", "=", WORD),),
+        "seat_changed": (labelled("Seat Changed", ":", PHRASE),),
+        "wifi_package": (labelled("WiFi Package", "|", PHRASE),),
+        "feedback_rating": (labelled("Feedback Rating", ":", PHRASE),),
+        "partner": (labelled("PARTNER", ":", PHRASE_BEFORE_PIPE),),
+        "booking_notes": (labelled("Booking Notes", ":", PHRASE),),
+        "status_match": (labelled("Status Match Request", "|", PHRASE),),
+        "agent_comment": (labelled("Agent Comment", ":", PHRASE),),
     },
     flags={
         "lounge_access": Rule(r"lounge access\s*\."),

@@ -64,8 +64,12 @@ def attribute_bag(record: Column, grammar: LogGrammar = STANDARD_GRAMMAR) -> Col
     The bag is built as a map, so only the few values that are found get stripped and written. A struct with a field
     per rule would also make the generated code of a whole transaction too long for the JVM to compile.
     """
-    found = {key: F.regexp_extract(record, rule.regex, 1) for key, rule in grammar.attributes.items()}
-    found |= {key: F.when(record.rlike(rule.regex), "Yes") for key, rule in grammar.flags.items()}
+    found = {
+        key: F.coalesce(*[capture(record, rule) for rule in earlier], F.regexp_extract(record, last.regex, 1))
+        for key, (*earlier, last) in grammar.attributes.items()
+    }
+    for key, rule in grammar.flags.items():
+        found[key] = F.when(record.rlike(rule.regex), "Yes").otherwise(found.get(key))
     by_key = F.map_from_arrays(F.lit(list(found)), F.array(*found.values()))
     mentioned = F.map_filter(by_key, lambda _, value: value != "")
     return F.to_json(F.transform_values(mentioned, lambda _, value: strip(value)))

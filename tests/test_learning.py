@@ -3,6 +3,7 @@
 The comments and log lines here are made up for the tests.
 """
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -19,6 +20,7 @@ from milewright.plans import learning
 from milewright.plans.learning.chances import CUTOFF
 from milewright.plans.learning.forecast import FORECAST_START
 from milewright.plans.learning.topics import NO_TOPIC, with_topics
+from milewright.plans.parsing import split_log_records
 from milewright.sources.outputs import ReplacedTable
 from tests.support import (
     TIGHT_LIMITS,
@@ -208,3 +210,20 @@ def test_a_proposed_rule_reads_the_lines_that_it_was_learned_from(spark, tmp_pat
     proposed = {row.proposed_key: Rule(row.proposed_pattern) for row in templates if row.proposed_key}
     bag = attribute_bag(F.col("text"), STANDARD_GRAMMAR.extended(attributes=proposed)).alias("bag")
     assert evaluate(spark, logs[5:6], bag) == [{"bag": '{"gate_change":"B5","offset":"5"}'}]
+
+
+def test_all_proposed_rules_together_change_no_value_that_is_read_today(spark):
+    tables_dir = sample_dir("sf0.01")
+    proposals = learning.learn_log_templates(spark, tables_dir).where("proposed_key is not null").collect()
+    proposed = {row.proposed_key: Rule(row.proposed_pattern) for row in proposals} | {"lounge_access": Rule("(.)")}
+    grammars = (STANDARD_GRAMMAR, STANDARD_GRAMMAR.extended(attributes=proposed))
+    bags = split_log_records(spark, tables_dir).select(*[attribute_bag(F.col("record"), one) for one in grammars])
+    pairs = [(json.loads(before), json.loads(after)) for before, after in bags.collect()]
+    assert proposed.keys() & STANDARD_GRAMMAR.attributes.keys()
+    assert all(before.items() <= after.items() for before, after in pairs)
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    word = F.translate(F.format_string("x%05d", "id"), "0123456789", "bcdfghjklm")
+    labelled = with_topics(spark.range(12_000).select(word.alias("text"), F.lit(1).alias("comments")))
+    assert labelled.where(F.col("topic") != NO_TOPIC).count() == 12_000

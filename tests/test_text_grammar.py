@@ -108,7 +108,7 @@ def test_the_bag_holds_stripped_values_in_rule_order(spark):
 
 
 def test_every_attribute_is_read_with_exactly_one_separator(spark):
-    lines = [f"{rule.label} {separator} 12" for rule in STANDARD_GRAMMAR.attributes.values() for separator in ":=|"]
+    lines = [f"{rule.label} {separator} 12" for (rule,) in STANDARD_GRAMMAR.attributes.values() for separator in ":=|"]
     bags = [json.loads(row["bag"]) for row in evaluate(spark, lines, text.attribute_bag(F.col("text")).alias("bag"))]
     assert [bag for bag in bags if bag] == [{key: "12"} for key in STANDARD_GRAMMAR.attributes]
 
