@@ -12,6 +12,9 @@ from milewright.schema import FIELDS
 # Without these a transaction cannot be credited.
 REQUIRED_FIELDS = ("customer_id", "transaction_date", "earned_points", "transaction_ref")
 
+# What a sender's counter shows once it has overflowed. It is no real credit.
+OVERFLOWED_POINTS = 2**31 - 1
+
 # A year, a year and month, or a full date that may run on into a time of day.
 _LOOSE_DATE = r"\A\s*+(?!0000)(\d{4}-\d\d?-\d\d?(?=[ T]|\s*+\z)|\d{4}(?:-\d\d?)?(?=\s*+\z))"
 
@@ -85,6 +88,11 @@ def has_member() -> Column:
     return F.col("customer_id") != ""
 
 
+def is_spendable() -> Column:
+    """True for rows whose ``earned_points`` can be redeemed: they are positive and have not overflowed."""
+    return F.col("earned_points").between(1, OVERFLOWED_POINTS - 1)
+
+
 def clean_channel() -> Column:
     """The channel without padding and in lower case."""
     return F.lower(F.trim("channel")).alias("channel")

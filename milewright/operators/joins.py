@@ -6,17 +6,19 @@ called and choose a plan from what they find.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewright.functions.values import total
+from milewright.functions.values import any_of, total
 from milewright.session import broadcast_bytes, shuffle_partitions, task_rows
 from milewright.sources.scratch import materialize_sized
 
 _SAMPLES_PER_TASK = 50
 _BYTES_PER_HASH = 32
+_LISTED_KEYS = 64
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -54,18 +56,41 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _grid_join(left, right, keys, grid, "inner")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None) -> DataFrame:
     """Drop, without a shuffle, rows whose key is certainly not in the stored table ``wanted``.
 
     Only the hashes of the wanted keys are broadcast, and only if they fit. Otherwise all rows are returned, so this
     saves work ahead of an exact join and never stands in for one.
     """
-    if wanted.count() * _BYTES_PER_HASH > broadcast_bytes(rows.sparkSession):
+    if (wanted_count or wanted.count()) * _BYTES_PER_HASH > broadcast_bytes(rows.sparkSession):
         return rows
     key_hash = _key_hash(rows, wanted, keys)
     return rows.join(F.broadcast(wanted.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
+def narrowing(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """``narrow_to`` for tables whose files are sorted by the first key, so that their scans can skip pages.
+
+    The scan is given the wanted values of that key if they are few, and else their range.
+    """
+    first, key_type = F.col(keys[0]), wanted.schema[keys[0]].dataType
+
+    @cache
+    def measured() -> tuple[int, Column]:
+        # Values travel as text, which no time zone can shift.
+        count, *ends = wanted.agg(F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")).first()
+        if count > _LISTED_KEYS:
+            return count, first.isNull() | first.between(*[F.lit(end).cast(key_type) for end in ends])
+        values = {value for (value,) in wanted.select(first.cast("string")).collect()}
+        return count, any_of([first.isNull(), *(first == F.lit(value).cast(key_type) for value in values)])
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        count, in_reach = measured()
+        return narrow_to(rows.where(in_reach), wanted, keys, count)
+
+    return narrow
+
+
 def _plain_bytes(table: DataFrame) -> int:
     """A table's size as JSON text, which follows its size in memory however well its files are compressed."""
     return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

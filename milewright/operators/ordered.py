@@ -4,7 +4,7 @@ A heavy key is cut into slices at points drawn from a sample of its rows. Every
 own, and what it needs from the slices before it is carried over in a table with one row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -52,16 +52,11 @@ class OrderedScan:
 
     def with_running_sums(self, **amounts: Column) -> "OrderedScan":
         """Add each amount's sum over the key's rows up to and including the current one. Nulls count as 0."""
-        frame = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.zeroifnull(F.sum(amount).over(frame)) for name, amount in amounts.items()}
-        if not self._sliced:
-            return replace(self, _rows=self._rows.withColumns(sums))
-        rows = self._with_carry(
-            per_slice={name: F.sum(amount) for name, amount in amounts.items()},
-            across_slices={name: F.sum(name) for name in amounts},
-        )
-        totals = {name: local + F.zeroifnull(F.col("_carry")[name]) for name, local in sums.items()}
-        return replace(self, _rows=rows.withColumns(totals).drop("_carry"))
+        return self._with_running(amounts, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+
+    def with_running_minima(self, **values: Column) -> "OrderedScan":
+        """Add the least non-null of each value over the key's rows up to and including the current one."""
+        return self._with_running(values, F.min, F.least)
 
     def with_previous(self, name: str, value: Column) -> "OrderedScan":
         """Add the nearest non-null ``value`` among the key's earlier rows. A struct gives the row just before."""
@@ -75,6 +70,18 @@ class OrderedScan:
         )
         return replace(self, _rows=rows.withColumn(name, F.coalesce(local, F.col("_carry")[name])).drop("_carry"))
 
+    def _with_running(
+        self, values: Mapping[str, Column], aggregate: Callable[..., Column], combine: Callable[..., Column]
+    ) -> "OrderedScan":
+        frame = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows, carry = self._rows, dict.fromkeys(values, F.lit(None))
+        if self._sliced:
+            per_slice = {name: aggregate(value) for name, value in values.items()}
+            rows, carry = self._with_carry(per_slice, {name: aggregate(name) for name in values}), F.col("_carry")
+        local = rows.withColumns({f"_own_{name}": aggregate(value).over(frame) for name, value in values.items()})
+        whole = local.withColumns({name: combine(F.col(f"_own_{name}"), carry[name]) for name in values})
+        return replace(self, _rows=whole.drop("_carry", *[f"_own_{name}" for name in values]))
+
     def _window(self) -> WindowSpec:
         partition = (*self._keys, _SLICE) if self._sliced else self._keys
         return Window.partitionBy(*partition).orderBy(*self._order)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from milewright.operators.aggregates import last_row
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import narrowing
 from milewright.plans.curation.current import latest_versions, read_stored
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, read_feeds
 from milewright.schema import CANONICAL_SCHEMA, struct_of
@@ -37,7 +37,7 @@ class Ledger:
         """Start a new ledger from the append-only table. A ledger that has been started is left alone."""
         if self.transactions.next_batch_id() == 0:
             opening = latest_versions(stored).withColumns({"updated_at": F.col("loaded_at"), "action": F.lit("kept")})
-            self.transactions.replace(opening, 0)
+            self.transactions.upsert(opening, 0)
 
     def merge(self, landed: DataFrame) -> None:
         """Apply the last landed row of each reference, unless the ledger's row is more recent.
@@ -49,7 +49,7 @@ class Ledger:
             referenced = F.col("transaction_ref").isNotNull()
             self.set_aside.upsert(landed.where(~referenced), self.set_aside.next_batch_id())
 
-            held = self.transactions.read(narrow=lambda rows: narrow_to(rows, landed, _KEY))
+            held = self.transactions.read(narrow=narrowing(landed, _KEY))
             offers = last_row(landed.where(referenced), _KEY, ARRIVAL_ORDER)
             winners = offers.join(held.select(*_KEY, "updated_at", "action"), _KEY, "left").where(
                 F.col("updated_at").isNull() | (F.col("updated_at") <= F.col("arrived_at"))

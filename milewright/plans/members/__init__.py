@@ -3,6 +3,7 @@
 from milewright.plans.members.balances import member_points_summary, member_statement, points_expiry
 from milewright.plans.members.integrity import double_credit_claims, linked_member_accounts, shared_account_signals
 from milewright.plans.members.profiles import channel_switching, cohort_retention, member_preferences, member_rfm_scores
+from milewright.plans.members.redemptions import redeem_oldest_points_first
 from milewright.plans.members.travel import member_journeys, travel_companions
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "member_rfm_scores",
     "member_statement",
     "points_expiry",
+    "redeem_oldest_points_first",
     "shared_account_signals",
     "travel_companions",
 ]

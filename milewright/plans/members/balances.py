@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions import extras
-from milewright.functions.values import has_member, present, total
-from milewright.operators.joins import lookup_join
+from milewright.functions.values import OVERFLOWED_POINTS, has_member, present, total
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
 from milewright.plans.curation.enrichment import with_extras
 from milewright.plans.members.profiles import SCORING_DAY
 
+_LINE_COLUMNS = ("transaction_ref", "customer_id", "transaction_date", "earned_points")
+
 
 def points_summary(stored: DataFrame) -> DataFrame:
     """One row per member with their transactions, earned and extra points, first and last date, and routes."""
@@ -28,36 +29,42 @@ def points_summary(stored: DataFrame) -> DataFrame:
     )
 
 
+def member_lines(stored: DataFrame) -> DataFrame:
+    """The reference, member, date and points of every current transaction that has the first three."""
+    return latest_versions(stored, _LINE_COLUMNS).where(has_member() & present("transaction_date"))
+
+
 def statement(stored: DataFrame, trailing_days: int = 365) -> DataFrame:
     """Each member's dated transactions with ``line_no``, the running ``balance`` and ``trailing_year_points``.
 
-    Lines of one day share their trailing sum, so it is taken over daily totals, which the calendar bounds.
+    A line's points enter the trailing year ahead of all lines of its day, and leave it a year later. With these two
+    events beside each line, the trailing sum is a running sum too, and one ordered scan gives all three.
     """
-    columns = ["transaction_ref", "customer_id", "transaction_date", "earned_points"]
-    member_day = ["customer_id", "transaction_date"]
-    lines = latest_versions(stored, columns).where(has_member() & present("transaction_date"))
-    scan = OrderedScan.over(lines, ["customer_id"], ["transaction_date", "transaction_ref"])
-
-    trailing = Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
-    days = scan.rows.groupBy(*member_day).agg(total("earned_points").alias("points"))
-    years = days.select(
-        *member_day, F.sum("points").over(trailing.rangeBetween(1 - trailing_days, 0)).alias("trailing_year_points")
+    day, points = F.col("transaction_date"), F.col("earned_points").cast("bigint")
+    moments = [(day, False, points), (day, True, F.lit(0)), (F.date_add(day, trailing_days), False, -points)]
+    events = [F.struct(on.alias("day"), F.lit(line).alias("is_line"), by.alias("change")) for on, line, by in moments]
+    timeline = member_lines(stored).select("*", F.inline(F.array(*events)))
+    scan = OrderedScan.over(timeline, ["customer_id"], ["day", "is_line", "transaction_ref"]).with_running_sums(
+        line_no=F.col("is_line").cast("int"),
+        balance=F.when(F.col("is_line"), points),
+        trailing_year_points=F.col("change"),
     )
-    numbered = scan.with_running_sums(line_no=F.lit(1), balance=F.col("earned_points")).rows
-    return lookup_join(numbered, years, member_day).select(*columns, "line_no", "balance", "trailing_year_points")
+    return scan.rows.where("is_line").select(*_LINE_COLUMNS, "line_no", "balance", "trailing_year_points")
 
 
 def earning_days(stored: DataFrame, day: date, idle_months: int = 12) -> DataFrame:
     """Each member's ``points`` per flight date before a day, with the date they ``lapsed_on`` if they have by then.
 
     A balance lapses after ``idle_months`` without a flight: every flight before ``expires_on`` extends all of it. The
-    windows run over daily totals, which the calendar bounds.
+    windows run over daily totals, which the calendar bounds. Credits that have overflowed are owed to nobody, so they
+    are summed apart as ``overflowed_points``.
     """
     current = current_transactions(stored, ["customer_id", "transaction_date", "earned_points"])
+    overflowed = F.count_if(F.col("earned_points") == OVERFLOWED_POINTS) * OVERFLOWED_POINTS
     days = (
         current.where(has_member() & (F.col("transaction_date") < day))
         .groupBy("customer_id", "transaction_date")
-        .agg(total("earned_points").alias("points"))
+        .agg((total("earned_points") - overflowed).alias("points"), overflowed.alias("overflowed_points"))
         .withColumn("expires_on", F.add_months("transaction_date", idle_months))
     )
     newest_first, due = Window.partitionBy("customer_id").orderBy(F.desc("transaction_date")), F.col("expires_on")
@@ -73,6 +80,7 @@ def expiry(days: DataFrame) -> DataFrame:
         F.max("expires_on").alias("expires_on"),
         total(F.when(~expired, F.col("points"))).alias("live_points"),
         total(F.when(expired, F.col("points"))).alias("expired_points"),
+        total("overflowed_points").alias("overflowed_points"),
     )
 
 

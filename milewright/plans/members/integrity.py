@@ -1,6 +1,6 @@
 """Signs of misuse: repeated claims for one flight, accounts that share references, and people who share an account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_route, has_member, present, total
@@ -8,6 +8,7 @@ from milewright.operators.aggregates import first_row
 from milewright.operators.graphs import connected_components
 from milewright.operators.joins import lookup_join
 from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
+from milewright.sources.scratch import materialize
 
 
 def repeated_claims(stored: DataFrame) -> DataFrame:
@@ -54,19 +55,25 @@ def account_groups(stored: DataFrame) -> DataFrame:
 def account_sharing(stored: DataFrame) -> DataFrame:
     """The members with days whose legs no single traveller can chain, in whatever order they were flown.
 
-    Every departure that no arrival at the same airport accounts for starts another traveller's day. A transfer over
-    land looks the same, so it is the share of such days that tells.
+    Every departure that no arrival at the same airport accounts for starts another traveller's day, and so does a
+    round trip that touches no other leg. A transfer over land looks the same, so the share of such days is what tells.
     """
     day = ["customer_id", "transaction_date"]
-    legs = (
+
+    def stop_at(airport: str, name: str) -> Column:
+        return F.to_json(F.array(*[F.col(part).cast("string") for part in (*day, airport)])).alias(name)
+
+    legs = materialize(
         current_transactions(stored, [*day, "flight_no", "departure", "arrival"])
         .select(*day, F.upper("flight_no").alias("flight_no"), *clean_route())
         .where(has_member() & present("transaction_date", "flight_no") & (F.col("departure") != F.col("arrival")))
         .distinct()
     )
     ends = legs.select(*day, F.explode(F.create_map("departure", F.lit(1), "arrival", F.lit(-1))).alias("airport", "n"))
-    airports = ends.groupBy(*day, "airport").agg(F.greatest(F.sum("n"), F.lit(0)).alias("starters"))
-    days = airports.groupBy(*day).agg(F.sum("starters").alias("travellers"))
+    airports = ends.groupBy(*day, stop_at("airport", "node")).agg(F.greatest(F.sum("n"), F.lit(0)).alias("starters"))
+    networks = connected_components(legs.select(stop_at("departure", "src"), stop_at("arrival", "dst")))
+    by_network = airports.join(networks, "node").groupBy(*day, "component").agg(F.sum("starters").alias("starters"))
+    days = by_network.groupBy(*day).agg(F.sum(F.greatest("starters", F.lit(1))).alias("travellers"))
     is_shared = F.col("travellers") > 1
     members = days.groupBy("customer_id").agg(
         F.count("*").alias("flight_days"),

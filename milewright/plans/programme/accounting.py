@@ -41,30 +41,35 @@ def restatements(stored: DataFrame, grace_days: int = LATE_AFTER_DAYS) -> DataFr
     )
 
 
-def liability(days: DataFrame) -> DataFrame:
-    """Roll the points owed forward through every month in which ``earning_days`` earn or lose any.
+def liability(days: DataFrame, as_of: date) -> DataFrame:
+    """Roll the points owed forward through every month from the first of the ``earning_days`` up to a day.
 
     Points expire in the month of their last valid day. The running sum is over one row per month.
     """
     dates = F.array("transaction_date", F.date_sub("lapsed_on", 1))
     moves = (
-        days.select("points", F.posexplode(dates).alias("step", "day"))
+        days.select("points", "overflowed_points", F.posexplode(dates).alias("step", "day"))
         .where(present("day"))
         .groupBy(month_of("day").alias("month"))
         .agg(
             total(F.when(F.col("step") == 0, F.col("points"))).alias("earned_points"),
             total(F.when(F.col("step") == 1, F.col("points"))).alias("expired_points"),
+            total(F.when(F.col("step") == 0, F.col("overflowed_points"))).alias("overflowed_points"),
         )
     )
+    until = F.date_sub(F.coalesce(F.lead("month").over(Window.orderBy("month")), F.lit(as_of)), 1)
+    spans = moves.withColumn("month", F.sequence("month", until, F.make_ym_interval(months=F.lit(1))))
+    months = spans.select(F.posexplode("month").alias("idle", "month"), *moves.columns[1:])
+    moves = months.withColumns({name: F.col(name) * (F.col("idle") == 0).cast("int") for name in moves.columns[1:]})
     change = F.col("earned_points") - F.col("expired_points")
     closed = moves.withColumn("closing_points", F.sum(change).over(Window.orderBy("month")))
     opening = (F.col("closing_points") - change).alias("opening_points")
-    return closed.select("month", opening, "earned_points", "expired_points", "closing_points")
+    return closed.select("month", opening, "earned_points", "expired_points", "closing_points", "overflowed_points")
 
 
 def points_liability(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Report month by month the points that the programme owes its members: opening, earned, expired and closing."""
-    return liability(earning_days(read_stored(spark, tables_dir), as_of))
+    return liability(earning_days(read_stored(spark, tables_dir), as_of), as_of)
 
 
 def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

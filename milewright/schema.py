@@ -82,4 +82,11 @@ TABLE_SCHEMAS = {
     "flat_messages": _MESSAGES,
     "nested_records": StructType([*_RECEIPT, *NESTED_SCHEMA]),
     "processed_txns": StructType([*CANONICAL_SCHEMA, *struct_of(loaded_at=TimestampNTZType())]),
+    "redemptions": struct_of(
+        redemption_id=LongType(),
+        customer_id=StringType(),
+        redeemed_at=TimestampNTZType(),
+        points=IntegerType(),
+        reward=StringType(),
+    ),
 }

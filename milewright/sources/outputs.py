@@ -4,7 +4,8 @@ Every write goes to a new folder, and counts once an empty marker file names tha
 write, a job can repeat its last write after a failure without doubling a row, and nothing stored is ever removed.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,111 +16,114 @@ from milewright.sources.tables import write_table
 
 Check = Callable[[DataFrame], None]
 
+# The number of batches that a folder of each generation holds.
+GENERATIONS = (10_000, 1000, 100, 10, 1)
+
 _BATCH = "batch"
 _REMOVED = "removed"
 
 
-class _NumberedFolders:
-    """The folders ``PREFIX<number>/attempt-<n>`` below one path, with their markers in ``_finished``."""
+class ReplacedTable:
+    """A table that every run replaces as a whole. Readers get the old version until the new one is complete."""
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._prefix = prefix
 
-    def _write(
-        self, rows: DataFrame, number: int, partition_by: Sequence[str] = (), check: Check | None = None
-    ) -> DataFrame:
-        attempt = len(filesystem.names_in(self.spark, f"{self.path}/{self._prefix}{number}"))
-        stored = write_table(rows, self._folder(number, attempt), partition_by)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
+        """Make these rows the table and read them back. If ``check`` raises on them, the table stays as it was."""
+        version = max(_numbers_after(self.spark, self.path, "version-"), default=-1) + 1
+        stored = write_table(rows, f"{self.path}/version-{version}", partition_by)
         if check:
             check(stored)
-        filesystem.touch(self.spark, f"{self.path}/_finished/{number}-{attempt}")
+        filesystem.touch(self.spark, f"{self.path}/_finished-{version}")
         return stored
 
-    def _finished(self) -> dict[int, str]:
-        """Each finished number, in order, with the folder of its last finished attempt."""
-        markers = filesystem.names_in(self.spark, f"{self.path}/_finished")
-        attempts = sorted(tuple(map(int, marker.split("-"))) for marker in markers)
-        return {number: self._folder(number, attempt) for number, attempt in attempts}
-
-    def _folder(self, number: int, attempt: int) -> str:
-        return f"{self.path}/{self._prefix}{number}/attempt-{attempt}"
-
-
-class ReplacedTable(_NumberedFolders):
-    """A table that every run replaces as a whole. Readers get the old version until the new one is complete."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "version-")
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> DataFrame:
-        """Make these rows the table and read them back. If ``check`` raises on them, the table stays as it was."""
-        return self._write(rows, max(self._finished(), default=-1) + 1, partition_by, check)
-
     def location(self) -> str:
         """The plain Parquet folder of the current version, which any engine can read."""
-        if not (versions := self._finished()):
+        if not (versions := _numbers_after(self.spark, self.path, "_finished-")):
             raise FileNotFoundError(f"No table at {self.path}")
-        return versions[max(versions)]
+        return f"{self.path}/version-{versions[-1]}"
 
     def read(self) -> DataFrame:
         """The current version."""
         return self.spark.read.parquet(self.location())
 
 
-class AppendTable(_NumberedFolders):
-    """A table to which every batch adds rows. A batch that is stored again counts once."""
+class AppendTable:
+    """A table to which every batch adds rows. A batch that is stored again counts once.
+
+    Every ten folders of a generation are folded into one of the next, so a reader lists and opens a few dozen however
+    many batches there were, and no write copies the whole table. Files are sorted by ``sorted_by``, which lets a
+    filter on that column skip most of their pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path, f"{_BATCH}=")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sorted_by: str = _BATCH):
+        self.spark = spark
+        self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._sorted_by = sorted_by
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and read it back."""
-        return self._write(rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]), batch_id)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        numbered = rows.select(*typed, F.lit(batch_id).cast("long").alias(_BATCH))
+        *outer, own = self._folders_around(batch_id)
+        stored = ReplacedTable(self.spark, own).replace(numbered.sortWithinPartitions(self._sorted_by))
+        for depth, folder in reversed(list(enumerate(outer))):
+            if (batch_id + 1) % GENERATIONS[depth] == 0:
+                folded = self._fold(self._read_folders([*self._cover(folder, depth + 1, batch_id + 1)]))
+                ReplacedTable(self.spark, folder).replace(folded.orderBy(self._sorted_by))
+        return stored.drop(_BATCH)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The finished batches in order, optionally only those numbered below ``before``."""
-        return [batch_id for batch_id in self._finished() if before is None or batch_id < before]
+    def next_batch_id(self) -> int:
+        """The number after that of the last finished batch, or 0 for a new table."""
+        return max((end for _, end in self._cover(self.path, 0, None)), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
-        return self.read_batches(self.batch_ids(before)).drop(_BATCH)
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in a ``batch`` column."""
+        return self._read_folders([*self._cover(self.path, 0, before)]).drop(_BATCH)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folders_around(self, batch_id: int) -> Iterator[str]:
+        folder = self.path
+        for size in GENERATIONS:
+            folder = f"{folder}/{size}-from-{batch_id - batch_id % size}"
+            yield folder
+
+    def _cover(self, parent: str, depth: int, before: int | None) -> Iterator[tuple[str, int]]:
+        """The fewest locations that hold the finished batches below a folder, each with the number after its last."""
+        if depth == len(GENERATIONS):
+            return
+        size, limit = GENERATIONS[depth], math.inf if before is None else before
+        for first in (first for first in _numbers_after(self.spark, parent, f"{size}-from-") if first < limit):
+            folder = f"{parent}/{size}-from-{first}"
+            if first + size <= limit and (versions := _numbers_after(self.spark, folder, "_finished-")):
+                yield f"{folder}/version-{versions[-1]}", first + size
+            else:
+                yield from self._cover(folder, depth + 1, before)
+
+    def _read_folders(self, cover: Sequence[tuple[str, int]]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batch_ids:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = self._finished()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[folders[batch_id] for batch_id in batch_ids])
+        rows = self.spark.read.schema(schema).parquet(*[location for location, _ in cover])
+        return rows if cover else rows.limit(0)
 
 
-class KeyedTable:
+class KeyedTable(AppendTable):
     """A table with one current row per key, in which null is a key like any other.
 
-    A batch writes only the rows that it changes. Every ``snapshot_every`` batches the changes are folded into a full
-    snapshot, so a reader never merges more than that many folders.
+    A batch adds only the rows that it changes, and folding keeps each key's last. Files are sorted by the first key
+    unless ``sorted_by`` names another column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 30
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sorted_by: str = ""
     ):
+        super().__init__(spark, path, schema, sorted_by or keys[0])
+        self.schema = StructType([*self.schema, StructField(_REMOVED, BooleanType())])
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        with_flag = StructType([*self._snapshots.schema, StructField(_REMOVED, BooleanType())])
-        self._changes = AppendTable(spark, f"{path}/changes", with_flag)
-
-    def next_batch_id(self) -> int:
-        """The number after that of the last finished batch, or 0 for a new table."""
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=-1) + 1
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make these rows the whole table."""
-        self._snapshots.append(rows, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int, removed_keys: DataFrame | None = None) -> None:
         """Insert or replace rows, and take out ``removed_keys``. A key may occur only once among the two."""
@@ -127,31 +131,30 @@ class KeyedTable:
         if removed_keys is not None:
             removals = removed_keys.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.append(changes, batch_id)
-        _, change_ids = self._layers(before=batch_id + 1)
-        if len(change_ids) >= self.snapshot_every:
-            self.replace(self.read(before=batch_id + 1), batch_id)
+        self.append(changes, batch_id)
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        ``narrow`` drops unwanted keys ahead of the merge. It may only look at key columns.
+        ``narrow`` drops unwanted rows ahead of the merge. Of a key's versions it must not drop the last but keep an
+        earlier one, which is certain if it looks only at key columns.
         """
-        snapshot_ids, change_ids = self._layers(before)
-        snapshot = self._snapshots.read_batches(snapshot_ids).drop(_BATCH)
-        changes = self._changes.read_batches(change_ids)
-        if narrow and snapshot_ids:
-            snapshot = narrow(snapshot)
-        if narrow and change_ids:
-            changes = narrow(changes)
-        if len(change_ids) > 1:
-            values = F.struct(*[name for name in changes.columns if name not in self.keys])
-            changes = changes.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("row")).select(*self.keys, "row.*")
-        untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED))
-
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
-        folded = max(snapshot_ids, default=-1)
-        return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > folded]
+        cover = [*self._cover(self.path, 0, before)]
+        oldest, later = self._read_folders(cover[:1]), self._read_folders(cover[1:])
+        if narrow and cover:
+            oldest = narrow(oldest)
+        if narrow and len(cover) > 1:
+            later = narrow(later)
+        if len(cover) > 2:
+            later = self._fold(later)
+        untouched = oldest.join(later, [oldest[key].eqNullSafe(later[key]) for key in self.keys], "left_anti")
+        return untouched.unionByName(later).where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in rows.columns if name not in self.keys])
+        return rows.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("row")).select(*self.keys, "row.*")
+
+
+def _numbers_after(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    names = filesystem.names_in(spark, folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))

@@ -1,6 +1,7 @@
 """The ingest job, and stored tables that are kept up to date from streams."""
 
 from milewright.streaming.balances import stream_member_balances, stream_points_milestones
+from milewright.streaming.redemptions import stream_redemption_decisions
 from milewright.streaming.references import stream_cross_feed_match, stream_first_seen_refs
 from milewright.streaming.sessions import stream_member_sessions, stream_silent_senders
 from milewright.streaming.totals import (
@@ -20,5 +21,6 @@ __all__ = [
     "stream_member_sessions",
     "stream_minute_load",
     "stream_points_milestones",
+    "stream_redemption_decisions",
     "stream_silent_senders",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milewright.functions.values import has_member, present, total
 from milewright.operators.aggregates import last_row
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import lookup_join, narrow_to, narrowing
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.parsing.json_documents import flattened
 from milewright.sources.outputs import AppendTable, KeyedTable
@@ -24,7 +24,8 @@ _VERSION_SCHEMA = """
     transaction_ref string, received_at timestamp_ntz, record_id bigint, customer_id string, earned_points int
 """
 _BALANCE_SCHEMA = "customer_id string, transactions bigint, balance bigint, last_received timestamp_ntz"
-_STANDING_SCHEMA = "customer_id string, balance bigint, peak bigint"
+_LOAD_SCHEMA = "customer_id string, loaded_at timestamp_ntz, points bigint"
+_STANDING_SCHEMA = "customer_id string, balance bigint, peak bigint, last_loaded timestamp_ntz"
 _ANNOUNCEMENT_SCHEMA = "customer_id string, milestone int, reached_at timestamp_ntz, balance bigint"
 
 
@@ -46,7 +47,7 @@ class MemberBalances(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = materialize(last_row(batch, _REFERENCE, _VERSION_ORDER))
-        held = self.versions.read(before=batch_id, narrow=lambda rows: narrow_to(rows, offered, _REFERENCE))
+        held = self.versions.read(before=batch_id, narrow=narrowing(offered, _REFERENCE))
         replaced = held.select(*_REFERENCE, F.struct(*_VERSION_ORDER, *_MEMBER, "earned_points").alias("old"))
         old = F.col("old")
         newer = old.isNull() | (F.struct(*_VERSION_ORDER) > F.struct(*[f"old.{name}" for name in _VERSION_ORDER]))
@@ -54,7 +55,7 @@ class MemberBalances(LiveTable):
         self.versions.upsert(accepted, batch_id)
 
         entries = _credits_and_debits(accepted)
-        opening = self.balances.read(before=batch_id, narrow=lambda rows: narrow_to(rows, entries, _MEMBER))
+        opening = self.balances.read(before=batch_id, narrow=narrowing(entries, _MEMBER))
         updated = materialize(
             entries.withColumn("touched", F.lit(True))
             .unionByName(opening, allowMissingColumns=True)
@@ -85,45 +86,60 @@ class MemberBalances(LiveTable):
 class PointsMilestones(LiveTable):
     """The table ``announcements``: when each member's running points first reached each milestone.
 
-    Follows stored rows in the order of loading, with all rows of one ``loaded_at`` in the same batch. The table
-    ``standings`` keeps each member's balance and its peak, which is all that is needed to announce nothing twice.
+    Follows stored rows. The table ``standings`` keeps each member's balance and its peak, so while rows come in the
+    order of loading each milestone is written once. A member who gets a row from their last load time or before is
+    summed afresh from their stored ``loads``, and their announcements are corrected.
     """
 
     def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = MILESTONES):
         super().__init__(spark, folder)
         self.milestones = milestones
+        self.loads = AppendTable(spark, f"{folder}/loads", _LOAD_SCHEMA, "customer_id")
         self.standings = KeyedTable(spark, f"{folder}/standings", _STANDING_SCHEMA, _MEMBER)
-        self.announcements = AppendTable(spark, f"{folder}/announcements", _ANNOUNCEMENT_SCHEMA)
+        self.announcements = KeyedTable(spark, f"{folder}/announcements", _ANNOUNCEMENT_SCHEMA, [*_MEMBER, "milestone"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_member()).select(*_MEMBER, "loaded_at", "earned_points")
+        return stream.where(has_member()).select(*_MEMBER, "loaded_at", F.col("earned_points").alias("points"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loads = materialize(batch.groupBy(*_MEMBER, "loaded_at").agg(total("earned_points").alias("points")))
-        held = self.standings.read(before=batch_id, narrow=lambda rows: narrow_to(rows, loads, _MEMBER))
-        # An opening balance has no load time, so it sorts ahead of the member's loads.
-        entries = loads.unionByName(held.withColumnRenamed("balance", "points"), allowMissingColumns=True)
+        loads = self.loads.append(_by_load(batch), batch_id)
+        entries = self._with_openings(loads, batch_id)
         running = OrderedScan.over(entries, _MEMBER, ["loaded_at"]).with_running_sums(balance=F.col("points")).rows
         members = materialize(
-            running.groupBy(*_MEMBER)
-            .agg(
-                F.count("loaded_at").alias("loads"),
+            running.groupBy(*_MEMBER).agg(
                 F.max("peak").alias("old_peak"),
+                F.max("voided_peak").alias("voided_peak"),
                 F.array(*map(_first_reaching, self.milestones)).alias("firsts"),
-                F.max("balance").alias("high"),
-                F.sum("points").alias("closing"),
+                F.greatest(F.max("peak"), F.max("balance")).alias("peak"),
+                F.sum("points").alias("balance"),
+                F.max("loaded_at").alias("last_loaded"),
             )
-            .where(F.col("loads") > 0)
         )
-        reached = members.select(*_MEMBER, "old_peak", F.inline(F.array_compact("firsts")))
-        is_news = F.col("old_peak").isNull() | (F.col("old_peak") < F.col("milestone"))
-        self.announcements.append(reached.where(is_news), batch_id)
-        standings = members.withColumns({"balance": F.col("closing"), "peak": F.greatest("old_peak", "high")})
-        self.standings.upsert(standings, batch_id)
+        outcomes = members.select(*_MEMBER, "old_peak", "voided_peak", F.inline("firsts")).select("*", "first.*")
+        is_news = present("first") & (F.col("old_peak").isNull() | (F.col("old_peak") < F.col("milestone")))
+        is_void = ~present("first") & (F.col("voided_peak") >= F.col("milestone"))
+        self.announcements.upsert(outcomes.where(is_news), batch_id, removed_keys=outcomes.where(is_void))
+        self.standings.upsert(members, batch_id)
 
     def read(self) -> DataFrame:
         return self.announcements.read()
 
+    def _with_openings(self, loads: DataFrame, batch_id: int) -> DataFrame:
+        """Add each member's standing, which has no load time and so sorts first, or else all their earlier loads."""
+        earliest = loads.groupBy(*_MEMBER).agg(F.min("loaded_at").alias("earliest"))
+        known = self.standings.read(before=batch_id, narrow=narrowing(loads, _MEMBER)).join(earliest, _MEMBER)
+        known, is_late = materialize(known) if batch_id else known, F.col("earliest") <= F.col("last_loaded")
+        if not (late := known.where(is_late).select(*_MEMBER)).isEmpty():
+            history = narrowing(late, _MEMBER)(self.loads.read(before=batch_id))
+            loads = _by_load(loads.unionByName(lookup_join(history, late, _MEMBER, "left_semi")))
+        openings = known.select(
+            *_MEMBER,
+            F.when(~is_late, F.col("balance")).alias("points"),
+            F.when(~is_late, F.col("peak")).alias("peak"),
+            F.when(is_late, F.col("peak")).alias("voided_peak"),
+        )
+        return loads.unionByName(openings, allowMissingColumns=True)
+
 
 def stream_member_balances(
     spark: SparkSession, tables_dir: str, folder: str | None = None, every: str | None = None
@@ -153,6 +169,11 @@ def _credits_and_debits(accepted: DataFrame) -> DataFrame:
     return entries(accepted, 1, "last_received").unionByName(debits, allowMissingColumns=True)
 
 
+def _by_load(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_MEMBER, "loaded_at").agg(total("points").alias("points"))
+
+
 def _first_reaching(milestone: int) -> Column:
-    moment = F.struct(F.col("loaded_at").alias("reached_at"), "balance", F.lit(milestone).alias("milestone"))
-    return F.min(F.when(F.col("balance") >= milestone, moment))
+    moment = F.struct(F.col("loaded_at").alias("reached_at"), "balance")
+    first = F.min(F.when(F.col("balance") >= milestone, moment))
+    return F.struct(F.lit(milestone).alias("milestone"), first.alias("first"))

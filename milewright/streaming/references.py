@@ -4,16 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
 
 from milewright.functions.values import present
 from milewright.operators.aggregates import first_row
-from milewright.operators.joins import narrow_to, pair_join
-from milewright.plans.curation.current import read_stored
+from milewright.operators.joins import narrow_to, narrowing, pair_join
 from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, stack, stream_feeds
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, JSON_FEED, TEXT_FEED, struct_of
-from milewright.sources.outputs import AppendTable
+from milewright.sources.outputs import AppendTable, KeyedTable
 from milewright.sources.scratch import materialize, output_folder
+from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable
 
 _KEY = ["transaction_ref"]
@@ -28,29 +28,33 @@ _PAIR_SCHEMA = """
 
 
 class FirstSeenReferences(LiveTable):
-    """The table ``credited``: the first landed row of each reference that is not ``stored``, and all without one.
+    """The first landed row of each reference that has not been stored, and all landed rows without a reference.
 
-    Follows landed transactions in their order of arrival. The table is its own memory, so references are remembered
-    for good without a second copy in a state store. A batch scans its reference column and shuffles only the hits.
+    Follows landed transactions stacked with the references of stored ones, in any order. The table ``firsts`` has the
+    earliest row of each reference so far, which a later batch can supersede by a still earlier one. A stored
+    reference has no time of arrival, so it comes before all landed rows and is never credited.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.stored = stored
-        self.credited = AppendTable(spark, f"{folder}/credited", _KEPT_SCHEMA)
+        timed = StructType([*_KEPT_SCHEMA, *struct_of(arrived_at=TimestampNTZType())])
+        self.firsts = KeyedTable(spark, f"{folder}/firsts", timed, _KEY)
+        self.unreferenced = AppendTable(spark, f"{folder}/unreferenced", _KEPT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrived_at", "file_id", "record_no", *CANONICAL_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch)
-        history = self.stored.select(*_KEY).unionByName(self.credited.read(before=batch_id).select(*_KEY))
-        seen = narrow_to(history, landed, _KEY).distinct()
-        firsts = first_row(landed.where(present(*_KEY)), _KEY, ARRIVAL_ORDER).join(seen, _KEY, "left_anti")
-        self.credited.append(firsts.unionByName(landed.where(~present(*_KEY))), batch_id)
+        batch = materialize(batch)
+        self.unreferenced.append(batch.where(present("arrived_at") & ~present(*_KEY)), batch_id)
+        order = F.struct(*ARRIVAL_ORDER)
+        held = self.firsts.read(before=batch_id, narrow=narrowing(batch, _KEY)).select(*_KEY, order.alias("held"))
+        offers = first_row(batch.where(present(*_KEY)), _KEY, ARRIVAL_ORDER).join(held, _KEY, "left")
+        self.firsts.upsert(offers.where(F.col("held").isNull() | (order < F.col("held"))), batch_id)
 
     def read(self) -> DataFrame:
-        return self.credited.read()
+        credited = self.firsts.read().where(present("arrived_at")).drop("arrived_at")
+        return self.unreferenced.read(before=self.firsts.next_batch_id()).unionByName(credited)
 
 
 class CrossFeedMatches(LiveTable):
@@ -63,7 +67,7 @@ class CrossFeedMatches(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=48)):
         super().__init__(spark, folder)
         self.within = within
-        self.sightings = AppendTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
+        self.sightings = AppendTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, "arrived_at")
         self.pairs = AppendTable(spark, f"{folder}/pairs", _PAIR_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,9 +85,9 @@ class CrossFeedMatches(LiveTable):
         self.pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:
-        finished = max(self.pairs.batch_ids(), default=-1)
-        pairs, text_row = self.pairs.read(before=finished + 1), ["text_file_id", "text_record_no"]
-        texts = _side(self.sightings.read(before=finished + 1), TEXT_FEED).drop("text_arrived_at")
+        finished = self.pairs.next_batch_id()
+        pairs, text_row = self.pairs.read(before=finished), ["text_file_id", "text_record_no"]
+        texts = _side(self.sightings.read(before=finished), TEXT_FEED).drop("text_arrived_at")
         waiting = texts.join(pairs.select(*text_row).distinct(), text_row, "left_anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 
@@ -102,9 +106,9 @@ def stream_first_seen_refs(
     spark: SparkSession, tables_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Ingest both feeds so that a reference already stored or already seen is never credited again."""
-    folder = output_folder(spark, folder, "stream_first_seen_refs")
-    firsts = FirstSeenReferences(spark, folder, read_stored(spark, tables_dir))
-    return firsts.follow(landed_transactions(stream_feeds(spark, tables_dir)), every)
+    firsts = FirstSeenReferences(spark, output_folder(spark, folder, "stream_first_seen_refs"))
+    stored = stream_table(spark, tables_dir, "processed_txns").select(*_KEY)
+    return firsts.follow(stack([landed_transactions(stream_feeds(spark, tables_dir)), stored]), every)
 
 
 def stream_cross_feed_match(

@@ -32,7 +32,7 @@ class LiveSessions(LiveTable):
         self.amounts = amounts
         columns = [f"{key} string", "session_start timestamp_ntz", "session_end timestamp_ntz"]
         schema = ", ".join([*columns, *[f"{name} bigint" for name in amounts]])
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, [key, "session_start"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, [key, "session_start"], "session_end")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sums = [total(name).alias(name) for name in self.amounts]
@@ -40,7 +40,7 @@ class LiveSessions(LiveTable):
         spans = materialize(
             slots.agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"), *sums).drop("window")
         )
-        held = self.sessions.read(before=batch_id, narrow=lambda rows: narrow_to(rows, spans, [self.key]))
+        held = self.sessions.read(before=batch_id, narrow=lambda rows: self._in_reach(rows, spans))
         pieces = spans.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
 
         placed = materialize(self._with_opening(pieces))
@@ -55,6 +55,12 @@ class LiveSessions(LiveTable):
     def read(self) -> DataFrame:
         return self.sessions.read()
 
+    def _in_reach(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
+        """Skip the sessions that ended long before the batch. An end only ever grows, and a removal has none."""
+        earliest = spans.agg(F.min("session_start") - F.lit(self.gap)).scalar()
+        recent = sessions.where(F.col("session_end").isNull() | (F.col("session_end") >= earliest))
+        return narrow_to(recent, spans, [self.key])
+
     def _with_opening(self, pieces: DataFrame) -> DataFrame:
         """Add the start of the session that each piece belongs to."""
         in_order = Window.partitionBy(self.key).orderBy("session_start", "is_new")

@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_channel, missing_required, present, total
-from milewright.operators.joins import narrow_to
+from milewright.operators.joins import narrowing
 from milewright.plans.parsing.feeds import file_records, landed_transactions, stack, stream_feeds
 from milewright.plans.parsing.messages import normalized
 from milewright.plans.quality.timeliness import LATE_AFTER_DAYS, load_lag
-from milewright.session import default_settings
-from milewright.sources.outputs import KeyedTable
+from milewright.sources.outputs import AppendTable, KeyedTable
 from milewright.sources.scratch import materialize, output_folder
 from milewright.sources.tables import stream_table
 from milewright.streaming.live import LiveTable
 from milewright.streaming.runner import QueryGroup
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
+_MESSAGE_SCHEMA = "message_id bigint, received_at timestamp_ntz, channel string, earned_points int"
 
 
 class LiveTotals(LiveTable):
@@ -104,31 +99,31 @@ class DailyPoints(LiveTotals):
 class HourlyChannelPoints(LiveTotals):
     """Transactions and points per hour and channel, with each message counted once. Follows JSON messages.
 
-    Streaming ``dropDuplicates`` would send every copy of a message to one task. An aggregation merges copies before
-    the shuffle and remembers the ids just as well: a message is new in the batch that is both its first and its last.
+    Streaming ``dropDuplicates`` would send every copy of a message to one task. Here copies are merged before the
+    shuffle, and the ids of accepted messages are kept in the table ``counted``.
     """
 
     keys = ("hour_start", "channel")
     schema = "hour_start timestamp_ntz, channel string, transactions bigint, points bigint"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counted = AppendTable(spark, f"{folder}/counted", _MESSAGE_SCHEMA, "message_id")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = normalized(stream).withColumn("batch_time", F.current_timestamp())
-        sightings = messages.groupBy("message_id", "received_at", clean_channel(), "earned_points").agg(
-            (F.bool_and("accepted") & (F.min("batch_time") == F.max("batch_time"))).alias("counts")
-        )
-        return sightings.where("counts")
+        accepted = normalized(stream).where("accepted")
+        return accepted.select("message_id", "received_at", clean_channel(), "earned_points")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"), "channel")
+        messages = materialize(batch.distinct())
+        seen = narrowing(messages, ["message_id"])(self.counted.read(before=batch_id))
+        new = self.counted.append(messages.join(seen, "message_id", "left_anti"), batch_id)
+        hours = new.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"), "channel")
         added = materialize(hours.agg(F.count("*").alias("transactions"), total("earned_points").alias("points")))
-        held = self.totals.read(before=batch_id, narrow=lambda rows: narrow_to(rows, added, self.keys))
+        held = self.totals.read(before=batch_id, narrow=narrowing(added, self.keys))
         sums = [F.sum(name).alias(name) for name in ("transactions", "points")]
         self.totals.upsert(held.unionByName(added).groupBy(*self.keys).agg(*sums), batch_id)
 
-    def start(self, stream: DataFrame, group: QueryGroup) -> None:
-        with default_settings(self.spark, _STATE_ON_DISK):
-            super().start(stream, group)
-
 
 def stream_minute_load(
     spark: SparkSession, tables_dir: str, folder: str | None = None, every: str | None = None

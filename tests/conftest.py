@@ -24,6 +24,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Add rows to a test's own tables, and run a job on them."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Run a test on the plans meant for huge tables."""

@@ -50,7 +50,7 @@ STRAY_LINES = [
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of all input tables."""
     maker = _Maker(seed)
     messages = [{"message_id": n, **maker.receipt(), "payload": maker.damaged(maker.loose())} for n in range(60)]
     stored = [maker.stored() for _ in range(600)]
@@ -62,9 +62,20 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "flat_messages": [{**maker.receipt(), "payload": maker.damaged(maker.flat())} for _ in range(40)],
         "nested_records": [{"record_id": n, **maker.receipt(), **maker.nested()} for n in range(200)],
         "processed_txns": stored + stored[:20],
+        "redemptions": [maker.redemption(n, maker.choice(stored)["loaded_at"]) for n in range(300)],
     }
 
 
+def cut_into_deliveries(tables: dict[str, list[dict]], count: int = 3) -> list[dict[str, list[dict]]]:
+    """Deal the rows of the tables out at random, without regard for their times."""
+    draw = random.Random(0)
+    deliveries = [{name: [] for name in tables} for _ in range(count)]
+    for name, rows in tables.items():
+        for row in rows:
+            draw.choice(deliveries)[name].append(row)
+    return deliveries
+
+
 class _Maker(random.Random):
     def skewed(self, values: Sequence):
         return values[0] if self.random() < 1 / 3 else self.choice(values)
@@ -79,6 +90,14 @@ class _Maker(random.Random):
     def receipt(self) -> dict:
         return {"received_at": self.moment()}
 
+    def redemption(self, number: int, load_time: datetime) -> dict:
+        return {
+            "redemption_id": number,
+            "customer_id": self.skewed(MEMBERS),
+            "redeemed_at": load_time + timedelta(self.choice([0, 0, 1, -400, 365, 366])),
+            "points": self.skewed([9000, *POINTS]),
+        }
+
     def files(self, contents: list[str]) -> list[dict]:
         return [
             {"file_id": n, "sender": self.skewed(SENDERS), "arrived_at": self.moment(), "content": content}

@@ -4,12 +4,13 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +21,16 @@ from milewright.session import BROADCAST_BYTES, TASK_ROWS, build_session
 # Limits so low that small tables take the paths meant for huge ones: heavy keys are split and nothing is broadcast.
 TIGHT_LIMITS = {TASK_ROWS: "10", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+FIRST_DAY = date(2023, 1, 1)
+
 # Values for the columns that are never null. Ids default to the row's position.
+_IDS = ("file_id", "record_id", "message_id", "redemption_id")
 _DEFAULTS = {
     "file_name": "upload",
     "arrived_at": datetime(2025, 1, 1),
     "received_at": datetime(2025, 1, 1),
     "loaded_at": datetime(2024, 12, 31),
+    "redeemed_at": datetime(2024, 12, 31),
     "additional_data": "{}",
     "source_type": "text",
 }
@@ -38,6 +43,7 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -48,6 +54,8 @@ def local_session(scratch: Path) -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -79,10 +87,25 @@ def evaluate(spark: SparkSession, texts: Iterable[str | None], *columns: Column)
     return rows_of(numbered.orderBy("position").select(*columns))
 
 
+def leg(day: int, route: str = "OSL-LIS", member: str = "a", points: int = 1, flight: str = "ZZ1", **others) -> dict:
+    """A stored row with a reference of its own."""
+    departure, arrival = route.split("-")
+    return {
+        "customer_id": member,
+        "flight_no": flight,
+        "departure": departure,
+        "arrival": arrival,
+        "transaction_date": FIRST_DAY + timedelta(day),
+        "earned_points": points,
+        "transaction_ref": f"{member}/{day}/{flight}/{route}",
+        **others,
+    }
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one file to each named input table under a folder. Columns that a row leaves out are null or a default."""
     for name, rows in tables.items():
-        filled = [{**_DEFAULTS, "file_id": n, "record_id": n, "message_id": n, **row} for n, row in enumerate(rows, 1)]
+        filled = [{**_DEFAULTS, **dict.fromkeys(_IDS, n), **row} for n, row in enumerate(rows, 1)]
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
         part = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
@@ -114,9 +137,9 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(statement: str, tables_dir: str) -> list[dict]:
     """Run DuckDB SQL over the input tables that a folder has."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(tables_dir, f"{name}.parquet").exists():
-                connection.register(name, pq.read_table(f"{tables_dir}/{name}.parquet"))
+        for path in Path(tables_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.register(path.stem, pq.read_table(path))
         result = connection.execute(statement)
         columns = [column[0] for column in result.description]
         return [dict(zip(columns, row)) for row in result.fetchall()]

@@ -1,6 +1,5 @@
 """Live tables end up the same wherever their input is cut into batches, and whenever they are stopped."""
 
-import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,38 +7,26 @@ import pytest
 from milewright import streaming
 from milewright.jobs import JOBS
 from milewright.sql_specs import statements
-from tests.odd_rows import odd_tables
+from tests.odd_rows import cut_into_deliveries, odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, tuples_of, write_tables
 
 FILES = ("text_files", "json_files")
-DELIVERIES = 3
 
-# The tables that each job follows, and the column in whose order it needs them, if any.
+# The tables that each job with a plain SQL statement follows.
 INPUTS = {
-    "stream_cross_feed_match": (FILES, None),
-    "stream_daily_points_late_rows": (["processed_txns"], None),
-    "stream_error_rate_alerts": (FILES, None),
-    "stream_first_seen_refs": (FILES, "arrived_at"),
-    "stream_hourly_channel_points": (["json_messages"], None),
-    "stream_member_balances": (["nested_records"], None),
-    "stream_member_sessions": (["nested_records"], None),
-    "stream_minute_load": (FILES, None),
-    "stream_points_milestones": (["processed_txns"], "loaded_at"),
-    "stream_silent_senders": (FILES, None),
+    "stream_cross_feed_match": FILES,
+    "stream_daily_points_late_rows": ["processed_txns"],
+    "stream_error_rate_alerts": FILES,
+    "stream_first_seen_refs": [*FILES, "processed_txns"],
+    "stream_hourly_channel_points": ["json_messages"],
+    "stream_member_balances": ["nested_records"],
+    "stream_member_sessions": ["nested_records"],
+    "stream_minute_load": FILES,
+    "stream_points_milestones": ["processed_txns"],
+    "stream_silent_senders": FILES,
 }
 
 
-def cut_into_deliveries(tables: dict[str, list[dict]], order: str | None) -> list[dict[str, list[dict]]]:
-    draw = random.Random(0)
-    times = sorted({row[order] for rows in tables.values() for row in rows}) if order else []
-    deliveries = [{name: [] for name in tables} for _ in range(DELIVERIES)]
-    for name, rows in tables.items():
-        for row in rows:
-            number = times.index(row[order]) * DELIVERIES // len(times) if order else draw.randrange(DELIVERIES)
-            deliveries[number][name].append(row)
-    return deliveries
-
-
 def nested(hour: float, member: str | None, reference: str = "R", points: int = 1) -> dict:
     credit = {"transaction_ref": reference, "earned_points": points}
     return {"received_at": at(hour), "customer_id": member, "transaction_info": credit}
@@ -55,11 +42,10 @@ def deliver(spark, tmp_path):
     return lambda job, **rows: job(spark, write_tables(tmp_path / "tables", **rows), str(tmp_path / "live"))
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
+@pytest.mark.parametrize("name", INPUTS)
 def test_batches_restarts_and_a_repeated_batch_change_nothing(deliver, odd_dir, tmp_path, name):
-    followed, order = INPUTS[name]
     tables = odd_tables()
-    first, second, third = cut_into_deliveries({table: tables.pop(table) for table in followed}, order)
+    first, second, third = cut_into_deliveries({table: tables.pop(table) for table in INPUTS[name]})
     deliver(JOBS[name], **first, **tables)
     deliver(JOBS[name], **second)
     # Without its commit record the second batch is done again, as after a crash just before its end.
@@ -95,6 +81,24 @@ def test_a_milestone_is_announced_once_and_rows_of_one_load_count_together(deliv
     assert tuples_of(announced, "milestone", "reached_at") == [(25_000, at(1)), (50_000, at(4)), (100_000, at(4))]
 
 
+def test_the_rest_of_a_load_takes_back_a_milestone_that_its_first_part_announced(deliver):
+    job = streaming.stream_points_milestones
+    assert deliver(job, processed_txns=[{"customer_id": "a", "earned_points": 60_000}]).count() == 2
+    announced = deliver(job, processed_txns=[{"customer_id": "a", "earned_points": -30_000}])
+    assert tuples_of(announced, "milestone", "balance") == [(25_000, 30_000)]
+
+
+def test_an_earlier_row_supersedes_a_later_one_and_a_reference_stored_meanwhile_is_dropped(deliver):
+    job, logs = streaming.stream_first_seen_refs, [{"content": "TXREF=TXN-1-A"}]
+    deliver(job, text_files=logs, json_files=[], processed_txns=[])
+    later = {
+        "json_files": [{"content": '{"transaction_info": {"transaction_ref": "TXN-1-A"}}'}],
+        "text_files": [{"file_id": 2, "content": "TXREF=TXN-2-A"}],
+        "processed_txns": [{"transaction_ref": "TXN-2-A"}, {"transaction_ref": None}],
+    }
+    assert tuples_of(deliver(job, **later), "transaction_ref", "source_type") == [("TXN-1-A", "json")]
+
+
 def test_late_rows_also_go_to_the_side_table(spark, deliver, tmp_path):
     rows = [{"transaction_date": at(0).date(), "loaded_at": at(24 * lag), "earned_points": lag} for lag in (-1, 7, 8)]
     deliver(streaming.stream_daily_points_late_rows, processed_txns=rows)

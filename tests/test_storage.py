@@ -5,12 +5,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from milewright.operators.joins import narrowing
 from milewright.plans import curation, parsing, quality
+from milewright.sources import outputs
 from milewright.sources.outputs import AppendTable, KeyedTable, ReplacedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
 from milewright.sources.tables import stream_table
-from tests.support import frame_of, tuples_of, write_tables
+from tests.support import configured, frame_of, tuples_of, write_tables
 
 ROWS = "key string, value int"
 
@@ -41,11 +45,11 @@ def test_a_repeated_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tm
     table = AppendTable(spark, str(tmp_path), ROWS)
     for batch_id, row in [(0, ("a", 1)), (10, ("b", 2)), (10, ("b", 2)), (11, ("c", 3))]:
         table.append(frame_of(spark, [row], ROWS), batch_id)
-    (tmp_path / "_finished" / "11-0").unlink()
+    next(tmp_path.rglob("1-from-11/_finished-0")).unlink()
     assert tuples_of(table.read()) == [("a", 1), ("b", 2)]
     assert tuples_of(table.read(before=10)) == [("a", 1)]
     table.append(frame_of(spark, [("c", 3)], ROWS), 11)
-    assert tuples_of(table.read_batches([10, 11])) == [("b", 2, 10), ("c", 3, 11)]
+    assert tuples_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_a_table_is_replaced_only_by_a_complete_and_checked_version(spark, tmp_path):
@@ -60,8 +64,62 @@ def test_a_table_is_replaced_only_by_a_complete_and_checked_version(spark, tmp_p
     assert (table.read().count(), earlier_reader.count()) == (4, 2)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], snapshot_every=3)
+def test_folding_keeps_every_row_and_any_earlier_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "GENERATIONS", (4, 2, 1))
+    table = AppendTable(spark, str(tmp_path), ROWS, "key")
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(frame_of(spark, [("a", batch_id)], ROWS), batch_id)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert all(tuples_of(table.read(before=end), "value") == [*zip(range(end))] for end in range(8))
+
+
+def test_after_a_day_of_batches_few_folders_are_opened_and_each_row_was_copied_thrice_at_most(
+    spark, tmp_path, monkeypatch
+):
+    class Rows:
+        """Stands in for a DataFrame, and knows only how many batches it holds."""
+
+        def __init__(self, batches):
+            self.batches = batches
+
+        def __getattr__(self, _):
+            return lambda *_: self
+
+    written, opened = {}, []
+
+    def read_folders(_, cover):
+        opened.append(len(cover))
+        return Rows(sum(written[location].batches for location, _ in cover))
+
+    def touch(_, path):
+        Path(path).mkdir(parents=True)
+
+    monkeypatch.setattr(outputs, "write_table", lambda rows, path, _: written.setdefault(path, rows))
+    monkeypatch.setattr(outputs.filesystem, "touch", touch)
+    monkeypatch.setattr(outputs.filesystem, "names_in", lambda _, folder: [one.name for one in Path(folder).glob("*")])
+    monkeypatch.setattr(AppendTable, "_read_folders", read_folders)
+    table = AppendTable(spark, str(tmp_path), StructType())
+    for batch_id in range(1500):
+        table.append(Rows(1), batch_id)
+        assert table.read().batches == batch_id + 1
+    assert max(opened) <= 27 and sum(rows.batches for rows in written.values()) <= 4 * 1500
+
+
+def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"])
+    key = F.md5(F.hex("id")).alias("key")
+    table.upsert(spark.range(10**6, numPartitions=1).select(key, F.lit(1).alias("value")), 0)
+    wanted = materialize(spark.range(2).select(key))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(narrow=narrowing(wanted, ["key"]))
+        assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 10**6 / 20
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "GENERATIONS", (4, 1))
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"])
     steps = [({"a": 1, None: 1}, []), ({"b": None, None: 2}, ["a"]), ({"a": 3}, ["z"]), ({}, [None]), ({"b": 5}, [])]
     states = [{}]
     for batch_id, (rows, removed) in enumerate(steps):
