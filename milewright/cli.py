@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from milewright.functions.grammar import STANDARD_GRAMMAR, Rule
 from milewright.jobs import JOBS, TOPICS, purpose
 from milewright.schema import FEEDS, FIELDS
 from milewright.session import build_session
 from milewright.sources.landing import FileSource
+from milewright.sources.outputs import ReplacedTable
 from milewright.streaming.ingest import DEFAULT_INTERVAL, IngestJob
 from milewright.streaming.monitoring import ConsolePreview
 
@@ -37,6 +38,7 @@ _JOB_OPTIONS = {
     "folder": ("--folder", {"help": "where the job keeps its tables and progress; give it again to resume or rerun"}),
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "metavar": "DATE", "help": "the day on which history ends"}),
+    "cutoff": ("--cutoff", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the start of retention"}),
     "seed": ("--seed", {"type": int, "help": "the seed of the random draw"}),
     "added_rules": ("--rule", _RULE_OPTION),
     "paths": ("--path", {"action": _Assignments, "const": str, "metavar": "COLUMN=A.B", "help": "can be repeated"}),
@@ -58,7 +60,7 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    _ingest_job(options).publish(options.tables_dir, options.every)
+    _ingest_job(options).publish(options.tables_dir, options.every, options.history_until, options.sender)
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -77,6 +79,10 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(purpose(topic), *[f"  {name:{width}}  {purpose(JOBS[name])}" for name in topic.__all__], "", sep="\n")
 
 
+def _locate(options: argparse.Namespace) -> None:
+    print(ReplacedTable(build_session("milewright locate", options.conf), options.table).location())
+
+
 def _ingest_job(options: argparse.Namespace, **sinks) -> IngestJob:
     rules = options.rule or {}
     grammar = STANDARD_GRAMMAR.extended(
@@ -87,9 +93,8 @@ def _ingest_job(options: argparse.Namespace, **sinks) -> IngestJob:
         build_session("milewright ingest", options.conf),
         options.root,
         feeds=[options.only] if options.only else FEEDS,
-        source=FileSource(options.decompress, options.max_files),
+        source=FileSource(options.max_files, held_bytes=options.held_mb * 2**20),
         grammar=grammar,
-        huge_logs=options.huge_logs,
         json_lines=options.json_lines,
         **sinks,
     )
@@ -109,10 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="keep the tables that jobs read up to date from the raw files")
     _add_landing_options(publish)
     publish.add_argument("tables_dir", help="the folder of tables to fill")
+    history = "files that arrived up to this time in UTC go to processed_txns; later ones count as unprocessed"
+    publish.add_argument("--history-until", type=datetime.fromisoformat, metavar="TIME", help=history)
+    publish.add_argument("--sender", metavar="REGEX", help="a pattern whose group 1 finds the sender in a file's name")
     publish.set_defaults(command=_publish)
 
     commands.add_parser("jobs", help="list the jobs and what each is for").set_defaults(command=_list_jobs)
 
+    locate = commands.add_parser("locate", help="print the plain Parquet folder of a replaced table's current version")
+    locate.add_argument("table", help="the table's folder, such as FOLDER/backfill")
+    locate.set_defaults(command=_locate)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.set_defaults(command=_run_job)
     names = run.add_subparsers(required=True, dest="job", metavar="JOB")
@@ -133,7 +145,7 @@ def _add_landing_options(parser: argparse.ArgumentParser) -> None:
     timing.add_argument("--once", dest="every", action="store_const", const=None, help="take what is there and stop")
     parser.add_argument("--only", choices=FEEDS, help="watch just one feed")
     parser.add_argument("--rule", **_RULE_OPTION)
-    parser.add_argument("--huge-logs", action="store_true", help="let many tasks share each text file")
     parser.add_argument("--json-lines", action="store_true", help="JSON files hold one document per line")
-    parser.add_argument("--decompress", action="store_true", help="unpack files named .gz, .bz2 and so on")
+    held = "a JSON document or unpacked file beyond this size shows as unreadable; default: %(default)s"
+    parser.add_argument("--held-mb", type=int, default=FileSource.held_bytes // 2**20, metavar="N", help=held)
     parser.add_argument("--max-files", type=int, metavar="N", help="take at most N files per feed and batch")

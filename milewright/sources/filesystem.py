@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach (local, HDFS, S3 and so on)."""
 
-import re
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -44,10 +44,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
-    # Fetching thousands of paths from the JVM one by one takes seconds, so they come as one text: {uri,uri,...}
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return re.findall(r"/([^/.][^/]*)(?=,[\w+.-]+:/|}$)", listing)
+    names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return [name for name in names if not name.startswith(".")]
+
+
+def lines_of(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
 def touch(spark: SparkSession, path: str) -> None:

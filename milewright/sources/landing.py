@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from milewright.functions.unpacking import UNREADABLE, file_text, is_compressed
 from milewright.functions.values import in_utc
 from milewright.sources.filesystem import as_pattern
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ANY_AGE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -42,48 +43,56 @@ class LandingRoot:
 
 @dataclass(frozen=True)
 class FileSource:
-    """How the files of a folder become rows of ``file_name``, ``arrived_at`` in UTC and the whole ``content``.
+    """How the files of a folder become rows of ``file_name``, ``arrived_at`` in UTC and their text as ``content``.
 
-    Files are known by name, so each must appear complete. Empty files give no row, and bytes that are not UTF-8 are
-    replaced. Given a ``cut_at`` text, a file gives one row for each piece between its occurrences instead, which lets
-    many tasks share a file of any size.
+    Files are known by name, however old they are, so each must appear complete. Compressed files are unpacked by
+    their extension, and empty files give no row. A stream takes every file that the folder has or gets, even if the
+    folder has yet to appear; otherwise the files are those that it has now.
 
     Attributes:
-        decompress: Whether to unpack files named ``.gz``, ``.bz2`` and so on. This needs Spark's text reader, which
-            takes about four times as long to open a file.
         max_files_per_batch: A limit that cuts a backlog into several batches.
-        remember_days: A file that is this much older than the newest one is neither read nor remembered. Lower it
-            to save memory if old files are moved away.
+        shared_bytes: The size above which many tasks share a plain file, if its format can be cut.
+        held_bytes: The most that one task holds of a file that cannot be shared, after unpacking. A larger one shows
+            as unreadable instead of stopping the job.
     """
 
-    decompress: bool = False
     max_files_per_batch: int | None = None
-    remember_days: int = 36_500
-
-    def read(self, spark: SparkSession, folder: str, cut_at: str | None = None) -> DataFrame:
-        """The files that the folder has now."""
-        return self._load(spark.read, folder, cut_at)
-
-    def watch(self, spark: SparkSession, folder: str, cut_at: str | None = None) -> DataFrame:
-        """A stream of every file that the folder has or gets. The folder need not exist yet."""
-        reader = spark.readStream.option("maxFileAge", f"{self.remember_days}d")
+    shared_bytes: int = 2**23
+    held_bytes: int = 2**29
+
+    def whole_files(
+        self, spark: SparkSession, folder: str, *, stream: bool, is_json: bool, but_shared: bool = False
+    ) -> DataFrame:
+        """One row per file, optionally but for the files that ``shared_pieces`` reads."""
+        files = self._load(spark, folder, stream, format="binaryFile", schema=_BINARY_FILE)
+        files = files.where(~self._is_shared()) if but_shared else files
+        fits = F.col("_metadata.file_size") <= self.held_bytes
+        text = file_text(F.col("_metadata.file_name"), F.col("content"), is_json, self.held_bytes)
+        return _described(files.where(fits), text).union(_described(files.where(~fits), F.lit(UNREADABLE)))
+
+    def shared_pieces(self, spark: SparkSession, folder: str, cut_at: str, *, stream: bool) -> DataFrame:
+        """One row for each piece between the occurrences of a text in the large plain files, of any size."""
+        pieces = self._load(spark, folder, stream, format="text", lineSep=cut_at).where(self._is_shared())
+        return _described(pieces, F.make_valid_utf8("value"))
+
+    def _is_shared(self) -> Column:
+        is_large = F.col("_metadata.file_size") > min(self.shared_bytes, self.held_bytes)
+        return is_large & ~is_compressed(F.col("_metadata.file_name"))
+
+    def _load(self, spark: SparkSession, folder: str, stream: bool, **options: str) -> DataFrame:
+        if not stream:
+            return spark.read.load(folder, **options)
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._load(reader, as_pattern(folder), cut_at)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str, cut_at: str | None) -> DataFrame:
-        if self.decompress or cut_at:
-            cutting = {"lineSep": cut_at} if cut_at else {"wholetext": True}
-            files, content = reader.load(path, "text", **cutting), F.col("value")
-        else:
-            files, content = reader.load(path, "binaryFile", _BINARY_FILE), F.col("content").cast("string")
-        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return files.select(
-            name.alias("file_name"),
-            in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-            F.make_valid_utf8(content).alias("content"),
-        )
+        return reader.load(as_pattern(folder), **options)
+
+
+def _described(files: DataFrame, content: Column) -> DataFrame:
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    arrived_at = in_utc(F.col("_metadata.file_modification_time"))
+    return files.select(name.alias("file_name"), arrived_at.alias("arrived_at"), content.alias("content"))
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,24 +1,27 @@
 """The ingest job: watch the raw folders under one root and append their transactions to one Parquet table.
 
-Each batch is a single stage from file to Parquet, with no shuffle and no Python on the executors.
+Records go from file to Parquet without a shuffle, and are parsed by built-in expressions.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar
 from milewright.functions.text import holds_records
-from milewright.functions.values import in_utc
+from milewright.functions.unpacking import UNREADABLE
 from milewright.plans.parsing.feeds import landed_transactions
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS, JSON_FEED, TEXT_FEED
 from milewright.sources import filesystem
 from milewright.sources.landing import FileSource, LandingRoot, small_file_settings
 from milewright.sources.tables import table_path
+from milewright.streaming.commit_log import CommitLog, Source
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
 from milewright.streaming.runner import QueryGroup
 
@@ -43,10 +46,8 @@ class IngestJob:
     Attributes:
         feeds: The feeds to watch. They are part of the stored progress, so they must stay the same for one root.
         source: How files are found and read.
-        grammar: The rules for text logs.
-        huge_logs: Whether tasks share each log, by first cutting it where the grammar's first marker has its usual
-            spelling. Logs may then have any size, but one that holds no record no longer shows as an unreadable row.
-        json_lines: Whether every line of a JSON file is a document. Tasks then share each file, of any size.
+        grammar: The rules for text logs. Tasks share a large log by cutting it at the first marker's usual spelling.
+        json_lines: Whether every line of a JSON file is a document. This too must stay the same for one root.
         preview: A second sink that prints a few rows of each batch. It reads the files again, for debugging.
         keep_metrics: Whether to store the figures of every batch in ``metrics/``.
     """
@@ -56,7 +57,6 @@ class IngestJob:
     feeds: Sequence[str] = FEEDS
     source: FileSource = FileSource()
     grammar: LogGrammar = STANDARD_GRAMMAR
-    huge_logs: bool = False
     json_lines: bool = False
     preview: ConsolePreview | None = None
     keep_metrics: bool = False
@@ -69,12 +69,15 @@ class IngestJob:
     @cached_property
     def metrics(self) -> BatchMetrics:
         """The per-batch figures, which are filled if ``keep_metrics`` is set."""
-        return BatchMetrics(self.spark, self.folders.metrics, self.folders.checkpoint(PARQUET_SINK), self.feeds)
+        # The text feed comes first in the plan, with two sources that are each scanned twice.
+        sources = {TEXT_FEED: Source(0, 0), JSON_FEED: Source(2, 4) if TEXT_FEED in self.feeds else Source(0, 0)}
+        log = CommitLog(self.spark, self.folders.checkpoint(PARQUET_SINK), self.folders.processed)
+        return BatchMetrics(log, self.folders.metrics, {feed: sources[feed] for feed in self.feeds})
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The stream of canonical rows."""
-        return self._parse(self.source.watch, self.feeds)
+        return self._parse(self.feeds, stream=True)
 
     def check_feeds(self) -> dict[str, str]:
         """Each feed's status: ``read``, or ``skipped`` for as long as its folder is missing."""
@@ -92,26 +95,35 @@ class IngestJob:
         """
         with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
             statuses = self.check_feeds()
-            rows = self.metrics.observe(self.transactions) if self.keep_metrics else self.transactions
-            writer = rows.writeStream.format("parquet").option("path", self.folders.processed)
-            query = group.start(PARQUET_SINK, writer, self.folders.checkpoint(PARQUET_SINK))
+            writer = self.transactions.writeStream.format("parquet").option("path", self.folders.processed)
+            group.start(PARQUET_SINK, writer, self.folders.checkpoint(PARQUET_SINK))
             if self.preview:
                 printer = self.transactions.writeStream.foreachBatch(self.preview.show)
                 group.start(PREVIEW_SINK, printer, self.folders.checkpoint(PREVIEW_SINK))
-            group.wait(on_poll=(lambda: self.metrics.record(query)) if self.keep_metrics else None)
+            group.wait(on_poll=self.metrics.record if self.keep_metrics else None)
         return statuses
 
-    def publish(self, tables_dir: str, every: str | None = DEFAULT_INTERVAL) -> None:
+    def publish(
+        self,
+        tables_dir: str,
+        every: str | None = DEFAULT_INTERVAL,
+        history_until: datetime | None = None,
+        sender_pattern: str | None = None,
+    ) -> None:
         """Keep the tables that the analysis jobs read up to date from the raw folders, apart from ``run``.
 
-        ``processed_txns`` gets the canonical rows with their batch's time as ``loaded_at``. ``text_files`` and
-        ``json_files`` get one row per file, so that audits and backfills read a few large files instead of listing
-        and opening millions of small ones. A folder does not say who uploaded a file, so ``sender`` is null.
+        A file counts either as history or as unprocessed, never as both. The rows of files that arrived up to
+        ``history_until``, in UTC, go to ``processed_txns``. Every other file becomes a row of ``text_files`` or
+        ``json_files``, whose ``sender`` is group 1 of ``sender_pattern`` in its name, or else null.
         """
-        files = {feed: self.source.watch(self.spark, self.folders.raw(feed)) for feed in self.feeds}
-        identity = [F.xxhash64("file_name").alias("file_id"), "file_name", F.lit(None).cast("string").alias("sender")]
-        tables = {f"{feed}_files": rows.select(*identity, "arrived_at", "content") for feed, rows in files.items()}
-        tables["processed_txns"] = self.transactions.withColumn("loaded_at", in_utc(F.current_timestamp()))
+        cutoff = F.lit(history_until and history_until.isoformat()).cast("timestamp_ntz")
+        is_history = F.coalesce(F.col("arrived_at") <= cutoff, F.lit(False))
+        sender = F.nullif(F.regexp_extract("file_name", sender_pattern or "()", 1), F.lit("")).alias("sender")
+        described = [F.xxhash64("file_name").alias("file_id"), "file_name", sender, "arrived_at", "content"]
+        tables = {f"{feed}_files": self._files(feed, True).where(~is_history).select(*described) for feed in self.feeds}
+        history = {feed: self._documents(feed, True).where(is_history) for feed in self.feeds}
+        rows = landed_transactions(history, self.grammar)
+        tables["processed_txns"] = rows.select(*CANONICAL_COLUMNS, F.col("arrived_at").alias("loaded_at"))
         with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
             self.check_feeds()
             for name, rows in tables.items():
@@ -126,14 +138,44 @@ class IngestJob:
     def dry_run(self) -> DataFrame:
         """The canonical rows of all files that the raw folders have now. Nothing is written or marked as taken."""
         present = [feed for feed, status in self.check_feeds().items() if status == "read"]
-        return self._parse(self.source.read, present)
+        return self._parse(present, stream=False)
 
-    def _parse(self, open_folder: Callable[..., DataFrame], feeds: Sequence[str]) -> DataFrame:
-        def documents(feed: str) -> DataFrame:
-            folder = self.folders.raw(feed)
-            if feed == TEXT_FEED and self.huge_logs:
-                pieces = open_folder(self.spark, folder, cut_at=self.grammar.markers[0].usual_spelling)
-                return pieces.where(holds_records(F.col("content"), self.grammar))
-            return open_folder(self.spark, folder, cut_at="\n" if feed == JSON_FEED and self.json_lines else None)
+    def _parse(self, feeds: Sequence[str], stream: bool) -> DataFrame:
+        documents = {feed: self._documents(feed, stream) for feed in FEEDS if feed in feeds}
+        return landed_transactions(documents, self.grammar).select(*CANONICAL_COLUMNS)
 
-        return landed_transactions({feed: documents(feed) for feed in feeds}, self.grammar).select(*CANONICAL_COLUMNS)
+    def _documents(self, feed: str, stream: bool) -> DataFrame:
+        """A feed's files, and in place of large ones pieces that give the same rows."""
+        folder = self.folders.raw(feed)
+        if feed == TEXT_FEED:
+            marker = self.grammar.markers[0].usual_spelling
+            pieces = _with_records(self.source.shared_pieces(self.spark, folder, marker, stream=stream), self.grammar)
+            return self._files(feed, stream, but_shared=True).union(pieces)
+        if not self.json_lines:
+            return self._files(feed, stream)
+        lines = self._files(feed, stream, but_shared=True).withColumn("content", F.explode(F.split("content", "\n")))
+        return lines.union(self.source.shared_pieces(self.spark, folder, "\n", stream=stream))
+
+    def _files(self, feed: str, stream: bool, but_shared: bool = False) -> DataFrame:
+        options = {"stream": stream, "is_json": feed == JSON_FEED, "but_shared": but_shared}
+        return self.source.whole_files(self.spark, self.folders.raw(feed), **options)
+
+
+def _with_records(pieces: DataFrame, grammar: LogGrammar) -> DataFrame:
+    """The pieces that hold a record, and an unreadable one for each log that has none, just as if it were read whole.
+
+    All pieces of a log come in the same batch, so each task's verdict on it is grouped without keeping state.
+    """
+    has_record = holds_records(F.col("content"), grammar)
+
+    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    def if_without_record(log: pa.Table) -> pa.Table:
+        return log.slice(0, 0 if any(log["has_record"].to_pylist()) else 1)
+
+    judged = pieces.select("file_name", "arrived_at", has_record.alias("has_record"))
+    by_log = judged.mapInArrow(verdicts, judged.schema).groupBy("file_name")
+    bare = by_log.applyInArrow(if_without_record, judged.schema)
+    return pieces.where(has_record).union(bare.select("file_name", "arrived_at", F.lit(UNREADABLE)))

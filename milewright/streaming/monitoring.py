@@ -1,19 +1,17 @@
 """Views on a running ingest job: a stored table of per-batch figures, and a printed preview of each batch."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from milewright.functions.values import is_unreadable
+from milewright.functions.values import in_utc, is_unreadable
 from milewright.plans.parsing.feeds import stack
-from milewright.sources import filesystem
+from milewright.schema import CANONICAL_SCHEMA
 from milewright.sources.outputs import AppendTable
+from milewright.streaming.commit_log import CommitLog, Source
 
-_OBSERVATION = "feed_counts"
 _METRICS_SCHEMA = """
     batch_no int, source_type string, started_at timestamp_ntz, start_offset bigint, end_offset bigint,
     file_count bigint, row_count bigint, unreadable_rows bigint, duration_ms bigint
@@ -23,69 +21,49 @@ _METRICS_SCHEMA = """
 class BatchMetrics:
     """A table with one row per batch and feed: source offsets, files, rows, unreadable rows and duration.
 
-    Rows are counted by the tasks that write them, so no file is read twice. Files are counted in the checkpoint's
-    list of files taken, since an empty file never becomes a row. The figures are stored just after their batch, so a
-    crash in between leaves a gap in ``batch_no``.
+    The figures come from what each batch has committed, so those that a crash kept from being stored are stored
+    after the restart. ``sources`` gives each feed's source in the stream.
     """
 
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str, feeds: Sequence[str]):
-        self.spark = spark
-        self.table = AppendTable(spark, path, _METRICS_SCHEMA)
-        self._checkpoint = checkpoint
-        self._feeds = feeds
-        self._recorded = -1
-
-    def observe(self, transactions: DataFrame) -> DataFrame:
-        """The same stream, with its rows being counted as they pass."""
-        counts = []
-        for feed in self._feeds:
-            in_feed = F.col("source_type") == feed
-            counts.append(F.count_if(in_feed).alias(f"{feed}_rows"))
-            counts.append(F.count_if(in_feed & is_unreadable()).alias(f"{feed}_unreadable"))
-        return transactions.observe(_OBSERVATION, *counts)
-
-    def record(self, query: StreamingQuery) -> None:
-        """Store the figures of the batches that the observed query has finished since the last call."""
-        latest = query.lastProgress
-        if latest is None or latest.batchId <= self._recorded:
-            return
-        for progress in query.recentProgress:
-            if progress.batchId > self._recorded and "addBatch" in progress.durationMs:
-                self.table.append(self._figures(json.loads(progress.json)), progress.batchId)
-                self._recorded = progress.batchId
+    def __init__(self, log: CommitLog, path: str, sources: Mapping[str, Source]):
+        self.table = AppendTable(log.spark, path, _METRICS_SCHEMA)
+        self._log, self._sources = log, sources
+        self._next_batch_id = self.table.next_batch_id()
+
+    def record(self) -> None:
+        """Store the figures of all finished batches that have none yet."""
+        for batch_id in self._log.batch_ids():
+            if batch_id >= self._next_batch_id:
+                self.table.append(self._figures(batch_id), batch_id)
+                self._next_batch_id = batch_id + 1
 
     def read(self) -> DataFrame:
         """The stored figures with ``files_so_far``, each feed's running total of files."""
         so_far = F.sum("file_count").over(Window.partitionBy("source_type").orderBy("batch_no"))
         return self.table.read().withColumn("files_so_far", so_far)
 
-    def _figures(self, report: dict) -> DataFrame:
-        """One row per feed from a batch's progress report."""
-        counts = report.get("observedMetrics", {}).get(_OBSERVATION, {})
-        files, rows = [], []
-        for source_no, (feed, source) in enumerate(zip(self._feeds, report["sources"], strict=True)):
-            start, end = ((source[edge] or {}).get("logOffset", -1) for edge in ("startOffset", "endOffset"))
-            files.append(self._files_taken(source_no, start + 1, end).select(F.lit(feed).alias("feed")))
-            reported = {
-                "batch_no": report["batchId"],
+    def _figures(self, batch_id: int) -> DataFrame:
+        log = self._log
+        batch = log.batch(batch_id)
+        starts = log.batch(batch_id - 1).offsets if batch_id else [-1] * len(batch.offsets)
+        written = log.spark.read.schema(CANONICAL_SCHEMA).parquet(*log.files_written(batch_id))
+        counted, rows = [written.select("source_type", is_unreadable().alias("unreadable"))], []
+        for feed, source in self._sources.items():
+            start, end = starts[source.scan], batch.offsets[source.scan]
+            counted.append(log.files_taken(source, start, end).select(F.lit(feed).alias("file_of")))
+            figures = {
+                "batch_no": batch_id,
                 "source_type": feed,
-                "started_at": report["timestamp"],
+                "started_at": in_utc(F.timestamp_millis(F.lit(batch.started_ms))),
                 "start_offset": start,
                 "end_offset": end,
-                "row_count": counts.get(f"{feed}_rows", 0),
-                "unreadable_rows": counts.get(f"{feed}_unreadable", 0),
-                "duration_ms": report["batchDuration"],
+                "file_count": F.count_if(F.col("file_of") == feed),
+                "row_count": F.count_if(F.col("source_type") == feed),
+                "unreadable_rows": F.count_if((F.col("source_type") == feed) & F.col("unreadable")),
+                "duration_ms": max(0, batch.ended_ms - batch.started_ms),
             }
-            literals = [F.lit(value).alias(name) for name, value in reported.items()]
-            rows.append(F.struct(*literals, F.count_if(F.col("feed") == feed).alias("file_count")))
-        return stack(files).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-    def _files_taken(self, source_no: int, first: int, last: int) -> DataFrame:
-        if first > last:
-            return self.spark.range(0)
-        offsets = [f"{self._checkpoint}/sources/{source_no}/{offset}" for offset in range(first, last + 1)]
-        lists = [path if filesystem.exists(self.spark, path) else f"{path}.compact" for path in offsets]
-        return self.spark.read.schema("batchId bigint").json(lists).where(F.col("batchId").between(first, last))
+            rows.append(F.struct(*[F.lit(value).alias(name) for name, value in figures.items()]))
+        return stack(counted).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 @dataclass

@@ -1,20 +1,24 @@
 """The ingest job on real folders. All file content is made up for the tests, some of it damaged on purpose."""
 
+import bz2
 import gzip
 import json
 import logging
 import os
 import time
+import zlib
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milewright.plans.curation import upsert_landed_files
 from milewright.plans.quality import file_ingest_manifest
 from milewright.sources.landing import FileSource
-from milewright.streaming import stream_daily_points_late_rows
+from milewright.streaming import stream_first_seen_refs, stream_silent_senders
 from milewright.streaming.ingest import IngestJob, NoFeedError
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
 from tests.support import configured, tuples_of
@@ -194,36 +198,72 @@ def test_failed_monitoring_does_not_stop_the_job(spark, root, monkeypatch, caplo
     assert members_of(job) == ["0042", "77", "88"] and "Monitoring failed" in caplog.text
 
 
-def test_compressed_files_can_be_read(spark, tmp_path):
-    land(tmp_path, "text/log.txt.gz", gzip.compress(LOG.encode()))
-    land(tmp_path, "json/document.json.gz", gzip.compress(json.dumps(DOCUMENT, indent=2).encode()))
-    job = IngestJob(spark, str(tmp_path), source=FileSource(decompress=True))
+def test_figures_that_a_crash_kept_from_being_stored_are_stored_after_the_restart(spark, root):
+    IngestJob(spark, str(root)).run(every=None)
+    land(root, "text/second.txt", "Customer 9")
+    job = IngestJob(spark, str(root), keep_metrics=True)
+    job.run(every=None)
+    figures = job.metrics.read().where("source_type = 'text'")
+    assert tuples_of(figures, "batch_no", "file_count", "row_count") == [(0, 1, 2), (1, 1, 1)]
+
+
+def test_compression_and_encoding_need_no_switch(spark, tmp_path):
+    packings = {"": bytes, ".GZ": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}
+    encodings = ["utf-8", "utf-16-le", "utf-16-be", "utf-32-le", "utf-32-be"]
+    for extension, pack in packings.items():
+        land(tmp_path, f"text/log{extension}", pack(LOG.encode()))
+        land(tmp_path, f"text/empty{extension}", pack(b""))
+        for number, (encoding, mark) in enumerate(product(encodings, ["", "\ufeff"])):
+            land(tmp_path, f"json/{number}{extension}", pack(f'{mark}{{"customer_id": "Zoë😀"}}'.encode(encoding)))
+    job = IngestJob(spark, str(tmp_path))
     job.run(every=None)
-    assert members_of(job) == ["0042", "77", "88"]
+    assert members_of(job) == ["0042"] * 4 + ["77"] * 4 + ["Zoë😀"] * 40
 
 
-def test_json_lines_are_documents_of_their_own(spark, tmp_path):
+def test_damaged_and_oversized_files_show_as_unreadable_and_stop_nothing(spark, root):
+    land(root, "text/cut.gz", gzip.compress(LOG.encode())[:-30])
+    land(root, "text/false.bz2", LOG)
+    land(root, "text/swelling.gz", gzip.compress(LOG.encode() * 1000))
+    land(root, "json/oversized.json", json.dumps([DOCUMENT] * 100))
+    land(root, "text/large.txt", LOG * 100)
+    job = IngestJob(spark, str(root), source=FileSource(held_bytes=5000))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+        job.run(every=None)
+    assert members_of(job) == [None] * 4 + ["0042"] * 101 + ["77"] * 101 + ["88"]
+
+
+@pytest.mark.parametrize("source", [FileSource(), FileSource(shared_bytes=0)], ids=["whole", "shared"])
+def test_json_lines_are_documents_of_their_own(spark, tmp_path, source):
     land(tmp_path, "json/lines.json", '{"customer_id": "1"}\r\n\ncut{\n{"customer_id": "2"}\n')
-    job = IngestJob(spark, str(tmp_path), json_lines=True)
+    job = IngestJob(spark, str(tmp_path), source=source, json_lines=True)
     job.run(every=None)
     assert members_of(job) == [None, "1", "2"]
 
 
-def test_tasks_share_a_huge_log_and_find_the_same_rows(spark, tmp_path):
+def test_tasks_share_a_large_log_and_find_the_same_rows(spark, tmp_path):
     markers = ["--- End of Transaction ---", "---end of transaction---", "----- End of Transaction ---\r\n"]
     land(tmp_path, "text/huge.txt", "".join(LOG.replace("0042", str(n)) + markers[n % 3] for n in range(300)))
-    job = IngestJob(spark, str(tmp_path), huge_logs=True)
+    land(tmp_path, "text/only markers.txt", " ".join(markers[:2] * 300))
+    land(tmp_path, "text/one marker.txt", markers[0])
+    land(tmp_path, "text/packed.gz", gzip.compress(LOG.encode()))
+    job = IngestJob(spark, str(tmp_path), source=FileSource(shared_bytes=0))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "5003"}):
         job.run(every=None)
     assert len(job.read().inputFiles()) > 20
     assert tuples_of(job.read()) == tuples_of(IngestJob(spark, str(tmp_path)).dry_run())
 
 
-def test_published_tables_feed_the_other_jobs_without_leftovers_of_a_crash(spark, root):
-    tables = root / "tables"
-    IngestJob(spark, str(root)).publish(str(tables), every=None)
+def test_published_tables_keep_history_and_unprocessed_files_apart(spark, tmp_path):
+    arrivals = {"old_1.txt": (0, "TXN-1-A"), "north_2.txt": (2, "TXN-1-A"), "south_3+.txt": (5, "TXN-2-A")}
+    for name, (day, reference) in arrivals.items():
+        os.utime(land(tmp_path, f"text/{name}", f"TXREF={reference}"), (86_400 * day + 1,) * 2)
+    tables = tmp_path / "tables"
+    IngestJob(spark, str(tmp_path)).publish(str(tables), None, datetime(1970, 1, 2), sender_pattern="^([a-z]+)_")
     for part in list(tables.glob("*.parquet/part-*")):
         part.with_name(f"orphan-{part.name}").write_bytes(part.read_bytes())
-    manifest = file_ingest_manifest(spark, str(tables))
-    assert tuples_of(manifest, "file_name", "points") == [("first log+1.txt", 1550), ("first.json", 900)]
-    assert tuples_of(stream_daily_points_late_rows(spark, str(tables)), "late_points") == [(300,), (900,), (1250,)]
+
+    assert tuples_of(file_ingest_manifest(spark, tables), "file_name") == [("north_2.txt",), ("south_3+.txt",)]
+    assert tuples_of(stream_first_seen_refs(spark, tables), "transaction_ref") == [("TXN-2-A",)]
+    merged = upsert_landed_files(spark, tables)
+    assert tuples_of(merged, "transaction_ref", "action") == [("TXN-1-A", "replaced"), ("TXN-2-A", "inserted")]
+    assert tuples_of(stream_silent_senders(spark, tables), "sender") == [("north",)]
