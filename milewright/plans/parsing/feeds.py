@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar
 from milewright.functions.json_text import document_objects
-from milewright.functions.nested import nested_fields
-from milewright.functions.text import split_records, text_fields
-from milewright.plans.parsing.json_documents import flatten_nested_records, json_transactions
+from milewright.functions.nested import nested_fields, nested_transaction
+from milewright.functions.text import split_records, text_fields, text_transaction
+from milewright.plans.parsing.json_documents import flatten_nested_records, json_records, json_transactions
 from milewright.plans.parsing.messages import conform_flat_messages
-from milewright.plans.parsing.text_logs import text_transactions
+from milewright.plans.parsing.text_logs import log_records, text_transactions
 from milewright.schema import CANONICAL_COLUMNS, FEEDS, NESTED_SCHEMA, TEXT_FEED
+from milewright.session import shuffle_partitions, task_rows
 from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
 from milewright.sources.tables import read_table, stream_table
@@ -24,6 +25,9 @@ Feeds = Mapping[str, DataFrame]
 # The order in which landed rows count as having arrived.
 ARRIVAL_ORDER = ("arrived_at", "source_type", "file_id", "record_no")
 
+# Parsing this many bytes takes about as long as joining or sorting one row.
+_BYTES_PER_TASK_ROW = 10
+
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> Feeds:
     """The tables ``text_files`` and ``json_files``."""
@@ -48,6 +52,19 @@ def landed_transactions(feeds: Feeds, grammar: LogGrammar = STANDARD_GRAMMAR) ->
     )
 
 
+def evenly_parsed(feeds: Feeds) -> DataFrame:
+    """Like ``landed_transactions``, but all tasks share the records of large files, for jobs that read every field."""
+
+    def parsed(feed: str, files: DataFrame) -> DataFrame:
+        spark = files.sparkSession
+        split, parse = (log_records, text_transaction) if feed == TEXT_FEED else (json_records, nested_transaction)
+        is_large = F.octet_length("content") > _BYTES_PER_TASK_ROW * task_rows(spark)
+        dealt = split(files.where(is_large)).repartition(shuffle_partitions(spark), "file_id", "record_no")
+        return split(files.where(~is_large)).union(dealt).select("*", *parse(F.col("record"))).drop("record")
+
+    return stack(parsed(feed, files) for feed, files in feeds.items())
+
+
 def file_records(feed: str) -> Column:
     """The records in a file's ``content``: one array element for each canonical row that the file gives."""
     content = F.col("content")
@@ -74,7 +91,7 @@ def unified_backfill(spark: SparkSession, tables_dir: str, folder: str | None =
 
     The table is ``backfill`` under ``folder``; a second run replaces it.
     """
-    rows = landed_transactions(read_feeds(spark, tables_dir))
+    rows = evenly_parsed(read_feeds(spark, tables_dir))
     ordered = rows.select("file_id", "record_no", "file_name", "arrived_at", *CANONICAL_COLUMNS)
     return ReplacedTable(spark, f"{output_folder(spark, folder, 'unified_backfill')}/backfill").replace(ordered)
 

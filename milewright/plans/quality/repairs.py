@@ -1,18 +1,18 @@
 """Landed values that need a second look: those that were read wrongly, and those that other rows can supply."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar, Rule
-from milewright.functions.text import capture
+from milewright.functions.grammar import PHRASE, PHRASE_BEFORE_PIPE, STANDARD_GRAMMAR, LogGrammar, Rule
+from milewright.functions.text import capture, strip
 from milewright.functions.values import REQUIRED_FIELDS, missing_required, names_where, null_if_empty, present
 from milewright.operators.joins import lookup_join, narrow_to
 from milewright.plans.curation.current import read_stored
 from milewright.plans.parsing.feeds import landed_transactions, read_feeds, stack
 from milewright.plans.parsing.text_logs import split_log_records
-from milewright.schema import FIELDS
 from milewright.sources.scratch import materialize
 
 _KEY = ["transaction_ref"]
@@ -20,27 +20,35 @@ _REPAIRABLE = [name for name in REQUIRED_FIELDS if name not in _KEY]
 
 # Everything up to white space or a separator, except that a comma ahead of a digit belongs to its number.
 _WHOLE_VALUE = r"(?:[^\s|,;]|,\d)*+"
+# A phrase runs to the end of its line, or up to a comma that another label follows.
+_PHRASE_END = r",\h*[A-Za-z][A-Za-z_ -]*[:=|]|,?\r?(?:\n|\z)"
+_WHOLE_PHRASES = {PHRASE: rf"[^\n]*?(?={_PHRASE_END})", PHRASE_BEFORE_PIPE: rf"[^\n]*?(?=\||{_PHRASE_END})"}
 
 
 def misreadings(records: DataFrame, grammar: LogGrammar = STANDARD_GRAMMAR) -> DataFrame:
-    """One row per ``field`` of a record whose ``read_value`` is not the ``written_value`` beside the field's label.
+    """One row per ``field`` or attribute whose ``read_value`` is not the ``written_value`` beside any label of it.
 
     The ``problem`` is ``cut_short`` for ``4,500`` read as 4, and ``taken_from_elsewhere`` for an empty channel that
     took the next line's first word. Dates are not judged, since their time of day is dropped on purpose.
     """
     record, read, written = F.col("record"), F.col("read_value"), F.col("written_value")
 
-    def reading(field: str) -> Column:
-        rules = grammar.fields[field]
-        beside_label = Rule(rf"{re.escape(rules[0].label)}\s*[=:]\h*({_WHOLE_VALUE})", ignore_case=rules[0].ignore_case)
-        first_written = F.get(F.regexp_extract_all(record, F.lit(beside_label.regex)), 0)
+    def beside_label(rule: Rule) -> Column:
+        whole = _WHOLE_PHRASES.get(rule.form, _WHOLE_VALUE)
+        pattern = rf"{re.escape(rule.label)}\s*[{re.escape(rule.separators)}]\h*({whole})"
+        first = F.get(F.regexp_extract_all(record, F.lit(Rule(pattern, ignore_case=rule.ignore_case).regex)), 0)
+        return strip(first) if rule.form in _WHOLE_PHRASES else F.rtrim(first, F.lit("."))
+
+    def reading(name: str, rules: Sequence[Rule]) -> Column:
         return F.struct(
-            F.lit(field).alias("field"),
-            F.coalesce(*[capture(record, rule) for rule in rules]).alias("read_value"),
-            F.rtrim(first_written, F.lit(".")).alias("written_value"),
+            F.lit(name).alias("field"),
+            strip(F.coalesce(*[capture(record, rule) for rule in rules])).alias("read_value"),
+            F.coalesce(*[beside_label(rule) for rule in rules if rule.label], F.lit(None)).alias("written_value"),
         )
 
-    readings = records.select("*", F.inline(F.array(*[reading(name) for name in FIELDS if name != "transaction_date"])))
+    all_rules = {**grammar.fields, **grammar.attributes}
+    judged = [reading(name, rules) for name, rules in all_rules.items() if name != "transaction_date"]
+    readings = records.select("*", F.inline(F.array(*judged)))
     problem = F.when(written.startswith(read), "cut_short").otherwise("taken_from_elsewhere")
     return readings.where(read != written).withColumn("problem", problem).drop("record")
 

@@ -13,6 +13,7 @@ from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_MERGERS = 1024
 
 
 def member_sketches(transactions: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -60,12 +61,17 @@ def heavy_hitters(transactions: DataFrame, min_share: float = 0.005, count_error
         "route": F.concat(departure, F.lit("-"), arrival),
     }
     most_possible, counters = math.ceil(1 / (min_share - count_error)), math.ceil(3.5 / count_error)
-    sketches = [
-        F.call_function("approx_top_k", item, F.lit(most_possible), F.lit(counters)).alias(dimension)
-        for dimension, item in items.items()
-    ]
+    # Sketches are merged in two steps, so that no task receives one from every input partition.
+    merger = (F.spark_partition_id() % _MERGERS).alias("merger")
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), F.lit(counters)).alias(name) for name in items]
+    merged = {name: F.call_function("approx_top_k_combine", F.col(name), F.lit(counters)) for name in items}
+    tops = [F.call_function("approx_top_k_estimate", merged[name], F.lit(most_possible)).alias(name) for name in items]
     return (
-        transactions.agg(F.count("*").alias("all_rows"), *sketches)
+        transactions.select(merger, *[item.alias(name) for name, item in items.items()])
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("all_rows"), *tops)
         .unpivot("all_rows", list(items), "dimension", "top")
         .select("all_rows", "dimension", F.inline("top"))
         .where((F.col("item") != "") & (F.col("count") > F.col("all_rows") * min_share))

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from milewright.jobs import JOBS
-from milewright.plans.parsing.feeds import landed_transactions, read_feeds
+from milewright.plans.parsing.feeds import evenly_parsed, landed_transactions, read_feeds
 from tests.odd_rows import odd_tables
 from tests.support import plan_of, write_tables
 
@@ -56,3 +57,18 @@ def test_reports_that_need_no_bag_do_not_read_it(spark, many_files_dir, name):
 
 def test_filters_reach_the_scan(spark, many_files_dir):
     assert "PushedFilters: [IsNotNull(departure)" in plan_of(JOBS["approx_points_quantiles"](spark, many_files_dir))
+
+
+def test_all_tasks_share_the_records_of_a_large_file(spark, tmp_path, tight_limits):
+    log = {"content": "Customer 1*PARTIAL DATA*" * 400}
+    rows = evenly_parsed(read_feeds(spark, write_tables(tmp_path, text_files=[log], json_files=[])))
+    assert rows.count() == 400 and rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+
+
+def test_a_statement_takes_one_scan_and_no_join(spark, many_files_dir):
+    plan = plan_of(JOBS["member_statement"](spark, many_files_dir))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
+    assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2

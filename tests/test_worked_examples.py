@@ -1,34 +1,10 @@
 """Cases at the edges of the jobs' rules, worked out by hand. All input is made up, some of it damaged on purpose."""
 
 import json
-from datetime import date, datetime, timedelta
-
-import pytest
+from datetime import date, datetime
 
 from milewright.plans import members, programme, quality
-from tests.support import tuples_of, write_tables
-
-FIRST_DAY = date(2023, 1, 1)
-
-
-def leg(day: int, route: str = "OSL-LIS", member: str = "a", points: int = 1, flight: str = "ZZ1", **others) -> dict:
-    """A stored row with a reference of its own."""
-    departure, arrival = route.split("-")
-    return {
-        "customer_id": member,
-        "flight_no": flight,
-        "departure": departure,
-        "arrival": arrival,
-        "transaction_date": FIRST_DAY + timedelta(day),
-        "earned_points": points,
-        "transaction_ref": f"{member}/{day}/{flight}/{route}",
-        **others,
-    }
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
+from tests.support import FIRST_DAY, leg, tuples_of
 
 
 def test_the_trailing_year_ends_after_365_days_and_includes_the_whole_day(run):
@@ -48,13 +24,16 @@ def test_a_user_of_a_code_returns_from_day_30_to_day_120(run):
 def test_points_lapse_after_a_year_without_a_flight_and_leave_the_books(run):
     in_time = [leg(0, points=1), leg(364, points=10)]
     too_late = [leg(0, member="b", points=100), leg(396, member="b", points=1000)]
+    too_late.append(leg(396, member="b", points=2**31 - 1, flight="ZZ2"))
     balances = run(members.points_expiry, processed_txns=in_time + too_late)
     assert tuples_of(balances, "customer_id", "live_points", "expired_points") == [("a", 0, 11), ("b", 1000, 100)]
-    assert tuples_of(run(programme.points_liability)) == [
-        (date(2023, 1, 1), 0, 101, 0, 101),
-        (date(2023, 12, 1), 101, 10, 100, 11),
-        (date(2024, 2, 1), 11, 1000, 0, 1011),
-        (date(2024, 12, 1), 1011, 0, 11, 1000),
+    months = tuples_of(run(programme.points_liability))
+    assert len(months) == 24 and [months[number] for number in (0, 1, 11, 13, 23)] == [
+        (date(2023, 1, 1), 0, 101, 0, 101, 0),
+        (date(2023, 2, 1), 101, 0, 0, 101, 0),
+        (date(2023, 12, 1), 101, 10, 100, 11, 0),
+        (date(2024, 2, 1), 11, 1000, 0, 1011, 2**31 - 1),
+        (date(2024, 12, 1), 1011, 0, 11, 1000, 0),
     ]
 
 
@@ -69,6 +48,12 @@ def test_connections_and_return_trips_need_one_traveller_and_parallel_legs_more(
     assert tuples_of(run(members.shared_account_signals, processed_txns=alone + shared)) == [("b", 2, 1, 3, FIRST_DAY)]
 
 
+def test_a_round_trip_that_touches_no_other_leg_needs_a_traveller_of_its_own(run):
+    apart = [leg(0, route) for route in ("OSL-LIS", "LIS-OSL", "BOS-SYD")]
+    joined = [leg(0, route, "b") for route in ("OSL-LIS", "LIS-OSL", "OSL-SYD")]
+    assert tuples_of(run(members.shared_account_signals, processed_txns=apart + joined)) == [("a", 1, 1, 2, FIRST_DAY)]
+
+
 def test_a_market_is_unserved_until_anyone_flies_it_nonstop(run):
     trips = [leg(0, "OSL-LIS"), leg(1, "LIS-BOS"), leg(5, "BOS-LIS"), leg(6, "LIS-OSL"), leg(9, "bos-osl", "b")]
     assert tuples_of(run(programme.unserved_markets, processed_txns=trips)) == [("OSL", "BOS", 1, 1, 2.0, 2)]
@@ -86,6 +71,17 @@ def test_misread_values_are_shown_beside_what_was_written(run):
     ]
 
 
+def test_second_labels_and_attributes_are_checked_for_misreadings_too(run):
+    sound = "Seat Location: 4A, Fare Paid = EUR 9,\r\nPARTNER: Cars | Source=app"
+    misread = "Fare Paid = EUR 2,400\nSource = mobile-app | TXREF=TXN-1-Ab"
+    found = run(quality.misread_text_values, text_files=[{"content": sound}, {"content": misread}])
+    assert tuples_of(found, "field", "read_value", "written_value") == [
+        ("channel", "mobile", "mobile-app"),
+        ("fare_paid", "EUR 2", "EUR 2,400"),
+        ("transaction_ref", "TXN-1-A", "TXN-1-Ab"),
+    ]
+
+
 def test_a_gap_is_repaired_only_with_a_value_that_no_version_disputes(run):
     versions = [("TXN-1-A", 5), ("TXN-2-A", 5), ("TXN-2-A", 6)]
     stored = [leg(0, points=points, transaction_ref=reference) for reference, points in versions]
