@@ -17,19 +17,24 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.llm.batches import byte_slices
-from milewright.llm.ngram_blocks import Layout, blocks_by, find, grams_of, pack, shortened, summed, unpack
+from milewright.llm.ngram_blocks import Layout, blocks_by, find, grams_of, merged, pack, shortened, summed, unpack
 from milewright.llm.vocabulary import Frequencies, Vocabulary
+from milewright.session import shuffle_partitions
 from milewright.sources.scratch import materialize, scratch_scope, sparing_disk
 from milewright.sources.tables import write_table
 
 LARGEST_DISCOUNTED = 5
 
-_COUNTS = "home long, order long, block binary"
-_BACKOFFS = f"{_COUNTS}, weights binary"
+_BLOCKS = "home long, block binary"
+_COUNTS = "home long, order long, block binary, tally array<long>"
+_BACKOFFS = "home long, order long, block binary, weights binary"
+# Log probabilities are summed as whole multiples of this, so that the order of the sums cannot change a score.
+_COST_UNIT = 2.0**-32
+_SHARDS_PER_ADDER = 16
 
 
 class KatzModel:
@@ -83,6 +88,7 @@ class KatzModel:
         """
         dealer, frequencies, discounts = self._dealer, self.vocabulary.frequencies, self.discounts
         copies = self._copies_needed(encoded)
+        adders = math.ceil(copies.sum() / _SHARDS_PER_ADDER)
         cells = _cells(self.spark, dealer.layout, self.parts, copies=copies)
         tasks = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         tasks = tasks.withColumn("task", F.col("shard") + F.col("copy") * len(copies))
@@ -91,19 +97,23 @@ class KatzModel:
             tables = [unpack(block) for block in requests["block"].to_pylist()]
             table = np.hstack([np.empty((dealer.order + 1, 0), np.int64), *tables])
             probabilities = _Shard(model, frequencies, discounts).probabilities(table[:-1])
-            rows, scores = summed(table[-1:], np.log10(probabilities))
-            return pa.table({"row": rows[0], "score": scores})
+            rows, costs = summed(table[-1:], np.rint(np.log10(probabilities) / -_COST_UNIT).astype(np.int64).clip(0))
+            return pa.table(blocks_by(rows[0] % adders, np.vstack([rows, costs])))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, costs = merged(batches, 2 * dealer.shard_tokens)
+            yield pa.record_batch({"row": rows, "cost": costs})
 
         sums = []
         for part in range(self.parts):
-            in_part = dealer.layout.cells()["grid"] % self.parts == part
-            deal = partial(dealer.requests, copies=copies * in_part)
-            requests = encoded.select("tokens", "row").mapInArrow(deal, "home long, block binary")
+            deal = partial(dealer.requests, copies=copies * (dealer.layout.cells(self.parts)["part"] == part))
+            requests = encoded.select("tokens", "row").mapInArrow(deal, _BLOCKS)
             backoffs = self._read("backoffs", _BACKOFFS, part).join(F.broadcast(tasks), F.col("home") == F.col("row"))
             model = _deal_counts(self._read("counts", _COUNTS, part), tasks).unionByName(backoffs, True)
-            scores = requests.groupBy("home").cogroup(model.select("task", "order", "block", "weights").groupBy("task"))
-            sums.append(materialize(_by_row(scores.applyInArrow(evaluate, "row long, score double"))))
-        return _by_row(reduce(DataFrame.union, sums))
+            model = model.select(F.col("task").alias("home"), "order", "block", "weights")
+            costs = _evenly(requests, "home").cogroup(_evenly(model, "home")).applyInArrow(evaluate, _BLOCKS)
+            sums.append(materialize(_evenly(costs, "home").applyInArrow(add_up, "row long, cost long")))
+        return reduce(DataFrame.union, sums).groupBy("row").agg((-F.sum("cost") * _COST_UNIT).alias("score"))
 
     def _read(self, table: str, schema: str, part: int) -> DataFrame:
         rows = self.spark.read.schema(f"{schema}, part long").parquet(f"{self.folder}/{table}")
@@ -112,7 +122,7 @@ class KatzModel:
     def _copies_needed(self, encoded: DataFrame) -> np.ndarray:
         loads = encoded.select("tokens").mapInArrow(self._dealer.loads, "shard long, tokens long")
         shards, tokens = (column.to_numpy() for column in loads.groupBy("shard").sum("tokens").toArrow().columns)
-        copies = np.ones(len(self._dealer.layout.cells()["shard"]), np.int64)
+        copies = np.ones(len(self._dealer.layout.cells(self.parts)["shard"]), np.int64)
         copies[shards] = np.ceil(tokens / (2 * self._dealer.shard_tokens))
         return copies
 
@@ -230,30 +240,24 @@ def _unigram_mass(frequencies: Frequencies, discounts: np.ndarray) -> tuple[floa
 
 def _cells(spark: SparkSession, layout: Layout, parts: int, **more: np.ndarray) -> DataFrame:
     """One row for each shard. With the default shard size, N tokens have fewer than sqrt(N) shards."""
-    cells = layout.cells()
-    return spark.createDataFrame(pa.table({**cells, "part": cells["grid"] % parts, **more}))
+    return spark.createDataFrame(pa.table({**layout.cells(parts), **more}))
 
 
 def _count(encoded: DataFrame, dealer: _Dealer, cells: DataFrame) -> DataFrame:
-    """The blocks of all orders from 2 up. Bigrams are at home in the first shard of their column."""
+    """The blocks of all orders from 2 up, each with a ``tally`` of its low counts.
+
+    Bigrams are at home in the first shard of their column.
+    """
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(tables: list[np.ndarray], order: int) -> np.ndarray:
-            table = np.hstack(tables)
-            return np.vstack(summed(shortened(table[:-1], order), table[-1]))
-
-        tables, unmerged = [], 0
-        for block in (block.as_py() for batch in batches for block in batch["block"]):
-            tables.append(unpack(block))
-            unmerged += tables[-1].shape[1]
-            if unmerged > 2 * dealer.shard_tokens:
-                tables, unmerged = [merged(tables, len(tables[0]) - 1)], 0
-        for order in range(len(tables[0]) - 1, 1, -1):
-            tables = [merged(tables, order)]
-            yield pa.record_batch({"home": [key[0].as_py()], "order": [order], "block": [pack(tables[0])]})
-
-    dealt = encoded.select("tokens").mapInArrow(dealer.counts, "home long, block binary")
-    counted = materialize(dealt.groupBy("home").applyInArrow(merge, _COUNTS))
+        home, table = key[0].as_py(), merged(batches, 2 * dealer.shard_tokens)
+        for order in range(len(table) - 1, 1, -1):
+            table = np.vstack(summed(shortened(table[:-1], order), table[-1]))
+            tally = np.bincount(table[-1, table[-1] <= LARGEST_DISCOUNTED + 1]).tolist() or [0]
+            yield pa.record_batch({"home": [home], "order": [order], "block": [pack(table)], "tally": [tally]})
+
+    dealt = encoded.select("tokens").mapInArrow(dealer.counts, _BLOCKS)
+    counted = materialize(_evenly(dealt, "home").applyInArrow(merge, _COUNTS))
     at_home = F.col("home") == F.col("shard")
     is_partial = (F.col("order") == 2) & (F.col("home") >= dealer.layout.plain_shards)
     by_column = counted.where(is_partial).join(F.broadcast(cells), at_home).groupBy("column")
@@ -270,16 +274,10 @@ def _deal_counts(counts: DataFrame, cells: DataFrame) -> DataFrame:
 def _discounts(counts: DataFrame, frequencies: Frequencies, order: int) -> np.ndarray:
     """The discount ratios of each order from 1 up."""
     top = LARGEST_DISCOUNTED + 1
-
-    @F.arrow_udf("array<long>")
-    def tally(blocks: pa.Array) -> pa.Array:
-        clipped = (unpack(block.as_py())[-1].clip(max=top + 1) for block in blocks)
-        return pa.array([np.bincount(counts)[: top + 1] for counts in clipped])
-
     tallies = np.zeros((order, top + 1))
     rare = frequencies.counts <= top
     tallies[0, frequencies.counts[rare]] = np.diff(frequencies.bounds)[rare]
-    by_count = counts.select("order", tally("block").alias("tally")).select("order", F.posexplode("tally"))
+    by_count = counts.select("order", F.posexplode("tally"))
     for length, count, grams in by_count.groupBy("order", "pos").sum("col").collect():
         tallies[length - 1, count] = grams
     return np.array([good_turing(counts_of_counts) for counts_of_counts in tallies])
@@ -308,9 +306,11 @@ def _backoffs(dealt_counts: DataFrame, frequencies: Frequencies, discounts: np.n
             levels.append({"home": own[0]["row"], "order": order, "block": pack(shorter), "weights": weights.tobytes()})
         return pa.Table.from_pylist(levels)
 
-    sums = dealt_counts.groupBy("shard").applyInArrow(sum_up, "order long, block binary, sums binary, row long")
-    return sums.groupBy("row").applyInArrow(normalise, _BACKOFFS)
+    sums = _evenly(dealt_counts, "shard").applyInArrow(sum_up, "order long, block binary, sums binary, row long")
+    return _evenly(sums, "row").applyInArrow(normalise, _BACKOFFS)
 
 
-def _by_row(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("row").agg(F.sum("score").alias("score"))
+def _evenly(blocks: DataFrame, number: str) -> GroupedData:
+    """Group by a running number and deal the groups out in turn, since hashing would pile such large groups up."""
+    numbered = blocks.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(blocks.sparkSession), number).groupBy(number)

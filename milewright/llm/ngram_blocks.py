@@ -5,6 +5,7 @@ first, and then the predicted word. Tables cross a shuffle as compressed blocks,
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,14 +47,14 @@ class Layout:
         shards[gridded] = self._corners()[word] + row * self.widths[word] + column
         return shards
 
-    def cells(self) -> dict[str, np.ndarray]:
-        """For each shard, the first shard of its ``row``, of its ``column`` and of its whole ``grid``."""
+    def cells(self, parts: int) -> dict[str, np.ndarray]:
+        """For each shard, the first shard of its ``row`` and of its ``column``, and the ``part`` that has its grid."""
         sizes = self.heights * self.widths
         grid = np.r_[np.arange(self.plain_shards), np.repeat(self._corners(), sizes)]
         width = np.r_[np.ones(self.plain_shards, np.int64), np.repeat(self.widths, sizes)]
         shard = np.arange(len(grid))
         across = (shard - grid) % width
-        return {"shard": shard, "row": shard - across, "column": grid + across, "grid": grid}
+        return {"shard": shard, "row": shard - across, "column": grid + across, "part": grid * parts // len(grid)}
 
     def _corners(self) -> np.ndarray:
         sizes = self.heights * self.widths
@@ -83,6 +84,19 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys.take(places[starts], axis=1), np.add.reduceat(values, starts, axis=-1)
 
 
+def merged(batches: Iterable[pa.RecordBatch], held: int) -> np.ndarray:
+    """The distinct columns of all blocks with their last rows summed, merging whenever ``held`` more have come."""
+    tables, unmerged = [], 0
+    for block in (block.as_py() for batch in batches for block in batch["block"]):
+        if unmerged > held:
+            table = np.hstack(tables)
+            tables, unmerged = [np.vstack(summed(table[:-1], table[-1]))], 0
+        tables.append(unpack(block))
+        unmerged += tables[-1].shape[1]
+    table = np.hstack(tables)
+    return np.vstack(summed(table[:-1], table[-1]))
+
+
 def find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted column in a table of distinct ascending columns, or -1."""
     return positions_in(*np.split(_ranks(np.hstack([table, wanted])), [table.shape[1]]))

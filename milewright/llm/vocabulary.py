@@ -23,6 +23,7 @@ from milewright.sources.tables import write_table
 END = "<end of text>"
 
 _SLICE_BYTES = 2**22
+_LISTED_COUNTS = 2**17
 _LONGEST_SENT_WORD = 32
 _PARTLY_ENCODED = "doc_id long, tokens binary, rare array<struct<position long, word string>>"
 
@@ -49,7 +50,10 @@ class Frequencies:
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """How often each id occurs."""
-        return np.append(self.counts, 0)[np.searchsorted(self.bounds[1:], ids, "right")]
+        listed = np.repeat(self.counts, np.diff(self.bounds.clip(max=_LISTED_COUNTS)))
+        counts, rare = np.append(listed, 0).take(ids, mode="clip"), np.flatnonzero(ids >= len(listed))
+        counts[rare] = np.append(self.counts, 0)[np.searchsorted(self.bounds[1:], ids[rare], "right")]
+        return counts
 
     def packed(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
         """Texts as byte strings of fixed-width ids. ``starts`` has each text's first position, and then the end."""
@@ -156,11 +160,14 @@ def _encode_common(
     batches: Iterator[pa.RecordBatch], common: pa.Table, frequencies: Frequencies, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Encode the common words, and list every other with its position, where it stands as unknown for now."""
-    common_ids = np.append(common["id"].to_numpy(), frequencies.size)
     for doc_ids, texts in (batch.columns for batch in batches):
         for rows in byte_slices(texts, _SLICE_BYTES):
             words, starts = _words(texts[rows])
-            ids = common_ids[pc.index_in(words, common["word"]).fill_null(-1).to_numpy()]
+            # Hashing the few distinct words at hand is cheaper than hashing all common words for every slice.
+            distinct = words.dictionary_encode()
+            id_of = np.full(len(distinct.dictionary) + 1, frequencies.size)
+            id_of[pc.index_in(common["word"], distinct.dictionary).fill_null(-1).to_numpy()] = common["id"].to_numpy()
+            ids = id_of[distinct.indices.to_numpy()]
             rare_at = np.flatnonzero(ids == frequencies.size)
             rare_starts = np.searchsorted(rare_at, starts)
             positions = rare_at - np.repeat(starts[:-1], np.diff(rare_starts))
