@@ -22,34 +22,39 @@ from milewright.sources.scratch import materialize
 
 # A line break or a full-width stop, or else a stop with any closing quotes before white space; then all white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*(?=\s))\s*""")
+_CLAUSE_END = re.compile(r"[,;:|，；](?:(?<=[，；])|(?=\s))\s*")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span is the shortest run of at least so many sentences and words.
+    """A span is the shortest run of at least so many ``sentences`` and ``words``.
 
     The least number of words keeps runs of very short sentences, which repeat by chance, from counting as passages.
-    Where few spaces are written, every ten letters count as a word.
+    A passage of few but long sentences must not slip through either. So a run of ``long_words`` is a span too, and a
+    sentence that is longer still counts as its clauses. Where few spaces are written, ten letters count as a word.
     """
 
     sentences: int = 3
     words: int = 15
+    long_words: int = 20
+
+    def split(self, text: str) -> list[str]:
+        """A text's sentences, each with the white space after it, so that they add up to the text."""
+        pieces = []
+        for sentence in _cut_after(_SENTENCE_END, text):
+            pieces += _cut_after(_CLAUSE_END, sentence) if _words_in(_plain(sentence)) > self.long_words else [sentence]
+        return pieces
 
     def spans(self, sentences: list[str]) -> Iterator[tuple[int, range]]:
         """Each span's hash, which ignores case and spacing, and the positions of its sentences."""
-        plain = [" ".join(sentence.lower().split()) for sentence in sentences]
-        words_before = [0, *accumulate(max(sentence.count(" ") + 1, len(sentence) // 10) for sentence in plain)]
+        plain = list(map(_plain, sentences))
+        words_before = [0, *accumulate(map(_words_in, plain))]
         for first in range(len(plain)):
-            end = bisect_left(words_before, words_before[first] + self.words, first + self.sentences)
-            if end > len(plain):
-                return
-            yield xxhash.xxh3_64_intdigest(" ".join(plain[first:end]).encode()) - 2**63, range(first, end)
-
-
-def split_sentences(text: str) -> list[str]:
-    """A text's sentences, each with the white space after it, so that they add up to the text."""
-    ends = (match.end() for match in _SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))
-    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
+            usual_end = bisect_left(words_before, words_before[first] + self.words, first + self.sentences)
+            long_end = bisect_left(words_before, words_before[first] + self.long_words, first)
+            for end in (long_end, usual_end) if long_end < usual_end else (usual_end,):
+                if end <= len(plain):
+                    yield xxhash.xxh3_64_intdigest(" ".join(plain[first:end]).encode()) - 2**63, range(first, end)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -62,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     @F.arrow_udf("array<struct<span long, occurrences long>>")
     def span_counts(texts: pa.Array) -> pa.Array:
-        hashes = ([span for span, _ in rule.spans(split_sentences(text.as_py()))] for text in texts)
+        hashes = ([span for span, _ in rule.spans(rule.split(text.as_py()))] for text in texts)
         spans, counts = zip(*(np.unique(np.array(own, np.int64), return_counts=True) for own in hashes))
         counted = pa.StructArray.from_arrays([np.concatenate(spans), np.concatenate(counts)], ["span", "occurrences"])
         return pa.ListArray.from_arrays([0, *accumulate(map(len, spans))], counted)
@@ -92,9 +97,22 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
+def _cut_after(ending: re.Pattern, text: str) -> list[str]:
+    ends = (match.end() for match in ending.finditer(text, len(text) - len(text.lstrip())))
+    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
+
+
+def _plain(sentence: str) -> str:
+    return " ".join(sentence.lower().split())
+
+
+def _words_in(plain: str) -> int:
+    return max(plain.count(" ") + 1, len(plain) // 10)
+
+
 def _cut(text: str, seen: set[int], rule: SpanRule) -> tuple[str, int]:
     """A text without the spans that are in ``seen`` or occur earlier in it, and the number of sentences cut."""
-    sentences, covered = split_sentences(text), set()
+    sentences, covered = rule.split(text), set()
     for span, positions in rule.spans(sentences):
         if span in seen:
             covered.update(positions)

@@ -6,7 +6,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from milewright.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
+from milewright.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import tuples_of
 
@@ -30,11 +30,17 @@ def test_removal_equals_a_sequential_pass(spark, either_limits):
 def test_a_passage_goes_whatever_its_case_and_spacing_and_short_runs_stay(spark):
     passage = prose(1, 54)
     changed = passage.upper().replace(" ", "  ")
-    rows = [(1, f"Yes. No. Maybe. {passage}"), (2, f"Own start. {changed}\nOwn end. "), (3, "Yes. No. Maybe. Then more.")]
+    rows = [(1, f"Yes. No. Maybe. {passage}"), (2, f"Own start. {changed}\nOwn end. "), (3, "Yes. No. Maybe. So.")]
     cleaned = tuples_of(remove_repeated_spans(documents(spark, rows)))
     assert cleaned == [(*rows[0], 0, 0), (2, "Own start.\nOwn end. ", 9, len(changed) + 1), (*rows[2], 0, 0)]
 
 
+def test_a_passage_of_one_endless_sentence_is_caught_by_its_clauses(spark):
+    clauses = prose(1, 54).replace(".", ",")
+    cleaned = remove_repeated_spans(documents(spark, [(1, f"Here {clauses} and so on."), (2, f"There {clauses} too.")]))
+    assert tuples_of(cleaned.where("removed_chars > 0"), "doc_id", "text") == [(2, f"There {prose(1, 6)[:-1]}, too.")]
+
+
 def test_odd_rows_keep_their_text_unless_it_is_a_later_copy(spark):
     rows = [row for row in odd_documents() if row[0] != 204]
     copied = prose(99, 40)
@@ -44,9 +50,9 @@ def test_odd_rows_keep_their_text_unless_it_is_a_later_copy(spark):
 
 def test_sentences_end_at_stops_and_line_breaks():
     pieces = [' \n"Is 3.5 much?" ', "No!  ", "A line\n\n", "你好。", "End"]
-    assert split_sentences("".join(pieces)) == pieces
+    assert SpanRule().split("".join(pieces)) == pieces
 
 
 @given(st.text(".!? \n\"a。"))
 def test_sentences_add_up_to_the_text(text):
-    assert "".join(split_sentences(text)) == text
+    assert "".join(SpanRule().split(text)) == text
