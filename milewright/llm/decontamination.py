@@ -1,15 +1,17 @@
 """Find benchmark items inside documents by a size-partitioned MinHash containment search.
 
-A short item has next to no Jaccard similarity with a long document that holds it, so comparing two signatures finds
-nothing. Instead only the item is sketched, by its least shingle hashes, and these are looked for among all hashes of
-each document (Broder, 1997; Koslicki and Zabeti, 2019). As in LSH Ensemble (Zhu et al., 2016), sets are partitioned by
-size and each partition is tuned to its upper bound: its sketches have more hashes than a contained item can lack, so
-the search misses nothing. Its candidates are then verified on the shingles themselves.
+A short item has next to no Jaccard similarity with a long document that holds it, so two signatures of one length
+share nothing. Instead an item's least shingle hashes are looked for in a sketch that grows with the document: all its
+hashes up to a ceiling (Broder, 1997; Koslicki and Zabeti, 2019). As in LSH Ensemble (Zhu et al., 2016), sets are
+partitioned by size and each partition is tuned to its bounds. Its signatures have more hashes than a contained item
+can lack, and a document is sketched up to the ceiling of every partition that it is large enough for, so the search
+misses nothing. Its candidates are then verified on the shingles themselves.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milewright.llm.documents import document_key, whole_text
@@ -19,6 +21,8 @@ from milewright.sources.scratch import materialize
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 # Each hash beyond those that may be missing is one more that a candidate must have, which rules out chance hits.
 _SPARE_HASHES = 3
+# A shingle of more items than this is their template. It enters a signature last, or it would pair up whole groups.
+_TEMPLATE_ITEMS = 8
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -32,13 +36,13 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    items = _items(benchmark, shingle_words, threshold)
+    item_shingles = materialize(_item_shingles(benchmark, shingle_words, threshold))
     texts = docs.select(document_key(), "text")
-    candidates = materialize(_candidates(texts, _sketches(items, threshold), shingle_words))
+    candidates = materialize(_candidates(texts, materialize(_signatures(item_shingles, threshold)), shingle_words))
 
-    item_shingles = materialize(items.select("item", F.explode("shingles").alias("shingle")))
     suspects = lookup_join(texts, candidates.select("document").distinct(), ["document"], "left_semi")
-    present = narrow_to(_exploded_shingles(suspects, shingle_words, "shingle"), item_shingles, ["shingle"])
+    shingles = suspects.select("document", _words()).select("document", F.explode(_shingles(shingle_words)))
+    present = narrow_to(shingles.toDF("document", "shingle"), item_shingles, ["shingle"])
     shared = (
         lookup_join(candidates, item_shingles, ["item"], "inner")
         .join(present, ["document", "shingle"], "left_semi")
@@ -78,44 +82,45 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
 
 
-def _shingles(length: int, form: Callable[[Column], Column] | None = None) -> Column:
+def _shingles(length: int, form: Callable[[Column], Column] = lambda words: words) -> Column:
     """Each run of so many ``words``, as a list of words or in another form."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
-    if form is None:
-        return F.transform(starts, lambda start: F.slice("words", start, length))
     return F.transform(starts, lambda start: form(F.slice("words", start, length)))
 
 
-def _exploded_shingles(
-    texts: DataFrame, length: int, name: str, form: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    return texts.select("document", _words()).select("document", F.explode(_shingles(length, form)).alias(name))
-
-
-def _items(benchmark: DataFrame, length: int, threshold: float) -> DataFrame:
-    """Each distinct ``item`` with its distinct ``shingles``, of which a document must hold ``item.needed``."""
+def _item_shingles(benchmark: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Each distinct ``item`` with each distinct ``shingle``, of which a document must hold ``item.needed``."""
     distinct = benchmark.select("item_id", "text").distinct()
     worded = distinct.select("item_id", F.xxhash64("text").alias("hash"), _words())
     shingled = worded.where(F.size("words") > 0).withColumn("shingles", F.array_distinct(_shingles(length)))
     size = F.size("shingles").cast("long")
-    needed = F.ceil(F.round(size * threshold, 9))
-    item = F.struct("item_id", "hash", size.alias("size"), needed.alias("needed"))
-    return materialize(shingled.select(item.alias("item"), "shingles"))
+    item = F.struct("item_id", "hash", size.alias("size"), F.ceil(F.round(size * threshold, 9)).alias("needed"))
+    return shingled.select(item.alias("item"), "shingles").select("item", F.explode_outer("shingles").alias("shingle"))
 
 
-def _sketches(items: DataFrame, threshold: float) -> DataFrame:
-    """One row for each ``minhash`` of an item, with the ``least_hits`` that a document holding the item must have."""
-    partition_bound = F.pow(2, F.ceil(F.log2("item.size")))
-    sketch_length = (F.ceil(partition_bound * (1 - threshold)) + _SPARE_HASHES).cast("int")
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    may_lack = F.col("item.size") - F.col("item.needed")
-    return items.select("item", F.slice(hashes, 1, sketch_length).alias("sketch")).select(
-        "item", (F.size("sketch") - may_lack).alias("least_hits"), F.posexplode("sketch").alias("slot", "minhash")
-    )
+def _partition_bound() -> Column:
+    """The power of two that an item's size is rounded up to, which names its partition."""
+    return F.pow(2, F.ceil(F.log2("item.size")))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
-    """The pairs of ``document`` and ``item`` with enough hits. Only hits are shuffled while the sketches are few."""
-    hits = lookup_join(_exploded_shingles(texts, length, "minhash", F.xxhash64), sketches, ["minhash"], "inner")
-    counted = hits.groupBy("document", "item", "least_hits").agg(F.count_distinct("slot").alias("hits"))
+def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
+    """One row for each ``minhash`` of an item, with the ``least_hits`` that a document holding the item must have."""
+    hashes = item_shingles.select("item", F.xxhash64("shingle").alias("minhash"))
+    templates = hashes.groupBy("minhash").count().where(F.col("count") > _TEMPLATE_ITEMS)
+    slot = F.row_number().over(Window.partitionBy("item").orderBy("count", "minhash"))
+    length = F.least(F.ceil(_partition_bound() * (1 - threshold)) + _SPARE_HASHES, F.col("item.size"))
+    least_hits = length - (F.col("item.size") - F.col("item.needed"))
+    slotted = lookup_join(hashes, templates, ["minhash"]).withColumn("slot", slot)
+    return slotted.where(F.col("slot") <= length).select("item", "slot", "minhash", least_hits.alias("least_hits"))
+
+
+def _candidates(texts: DataFrame, signatures: DataFrame, length: int) -> DataFrame:
+    """The pairs of ``document`` and ``item`` with enough hits. Only hits are shuffled while the signatures are few."""
+    partitions = signatures.groupBy(_partition_bound()).agg(F.min("item.needed"), F.max("minhash")).collect()
+    reachable = [F.when(F.size("words") >= needed, highest) for _, needed, highest in partitions]
+    sized = texts.select("document", _words()).withColumn("ceiling", reduce(F.greatest, reachable, F.lit(-(2**63))))
+    hashes = sized.select("document", "ceiling", F.explode(_shingles(length, F.xxhash64)).alias("minhash"))
+    sketches = hashes.where(F.col("minhash") <= F.col("ceiling")).drop("ceiling")
+    hits = lookup_join(sketches, signatures, ["minhash"], "inner").groupBy("document", "item", "least_hits")
+    counted = hits.agg(F.count_distinct("slot").alias("hits"))
     return counted.where(F.col("hits") >= F.col("least_hits")).select("document", "item")

@@ -20,7 +20,8 @@ def benchmark(spark, items):
 
 
 def test_the_search_finds_exactly_the_pairs_at_or_above_the_threshold(spark, either_limits):
-    cut = [" ".join(text.split()[: -lost or None]) for _, text in ITEMS for lost in (0, 1, 2, 3, 4, 5, 7, 13, 14, 39, 40)]
+    losses = (0, 1, 2, 3, 4, 5, 7, 13, 14, 39, 40)
+    cut = [" ".join(text.split()[: -lost or None]) for _, text in ITEMS for lost in losses]
     rows = odd_documents() + [(500 + n, f"{prose(n, 300)} {part} {part} tail") for n, part in enumerate(cut)]
     rows += [(None, ITEMS[4][1]), (1, prose(5, 20_000) + " " + ITEMS[2][1]), rows[-11]]
     held = [(row[0], shingles(row[1])) for row in rows]
@@ -38,11 +39,18 @@ def test_the_search_finds_exactly_the_pairs_at_or_above_the_threshold(spark, eit
 
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay_whole(spark):
     disguised = ITEMS[3][1].upper().replace(" ", ",\n")
-    docs = documents(spark, [(1, f"Start: {disguised}"), (2, prose(2, 99)), (2, prose(2, 99)), (3, None), (None, "one more")])
+    docs = documents(spark, [(1, f"Start: {disguised}"), *[(2, prose(2, 99))] * 2, (3, None), (None, "one more")])
     clean = decontaminate(docs, benchmark(spark, ODD_ITEMS))
     assert clean.columns == docs.columns and tuples_of(clean, "doc_id") == [(None,), (2,), (2,), (3,)]
     assert tuples_of(contamination(docs, benchmark(spark, ODD_ITEMS)).where("contaminated")) == [(1, True, 2, 1.0)]
 
 
+def test_a_template_that_all_items_share_contaminates_nothing_by_itself(spark):
+    template = prose(1, 24)
+    items = [(n, f"{template} {prose(800 + n, 12)}") for n in range(40)]
+    docs = documents(spark, [(n, f"{template} {prose(n, 50)}") for n in range(40)] + [(99, items[7][1])])
+    assert tuples_of(contained_items(docs, benchmark(spark, items)), "doc_id", "item_id") == [(99, 7)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert decontaminate(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
