@@ -114,3 +114,17 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_corpus_table(spark, tables_dir, "documents"))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id", "component_size")
+
+
+JOBS = (
+    archived_pages,
+    page_texts,
+    document_languages,
+    personal_data_spans,
+    exact_duplicates,
+    near_duplicates,
+    repeated_passages,
+    benchmark_contamination,
+    language_model_scores,
+    source_mix,
+)

@@ -12,7 +12,7 @@ from tests.support import frame_of
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own columns.
-_CLASHING = "document row group size score kept digest fingerprint rate copies tilt host content spans words a.b".split()
+_CLASHING = "document row group size score kept digest fingerprint rate copies host content spans words a.b".split()
 
 _SYLLABLES = {
     "aa": "ta ko mi ra su ne lo vi".split(),

@@ -24,7 +24,8 @@ def test_only_the_case_of_a_to_z_is_ignored_and_repeated_rows_stay_once(spark):
     rows = [(1, "Été A"), (2, "Été a"), (3, "été a"), (4, "Été  a"), (5, None), (6, ""), (6, "", "aa"), (6, "", "bb")]
     docs = documents(spark, rows)
     kept = DigestIndex(spark).drop_copies(docs)
-    assert kept.columns == docs.columns and tuples_of(kept, "doc_id", "lang") == [(2, None), (3, None), (4, None), (6, "aa")]
+    assert kept.columns == docs.columns
+    assert tuples_of(kept, "doc_id", "lang") == [(2, None), (3, None), (4, None), (6, "aa")]
 
 
 def test_a_reopened_index_remembers_and_a_repeated_delivery_changes_nothing(spark, tmp_path):

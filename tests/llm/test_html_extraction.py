@@ -12,17 +12,20 @@ from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import frame_of, tuples_of
 
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
+SCRAPS = "<p>,</p>,<div>,</div>,<td>,<li>,<a href>,</a>,<form>,<header>,<h1>,<svg>,</svg>,<!--,<![,<,>,&,x".split(",")
 TEMPLATES = {
     "semantic": """<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>x="</p>"</script></head>
         <body><header><h1>Site</h1></header><nav><ul>{links}</ul></nav><main><article><header><h1>{title}</h1>
         <p>By someone</p></header>{body}<aside>{other}</aside><form><label>Mail</label></form></article>
         <section id="comments"><article><p>{other}</p></article></section></main><footer>{other}</footer>""",
-    "classes": """<body class="has-sidebar"><div class="cookie-notice">{other}</div><div id="wrap"><div class="post post-{n}">
-        <h1>{title}</h1><div class="entry-content">{body}<div class="adSlot">Buy</div></div></div>
+    "classes": """<body class="has-sidebar"><div class="cookie-notice">{other}</div><div id="wrap">
+        <div class="post post-{n}"><h1>{title}</h1>
+        <div class="entry-content">{body}<div class="adSlot">Buy</div></div></div>
         <div class="sidebar"><p>{other}</div><div class="comment-list"><p>{other}</div></div>""",
     "table": "<table><tr><td><ul>{links}</ul><td><h2>{title}</h2>{body}<tr><td>All rights reserved</table>",
     "page_wide_form": '<form><div class="menu">Home</div><div class="x"><h1>{title}</h1>{body}</div></form>',
-    "unmarked": '<div class="a"><ul>{links}</ul></div><div class="b"><h2>{title}</h2>{body}</div><div class="c">{rest}</div>',
+    "unmarked": """<div class="a"><ul>{links}</ul></div><div class="b"><h2>{title}</h2>{body}</div>
+        <div class="c">{rest}</div>""",
 }
 
 
@@ -53,10 +56,10 @@ def test_a_page_alone_gives_its_article(template):
     "html, text",
     [
         ("<p>A &amp;\n  <b>b</b>c&#33; &lt;i&gt;<br>d<p> \t</p><p>e &amp", "A & bc! <i>\nd\ne &"),
-        ("<article><p><b>open<br><p>next</b> one</p><ul><li>x<li>y</ul>tail</article>out", "open\nnext one\nx\ny\ntail"),
+        ("<article><p><b>open<br><p>next</b> one</p><ul><li>x<li>y</ul>z</article>out", "open\nnext one\nx\ny\nz"),
         ("<div><p>seen<span hidden>no</span><p style='display: none'>no<p>too</div><a href='cut", "seen\ntoo"),
-        ("<div><section><p>a long long long long part</section><section><p>end</section></div>", "a long long long long part\nend"),
-        ("<article><h2 id='related'>Related</h2><pre><span class='comment'># kept</span></pre></article>", "Related\n# kept"),
+        ("<div><section><p>a much longer part</section><section><p>end</section></div>", "a much longer part\nend"),
+        ("<main><h2 id='related'>Related</h2><pre><span class='comment'># kept</span></pre></main>", "Related\n# kept"),
         ("<nav>only a menu</nav><!-- and a comment --><![odd[ section ]]>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
@@ -66,7 +69,7 @@ def test_blocks_follow_the_markup(html, text):
     assert own_text(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <a href> </a> <form> <h1> <svg> </svg> <!-- <![ < > & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(pieces):
     assert "\n\n" not in own_text("".join(pieces))
 

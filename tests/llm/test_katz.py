@@ -49,7 +49,9 @@ class PlainKatz:
     def probability(self, context, word):
         if word in self.seen(context):
             return self.seen(context)[word]
-        return self.backoff(context) * self.probability(context[1:], word) if context else 1 - sum(self.seen(()).values())
+        if not context:
+            return 1 - sum(self.seen(context).values())
+        return self.backoff(context) * self.probability(context[1:], word)
 
     def expected(self, doc_id, text):
         counts, grams = self.followers[()], self.grams(text)

@@ -48,7 +48,8 @@ def test_odd_rows_are_mixed_alike_in_every_run_and_keep_their_columns(spark):
     assert Counter((row["doc_id"], row["size"]) for row in decisions) == Counter(
         (doc_id, len(words_of(text))) for doc_id, text, _, _ in odd_documents()
     )
-    assert all(row["copies"] <= 2 * bool(row["size"]) and row["taken"] == row["copies"] * row["size"] for row in decisions)
+    assert all(row["copies"] <= 2 * bool(row["size"]) for row in decisions)
+    assert all(row["taken"] == row["copies"] * row["size"] for row in decisions)
     assert mix.documents().columns == docs.columns
     copies = Counter(row["doc_id"] for row in decisions for _ in range(row["copies"]))
     assert Counter(row["doc_id"] for row in rows_of(mix.documents())) == copies

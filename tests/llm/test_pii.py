@@ -28,6 +28,7 @@ PLANTED = [
     ("spelled_email", "try {} instead", "jo [at] example [dot] org"),
     ("secret", 'set token = "{}" first', "04dbebab91ab85687d33eeaaf9ac699e"),
 ]
+SCRAPS = [*"a_@.-+ (0é😀", "b.c", "@d.e", "1.2", "255.", "0256.", "+49 30 1234", "4111111111111111"]
 HARMLESS = [
     "released on 2020-01-02 as version 1.2.3",
     "see commit 04dbebab91ab85687d33eeaaf9ac699e",
@@ -42,7 +43,8 @@ def plain_spans(text):
         return [int(symbol) for symbol in value if symbol.isdigit()]
 
     def luhn(value):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        weighted = [digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1])]
+        return sum(digits(str(weighted))) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -50,11 +52,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(kind, *one.span()) for kind, (form, valid) in rules.items() for one in re.finditer(form, text) if valid(one[0])]
+    matches = [(kind, valid, match) for kind, (form, valid) in rules.items() for match in re.finditer(form, text)]
+    return [(kind, *match.span()) for kind, valid, match in matches if valid(match[0])]
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*"a_@.-+ (0é😀", "b.c", "@d.e", "1.2", "255.", "0256.", "+49 30 1234", "4111111111111111"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_certain_spans_equal_the_plain_patterns(pieces):
     assert scan("".join(pieces))[0] == plain_spans("".join(pieces))
 
@@ -93,7 +96,7 @@ def test_reliabilities_are_recovered_without_labels():
 
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
-    docs = documents(spark, [(1, "é 10.0.0.1@x.org or +49 30 1234567."), (2, None), (3, "plain")]).select("doc_id", "text")
+    docs = documents(spark, [(1, "é 10.0.0.1@x.org or +49 30 1234567."), (2, None), (3, "plain")])
     spans = docs.join(personal_data(docs), "doc_id")
     result = spans.select("doc_id", redacted(F.col("text"), F.concat("certain", "added")).alias("text"))
     assert tuples_of(result) == [(1, "é [EMAIL] or [PHONE]."), (2, None), (3, "plain")]

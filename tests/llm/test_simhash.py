@@ -46,10 +46,11 @@ def test_groups_equal_those_of_all_pairs(spark, either_limits):
     prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
     distinct = {bits for _, bits in prints}
     members = classes(distinct, close_pairs(distinct, 4))
-    least = {bits: min((n for n, own in prints if own in members[bits] and n is not None), default=None) for bits in distinct}
+    named = sorted(pair for pair in prints if pair[0] is not None)
+    expected = [(n, bits, next((least for least, own in named if own in members[bits]), None)) for n, bits in prints]
     found = tuples_of(near_duplicate_groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id")
     assert max(map(len, members.values())) > 5
-    assert Counter((n, bits % 2**64, first) for n, bits, first in found) == Counter((n, bits, least[bits]) for n, bits in prints)
+    assert Counter((n, bits % 2**64, first) for n, bits, first in found) == Counter(expected)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 4])
@@ -71,6 +72,7 @@ def test_some_mask_and_some_finer_mask_leave_out_any_four_bits(positions):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(3, 2000)
-    docs = documents(spark, [(5, text), (5, text), (5, text + " more"), (9, text.upper()), (7, None), (8, " "), (1, "own")])
+    alike = [(5, text), (5, text), (5, text + " more"), (9, text.upper())]
+    docs = documents(spark, [*alike, (7, None), (8, " "), (1, "own")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and tuples_of(kept, "doc_id") == [(1,), (5,), (7,)]

@@ -18,7 +18,7 @@ from tests.support import frame_of, rows_of, tuples_of
 
 def record(number):
     block = prose(number, 60).encode()
-    header = f"WARC/1.0\r\nWARC-Type: resource\r\nwarc-record-id:\r\n <urn:n:{number}>\r\nWARC-Date: 2024-05-06T07:08:09Z"
+    header = f"WARC/1.0\r\nWARC-Type: resource\r\nwarc-record-id:\r\n <urn:n:{number}>\r\nWARC-Date: 2024-05-06T07:08Z"
     digest = f"\r\nWARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}\r\nContent-Length: {len(block)}"
     return (header + digest).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -53,10 +53,10 @@ def test_pages_come_back_exactly_with_each_payload_stored_once(spark, tmp_path,
     def page_id(fields):
         return int(fields["warc-page-id"]) if "warc-page-id" in (fields or {}) else None
 
-    assert Counter((page_id(one["fields"]), one["payload"].decode(), page_id(one["original"])) for one in found) == Counter(
-        (n, html or "", None if last[html or ""] == n else last[html or ""]) for n, _, html in rows
-    )
-    assert all(one["payload_digest"] == base64.b32encode(hashlib.sha1(one["payload"]).digest()).decode() for one in found)
+    read = [(page_id(one["fields"]), one["payload"].decode(), page_id(one["original"])) for one in found]
+    written = [(n, html or "", None if last[html or ""] == n else last[html or ""]) for n, _, html in rows]
+    assert Counter(read) == Counter(written)
+    assert all(base64.b32decode(one["payload_digest"]) == hashlib.sha1(one["payload"]).digest() for one in found)
     assert any(path.read_bytes()[:4] == b"\x5d\x2a\x4d\x18" for path in tmp_path.glob("*/*.warc.zst"))
 
 
@@ -88,7 +88,8 @@ def test_a_damaged_frame_costs_only_its_own_record():
     # The damage is made up for the test.
     parts = frames()
     flipped = parts[2][:-9] + bytes([parts[2][-9] ^ 1]) + parts[2][-8:]
-    assert ids_read([*parts[:2], flipped, *parts[3:]]) == ids_read([*parts[:2], parts[2][:20], *parts[3:]]) == [0, None, 2, 3]
+    for damaged in (flipped, parts[2][:20]):
+        assert ids_read([*parts[:2], damaged, *parts[3:]]) == [0, None, 2, 3]
     assert ids_read([*parts[:4], parts[4][:-1]]) == [0, 1, 2, None]
     assert ids_read(parts[1:]) == [None] * 4
     assert ids_read([zstandard.compress(bytes(10**7)), zstandard.compress(record(1))]) == [None, 1]
