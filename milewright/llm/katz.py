@@ -12,7 +12,7 @@ The tables ``counts`` and ``backoffs`` hold one packed block for each order and
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from milewright.llm.batches import byte_slices
 from milewright.llm.ngram_blocks import Layout, blocks_by, find, grams_of, merged, pack, shortened, summed, unpack
 from milewright.llm.vocabulary import Frequencies, Vocabulary
-from milewright.session import shuffle_partitions
 from milewright.sources.scratch import materialize, scratch_scope, sparing_disk
 from milewright.sources.tables import write_table
 
@@ -32,9 +31,14 @@ LARGEST_DISCOUNTED = 5
 _BLOCKS = "home long, block binary"
 _COUNTS = "home long, order long, block binary, tally array<long>"
 _BACKOFFS = "home long, order long, block binary, weights binary"
+_PARTIAL_SUMS = "row long, contexts array<binary>, sums array<binary>"
 # Log probabilities are summed as whole multiples of this, so that the order of the sums cannot change a score.
 _COST_UNIT = 2.0**-32
-_SHARDS_PER_ADDER = 16
+_SHARDS_PER_ADDER = 8
+_GROUPS_PER_TASK = 3
+
+# Contexts, and three sums over the n-grams of each: counts, counts freed, and discounted counts an order down.
+_Sums = tuple[np.ndarray, np.ndarray]
 
 
 class KatzModel:
@@ -74,7 +78,8 @@ class KatzModel:
         with sparing_disk(spark):
             for part in range(parts):
                 dealt = _deal_counts(counts.where(F.col("part") == part), cells.drop("part"))
-                write_table(_backoffs(dealt, frequencies, discounts), f"{folder}/backoffs/part={part}")
+                backoffs = _backoffs(dealt, dealer, discounts, dealer.layout.size // parts)
+                write_table(backoffs, f"{folder}/backoffs/part={part}")
         settings = {"order": order, "shard_tokens": shard_tokens, "parts": parts, "discounts": discounts.tolist()}
         write_table(spark.createDataFrame(pa.Table.from_pylist([settings])), f"{folder}/settings")
         return cls(spark, vocabulary, folder)
@@ -88,7 +93,8 @@ class KatzModel:
         """
         dealer, frequencies, discounts = self._dealer, self.vocabulary.frequencies, self.discounts
         copies = self._copies_needed(encoded)
-        adders = math.ceil(copies.sum() / _SHARDS_PER_ADDER)
+        groups = int(copies.sum()) // self.parts
+        adders = math.ceil(groups / _SHARDS_PER_ADDER)
         cells = _cells(self.spark, dealer.layout, self.parts, copies=copies)
         tasks = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         tasks = tasks.withColumn("task", F.col("shard") + F.col("copy") * len(copies))
@@ -111,8 +117,9 @@ class KatzModel:
             backoffs = self._read("backoffs", _BACKOFFS, part).join(F.broadcast(tasks), F.col("home") == F.col("row"))
             model = _deal_counts(self._read("counts", _COUNTS, part), tasks).unionByName(backoffs, True)
             model = model.select(F.col("task").alias("home"), "order", "block", "weights")
-            costs = _evenly(requests, "home").cogroup(_evenly(model, "home")).applyInArrow(evaluate, _BLOCKS)
-            sums.append(materialize(_evenly(costs, "home").applyInArrow(add_up, "row long, cost long")))
+            paired = _evenly(requests, "home", groups).cogroup(_evenly(model, "home", groups))
+            costs = paired.applyInArrow(evaluate, _BLOCKS)
+            sums.append(materialize(_evenly(costs, "home", adders).applyInArrow(add_up, "row long, cost long")))
         return reduce(DataFrame.union, sums).groupBy("row").agg((-F.sum("cost") * _COST_UNIT).alias("score"))
 
     def _read(self, table: str, schema: str, part: int) -> DataFrame:
@@ -122,7 +129,7 @@ class KatzModel:
     def _copies_needed(self, encoded: DataFrame) -> np.ndarray:
         loads = encoded.select("tokens").mapInArrow(self._dealer.loads, "shard long, tokens long")
         shards, tokens = (column.to_numpy() for column in loads.groupBy("shard").sum("tokens").toArrow().columns)
-        copies = np.ones(len(self._dealer.layout.cells(self.parts)["shard"]), np.int64)
+        copies = np.ones(self._dealer.layout.size, np.int64)
         copies[shards] = np.ceil(tokens / (2 * self._dealer.shard_tokens))
         return copies
 
@@ -183,17 +190,14 @@ class _Shard:
         probabilities[unseen] = weights[unseen] * self.probabilities(shortened(grams[:, unseen], order - 1))
         return probabilities
 
-    def context_sums(self) -> pa.Table:
-        """Each context with three sums over its n-grams: counts, counts freed, and discounted counts an order down."""
-        sums = []
-        for order, block in self._counts.items():
+    def context_sums(self) -> Iterator[_Sums]:
+        """For each order from 2 up, the sums over the n-grams of each context."""
+        for order, block in sorted(self._counts.items()):
             table = unpack(block)
             grams, counts = table[:-1], table[-1]
             freed = counts - _discounted(counts, self._discounts[order - 1])
             lower = self._discounted_counts(shortened(grams, order - 1))
-            contexts, values = summed(grams[:-1], np.stack([counts, freed, lower]))
-            sums.append({"order": order, "block": pack(contexts), "sums": values.T.tobytes()})
-        return pa.Table.from_pylist(sums)
+            yield summed(grams[:-1], np.stack([counts, freed, lower]))
 
     def _contexts(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each context's count and backoff weight, which are both 1 if it was never seen."""
@@ -257,7 +261,7 @@ def _count(encoded: DataFrame, dealer: _Dealer, cells: DataFrame) -> DataFrame:
             yield pa.record_batch({"home": [home], "order": [order], "block": [pack(table)], "tally": [tally]})
 
     dealt = encoded.select("tokens").mapInArrow(dealer.counts, _BLOCKS)
-    counted = materialize(_evenly(dealt, "home").applyInArrow(merge, _COUNTS))
+    counted = materialize(_evenly(dealt, "home", dealer.layout.size).applyInArrow(merge, _COUNTS))
     at_home = F.col("home") == F.col("shard")
     is_partial = (F.col("order") == 2) & (F.col("home") >= dealer.layout.plain_shards)
     by_column = counted.where(is_partial).join(F.broadcast(cells), at_home).groupBy("column")
@@ -283,34 +287,43 @@ def _discounts(counts: DataFrame, frequencies: Frequencies, order: int) -> np.nd
     return np.array([good_turing(counts_of_counts) for counts_of_counts in tallies])
 
 
-def _backoffs(dealt_counts: DataFrame, frequencies: Frequencies, discounts: np.ndarray) -> DataFrame:
+def _backoffs(dealt_counts: DataFrame, dealer: _Dealer, discounts: np.ndarray, shards: int) -> DataFrame:
     """Every context with its count and backoff weight, at home in the first shard of its row."""
+    _, unigram_mass = _unigram_mass(dealer.frequencies, discounts)
 
-    def sum_up(blocks: pa.Table) -> pa.Table:
-        sums = _Shard(blocks, frequencies, discounts).context_sums()
-        return sums.append_column("row", pa.repeat(blocks["row"][0], len(sums)))
-
-    def normalise(partial_sums: pa.Table) -> pa.Table:
-        rows, levels, shorter = partial_sums.to_pylist(), [], None
-        for order in sorted({row["order"] for row in rows}):
-            own = [row for row in rows if row["order"] == order]
-            values = np.frombuffer(b"".join(row["sums"] for row in own)).reshape(-1, 3).T
-            contexts, (count, freed, lower) = summed(np.hstack([unpack(row["block"]) for row in own]), values)
+    def normalised(home: int, sums: Iterable[_Sums]) -> pa.Table:
+        levels, shorter = [], None
+        for order, (contexts, (count, freed, lower)) in enumerate(sums, start=2):
             count, freed = count + (freed == 0), freed + (freed == 0)
-            if shorter is None:
-                _, lower_mass = _unigram_mass(frequencies, discounts)
-            else:
-                lower_mass = shorter[-1, find(shorter[:-1], contexts[:-1])]
+            lower_mass = shorter[-1, find(shorter[:-1], contexts[:-1])] if levels else unigram_mass
             weights = (freed / count) / ((lower_mass - lower) / lower_mass)
             shorter = np.vstack([contexts, count.astype(np.int64)])
-            levels.append({"home": own[0]["row"], "order": order, "block": pack(shorter), "weights": weights.tobytes()})
+            levels.append({"home": home, "order": order, "block": pack(shorter), "weights": weights.tobytes()})
         return pa.Table.from_pylist(levels)
 
-    sums = _evenly(dealt_counts, "shard").applyInArrow(sum_up, "order long, block binary, sums binary, row long")
-    return _evenly(sums, "row").applyInArrow(normalise, _BACKOFFS)
+    def of_plain_shard(blocks: pa.Table) -> pa.Table:
+        return normalised(blocks["row"][0].as_py(), _Shard(blocks, dealer.frequencies, discounts).context_sums())
+
+    def partial_sums(blocks: pa.Table) -> pa.Table:
+        contexts, sums = zip(*_Shard(blocks, dealer.frequencies, discounts).context_sums())
+        packed = {"contexts": [list(map(pack, contexts))], "sums": [[values.tobytes() for values in sums]]}
+        return pa.table({"row": blocks["row"][:1], **packed})
+
+    def of_grid_row(cells: pa.Table) -> pa.Table:
+        def combined(contexts: Iterable[bytes], sums: Iterable[bytes]) -> _Sums:
+            values = np.hstack([np.frombuffer(values).reshape(3, -1) for values in sums])
+            return summed(np.hstack(list(map(unpack, contexts))), values)
+
+        by_order = (zip(*cells[name].to_pylist()) for name in ("contexts", "sums"))
+        return normalised(cells["row"][0].as_py(), map(combined, *by_order))
+
+    is_plain = F.col("shard") < dealer.layout.plain_shards
+    plain = _evenly(dealt_counts.where(is_plain), "shard", shards).applyInArrow(of_plain_shard, _BACKOFFS)
+    gridded = _evenly(dealt_counts.where(~is_plain), "shard", shards).applyInArrow(partial_sums, _PARTIAL_SUMS)
+    return plain.union(_evenly(gridded, "row", shards).applyInArrow(of_grid_row, _BACKOFFS))
 
 
-def _evenly(blocks: DataFrame, number: str) -> GroupedData:
+def _evenly(blocks: DataFrame, number: str, groups: int) -> GroupedData:
     """Group by a running number and deal the groups out in turn, since hashing would pile such large groups up."""
     numbered = blocks.withColumn(number, F.col(number).cast("int"))
-    return numbered.repartitionById(shuffle_partitions(blocks.sparkSession), number).groupBy(number)
+    return numbered.repartitionById(math.ceil(groups / _GROUPS_PER_TASK), number).groupBy(number)

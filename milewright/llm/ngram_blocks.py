@@ -38,6 +38,11 @@ class Layout:
         plain_shards = max(1, math.ceil((frequencies.tokens - counts.sum()) / shard_tokens))
         return cls(heights.astype(np.int64), np.ceil(cells / heights).astype(np.int64), plain_shards)
 
+    @property
+    def size(self) -> int:
+        """The number of shards."""
+        return self.plain_shards + int(self.heights @ self.widths)
+
     def shards_of(self, grams: np.ndarray) -> np.ndarray:
         """Each n-gram's shard. Ids fall with frequency, so dealing them in turn fills the plain shards evenly."""
         shards = grams[0] % self.plain_shards
@@ -119,7 +124,7 @@ def pack(table: np.ndarray, compressor: zstandard.ZstdCompressor | None = None)
     pieces = [bytes([len(widths), *widths])]
     for row, width in zip(digits, widths):
         for plane in row.T[:width]:
-            pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            pieces += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*pieces, stream.flush()])
 
 
