@@ -14,6 +14,7 @@ The tables ``counts`` and ``backoffs`` hold one packed block for each order and
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,10 @@ class KatzModel:
         """
         dealer, frequencies, discounts = self._dealer, self.vocabulary.frequencies, self.discounts
         copies = self._copies_needed(encoded)
-        groups = int(copies.sum()) // self.parts
+        first_tasks, groups = np.cumsum(copies) - copies, int(copies.sum()) // self.parts
         adders = math.ceil(groups / _SHARDS_PER_ADDER)
-        cells = _cells(self.spark, dealer.layout, self.parts, copies=copies)
-        tasks = cells.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        tasks = tasks.withColumn("task", F.col("shard") + F.col("copy") * len(copies))
+        cells = _cells(self.spark, dealer.layout, self.parts, first=first_tasks, last=first_tasks + copies - 1)
+        tasks = cells.withColumn("task", F.explode(F.sequence("first", "last")))
 
         def evaluate(requests: pa.Table, model: pa.Table) -> pa.Table:
             tables = [unpack(block) for block in requests["block"].to_pylist()]
@@ -112,7 +112,8 @@ class KatzModel:
 
         sums = []
         for part in range(self.parts):
-            deal = partial(dealer.requests, copies=copies * (dealer.layout.cells(self.parts)["part"] == part))
+            in_part = dealer.layout.cells(self.parts)["part"] == part
+            deal = partial(dealer.requests, copies=copies * in_part, first_tasks=first_tasks)
             requests = encoded.select("tokens", "row").mapInArrow(deal, _BLOCKS)
             backoffs = self._read("backoffs", _BACKOFFS, part).join(F.broadcast(tasks), F.col("home") == F.col("row"))
             model = _deal_counts(self._read("counts", _COUNTS, part), tasks).unionByName(backoffs, True)
@@ -153,13 +154,15 @@ class _Dealer:
             tokens = np.bincount(self.layout.shards_of(grams))
             yield pa.record_batch({"shard": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
 
-    def requests(self, batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def requests(
+        self, batches: Iterator[pa.RecordBatch], copies: np.ndarray, first_tasks: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         """Blocks of n-grams and the rows that they come from, for each of so many copies of a shard."""
         for grams, batch, lengths in self._grams(batches):
             shards = self.layout.shards_of(grams)
             wanted = np.flatnonzero(copies[shards])
             shards, rows = shards[wanted], np.repeat(batch["row"].to_numpy(), lengths)[wanted]
-            yield blocks_by(shards + rows % copies[shards] * len(copies), np.vstack([grams.take(wanted, axis=1), rows]))
+            yield blocks_by(first_tasks[shards] + rows % copies[shards], np.vstack([grams.take(wanted, axis=1), rows]))
 
     def _grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch, np.ndarray]]:
         slice_bytes = self.shard_tokens * np.min_scalar_type(self.frequencies.size).itemsize
@@ -310,11 +313,11 @@ def _backoffs(dealt_counts: DataFrame, dealer: _Dealer, discounts: np.ndarray, s
         return pa.table({"row": blocks["row"][:1], **packed})
 
     def of_grid_row(cells: pa.Table) -> pa.Table:
-        def combined(contexts: Iterable[bytes], sums: Iterable[bytes]) -> _Sums:
-            values = np.hstack([np.frombuffer(values).reshape(3, -1) for values in sums])
-            return summed(np.hstack(list(map(unpack, contexts))), values)
+        def combined(contexts: Iterable[bytes | None], sums: Iterable[bytes | None]) -> _Sums:
+            values = np.hstack([np.frombuffer(values).reshape(3, -1) for values in sums if values])
+            return summed(np.hstack([unpack(block) for block in contexts if block]), values)
 
-        by_order = (zip(*cells[name].to_pylist()) for name in ("contexts", "sums"))
+        by_order = (zip_longest(*cells[name].to_pylist()) for name in ("contexts", "sums"))
         return normalised(cells["row"][0].as_py(), map(combined, *by_order))
 
     is_plain = F.col("shard") < dealer.layout.plain_shards

@@ -71,6 +71,8 @@ def zipf_text(seed):
 
 
 TRAINING = [(1000 + seed, zipf_text(seed)) for seed in range(80)] + [(1, None), (2, "x" * 50 + " of the" * 900)]
+# Each word before "hub" has its own follower, which leaves cells of its grid without a trigram.
+TRAINING.append((3, " ".join(f"a{n % 3} hub b{n % 3}" for n in range(1500))))
 SCORED = TRAINING[-10:] + [(2000 + seed, zipf_text(100 + seed)) for seed in range(10)] + odd_documents()
 
 
