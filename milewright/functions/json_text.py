@@ -27,7 +27,6 @@ _NEXT_NUMBER_OR_NULL = rf'\G((?:"{_STRING_BODY}"|[^"\dn-]++)*+)(null|[-+.\deE]++
 _NEXT_KEY = rf'\G((?:"{_STRING_BODY}"(?!\s*+:)|[^"]++)*+)("{_STRING_BODY}")'
 _AS_MARKED_STRING = f'$1"{_MARK}$2{_MARK}"'
 _SET_TO_NULL_FIRST = f'$1"{_MARK}<":0,$2:null,"{_MARK}>":0,$2'
-_MARKED = f'(?s)"{_MARK}<".*?"{_MARK}>":0,|"?{_MARK}([-+.\\w]++){_MARK}"?'
 
 
 def decode(text: Column, schema: DataType | str) -> Column:
@@ -56,7 +55,7 @@ def decode_message(text: Column, schema: StructType) -> Column:
     """
     marked = F.regexp_replace(_mark_fractions(text), _NEXT_KEY, _SET_TO_NULL_FIRST)
     needs_marks = text.rlike(_MAY_HAVE_FRACTION) | _may_repeat_typed_key(text, schema)
-    return F.when(needs_marks, _unmarked(decode(marked, schema), schema)).otherwise(decode(text, schema))
+    return F.when(needs_marks, _decode_marked(marked, schema)).otherwise(decode(text, schema))
 
 
 def decode_object(text: Column, schema: StructType) -> Column:
@@ -66,7 +65,7 @@ def decode_object(text: Column, schema: StructType) -> Column:
 
 def decode_records(text: Column, schema: DataType) -> Column:
     """Like ``decode``, but numbers in string fields are kept as written."""
-    exact = _unmarked(decode(_mark_fractions(text), schema), schema)
+    exact = _decode_marked(_mark_fractions(text), schema)
     return F.when(text.rlike(_MAY_HAVE_FRACTION), exact).otherwise(decode(text, schema))
 
 
@@ -160,7 +159,7 @@ def excerpt(text: Column, keys: Sequence[str]) -> Column:
         return F.concat_ws(",", *[F.concat(F.lit(f'"{key}":'), _let(member(members, key), as_json)) for key in keys])
 
     marked = F.when(text.rlike(_MAY_HAVE_FRACTION), _mark_fractions(text)).otherwise(text)
-    return _unmarked(F.concat(F.lit("{"), _let(object_members(marked), joined), F.lit("}")), StringType())
+    return _unmarked(F.concat(F.lit("{"), _let(object_members(marked), joined), F.lit("}")))
 
 
 def values_at(text: Column, paths: Mapping[str, str], default: str | None = None) -> Column:
@@ -185,7 +184,7 @@ def values_at(text: Column, paths: Mapping[str, str], default: str | None = None
 
     def value_or_default(value: Column) -> Column:
         is_null = value == f"{_MARK}null{_MARK}"
-        return F.when(value.isNull(), F.lit(default)).when(~is_null, _unmarked(value, StringType()))
+        return F.when(value.isNull(), F.lit(default)).when(~is_null, _unmarked(value))
 
     layers = F.struct(*[parsed(schema).alias(str(layer)) for layer, schema in schemas.items()])
     return _let(F.when(is_object(text), layers), values)
@@ -223,18 +222,15 @@ def _mark_fractions(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_FRACTION, _AS_MARKED_STRING)
 
 
-def _unmarked(value: Column, data_type: DataType) -> Column:
-    """A decoded value with the marks taken out of all its strings."""
+def _unmarked(text: Column, quote: str = '"') -> Column:
+    """A text without its marks, which stand between quotes that match ``quote``."""
+    marks = rf"(?s){quote}{_MARK}<.*?{_MARK}>{quote}:0,|(?:{quote})?{_MARK}([-+.\w]++){_MARK}(?:{quote})?"
+    return F.regexp_replace(text, marks, "$1")
 
-    def fields_of(struct: Column) -> Column:
-        fields = [_unmarked(struct[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(struct.isNotNull(), F.struct(*fields))
 
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _unmarked(element, data_type.elementType))
-    if isinstance(data_type, StructType):
-        return _let(value, fields_of)
-    return F.regexp_replace(value, _MARKED, "$1") if isinstance(data_type, StringType) else value
+def _decode_marked(text: Column, schema: DataType) -> Column:
+    """Decode a marked text. Written out again, the strings that still have marks show them between escaped quotes."""
+    return decode(_unmarked(F.to_json(decode(text, schema)), quote=r'\\"'), schema)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
