@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milewright.functions.values import total
 from milewright.operators.aggregates import last_row
 from milewright.schema import CANONICAL_COLUMNS
+from milewright.sources import filesystem
 from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import output_folder
-from milewright.sources.tables import read_table
+from milewright.sources.tables import read_table, table_path
 
 STORED_COLUMNS = (*CANONICAL_COLUMNS, "loaded_at")
 
@@ -22,6 +24,19 @@ def read_stored(spark: SparkSession, tables_dir: str, *, spread: bool = False) -
     return read_table(spark, tables_dir, "processed_txns", spread=spread)
 
 
+def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest input for ``latest_versions`` and ``current_transactions``.
+
+    That is the optional table ``current_txns``, a saved result of ``dedup_transactions``, for as long as its versions
+    account for every row of ``processed_txns``. Reports then need no shuffle by reference.
+    """
+    stored = read_stored(spark, tables_dir)
+    if not filesystem.exists(spark, table_path(tables_dir, "current_txns")):
+        return stored
+    current = read_table(spark, tables_dir, "current_txns")
+    return current if current.agg(total("versions")).first()[0] == stored.count() else stored
+
+
 def version_order(columns: Sequence[str]) -> tuple[str, ...]:
     """The columns that decide which version's values of ``columns`` are current; the greatest version wins.
 
@@ -34,6 +49,8 @@ def version_order(columns: Sequence[str]) -> tuple[str, ...]:
 
 def latest_versions(stored: DataFrame, columns: Sequence[str] = STORED_COLUMNS, *others: Column) -> DataFrame:
     """The named columns of each reference's current row, and any other aggregates over the reference's rows."""
+    if "versions" in stored.columns and not others:
+        return stored.where(F.col("transaction_ref").isNotNull()).select(*columns)
     order = version_order(columns)
     # Spark sorts fastest when the first eight bytes of a key decide, and all references begin alike.
     sort_key = F.xxhash64("transaction_ref").alias("sort_key")
@@ -44,6 +61,8 @@ def latest_versions(stored: DataFrame, columns: Sequence[str] = STORED_COLUMNS,
 
 def current_transactions(stored: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> DataFrame:
     """Each reference's current row and every row without a reference, with the number of ``versions`` behind it."""
+    if "versions" in stored.columns:
+        return stored.select(*columns, "versions")
     unreferenced = stored.where(F.col("transaction_ref").isNull()).select(*columns, F.lit(1).alias("versions"))
     return unreferenced.unionByName(latest_versions(stored, columns, F.count("*").alias("versions")))
 

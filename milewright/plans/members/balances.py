@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milewright.functions import extras
 from milewright.functions.values import OVERFLOWED_POINTS, has_member, present, total
 from milewright.operators.ordered import OrderedScan
-from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
+from milewright.plans.curation.current import current_transactions, latest_versions, read_current
 from milewright.plans.curation.enrichment import with_extras
 from milewright.plans.members.profiles import SCORING_DAY
 
@@ -86,14 +86,14 @@ def expiry(days: DataFrame) -> DataFrame:
 
 def member_points_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up each member's earned points, extra points and activity."""
-    return points_summary(read_stored(spark, tables_dir))
+    return points_summary(read_current(spark, tables_dir))
 
 
 def member_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List each member's transactions with the running balance and the points of the trailing year."""
-    return statement(read_stored(spark, tables_dir))
+    return statement(read_current(spark, tables_dir))
 
 
 def points_expiry(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Work out which points have lapsed after a year without a flight, and when each member's others will."""
-    return expiry(earning_days(read_stored(spark, tables_dir), as_of))
+    return expiry(earning_days(read_current(spark, tables_dir), as_of))

@@ -7,7 +7,7 @@ from milewright.functions.values import clean_route, has_member, present, total
 from milewright.operators.aggregates import first_row
 from milewright.operators.graphs import connected_components
 from milewright.operators.joins import lookup_join
-from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
+from milewright.plans.curation.current import current_transactions, latest_versions, read_current, read_stored
 from milewright.sources.scratch import materialize
 
 
@@ -86,7 +86,7 @@ def account_sharing(stored: DataFrame) -> DataFrame:
 
 def double_credit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find flights that were credited to the same member more than once under different references."""
-    return repeated_claims(read_stored(spark, tables_dir))
+    return repeated_claims(read_current(spark, tables_dir))
 
 
 def linked_member_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,4 +96,4 @@ def linked_member_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_account_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find accounts that several people seem to earn on, because one person cannot have flown a day's legs."""
-    return account_sharing(read_stored(spark, tables_dir))
+    return account_sharing(read_current(spark, tables_dir))

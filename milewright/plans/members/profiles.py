@@ -9,7 +9,7 @@ from milewright.functions import extras
 from milewright.functions.values import clean_channel, clean_route, has_member, month_of, present, total
 from milewright.operators.aggregates import exact_percentiles, most_frequent
 from milewright.operators.ordered import OrderedScan
-from milewright.plans.curation.current import current_transactions, latest_versions, read_stored
+from milewright.plans.curation.current import current_transactions, latest_versions, read_current, read_stored
 from milewright.plans.curation.enrichment import with_extras
 from milewright.sources.scratch import materialize
 
@@ -100,12 +100,12 @@ def channel_moves(stored: DataFrame) -> DataFrame:
 
 def member_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find each member's usual channel, airports and cabin, for personalised offers."""
-    return preferences(read_stored(spark, tables_dir))
+    return preferences(read_current(spark, tables_dir))
 
 
 def member_rfm_scores(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Score every member from 1 to 5 on recency, frequency and points, for targeted marketing."""
-    return rfm_scores(read_stored(spark, tables_dir), as_of)
+    return rfm_scores(read_current(spark, tables_dir), as_of)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count how members stay with or change their channel from one transaction to the next."""
-    return channel_moves(read_stored(spark, tables_dir))
+    return channel_moves(read_current(spark, tables_dir))

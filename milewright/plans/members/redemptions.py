@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milewright.functions.values import has_member, is_spendable, present
 from milewright.operators.ordered import OrderedScan
-from milewright.plans.curation.current import read_stored
+from milewright.plans.curation.current import read_current
 from milewright.plans.members.balances import member_lines
 from milewright.plans.parsing.feeds import stack
 from milewright.sources.scratch import materialize
@@ -38,7 +38,7 @@ def oldest_first(lines: DataFrame, redemptions: DataFrame, lapse_days: int = 365
 
 def redeem_oldest_points_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match each redemption to the credits that it uses up, oldest first, and show what stays uncovered."""
-    return oldest_first(member_lines(read_stored(spark, tables_dir)), read_table(spark, tables_dir, "redemptions"))
+    return oldest_first(member_lines(read_current(spark, tables_dir)), read_table(spark, tables_dir, "redemptions"))
 
 
 def _placed(credits: DataFrame, requests: DataFrame, lapse_days: int) -> DataFrame:

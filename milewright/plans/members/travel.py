@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milewright.functions.values import clean_route, has_member, present, total
 from milewright.operators.meetings import repeated_meetings
 from milewright.operators.ordered import OrderedScan
-from milewright.plans.curation.current import latest_versions, read_stored
+from milewright.plans.curation.current import latest_versions, read_current, read_stored
 from milewright.plans.members.profiles import TRAVEL_ORDER
 
 
@@ -46,7 +46,7 @@ def companions(stored: DataFrame, min_days: int = 3) -> DataFrame:
 
 def member_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain each member's connecting legs into journeys with their true origin and destination."""
-    return journeys(read_stored(spark, tables_dir))
+    return journeys(read_current(spark, tables_dir))
 
 
 def travel_companions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milewright.functions.values import month_of, present, total
 from milewright.operators.aggregates import last_row
-from milewright.plans.curation.current import read_stored, version_order
+from milewright.plans.curation.current import read_current, read_stored, version_order
 from milewright.plans.members.balances import earning_days
 from milewright.plans.members.profiles import SCORING_DAY
 from milewright.plans.quality.timeliness import LATE_AFTER_DAYS
@@ -69,7 +69,7 @@ def liability(days: DataFrame, as_of: date) -> DataFrame:
 
 def points_liability(spark: SparkSession, tables_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Report month by month the points that the programme owes its members: opening, earned, expired and closing."""
-    return liability(earning_days(read_stored(spark, tables_dir), as_of), as_of)
+    return liability(earning_days(read_current(spark, tables_dir), as_of), as_of)
 
 
 def monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewright.functions.json_text import is_object
-from milewright.plans.curation.current import current_transactions, read_stored
+from milewright.plans.curation.current import current_transactions, read_current
 from milewright.schema import TEXT_FEED
 from milewright.sources.scratch import materialize
 
@@ -30,4 +30,4 @@ def attribute_sets(stored: DataFrame, min_percent: int = 1) -> DataFrame:
 
 def frequent_attribute_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the services and perks that often occur together in one transaction, to design bundles."""
-    return attribute_sets(read_stored(spark, tables_dir))
+    return attribute_sets(read_current(spark, tables_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milewright.functions import extras
 from milewright.functions.values import clean_channel, has_member, month_of, null_if_empty, present, total
-from milewright.plans.curation.current import current_transactions, read_stored
+from milewright.plans.curation.current import current_transactions, read_current, read_stored
 from milewright.plans.curation.enrichment import with_extras
 from milewright.plans.curation.tiers import member_tier_history, tier_periods, with_tier
 from milewright.sources.scratch import materialize
@@ -116,17 +116,17 @@ def tier_moves(periods: DataFrame) -> DataFrame:
 
 def channel_points_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report transactions, members and points by month, channel and feed, with subtotals and a grand total."""
-    return points_rollup(read_stored(spark, tables_dir))
+    return points_rollup(read_current(spark, tables_dir))
 
 
 def promo_code_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure each promotion code's use and cost in bonus points, and how many of its users fly again."""
-    return promo_results(read_stored(spark, tables_dir))
+    return promo_results(read_current(spark, tables_dir))
 
 
 def fare_points_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the points given with the fares paid, by currency and booking class."""
-    return fare_yield(read_stored(spark, tables_dir))
+    return fare_yield(read_current(spark, tables_dir))
 
 
 def perk_uptake_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from milewright.functions import extras
 from milewright.functions.values import clean_route, has_member, month_of, present, total
 from milewright.operators.cooccurrence import count_together
 from milewright.operators.graphs import hop_counts, page_rank
-from milewright.plans.curation.current import current_transactions, read_stored
+from milewright.plans.curation.current import current_transactions, read_current, read_stored
 from milewright.plans.curation.enrichment import with_extras
 from milewright.plans.members.travel import journeys
 from milewright.sources.scratch import materialize
@@ -116,12 +116,12 @@ def affinities(transactions: DataFrame, min_members: int = 5) -> DataFrame:
 
 def top_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each month's ten busiest routes and compare them with the month before."""
-    return top_routes(read_stored(spark, tables_dir))
+    return top_routes(read_current(spark, tables_dir))
 
 
 def route_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up by route the feedback ratings that are buried in the logs."""
-    return route_ratings(read_stored(spark, tables_dir))
+    return route_ratings(read_current(spark, tables_dir))
 
 
 def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ _FILES = struct_of(
 )
 _MESSAGES = struct_of(message_id=LongType(), received_at=TimestampNTZType(), payload=StringType())
 _RECEIPT = struct_of(record_id=LongType(), received_at=TimestampNTZType())
+_STORED = StructType([*CANONICAL_SCHEMA, *struct_of(loaded_at=TimestampNTZType())])
 
 # The input tables by name. Their timestamps have no zone and mean UTC.
 TABLE_SCHEMAS = {
@@ -81,7 +82,8 @@ TABLE_SCHEMAS = {
     "json_messages": _MESSAGES,
     "flat_messages": _MESSAGES,
     "nested_records": StructType([*_RECEIPT, *NESTED_SCHEMA]),
-    "processed_txns": StructType([*CANONICAL_SCHEMA, *struct_of(loaded_at=TimestampNTZType())]),
+    "processed_txns": _STORED,
+    "current_txns": StructType([*_STORED, *struct_of(versions=LongType())]),
     "redemptions": struct_of(
         redemption_id=LongType(),
         customer_id=StringType(),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milewright.jobs import JOBS
 from milewright.plans.parsing.feeds import evenly_parsed, landed_transactions, read_feeds
 from tests.odd_rows import odd_tables
-from tests.support import plan_of, write_tables
+from tests.support import leg, plan_of, tuples_of, write_tables
 
 PYTHON_ON_EXECUTORS = re.compile("EvalPython|InArrow|InPandas")
 
@@ -72,3 +72,9 @@ def test_a_statement_takes_one_scan_and_no_join(spark, many_files_dir):
 
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
+
+
+def test_reports_use_the_saved_current_rows_until_more_are_loaded(run, tmp_path):
+    run(JOBS["dedup_transactions"], processed_txns=[leg(0), leg(0)]).write.parquet(f"{tmp_path}/current_txns.parquet")
+    assert "SortAggregate" not in plan_of(run(JOBS["route_feedback"]))
+    assert tuples_of(run(JOBS["route_feedback"], processed_txns=[leg(1)]), "transactions") == [(2,)]

@@ -4,7 +4,8 @@ import pytest
 
 from milewright.jobs import JOBS
 from milewright.sql_specs import statements
-from tests.support import assert_same_rows, configured, rows_of, run_sql, sample_dir
+from tests.odd_rows import odd_tables
+from tests.support import assert_same_rows, configured, rows_of, run_sql, sample_dir, write_tables
 
 STATEMENTS = statements()
 EXACT_JOBS = [name for name in JOBS if name in STATEMENTS]
@@ -29,6 +30,18 @@ def test_on_odd_rows_with_the_plans_for_huge_tables(spark, odd_dir, tight_limits
     assert_same_rows(actual, run_sql(STATEMENTS[name], odd_dir))
 
 
+@pytest.fixture(scope="module")
+def deduplicated_dir(spark, tmp_path_factory):
+    tables_dir = write_tables(tmp_path_factory.mktemp("deduplicated"), **odd_tables())
+    JOBS["dedup_transactions"](spark, tables_dir).write.parquet(f"{tables_dir}/current_txns.parquet")
+    return tables_dir
+
+
+@pytest.mark.parametrize("name", [name for name in EXACT_JOBS if "read_current" in JOBS[name].__code__.co_names])
+def test_with_a_saved_table_of_current_rows(spark, deduplicated_dir, name):
+    assert_same_rows(rows_of(JOBS[name](spark, deduplicated_dir)), run_sql(STATEMENTS[name], deduplicated_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
