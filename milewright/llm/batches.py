@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def byte_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut an array into runs of whole texts that hold at most ``max_bytes`` besides their first text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // max_bytes, return_index=True)
+def byte_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Cut an array into even runs of whole texts that hold about ``slice_bytes``, or else one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    total = int(ends.max(initial=0))
+    _, starts = np.unique(ends * max(1, round(total / slice_bytes)) // (total + 1), return_index=True)
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
 
 
