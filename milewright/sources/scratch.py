@@ -20,8 +20,10 @@ from milewright.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
-# Once a result is stored, nothing reads the shuffle files that led to it.
-_SPARING_DISK = {
+# Once a result is stored, nothing reads the shuffle files that led to it. Arrow batches are held several times over,
+# and outside the heap.
+_SPARING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -58,8 +60,8 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let the writes of a block compress well, and give up their shuffle files as soon as each is complete."""
-    return default_settings(spark, _SPARING_DISK)
+    """Let the writes of a block use small Arrow batches, compress well, and give up their shuffle files when done."""
+    return default_settings(spark, _SPARING)
 
 
 @contextmanager
