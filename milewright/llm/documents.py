@@ -23,7 +23,9 @@ def whole_text(name: str = "text") -> Column:
 
 def document_key() -> Column:
     """The column ``document``, which tells documents apart and joins them even where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("document")
+    # With a nullable hash the key has the type of its stored form, so no join casts it and shuffles once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("hash")).alias("document")
 
 
 def ascii_lower(text: Column) -> Column:
