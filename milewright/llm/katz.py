@@ -4,8 +4,8 @@
                    = backoff(context) * P(w | shorter context)         otherwise
 
 Counts up to 5 are discounted by Good-Turing, and each backoff weight hands on exactly the mass that this frees. At the
-lowest order the freed mass is the probability of an unknown word. A context that frees nothing counts one extra
-occurrence, so no text is impossible.
+lowest order the freed mass is shared by the unknown words, taken to be one more than the known ones, so that gibberish
+scores low. A context that frees nothing counts one extra occurrence, so no text is impossible.
 
 The tables ``counts`` and ``backoffs`` hold one packed block for each order and shard, or for a grid's row or column
 (see ``Layout``). They are partitioned into parts that are worked on in turn, which bounds the shuffle files.
@@ -186,7 +186,8 @@ class _Shard:
         order = len(grams)
         if order == 1:
             kept, mass = _unigram_mass(self._frequencies, self._discounts)
-            return np.where(grams[0] < self._frequencies.size, self._discounted_counts(grams), mass - kept) / mass
+            known = self._frequencies.size
+            return np.where(grams[0] < known, self._discounted_counts(grams), (mass - kept) / (known + 1)) / mass
         context_counts, weights = self._contexts(grams[:-1])
         probabilities = self._discounted_counts(grams) / context_counts
         unseen = np.flatnonzero(probabilities == 0)

@@ -50,7 +50,7 @@ class PlainKatz:
         if word in self.seen(context):
             return self.seen(context)[word]
         if not context:
-            return 1 - sum(self.seen(context).values())
+            return (1 - sum(self.seen(context).values())) / (len(self.seen(context)) + 1)
         return self.backoff(context) * self.probability(context[1:], word)
 
     def expected(self, doc_id, text):
@@ -98,8 +98,9 @@ def test_scores_equal_the_plain_model_however_it_is_sharded(spark, tmp_path, ord
 def test_the_plain_model_discounts_and_sums_to_one_in_every_context():
     plain = PlainKatz([text for _, text in TRAINING], 3)
     assert all(plain.discount(length, 1) < 1 for length in range(3))
+    words = [*plain.followers[()], *["unseen"] * (len(plain.followers[()]) + 1)]
     for context in [("of", "the"), ("w1", "unseen"), *list(plain.followers)[:40]]:
-        assert sum(plain.probability(context, word) for word in [*plain.followers[()], "unseen"]) == pytest.approx(1)
+        assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
 
 
 def test_a_model_that_learned_nothing_scores_zero(spark, tmp_path):
