@@ -54,20 +54,20 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 
 def winning_paths(outlines: DataFrame) -> DataFrame:
-    """Each ``host``'s ``winners``, most votes first: the paths that are best on over half the pages that have them.
+    """Each ``host``'s ``winners``: the paths that are best on over a third of the pages that have them.
 
-    A host with several templates so has a winner for each, and a path that ties with a rival is no winner.
+    A host with several templates so has a winner for each. Paths with a majority come first, and then most votes.
     """
     ballots = outlines.where(F.col("host").isNotNull() & F.col("best_path").isNotNull())
     tallies = (
         ballots.select("host", "best_path", F.explode(F.map_keys("runs")).alias("path"))
         .groupBy("host", "path")
         .agg(F.count_if(F.col("path") == F.col("best_path")).alias("votes"), F.count("*").alias("pages"))
-        .where((2 * F.col("votes") > F.col("pages")) & (F.col("votes") > 1))
+        .where((3 * F.col("votes") > F.col("pages")) & (F.col("votes") > 1))
     )
     turnout = ballots.groupBy("host").agg(F.count("*").alias("turnout"))
     winners = lookup_join(tallies, turnout, ["host"]).where(F.col("votes") >= _QUORUM * F.col("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    ranked = F.sort_array(F.collect_list(F.struct(2 * F.col("votes") > F.col("pages"), "votes", "path")), asc=False)
     return winners.groupBy("host").agg(ranked["path"].alias("winners"))
 
 

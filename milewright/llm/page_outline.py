@@ -77,10 +77,13 @@ class _Box:
     link_chars: int = 0
     chars: int = 0
     prose: float = 0.0
+    nested_prose: float = 0.0
 
     def score(self) -> float:
-        signs = 2 if self.tag == "article" else self.named_as_content + self.titled
-        return self.prose * (1, 1.5, 3)[signs]
+        """The box's prose, which counts more if its markup calls it an article or it stands beside the title."""
+        is_article = self.tag == "article" or self.named_as_content and self.titled
+        weight = 3 if is_article else 1.5 if self.named_as_content else 1
+        return weight * (self.prose + self.nested_prose) + self.titled * self.prose
 
 
 class _Block(NamedTuple):
@@ -103,13 +106,13 @@ def outline(html: str) -> Outline:
         box.is_menu |= box.parent.is_menu
 
     kept = [block.box.furniture in readable and not block.box.is_menu for block in blocks]
-    kept_before = [0, *accumulate(kept)]
+    kept_before = list(accumulate(kept, initial=0))
     containers = [box for box in boxes if box.tag in _CONTAINERS and box.furniture in readable and not box.is_menu]
     ranked = sorted([boxes[0], *reversed(containers)], key=_Box.score)
     return Outline(
         [block.text for block, keep in zip(blocks, kept) if keep],
-        ranked[-1].path if ranked[-1].prose else None,
-        {box.path: (int(kept_before[box.first]), kept_before[box.end] - kept_before[box.first]) for box in ranked},
+        ranked[-1].path if ranked[-1].chars else None,
+        {box.path: (kept_before[box.first], kept_before[box.end] - kept_before[box.first]) for box in ranked},
     )
 
 
@@ -131,17 +134,24 @@ def _mistaken_for_furniture(boxes: list[_Box], blocks: list[_Block]) -> list[_Bo
 
 
 def _sum_outwards(boxes: list[_Box]) -> None:
-    """Add each box's text to its parent's, unless it is a menu. Like siblings are parts of a whole and count fully."""
+    """Add each box's text to its parent's, unless it is a menu.
+
+    Sections, and like siblings without links, are parts of one text and count as the parent's own prose.
+    """
     likes = Counter((box.parent, box.label) for box in boxes if box.label != box.tag or box.tag == "section")
     for box in reversed(boxes[1:]):
         linked = box.links >= _MENU_LINKS and box.link_chars > _MENU_LINK_SHARE * box.chars
         box.is_menu = linked and box.tag not in _LANDMARKS and not (box.tag == "p" and box.in_content)
         if box.chars and not box.is_menu:
-            parent, stands_apart = box.parent, box.tag in _CONTAINERS and likes[box.parent, box.label] < 2
+            parent, is_part = box.parent, likes[box.parent, box.label] > 1 and (box.tag == "section" or not box.links)
             parent.links += box.links
             parent.link_chars += box.link_chars
             parent.chars += box.chars
-            parent.prose += box.prose * (_DECAY if stands_apart else 1)
+            if box.tag in _CONTAINERS and not is_part:
+                parent.nested_prose += _DECAY * (box.prose + box.nested_prose)
+            else:
+                parent.prose += box.prose
+                parent.nested_prose += box.nested_prose
             parent.titled |= box.tag == "h1" or box.titled and box.tag not in _CONTAINERS
 
 
