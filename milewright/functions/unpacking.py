@@ -1,10 +1,4 @@
-"""Turn the bytes of a landed file into text, whether it is plain, compressed, or JSON in UTF-16 or UTF-32.
-
-Plain UTF-8 stays in the JVM. The rest goes to Python, because Spark's own codecs fail the whole batch on a damaged
-file. The helpers are local functions so that they travel with the task.
-"""
-
-import json
+"""Turn the bytes of a landed file into text, whether it is plain, compressed, or JSON in UTF-16 or UTF-32."""
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +7,9 @@ from pyspark.sql import functions as F
 # What stands for the content of a file that cannot be read. Either feed makes one unreadable row of it.
 UNREADABLE = "\N{REPLACEMENT CHARACTER}"
 
+# While this holds, a ``select`` of ``file_text`` replaces broken UTF-16 and UTF-32 for good, instead of failing on it.
+LENIENT_DECODING = {"spark.sql.legacy.codingErrorAction": "true"}
+
 # Arrow's codec for each file extension. The one for gzip also reads zlib streams.
 _CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
 _CHUNK_BYTES = 2**20
@@ -20,17 +17,19 @@ _CHUNK_BYTES = 2**20
 
 def is_compressed(file_name: Column) -> Column:
     """Whether a file's extension names a compression."""
-    return _extension(file_name).isin(*_CODECS)
+    return file_name.rlike(rf"(?i)\.(?:{'|'.join(_CODECS)})\z")
 
 
-def file_text(file_name: Column, data: Column, is_json: bool, max_bytes: int) -> Column:
-    """A file's text, in which bytes that fit no character are replaced.
+def unpacked(file_name: Column, data: Column, max_bytes: int) -> Column:
+    """A compressed file's bytes, or those of ``UNREADABLE`` if it is damaged or has more than ``max_bytes``.
 
-    It is ``UNREADABLE`` if the file cannot be unpacked or would unpack to more than ``max_bytes``.
+    This runs in Python, because Spark's own codecs fail the whole batch on a damaged file. The helper is a local
+    function so that it travels with the task.
     """
 
-    def unpacked(data: bytes, codec: str) -> bytes:
-        stream, plain = pa.CompressedInputStream(pa.BufferReader(data), codec), bytearray()
+    def plain_bytes(name: str, data: bytes) -> bytes:
+        stream = pa.CompressedInputStream(pa.BufferReader(data), _CODECS[name.rpartition(".")[2].lower()])
+        plain = bytearray()
         try:
             while len(plain) <= max_bytes and (chunk := stream.read(_CHUNK_BYTES)):
                 plain += chunk
@@ -38,21 +37,26 @@ def file_text(file_name: Column, data: Column, is_json: bool, max_bytes: int) ->
             return UNREADABLE.encode()
         return plain if len(plain) <= max_bytes else UNREADABLE.encode()
 
-    def text_of(extension: str, data: bytes) -> str:
-        plain = unpacked(data, _CODECS[extension]) if extension in _CODECS else data
-        encoding = json.detect_encoding(plain).removesuffix("-sig") if is_json else "utf-8"
-        return plain.decode(encoding, errors="replace")
+    @F.arrow_udf("binary")
+    def unpack(names: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(plain_bytes, names.to_pylist(), contents.to_pylist()), pa.binary())
 
-    @F.arrow_udf("string")
-    def decode(extensions: pa.Array, contents: pa.Array) -> pa.Array:
-        files = zip(extensions.to_pylist(), contents.to_pylist())
-        return pa.array([data and text_of(extension, data) for extension, data in files], pa.string())
+    return unpack(file_name, data)
 
-    # JSON starts with ASCII or a byte-order mark, so a wide encoding shows in its first two bytes.
-    is_wide = F.lit(is_json) & F.hex(F.substring(data, 1, 2)).rlike("^00|^..00|FFFE|FEFF")
-    decoded = decode(_extension(file_name), F.when(is_compressed(file_name) | is_wide, data))
-    return F.coalesce(decoded, F.make_valid_utf8(data.cast("string")))
 
+def file_text(data: Column, is_json: bool) -> Column:
+    """The text in a file's plain bytes, in which bytes that fit no character are replaced.
 
-def _extension(file_name: Column) -> Column:
-    return F.lower(F.regexp_extract(file_name, r"\.(\w+)$", 1))
+    JSON starts with ASCII or a byte-order mark, so its first four bytes tell its encoding.
+    """
+    in_utf8 = F.make_valid_utf8(data.cast("string"))
+    if not is_json:
+        return in_utf8
+    start = F.hex(F.substring(data, 1, 4))
+    return (
+        F.when(start.rlike("^(0000|FFFE0000)"), F.decode(data, "UTF-32"))
+        .when(start.like("__000000"), F.decode(F.concat(F.unhex(F.lit("FFFE0000")), data), "UTF-32"))
+        .when(start.rlike("^(00|FEFF|FFFE)"), F.decode(data, "UTF-16"))
+        .when(start.like("__00%"), F.decode(data, "UTF-16LE"))
+        .otherwise(in_utf8)
+    )

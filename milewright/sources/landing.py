@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewright.functions.unpacking import UNREADABLE, file_text, is_compressed
+from milewright.functions.unpacking import LENIENT_DECODING, UNREADABLE, file_text, is_compressed, unpacked
 from milewright.functions.values import in_utc
+from milewright.session import default_settings
 from milewright.sources.filesystem import as_pattern
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -64,44 +65,47 @@ class FileSource:
         self, spark: SparkSession, folder: str, *, stream: bool, is_json: bool, but_shared: bool = False
     ) -> DataFrame:
         """One row per file, optionally but for the files that ``shared_pieces`` reads."""
-        files = self._load(spark, folder, stream, format="binaryFile", schema=_BINARY_FILE)
+        files = self._load(spark, folder, stream, "content", format="binaryFile", schema=_BINARY_FILE)
         files = files.where(~self._is_shared()) if but_shared else files
-        fits = F.col("_metadata.file_size") <= self.held_bytes
-        text = file_text(F.col("_metadata.file_name"), F.col("content"), is_json, self.held_bytes)
-        return _described(files.where(fits), text).union(_described(files.where(~fits), F.lit(UNREADABLE)))
+        name, content, fits = F.col("name"), F.col("content"), F.col("size") <= self.held_bytes
+        plain = files.where(fits & ~is_compressed(name))
+        packed = files.where(fits & is_compressed(name)).withColumn("content", unpacked(name, content, self.held_bytes))
+        oversized = files.where(~fits).withColumn("content", F.lit(UNREADABLE.encode()))
+        with default_settings(spark, LENIENT_DECODING):
+            return _described(plain.union(packed).union(oversized), file_text(content, is_json))
 
     def shared_pieces(self, spark: SparkSession, folder: str, cut_at: str, *, stream: bool) -> DataFrame:
         """One row for each piece between the occurrences of a text in the large plain files, of any size."""
-        pieces = self._load(spark, folder, stream, format="text", lineSep=cut_at).where(self._is_shared())
+        pieces = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
         return _described(pieces, F.make_valid_utf8("value"))
 
     def _is_shared(self) -> Column:
-        is_large = F.col("_metadata.file_size") > min(self.shared_bytes, self.held_bytes)
-        return is_large & ~is_compressed(F.col("_metadata.file_name"))
+        return (F.col("size") > min(self.shared_bytes, self.held_bytes)) & ~is_compressed(F.col("name"))
 
-    def _load(self, spark: SparkSession, folder: str, stream: bool, **options: str) -> DataFrame:
-        if not stream:
-            return spark.read.load(folder, **options)
-        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    def _load(self, spark: SparkSession, folder: str, stream: bool, column: str, **options: str) -> DataFrame:
+        """A column with its file's ``name``, ``size`` and time. A filter on these skips files without opening them."""
         if self.max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.load(as_pattern(folder), **options)
+            options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
+        reader, path = (spark.readStream, as_pattern(folder)) if stream else (spark.read, folder)
+        files = reader.load(path, maxFileAge=_ANY_AGE, **options)
+        listed = files.select(column, "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+        return listed.toDF(column, "name", "size", "modified")
 
 
 def _described(files: DataFrame, content: Column) -> DataFrame:
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    arrived_at = in_utc(F.col("_metadata.file_modification_time"))
-    return files.select(name.alias("file_name"), arrived_at.alias("arrived_at"), content.alias("content"))
+    name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    return files.select(name, in_utc(F.col("modified")), content).toDF("file_name", "arrived_at", "content")
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading many small files.
 
     By default Spark looks up where each file's blocks lie, spends a task per new file on finding its size, and spends
-    a task and an output file per 32 files.
+    a task and an output file per 32 files. It also plans every batch twice, to adapt a shuffle that is next to empty.
     """
     return {
+        "spark.sql.adaptive.streaming.stateless.enabled": "false",
         "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "128k",

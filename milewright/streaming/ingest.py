@@ -69,8 +69,8 @@ class IngestJob:
     @cached_property
     def metrics(self) -> BatchMetrics:
         """The per-batch figures, which are filled if ``keep_metrics`` is set."""
-        # The text feed comes first in the plan, with two sources that are each scanned twice.
-        sources = {TEXT_FEED: Source(0, 0), JSON_FEED: Source(2, 4) if TEXT_FEED in self.feeds else Source(0, 0)}
+        # The text feed comes first in the plan, with two sources and five scans that each skip the others' files.
+        sources = {TEXT_FEED: Source(0, 0), JSON_FEED: Source(2, 5) if TEXT_FEED in self.feeds else Source(0, 0)}
         log = CommitLog(self.spark, self.folders.checkpoint(PARQUET_SINK), self.folders.processed)
         return BatchMetrics(log, self.folders.metrics, {feed: sources[feed] for feed in self.feeds})
 
@@ -164,7 +164,7 @@ class IngestJob:
 def _with_records(pieces: DataFrame, grammar: LogGrammar) -> DataFrame:
     """The pieces that hold a record, and an unreadable one for each log that has none, just as if it were read whole.
 
-    All pieces of a log come in the same batch, so each task's verdict on it is grouped without keeping state.
+    All pieces of a log come in the same batch, so the few verdicts of each task are grouped without keeping state.
     """
     has_record = holds_records(F.col("content"), grammar)
 
@@ -176,6 +176,6 @@ def _with_records(pieces: DataFrame, grammar: LogGrammar) -> DataFrame:
         return log.slice(0, 0 if any(log["has_record"].to_pylist()) else 1)
 
     judged = pieces.select("file_name", "arrived_at", has_record.alias("has_record"))
-    by_log = judged.mapInArrow(verdicts, judged.schema).groupBy("file_name")
+    by_log = judged.mapInArrow(verdicts, judged.schema).repartition(1).groupBy("file_name")
     bare = by_log.applyInArrow(if_without_record, judged.schema)
     return pieces.where(has_record).union(bare.select("file_name", "arrived_at", F.lit(UNREADABLE)))
