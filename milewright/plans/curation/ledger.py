@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType, Tim
 from milewright.operators.aggregates import last_row
 from milewright.operators.joins import narrowing
 from milewright.plans.curation.current import latest_versions, read_stored
-from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, read_feeds
+from milewright.plans.parsing.feeds import ARRIVAL_ORDER, evenly_parsed, read_feeds
 from milewright.schema import CANONICAL_SCHEMA, struct_of
 from milewright.sources.outputs import KeyedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
@@ -63,5 +63,5 @@ def upsert_landed_files(spark: SparkSession, tables_dir: str, folder: str | None
     """Merge the landed files of both feeds into a ledger that has one row per transaction reference."""
     ledger = Ledger(spark, output_folder(spark, folder, "upsert_landed_files"))
     ledger.seed(read_stored(spark, tables_dir))
-    ledger.merge(landed_transactions(read_feeds(spark, tables_dir)))
+    ledger.merge(evenly_parsed(read_feeds(spark, tables_dir)))
     return ledger.transactions.read()

@@ -7,7 +7,7 @@ from milewright.functions.json_text import document_fault
 from milewright.functions.values import computed_once, is_unreadable, missing_required, present, seconds_between
 from milewright.operators.aggregates import first_row
 from milewright.operators.joins import lookup_join
-from milewright.plans.parsing.feeds import Feeds, files_with_rows, landed_transactions, read_feeds
+from milewright.plans.parsing.feeds import Feeds, evenly_parsed, files_with_rows, read_feeds
 from milewright.schema import FIELDS
 from milewright.sources.outputs import ReplacedTable
 from milewright.sources.scratch import materialize, output_folder, scratch_scope
@@ -100,7 +100,7 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Pass on the landed rows that have member, date, points and reference, and list the rest with the reason."""
-    landed = landed_transactions(read_feeds(spark, tables_dir))
+    landed = evenly_parsed(read_feeds(spark, tables_dir))
     _, set_aside = quarantine(landed, output_folder(spark, folder, "quarantine_bad_records"))
     return set_aside.select("source_type", "file_id", "record_no", "file_name", "missing_fields", "unreadable")
 
