@@ -1,5 +1,6 @@
 """The corpus jobs and the pipeline on the sample tables, on odd rows and on empty tables."""
 
+import hashlib
 import html
 import re
 import shutil
@@ -9,6 +10,8 @@ from statistics import fmean
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from milewright.llm import queries
@@ -72,6 +75,33 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[5] <= ids[4] and max(tuples_of(mix.groupBy("doc_id", "text").count(), "count")) == (2,)
 
 
+def test_spans_are_listed_by_kind_with_the_certain_ones_first(spark, tmp_path):
+    # The address and numbers are made up for the test.
+    text = "😀 ssn 123-45-6789, 10.0.0.1 or jo@example.org"
+    documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    certain = "email:31:45,ip:19:27"
+    assert tuples_of(queries.personal_data_spans(spark, str(tmp_path))) == [
+        (1, 1, 1, 0, 0, hashlib.sha256(certain.encode()).hexdigest(), f"{certain},national_id:6:17"),
+        (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]
+
+
+def test_fingerprints_are_the_unsigned_hash_of_a_single_shingle_in_hexadecimal(spark, tmp_path):
+    texts = ["", *(f"one\tSHINGLE {n}" for n in range(20))]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["0" * 16, *(xxhash.xxh64_hexdigest(f"one shingle {n}".encode(), 42) for n in range(20))]
+    assert tuples_of(queries.near_duplicates(spark, str(tmp_path)), "doc_id", "fingerprint") == [*enumerate(expected)]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_rows_of_nulls_and_hands_on_columns_of_any_type(spark, sample, tight_limits, name, stage):
+    rows = [(None, None)] * 30 + [(1, "some words")] * 30
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("k"), F.array("lang")))
+    kept = stage(spark, docs, sample)
+    expected = {"language_id": 30, "exact_dedup": 2, "near_dedup": 2, "decontamination": 60, "mixing": 60}
+    assert kept.dtypes == docs.dtypes and len(kept.collect()) == expected[name]
+
+
 def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
     main(["exact_duplicates", sample, str(tmp_path / "result"), "--folder", str(tmp_path / "index")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(table_rows(sample, "documents"))
