@@ -35,6 +35,18 @@ def test_a_job_takes_its_own_options_and_stores_its_result(spark, tmp_path):
     assert tuples_of(spark.read.parquet(output), "message_id", "found") == [(1, "1"), (2, "?")]
 
 
+def test_a_published_file_is_backfilled_and_the_table_can_be_located(spark, tmp_path, capsys):
+    (tmp_path / "raw/text").mkdir(parents=True)
+    (tmp_path / "raw/text/north_1.txt").write_text("Customer 7")
+    tables_dir, folder = str(tmp_path / "tables"), str(tmp_path / "kept")
+    main(["publish", str(tmp_path), tables_dir, "--once", "--history-until", "2001-01-01", "--sender", "^([a-z]+)_"])
+    for _ in range(2):
+        main(["run", "unified_backfill", tables_dir, "--folder", folder])
+    main(["locate", f"{folder}/backfill"])
+    assert tuples_of(spark.read.parquet(capsys.readouterr().out.splitlines()[-1]), "customer_id") == [("7",)]
+    assert tuples_of(spark.read.parquet(f"{tables_dir}/text_files.parquet"), "sender") == [("north",)]
+
+
 @pytest.mark.parametrize("arguments", [[], ["run", "no_such_job", "."], ["ingest", ".", "--rule", "nameless"]])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
