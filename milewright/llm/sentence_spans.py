@@ -1,13 +1,13 @@
 """Remove repeated passages by sliding sentence spans, as in the C4 corpus (Raffel et al., 2020).
 
-A span starts at every sentence. Only the hashes of spans are shuffled to find each one's first occurrence, and every
-sentence that a later occurrence covers is cut out.
+A span starts and ends at every sentence. Only the hashes of spans are shuffled to find each one's first occurrence,
+and every sentence that a later occurrence covers is cut out.
 """
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -23,38 +23,65 @@ from milewright.sources.scratch import materialize
 # A line break or a full-width stop, or else a stop with any closing quotes before white space; then all white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*(?=\s))\s*""")
 _CLAUSE_END = re.compile(r"[,;:|，；](?:(?<=[，；])|(?=\s))\s*")
+_WORD = re.compile(r"(\S+)\s*")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span is the shortest run of at least so many ``sentences`` and ``words``.
+    """A span is a run of at least so many ``sentences`` and ``words``, or of ``long_words`` in fewer sentences.
 
     The least number of words keeps runs of very short sentences, which repeat by chance, from counting as passages.
-    A passage of few but long sentences must not slip through either. So a run of ``long_words`` is a span too, and a
-    sentence that is longer still counts as its clauses. Where few spaces are written, ten letters count as a word.
+    Where few spaces are written, ten letters count as a word.
+
+    A copied passage may begin and end inside sentences. So a sentence of more than ``sentence_words`` counts as its
+    clauses, and a clause that is still longer is cut at words that only their neighbours decide on. Two copies are
+    then cut alike but for ``sentence_words`` at either end, and always share a span if they have ``certain_words``.
     """
 
     sentences: int = 3
     words: int = 15
     long_words: int = 20
+    sentence_words: int = 15
+
+    def __post_init__(self):
+        if min(astuple(self)) < 1:
+            raise ValueError("All numbers of sentences and words must be at least 1.")
+
+    @property
+    def certain_words(self) -> int:
+        """The length from which no copy of a passage is missed, provided that it breaks its lines alike."""
+        return self.long_words + 2 * self.sentence_words
 
     def split(self, text: str) -> list[str]:
         """A text's sentences, each with the white space after it, so that they add up to the text."""
         pieces = []
         for sentence in _cut_after(_SENTENCE_END, text):
-            pieces += _cut_after(_CLAUSE_END, sentence) if _words_in(_plain(sentence)) > self.long_words else [sentence]
+            if _words_in(_plain(sentence)) <= self.sentence_words:
+                pieces.append(sentence)
+            else:
+                for clause in _cut_after(_CLAUSE_END, sentence):
+                    pieces += _winnow(clause, self.sentence_words)
         return pieces
 
     def spans(self, sentences: list[str]) -> Iterator[tuple[int, range]]:
-        """Each span's hash, which ignores case and spacing, and the positions of its sentences."""
+        """The hash, which ignores case and spacing, and the positions of the shortest span from and to each sentence.
+
+        These cover every longer span, so none of those needs a hash.
+        """
         plain = list(map(_plain, sentences))
         words_before = [0, *accumulate(map(_words_in, plain))]
-        for first in range(len(plain)):
-            usual_end = bisect_left(words_before, words_before[first] + self.words, first + self.sentences)
-            long_end = bisect_left(words_before, words_before[first] + self.long_words, first)
-            for end in (long_end, usual_end) if long_end < usual_end else (usual_end,):
-                if end <= len(plain):
-                    yield xxhash.xxh3_64_intdigest(" ".join(plain[first:end]).encode()) - 2**63, range(first, end)
+        earliest_ends = [
+            min(
+                bisect_left(words_before, before + self.words, first + self.sentences),
+                bisect_left(words_before, before + self.long_words, first),
+            )
+            for first, before in enumerate(words_before)
+        ]
+        for first, (earliest, following) in enumerate(pairwise(earliest_ends)):
+            if earliest > len(plain):
+                return
+            for end in range(earliest, max(earliest + 1, following)):
+                yield xxhash.xxh3_64_intdigest(" ".join(plain[first:end]).encode()) - 2**63, range(first, end)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -98,7 +125,18 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _cut_after(ending: re.Pattern, text: str) -> list[str]:
-    ends = (match.end() for match in ending.finditer(text, len(text) - len(text.lstrip())))
+    return _cut_at((match.end() for match in ending.finditer(text, len(text) - len(text.lstrip()))), text)
+
+
+def _winnow(clause: str, window: int) -> list[str]:
+    """Cut after the word that sorts last in each window of words (Schleimer et al., 2003), so no piece is longer."""
+    if len(clause.split(maxsplit=window)) <= window:
+        return [clause]
+    gaps = [(word[1].lower(), word.end()) for word in _WORD.finditer(clause)]
+    return _cut_at(sorted({max(gaps[start : start + window])[1] for start in range(len(gaps) - window)}), clause)
+
+
+def _cut_at(ends: Iterable[int], text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
 
 

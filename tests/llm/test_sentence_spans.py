@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -41,6 +42,39 @@ def test_a_passage_of_one_endless_sentence_is_caught_by_its_clauses(spark):
     assert tuples_of(cleaned.where("removed_chars > 0"), "doc_id", "text") == [(2, f"There {prose(1, 6)[:-1]}, too.")]
 
 
+def test_a_passage_without_any_punctuation_is_cut_from_every_later_document(spark):
+    def bare(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    rows = [(n, f"{bare(n, n)} {bare(100, 51)} {bare(200 + n, 30)}") for n in range(30)] + [(99, bare(99, 3000))]
+    cleaned = remove_repeated_spans(documents(spark, rows))
+    assert tuples_of(cleaned.where("removed_chars > 0"), "doc_id") == [(n,) for n in range(1, 30)]
+
+
+@pytest.mark.parametrize("words_per_mark", [1, 5, 20, 60, 10**6])
+@pytest.mark.parametrize("vocabulary", [2, 1000])
+def test_copies_of_fifty_words_share_a_span_whatever_surrounds_them(words_per_mark, vocabulary):
+    draw, rule = random.Random(0), SpanRule()
+
+    def text_of(words):
+        gaps = draw.choices([" ", ". ", ", ", "\n"], [3 * words_per_mark, 1, 1, 1], k=words)
+        return "".join(f"w{draw.randrange(vocabulary)}{gap}" for gap in gaps)
+
+    def hashes_around(passage):
+        text = text_of(draw.randrange(30)) + passage + text_of(draw.randrange(30))
+        return {span for span, _ in rule.spans(rule.split(text))}
+
+    assert rule.certain_words == 50
+    for passage in (text_of(50) for _ in range(300)):
+        assert hashes_around(passage) & hashes_around(passage.upper())
+
+
+def test_short_sentences_at_the_end_of_a_passage_go_with_it(spark):
+    passage = f"{prose(1, 18)} Yes. No. Maybe."
+    cleaned = remove_repeated_spans(documents(spark, [(1, f"{passage} One end."), (2, f"{passage} Another end.")]))
+    assert tuples_of(cleaned, "doc_id", "text") == [(1, f"{passage} One end."), (2, "Another end.")]
+
+
 def test_odd_rows_keep_their_text_unless_it_is_a_later_copy(spark):
     rows = [row for row in odd_documents() if row[0] != 204]
     copied = prose(99, 40)
@@ -55,4 +89,4 @@ def test_sentences_end_at_stops_and_line_breaks():
 
 @given(st.text(".!? \n\"a。"))
 def test_sentences_add_up_to_the_text(text):
-    assert "".join(SpanRule().split(text)) == text
+    assert "".join(SpanRule().split(text)) == "".join(SpanRule(sentence_words=2).split(text)) == text
