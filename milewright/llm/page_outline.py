@@ -1,14 +1,14 @@
 """One page as a list of text blocks, and the scored containers that each hold a run of them.
 
-Furniture is left out: whatever a tag, role or class marks as navigation, advert, form, comment and the like, and
-unmarked lists of links.
+Furniture is left out: whatever a tag, role or class marks as navigation, advert, form, comment and the like, articles
+within articles, which is how HTML marks comments, and unmarked lists of links.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import xxhash
@@ -31,15 +31,16 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words in roles, classes and ids.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
+    "gdpr header login masthead menu modal nav navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond search share sharing side signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
 _STATE_WORDS = set("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_ENDING = re.compile(r"(?:area|bar|block|box|form|links|list|slot|unit|wrap|wrapper)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The share of a container's prose that also counts for the container around it.
@@ -60,30 +61,40 @@ class Outline(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Box:
-    """A block element. ``furniture`` is the nearest box, from this one outwards, that is marked as such."""
+    """A block element. ``furniture`` and ``content`` are the nearest boxes, from this one outwards, marked as such."""
 
     tag: str
     label: str = ""
     parent: "_Box | None" = None
     path: int = 0
+    depth: int = 0
     first: int = 0
     end: int = 0
     furniture: "_Box | None" = None
-    named_as_content: bool = False
-    in_content: bool = False
-    titled: bool = False
+    content: "_Box | None" = None
+    beside_title: bool = False
     is_menu: bool = False
     links: int = 0
     link_chars: int = 0
+    title_chars: int = 0
     chars: int = 0
     prose: float = 0.0
     nested_prose: float = 0.0
 
-    def score(self) -> float:
-        """The box's prose, which counts more if its markup calls it an article or it stands beside the title."""
-        is_article = self.tag == "article" or self.named_as_content and self.titled
-        weight = 3 if is_article else 1.5 if self.named_as_content else 1
-        return weight * (self.prose + self.nested_prose) + self.titled * self.prose
+    def score(self) -> tuple[bool, float]:
+        """Whether this is an ``article`` with a title and more, and then its prose.
+
+        Prose counts more if the markup calls it content or it stands beside the title.
+        """
+        is_article = self.tag == "article" or self.content is self and self.beside_title
+        weight = 3 if is_article else 1.5 if self.content is self else 1
+        declared = self.tag == "article" and 0 < self.title_chars < self.chars
+        return declared, weight * (self.prose + self.nested_prose) + self.beside_title * self.prose
+
+
+class _Marks(NamedTuple):
+    furniture: bool = False
+    content: bool = False
 
 
 class _Block(NamedTuple):
@@ -100,6 +111,7 @@ def outline(html: str) -> Outline:
         if box.furniture in readable:
             box.chars += len(text)
             box.link_chars += link_chars
+            box.title_chars += len(text) if box.tag == "h1" else 0
             box.prose += max(1, len(text) - link_chars)
     _sum_outwards(boxes)
     for box in boxes[1:]:
@@ -109,27 +121,45 @@ def outline(html: str) -> Outline:
     kept_before = list(accumulate(kept, initial=0))
     containers = [box for box in boxes if box.tag in _CONTAINERS and box.furniture in readable and not box.is_menu]
     ranked = sorted([boxes[0], *reversed(containers)], key=_Box.score)
+    blocks = list(compress(blocks, kept))
     return Outline(
-        [block.text for block, keep in zip(blocks, kept) if keep],
+        [block.text for block in blocks],
         ranked[-1].path if ranked[-1].chars else None,
-        {box.path: (kept_before[box.first], kept_before[box.end] - kept_before[box.first]) for box in ranked},
+        {box.path: _run_of(box, blocks, kept_before[box.first], kept_before[box.end]) for box in ranked},
     )
 
 
+def _run_of(box: _Box, blocks: list[_Block], first: int, end: int) -> tuple[int, int]:
+    """The start and length of a container's blocks. One without a heading takes in the title that stands before it."""
+    if 0 < first < end and not box.title_chars and blocks[first].box.tag not in _HEADINGS:
+        before = blocks[first - 1].box
+        around = before.parent.parent if before.tag == "h1" and "header" in before.parent.label else before.parent
+        if before.tag == "h1" and around is box.parent:
+            first -= 1
+    return first, end - first
+
+
 def _mistaken_for_furniture(boxes: list[_Box], blocks: list[_Block]) -> list[_Box]:
-    """Wrappers such as a page-wide form, which hold the article and most of the text while no content lies outside."""
-    if not blocks or any(box.furniture is None and (box.in_content or box.tag == "h1") for _, _, box in blocks):
+    """The wrappers of the article that look like furniture, such as a page-wide form or a ``sidebar-layout``.
+
+    They hold ``main`` or titled content, and more text than the content outside. Where nothing outside is content or
+    a title, it is enough that they hold any landmark and most of the text.
+    """
+    if any(box.tag == "h1" and box.content and box.furniture is None for box in boxes):
         return []
-    chars = Counter()
+    chars, content_chars = Counter(), 0
     for text, _, box in blocks:
         chars[box.furniture] += len(text)
-    [(wrapper, most)] = chars.most_common(1)
-    if 2 * most < chars.total() or all(box.furniture is not wrapper for box in boxes if box.tag in _LANDMARKS):
-        return []
-    wrappers = []
-    while wrapper:
-        wrappers.append(wrapper)
-        wrapper = wrapper.parent.furniture
+        content_chars += len(text) if box.furniture is None and (box.content or box.tag == "h1") else 0
+    around = [box.content.furniture for box in boxes if box.tag in ("h1", "main") and box.content]
+    if not content_chars and not any(around):
+        half = chars.total() / 2
+        around = [box.furniture for box in boxes if box.tag in _LANDMARKS and chars[box.furniture] >= half]
+    wrapper, wrappers = max(filter(None, around), key=chars.__getitem__, default=None), []
+    if chars[wrapper] > content_chars:
+        while wrapper:
+            wrappers.append(wrapper)
+            wrapper = wrapper.parent.furniture
     return wrappers if all(wrapper.tag in _CONTAINERS for wrapper in wrappers) else []
 
 
@@ -141,18 +171,19 @@ def _sum_outwards(boxes: list[_Box]) -> None:
     likes = Counter((box.parent, box.label) for box in boxes if box.label != box.tag or box.tag == "section")
     for box in reversed(boxes[1:]):
         linked = box.links >= _MENU_LINKS and box.link_chars > _MENU_LINK_SHARE * box.chars
-        box.is_menu = linked and box.tag not in _LANDMARKS and not (box.tag == "p" and box.in_content)
+        box.is_menu = linked and box.tag not in _LANDMARKS and not (box.tag == "p" and box.content)
         if box.chars and not box.is_menu:
             parent, is_part = box.parent, likes[box.parent, box.label] > 1 and (box.tag == "section" or not box.links)
             parent.links += box.links
             parent.link_chars += box.link_chars
+            parent.title_chars += box.title_chars
             parent.chars += box.chars
             if box.tag in _CONTAINERS and not is_part:
                 parent.nested_prose += _DECAY * (box.prose + box.nested_prose)
             else:
                 parent.prose += box.prose
                 parent.nested_prose += box.nested_prose
-            parent.titled |= box.tag == "h1" or box.titled and box.tag not in _CONTAINERS
+            parent.beside_title |= box.tag == "h1" or box.beside_title and box.tag not in _CONTAINERS
 
 
 class _Parser(HTMLParser):
@@ -163,7 +194,8 @@ class _Parser(HTMLParser):
         self.box = _Box("body")
         self.boxes, self.blocks = [self.box], []
         # Each open element's tag, and whether text in it is hidden and whether it is a link.
-        self.open, self.open_tags = [("body", False, False)], Counter()
+        self.open = [("body", False, False)]
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.pieces, self.link_chars = [], 0
 
     def parse(self, html: str) -> tuple[list[_Box], list[_Block]]:
@@ -189,27 +221,23 @@ class _Parser(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         named = {name: value or "" for name, value in attrs}
-        words = _name_words(tag, named)
+        marks = _marks(tag, named)
         _, hidden, linked = self.open[-1]
         hidden = hidden or tag in _UNREAD or _is_hidden(named)
         if tag in _BLOCKS:
-            self._start_box(tag, named, words)
-        elif words & _FURNITURE_WORDS and not (self.open_tags["pre"] or self.open_tags["code"]):
+            self._start_box(tag, named, marks)
+        elif marks.furniture and not (self.depths["pre"] or self.depths["code"]):
             hidden = True
         is_link = tag == "a" and "href" in named
         self.box.links += is_link
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, hidden, linked or is_link))
-        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if self.open_tags[tag]:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] == tag:
-                    return self._end_until(depth)
-                if self.open[depth][0] in _BLOCKS and tag not in _BLOCKS and tag not in _UNREAD:
-                    return None
+        if (depths := self.depths[tag]) and (depths[-1] > self.box.depth or tag in _BLOCKS or tag in _UNREAD):
+            self._end_until(depths[-1])
 
     def handle_data(self, data: str) -> None:
         _, hidden, linked = self.open[-1]
@@ -217,24 +245,26 @@ class _Parser(HTMLParser):
             self.pieces.append(data)
             self.link_chars += len(" ".join(data.split())) if linked else 0
 
-    def _start_box(self, tag: str, named: dict[str, str], words: set[str]) -> None:
+    def _start_box(self, tag: str, named: dict[str, str], marks: _Marks) -> None:
         parent = self.box
         label = ".".join([tag + "#" + named["id"] if "id" in named else tag, *sorted(named.get("class", "").split())])
         general = re.sub(r"\d+", "0", re.sub(r"\.(?:category|tag)-[^.]*", "", label))
         path = xxhash.xxh3_64_intdigest(general.encode(), parent.path) >> 1
-        self.box = box = _Box(tag, label, parent, path, len(self.blocks))
-        box.furniture = box if tag in _FURNITURE_BLOCKS or words & _FURNITURE_WORDS else parent.furniture
-        box.named_as_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
-        box.in_content = box.named_as_content or parent.in_content
+        self.box = box = _Box(tag, label, parent, path, len(self.open), len(self.blocks))
+        in_article = bool(self.depths["article"])
+        is_furniture = tag in _FURNITURE_BLOCKS or marks.furniture or tag == "article" and in_article
+        box.furniture = box if is_furniture else parent.furniture
+        box.content = box if tag in ("article", "main") or marks.content else parent.content
         # The title in an article's own header is part of the article.
-        if tag == "h1" and (header := box.furniture) and "header" in header.label and header.parent.named_as_content:
-            box.furniture = header.parent.furniture
+        if tag in ("h1", "h2") and (header := box.furniture) and "header" in header.label:
+            if in_article or tag == "h1" and header.parent.content is header.parent:
+                box.furniture = header.parent.furniture
         self.boxes.append(box)
 
     def _end_until(self, depth: int) -> None:
         while len(self.open) > depth:
             tag, _, _ = self.open.pop()
-            self.open_tags[tag] -= 1
+            self.depths[tag].pop()
             if tag in _BLOCKS:
                 self._end_block()
                 self.box.end, self.box = len(self.blocks), self.box.parent
@@ -246,14 +276,21 @@ class _Parser(HTMLParser):
             self.pieces, self.link_chars = [], 0
 
 
-def _name_words(tag: str, named: dict[str, str]) -> set[str]:
-    """The words that say what an element is. Long ids, and those of headings, are anchors made from its text."""
+def _marks(tag: str, named: dict[str, str]) -> _Marks:
+    """What an element's names say that it is. Long ids, and those of headings, are anchors made from its text."""
     if tag in _HEADINGS or not named.keys() & {"class", "role", "itemprop", "id"}:
-        return set()
+        return _Marks()
     names = [_NAME_WORD.findall(name) for key in ("class", "role", "itemprop") for name in named.get(key, "").split()]
     if len(id_words := _NAME_WORD.findall(named.get("id", ""))) <= (1 if tag == "section" else 3):
         names.append(id_words)
-    return {word.lower() for name in names if name and name[0].lower() not in _STATE_WORDS for word in name}
+    stems = [_stems(name) for name in names if name and name[0].lower() not in _STATE_WORDS]
+    others = [words for words in stems if words.isdisjoint(_FURNITURE_WORDS)]
+    return _Marks(furniture=len(others) < len(stems), content=any(words & _CONTENT_WORDS for words in others))
+
+
+def _stems(name: list[str]) -> set[str]:
+    """A name's words in lower case, also without an ending such as that of ``commentlist``."""
+    return {form for word in map(str.lower, name) for form in (word, _LAYOUT_ENDING.sub("", word))}
 
 
 def _is_hidden(named: dict[str, str]) -> bool:

@@ -26,6 +26,19 @@ TEMPLATES = {
     "page_wide_form": '<form><div class="menu">Home</div><div class="x"><h1>{title}</h1>{body}</div></form>',
     "unmarked": """<div class="a"><ul>{links}</ul></div><div class="b"><h2>{title}</h2>{body}</div>
         <div class="c">{rest}</div>""",
+    "wrapper_named_for_its_sidebar": """<div class="top"><h1>Site</h1></div><div class="layout-sidebar-left">
+        <div class="sidebar">{other}</div><main><h2>{title}</h2>{body}</main><div id="comments">{other}</div></div>""",
+    "article_named_for_its_comments": """<article class="post comments-open"><h1>{title}</h1>{body}</article>
+        <div id="comments"><article><p>{other}</article></div>""",
+    "form_with_long_footer": '<form><div id="content"><h1>{title}</h1>{body}</div><div id="footer">{other}</div>',
+    "site_name_in_header_content": """<div class="header"><div class="header-content"><h1>Site</h1>{other}</div></div>
+        <div class="post"><h2>{title}</h2>{body}</div>""",
+    "nested_header": "<article><div><header><h2>{title}</h2></header>{body}</div></article><footer>{other}</footer>",
+    "nested_articles": "<article><h1>{title}</h1>{body}<section><article><p>{other}</article></section></article>",
+    "long_teaser": "<main><article><h1>{title}</h1>{body}</article><article><h3>More</h3><p>{other}</article></main>",
+    "title_before_body": '<div><h1>{title}</h1><div class="entry-content">{body}</div></div>',
+    "joined_names": """<div id="content"><h1>{title}</h1>{body}<div class="sharebar">Share</div>
+        <ol class="commentlist"><li><p>{other}</ol></div>""",
 }
 
 
@@ -62,8 +75,9 @@ def test_a_page_alone_gives_its_article(template):
         ("<main><h2 id='related'>Related</h2><pre><span class='comment'># kept</span></pre></main>", "Related\n# kept"),
         ("<nav>only a menu</nav><!-- and a comment --><![odd[ section ]]>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<b><div>" + "<span>" * 100_000 + "</b>" * 100_000 + "stray", "stray"),
     ],
-    ids=["references", "unclosed", "hidden", "sections", "anchors", "no_article", "deep"],
+    ids=["references", "unclosed", "hidden", "sections", "anchors", "no_article", "deep", "stray_ends"],
 )
 def test_blocks_follow_the_markup(html, text):
     assert own_text(html) == text
