@@ -6,7 +6,7 @@ and every sentence that a later occurrence covers is cut out.
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import accumulate, pairwise
 
@@ -23,7 +23,7 @@ from milewright.sources.scratch import materialize
 # A line break or a full-width stop, or else a stop with any closing quotes before white space; then all white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*(?=\s))\s*""")
 _CLAUSE_END = re.compile(r"[,;:|，；](?:(?<=[，；])|(?=\s))\s*")
-_WORD = re.compile(r"(\S+)\s*")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 
 
 @dataclass(frozen=True)
@@ -125,19 +125,20 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _cut_after(ending: re.Pattern, text: str) -> list[str]:
-    return _cut_at((match.end() for match in ending.finditer(text, len(text) - len(text.lstrip()))), text)
+    pieces, start = [], 0
+    for match in ending.finditer(text, len(text) - len(text.lstrip())):
+        pieces.append(text[start : match.end()])
+        start = match.end()
+    return [*pieces, text[start:]] if start < len(text) else pieces
 
 
 def _winnow(clause: str, window: int) -> list[str]:
     """Cut after the word that sorts last in each window of words (Schleimer et al., 2003), so no piece is longer."""
-    if len(clause.split(maxsplit=window)) <= window:
+    if len(words := clause.lower().split()) <= window:
         return [clause]
-    gaps = [(word[1].lower(), word.end()) for word in _WORD.finditer(clause)]
-    return _cut_at(sorted({max(gaps[start : start + window])[1] for start in range(len(gaps) - window)}), clause)
-
-
-def _cut_at(ends: Iterable[int], text: str) -> list[str]:
-    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
+    ends = {words.index(max(words[start : start + window]), start) + 1 for start in range(len(words) - window)}
+    as_written = _SPACED_WORD.findall(clause)
+    return ["".join(as_written[start:end]) for start, end in pairwise([0, *sorted(ends), len(words)])]
 
 
 def _plain(sentence: str) -> str:
