@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from milewright.llm.documents import ascii_lower, document_key, keep_documents, whole_text
 from milewright.llm.groups import attach_groups
-from milewright.session import shuffle_partitions
+from milewright.session import default_settings, shuffle_partitions
 from milewright.sources import filesystem
 from milewright.sources.scratch import materialize, output_folder
 
 _LAYOUT_PREFIX = "buckets-"
+# Have the index read bucket by bucket, and not sorted again as long as no bucket has more than one file.
+_AS_STORED = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 class DigestIndex:
@@ -46,7 +51,7 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` the index does not hold."""
-        return digests.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", "left_anti")
+        return self._merge(digests, "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append a delivery's new texts to the index, and decide on each of its rows.
@@ -62,8 +67,10 @@ class DigestIndex:
         entry = F.struct(document_key(), F.monotonically_increasing_id().alias("row"))
         rows = materialize(docs.select(digest.alias("digest"), entry.alias("entry")))
         texts = materialize(rows.groupBy("digest").agg(F.max("entry").alias("last"), F.count("*").alias("group_size")))
-        self.unseen(texts.select("digest", "last.document.doc_id")).write.insertInto(self._table)
-        owners = materialize(texts.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest"))
+        keep_id = F.when(F.col("indexed"), F.col("keep_id")).otherwise(F.col("last.document.doc_id"))
+        with default_settings(self.spark, _AS_STORED):
+            owners = materialize(self._merge(texts, "left").withColumn("keep_id", keep_id))
+            self.unseen(texts.select("digest", "last.document.doc_id")).write.insertInto(self._table)
         kept = (F.col("entry.row") == F.col("last.row")) & F.col("entry.document.doc_id").eqNullSafe(F.col("keep_id"))
         return attach_groups(rows, owners, "digest", "group_size").select(
             "entry.document",
@@ -77,3 +84,20 @@ class DigestIndex:
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """Add a delivery and return its rows that stay, with all their columns."""
         return keep_documents(docs, self.add(docs).where("kept"))
+
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder with one sorted file to a bucket, and by default as many buckets as this index.
+
+        Every delivery adds a file to each bucket, and buckets grow with the corpus, so go on from such a copy now and
+        then. This index stays as it is.
+        """
+        if filesystem.exists(self.spark, str(folder)):
+            raise FileExistsError(f"{folder} exists already.")
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with default_settings(self.spark, _AS_STORED):
+            self.read().repartition(copy.buckets, "digest").write.insertInto(copy._table)
+        return copy
+
+    def _merge(self, digests: DataFrame, how: str) -> DataFrame:
+        index = self.read().withColumn("indexed", F.lit(True))
+        return digests.repartition(self.buckets, "digest").join(index.hint("merge"), "digest", how)

@@ -3,6 +3,8 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from milewright.llm.digest_index import DigestIndex
 from tests.llm.corpora import documents, lowered, odd_documents
 from tests.support import frame_of, plan_of, tuples_of
@@ -44,3 +46,19 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark):
     index.add(documents(spark, [(1, "text")]))
     plan = plan_of(index.unseen(frame_of(spark, [(b"x",)], "digest binary")))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_copy_has_one_file_to_a_bucket_and_decides_alike(spark, tmp_path, buckets):
+    index = DigestIndex(spark, tmp_path / "index", buckets=2)
+    for first in (0, 50):
+        index.add(documents(spark, [(n or None, f"text {n}") for n in range(first, first + 100)]))
+    copy = index.compacted(tmp_path / "copy", buckets)
+    assert (len(index.read().inputFiles()), len(copy.read().inputFiles())) == (4, buckets or 2)
+
+    delivery = documents(spark, [(1000 + n, f"text {n}") for n in range(200)])
+    expected = [(1000 + n, n or None, False) if n < 150 else (1000 + n, 1000 + n, True) for n in range(200)]
+    for either in (index, copy):
+        assert tuples_of(either.add(delivery), "doc_id", "keep_id", "kept") == expected
+    with pytest.raises(FileExistsError):
+        index.compacted(tmp_path / "copy")
