@@ -1,7 +1,7 @@
 """One page as a list of text blocks, and the scored containers that each hold a run of them.
 
 Furniture is left out: whatever a tag, role or class marks as navigation, advert, form, comment and the like, articles
-within articles, which is how HTML marks comments, and unmarked lists of links.
+nested after an article's prose, which is how HTML marks comments, and unmarked lists of links.
 """
 
 import re
@@ -82,13 +82,14 @@ class _Box:
     nested_prose: float = 0.0
 
     def score(self) -> tuple[bool, float]:
-        """Whether this is an ``article`` with a title and more, and then its prose.
+        """Whether the markup declares this an article with a title and more, and then its prose.
 
         Prose counts more if the markup calls it content or it stands beside the title.
         """
         is_article = self.tag == "article" or self.content is self and self.beside_title
         weight = 3 if is_article else 1.5 if self.content is self else 1
-        declared = self.tag == "article" and 0 < self.title_chars < self.chars
+        is_whole = self.tag == "article" or self.prose > self.nested_prose
+        declared = is_article and is_whole and 0 < self.title_chars < self.chars
         return declared, weight * (self.prose + self.nested_prose) + self.beside_title * self.prose
 
 
@@ -142,21 +143,21 @@ def _run_of(box: _Box, blocks: list[_Block], first: int, end: int) -> tuple[int,
 def _mistaken_for_furniture(boxes: list[_Box], blocks: list[_Block]) -> list[_Box]:
     """The wrappers of the article that look like furniture, such as a page-wide form or a ``sidebar-layout``.
 
-    They hold ``main`` or titled content, and more text than the content outside. Where nothing outside is content or
+    They hold ``main`` or titled content, and more text than is readable outside. Where nothing outside is content or
     a title, it is enough that they hold any landmark and most of the text.
     """
     if any(box.tag == "h1" and box.content and box.furniture is None for box in boxes):
         return []
-    chars, content_chars = Counter(), 0
+    chars = Counter()
     for text, _, box in blocks:
         chars[box.furniture] += len(text)
-        content_chars += len(text) if box.furniture is None and (box.content or box.tag == "h1") else 0
+    content_outside = any(box.furniture is None and (box.content or box.tag == "h1") for _, _, box in blocks)
     around = [box.content.furniture for box in boxes if box.tag in ("h1", "main") and box.content]
-    if not content_chars and not any(around):
+    if not content_outside and not any(around):
         half = chars.total() / 2
         around = [box.furniture for box in boxes if box.tag in _LANDMARKS and chars[box.furniture] >= half]
     wrapper, wrappers = max(filter(None, around), key=chars.__getitem__, default=None), []
-    if chars[wrapper] > content_chars:
+    if chars[wrapper] > chars[None]:
         while wrapper:
             wrappers.append(wrapper)
             wrapper = wrapper.parent.furniture
@@ -196,6 +197,7 @@ class _Parser(HTMLParser):
         # Each open element's tag, and whether text in it is hidden and whether it is a link.
         self.open = [("body", False, False)]
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.article_has_prose = False
         self.pieces, self.link_chars = [], 0
 
     def parse(self, html: str) -> tuple[list[_Box], list[_Block]]:
@@ -252,7 +254,8 @@ class _Parser(HTMLParser):
         path = xxhash.xxh3_64_intdigest(general.encode(), parent.path) >> 1
         self.box = box = _Box(tag, label, parent, path, len(self.open), len(self.blocks))
         in_article = bool(self.depths["article"])
-        is_furniture = tag in _FURNITURE_BLOCKS or marks.furniture or tag == "article" and in_article
+        self.article_has_prose &= in_article
+        is_furniture = tag in _FURNITURE_BLOCKS or marks.furniture or tag == "article" and self.article_has_prose
         box.furniture = box if is_furniture else parent.furniture
         box.content = box if tag in ("article", "main") or marks.content else parent.content
         # The title in an article's own header is part of the article.
@@ -273,6 +276,7 @@ class _Parser(HTMLParser):
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 self.blocks.append(_Block(text, self.link_chars, self.box))
+                self.article_has_prose |= self.box.tag not in _HEADINGS
             self.pieces, self.link_chars = [], 0
 
 

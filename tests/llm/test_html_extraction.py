@@ -36,6 +36,12 @@ TEMPLATES = {
     "nested_header": "<article><div><header><h2>{title}</h2></header>{body}</div></article><footer>{other}</footer>",
     "nested_articles": "<article><h1>{title}</h1>{body}<section><article><p>{other}</article></section></article>",
     "long_teaser": "<main><article><h1>{title}</h1>{body}</article><article><h3>More</h3><p>{other}</article></main>",
+    "doubled_article": "<article><article><h2>{title}</h2>{body}</article></article><footer>{other}</footer>",
+    "body_as_inner_article": "<article><h1>{title}</h1><article>{body}</article></article>",
+    "teaser_in_sidebar": """<div><h2>{title}</h2>{body}</div>
+        <div class="sidebar"><article><h1>More</h1><p>A teaser</article></div>""",
+    "unmarked_teaser": '<div class="post"><h1>{title}</h1>{body}</div><article><h1>More</h1><p>A teaser</article>',
+    "site_name_in_content": '<div id="content"><h1>Site</h1><p>Motto</p><article><h2>{title}</h2>{body}</article>',
     "title_before_body": '<div><h1>{title}</h1><div class="entry-content">{body}</div></div>',
     "joined_names": """<div id="content"><h1>{title}</h1>{body}<div class="sharebar">Share</div>
         <ol class="commentlist"><li><p>{other}</ol></div>""",
