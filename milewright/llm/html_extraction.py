@@ -20,8 +20,6 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _RUN = pa.struct({"first": pa.int32(), "length": pa.int32()})
 _OUTLINE = pa.struct({"blocks": pa.list_(pa.string()), "best_path": pa.int64(), "runs": pa.map_(pa.int64(), _RUN)})
 _SLICE_BYTES = 2**22
-# A path needs this share of its host's votes, so no host has more than a hundred winners.
-_QUORUM = 0.01
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -30,9 +28,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``by_consensus`` is false where a page fell back on its own best container, because it has no host or none of its
     host's winning paths. A page without main text gives an empty one. Repeated rows each vote.
     """
-    outlines = materialize(page_outlines(pages))
-    voted = lookup_join(outlines, winning_paths(outlines), ["host"])
-    winner = F.get(F.filter("winners", lambda path: F.try_element_at("runs", path).isNotNull()), 0)
+    outlines = materialize(page_outlines(pages).withColumn("row", F.monotonically_increasing_id()))
+    paths = outlines.select("row", "host", F.explode(F.map_keys("runs")).alias("path"))
+    ranked = lookup_join(paths, winning_paths(outlines), ["host", "path"], "inner")
+    voted = lookup_join(outlines, ranked.groupBy("row").agg(F.max("rank")["path"].alias("winner")), ["row"])
+    winner = F.col("winner")
     run = F.try_element_at("runs", F.coalesce(winner, F.col("best_path")))
     chosen = voted.select("page_id", "url", "blocks", run.alias("run"), winner.isNotNull().alias("by_consensus"))
     text = F.coalesce(F.array_join(F.slice("blocks", F.col("run.first") + 1, F.col("run.length")), "\n"), F.lit(""))
@@ -54,9 +54,10 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 
 def winning_paths(outlines: DataFrame) -> DataFrame:
-    """Each ``host``'s ``winners``: the paths that are best on over a third of the pages that have them.
+    """A row for each ``host`` and ``path`` that is best on over a third of the host's pages that have it.
 
-    A host with several templates so has a winner for each. Paths with a majority come first, and then most votes.
+    A host with several templates so has a winner for each, however small a share of its pages they make. The highest
+    ``rank`` goes to paths with a majority, and then to most votes.
     """
     ballots = outlines.where(F.col("host").isNotNull() & F.col("best_path").isNotNull())
     tallies = (
@@ -65,10 +66,8 @@ def winning_paths(outlines: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("path") == F.col("best_path")).alias("votes"), F.count("*").alias("pages"))
         .where((3 * F.col("votes") > F.col("pages")) & (F.col("votes") > 1))
     )
-    turnout = ballots.groupBy("host").agg(F.count("*").alias("turnout"))
-    winners = lookup_join(tallies, turnout, ["host"]).where(F.col("votes") >= _QUORUM * F.col("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(2 * F.col("votes") > F.col("pages"), "votes", "path")), asc=False)
-    return winners.groupBy("host").agg(ranked["path"].alias("winners"))
+    rank = F.struct((2 * F.col("votes") > F.col("pages")).alias("majority"), "votes", "path")
+    return tallies.select("host", "path", rank.alias("rank"))
 
 
 def _host() -> Column:

@@ -111,3 +111,11 @@ def test_odd_pages_each_give_a_row(spark):
     rows = [(1, None, None), (2, "not a url", ""), (None, "//h/", "😀 é"), (3, "//h/", long), (3, "//h/", long)]
     expected = [(page_id, url, html or "", len(html or "")) for page_id, url, html in rows]
     assert Counter(tuples_of(extracted(spark, rows), "page_id", "url", "text", "n_chars")) == Counter(expected)
+
+
+def test_a_rare_template_keeps_its_consensus_on_a_large_host(spark, either_limits):
+    made = [page("unmarked", n) for n in range(4)] + [page("unmarked", 4, rest=prose(1, 500))]
+    made += [page("title_before_body", n) for n in range(5, 600)]
+    rows = [(n, f"https://host.example/{n}", html) for n, (html, _) in enumerate(made)]
+    expected = [(n, text, True) for n, (_, text) in enumerate(made)]
+    assert tuples_of(extracted(spark, rows), "page_id", "text", "by_consensus") == expected
