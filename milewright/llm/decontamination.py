@@ -18,7 +18,14 @@ from milewright.llm.documents import document_key, whole_text
 from milewright.operators.joins import lookup_join, narrow_to
 from milewright.sources.scratch import materialize
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_LETTER = r"\p{L}\p{N}\p{M}"
+# Scripts without spaces between words: those of South-East Asia, then kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{1B00}-\x{1B7F}"
+    r"\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}"
+    r"\x{3000}-\x{312F}\x{31A0}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{1AFF0}-\x{1B16F}\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[a-z0-9[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]\p{{M}}*"
 # Each hash beyond those that may be missing is one more that a candidate must have, which rules out chance hits.
 _SPARE_HASHES = 3
 # A shingle of more items than this is their template. It enters a signature last, or it would pair up whole groups.
@@ -29,19 +36,21 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """Every pair of a document and a benchmark item of whose distinct shingles it holds ``threshold`` or more.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so punctuation and
-    case hide nothing. A text with fewer words than a shingle is one shingle, and a text without words matches
-    nothing. Repeated rows of either table count once.
+    case hide nothing; in scripts without spaces, each character is a word. An item with fewer words than a shingle is
+    found wherever all of them stand in a row, and one without words matches nothing. Repeated rows of either table
+    count once.
 
     Returns ``document``, ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     item_shingles = materialize(_item_shingles(benchmark, shingle_words, threshold))
+    lengths = [length for (length,) in item_shingles.select(F.size("shingle")).distinct().collect()] or [shingle_words]
     texts = docs.select(document_key(), "text")
-    candidates = materialize(_candidates(texts, materialize(_signatures(item_shingles, threshold)), shingle_words))
+    candidates = materialize(_candidates(texts, materialize(_signatures(item_shingles, threshold)), lengths))
 
     suspects = lookup_join(texts, candidates.select("document").distinct(), ["document"], "left_semi")
-    shingles = suspects.select("document", _words()).select("document", F.explode(_shingles(shingle_words)))
+    shingles = suspects.select("document", _words()).select("document", F.explode(_shingles(lengths)))
     present = narrow_to(shingles.toDF("document", "shingle"), item_shingles, ["shingle"])
     shared = (
         lookup_join(candidates, item_shingles, ["item"], "inner")
@@ -82,17 +91,21 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0).alias("words")
 
 
-def _shingles(length: int, form: Callable[[Column], Column] = lambda words: words) -> Column:
-    """Each run of so many ``words``, as a list of words or in another form."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: form(F.slice("words", start, length)))
+def _shingles(lengths: list[int], form: Callable[[Column], Column] = lambda words: words) -> Column:
+    """Each run of ``words`` that has one of the lengths, as a list of words or in another form."""
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: form(F.slice("words", start, length)))
+
+    return reduce(F.concat, map(runs, lengths))
 
 
 def _item_shingles(benchmark: DataFrame, length: int, threshold: float) -> DataFrame:
     """Each distinct ``item`` with each distinct ``shingle``, of which a document must hold ``item.needed``."""
     distinct = benchmark.select("item_id", "text").distinct()
     worded = distinct.select("item_id", F.xxhash64("text").alias("hash"), _words())
-    shingled = worded.where(F.size("words") > 0).withColumn("shingles", F.array_distinct(_shingles(length)))
+    shingled = worded.where(F.size("words") > 0).withColumn("shingles", F.array_distinct(_shingles([length])))
     size = F.size("shingles").cast("long")
     item = F.struct("item_id", "hash", size.alias("size"), F.ceil(F.round(size * threshold, 9)).alias("needed"))
     return shingled.select(item.alias("item"), "shingles").select("item", F.explode_outer("shingles").alias("shingle"))
@@ -114,12 +127,12 @@ def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
     return slotted.where(F.col("slot") <= length).select("item", "slot", "minhash", least_hits.alias("least_hits"))
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, length: int) -> DataFrame:
+def _candidates(texts: DataFrame, signatures: DataFrame, lengths: list[int]) -> DataFrame:
     """The pairs of ``document`` and ``item`` with enough hits. Only hits are shuffled while the signatures are few."""
     partitions = signatures.groupBy(_partition_bound()).agg(F.min("item.needed"), F.max("minhash")).collect()
     reachable = [F.when(F.size("words") >= needed, highest) for _, needed, highest in partitions]
     sized = texts.select("document", _words()).withColumn("ceiling", reduce(F.greatest, reachable, F.lit(-(2**63))))
-    hashes = sized.select("document", "ceiling", F.explode(_shingles(length, F.xxhash64)).alias("minhash"))
+    hashes = sized.select("document", "ceiling", F.explode(_shingles(lengths, F.xxhash64)).alias("minhash"))
     sketches = hashes.where(F.col("minhash") <= F.col("ceiling")).drop("ceiling")
     hits = lookup_join(sketches, signatures, ["minhash"], "inner").groupBy("document", "item", "least_hits")
     counted = hits.agg(F.count_distinct("slot").alias("hits"))

@@ -10,9 +10,9 @@ ITEMS = [(n, prose(900 + n, words)) for n, words in enumerate((5, 9, 14, 24, 37,
 ODD_ITEMS = [*ITEMS, ITEMS[2], (None, ITEMS[3][1]), (20, None), (21, "?!"), (22, "One")]
 
 
-def shingles(text):
+def shingles(text, length=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))} - {()}
+    return {tuple(words[start : start + length]) for start in range(max(1, len(words) - length + 1))} - {()}
 
 
 def benchmark(spark, items):
@@ -24,7 +24,7 @@ def test_the_search_finds_exactly_the_pairs_at_or_above_the_threshold(spark, eit
     cut = [" ".join(text.split()[: -lost or None]) for _, text in ITEMS for lost in losses]
     rows = odd_documents() + [(500 + n, f"{prose(n, 300)} {part} {part} tail") for n, part in enumerate(cut)]
     rows += [(None, ITEMS[4][1]), (1, prose(5, 20_000) + " " + ITEMS[2][1]), rows[-11]]
-    held = [(row[0], shingles(row[1])) for row in rows]
+    held = [(row[0], {run for length in range(1, 6) for run in shingles(row[1], length)}) for row in rows]
     expected = {
         (doc_id, item_id, len(own & shingles(text)), len(shingles(text)))
         for item_id, text in ODD_ITEMS
@@ -39,10 +39,24 @@ def test_the_search_finds_exactly_the_pairs_at_or_above_the_threshold(spark, eit
 
 def test_case_and_punctuation_hide_nothing_and_clean_rows_stay_whole(spark):
     disguised = ITEMS[3][1].upper().replace(" ", ",\n")
-    docs = documents(spark, [(1, f"Start: {disguised}"), *[(2, prose(2, 99))] * 2, (3, None), (None, "one more")])
+    rows = [(1, f"Start: {disguised}"), *[(2, prose(2, 99))] * 2, (3, None), (None, "one more"), (None, "none more")]
+    docs = documents(spark, rows)
     clean = decontaminate(docs, benchmark(spark, ODD_ITEMS))
     assert clean.columns == docs.columns and tuples_of(clean, "doc_id") == [(None,), (2,), (2,), (3,)]
-    assert tuples_of(contamination(docs, benchmark(spark, ODD_ITEMS)).where("contaminated")) == [(1, True, 2, 1.0)]
+    assert tuples_of(clean.where("doc_id is null"), "text") == [("none more",)]
+    flagged = contamination(docs, benchmark(spark, ODD_ITEMS)).where("contaminated")
+    assert tuples_of(flagged) == [(None, True, 1, 1.0), (1, True, 2, 1.0)]
+
+
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    # The questions are made up for the test.
+    spaced = ["Zebra", "Why blue?", "Name three moons", "Who wrote this poem?"]
+    unspaced = ["哪条河流最长，为什么？", "いちばん高いタワーはどれですか", "แม่น้ำสายใดยาวที่สุด", "月亮"]
+    rows = [(n, f"{prose(n, 40)} {item} {prose(9, 40)}") for n, item in enumerate(spaced)]
+    rows += [(n, f"前面的文字{item}后面的文字") for n, item in enumerate(unspaced, len(spaced))]
+    rows += [(90, "Zebras: who wrote this long poem, and why not blue?"), (91, "哪条道路最长，月光很亮")]
+    pairs = contained_items(documents(spark, rows), benchmark(spark, list(enumerate(spaced + unspaced))))
+    assert tuples_of(pairs, "doc_id", "item_id", "containment") == [(n, n, 1.0) for n in range(8)]
 
 
 def test_a_template_that_all_items_share_contaminates_nothing_by_itself(spark):
