@@ -1,7 +1,10 @@
 """The folder layout of an ingest root, and the files that land in it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,23 +82,48 @@ class FileSource:
         pieces = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
         return _described(pieces, F.make_valid_utf8("value"))
 
+    def shared_parts(self, spark: SparkSession, folder: str, cut_at: str, part_bytes: int, *, stream: bool) -> DataFrame:
+        """Like ``shared_pieces``, but with neighbours joined again into parts of about ``part_bytes``.
+
+        A further column, ``position``, rises from each part of a file to the next.
+        """
+
+        def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = ((batch.schema, *row) for batch in batches for row in zip(*batch.to_pydict().values()))
+            for (schema, name, arrived_at, start), block in groupby(rows, lambda row: row[:-1]):
+                texts = (row[-1].encode() for row in block)
+                # A block has fewer parts than bytes, so their positions stay below those of the next block.
+                for position, first in enumerate(texts, start):
+                    part = bytearray(first)
+                    while len(part) < part_bytes and (text := next(texts, None)) is not None:
+                        part += cut_at.encode() + text
+                    yield pa.record_batch([[name], [arrived_at], [position], [part.decode()]], schema=schema)
+
+        pieces = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
+        placed = _described(pieces, F.make_valid_utf8("value"), "position")
+        return placed.mapInArrow(joined, placed.schema)
+
     def _is_shared(self) -> Column:
         return (F.col("size") > min(self.shared_bytes, self.held_bytes)) & ~is_compressed(F.col("name"))
 
     def _load(self, spark: SparkSession, folder: str, stream: bool, column: str, **options: str) -> DataFrame:
-        """A column with its file's ``name``, ``size`` and time. A filter on these skips files without opening them."""
+        """A column with its file's ``name``, ``size`` and time. A filter on these skips files without opening them.
+
+        ``position`` is the byte at which the block of the file begins that the row was read from.
+        """
         if self.max_files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
         reader, path = (spark.readStream, as_pattern(folder)) if stream else (spark.read, folder)
         files = reader.load(path, maxFileAge=_ANY_AGE, **options)
-        listed = files.select(column, "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-        return listed.toDF(column, "name", "size", "modified")
+        facts = [f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time", "block_start")]
+        return files.select(column, *facts).toDF(column, "name", "size", "modified", "position")
 
 
-def _described(files: DataFrame, content: Column) -> DataFrame:
+def _described(files: DataFrame, content: Column, *kept: str) -> DataFrame:
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
-    return files.select(name, in_utc(F.col("modified")), content).toDF("file_name", "arrived_at", "content")
+    described = files.select(name, in_utc(F.col("modified")), *kept, content)
+    return described.toDF("file_name", "arrived_at", *kept, "content")
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:

@@ -5,7 +5,7 @@ Records go from file to Parquet without a shuffle, and are parsed by built-in ex
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from milewright.functions.grammar import STANDARD_GRAMMAR, LogGrammar
 from milewright.functions.text import holds_records
 from milewright.functions.unpacking import UNREADABLE
-from milewright.plans.parsing.feeds import landed_transactions
+from milewright.plans.parsing.feeds import landed_transactions, stack
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS, JSON_FEED, TEXT_FEED
 from milewright.sources import filesystem
 from milewright.sources.landing import FileSource, LandingRoot, small_file_settings
@@ -114,13 +114,14 @@ class IngestJob:
 
         A file counts either as history or as unprocessed, never as both. The rows of files that arrived up to
         ``history_until``, in UTC, go to ``processed_txns``. Every other file becomes a row of ``text_files`` or
-        ``json_files``, whose ``sender`` is group 1 of ``sender_pattern`` in its name, or else null.
+        ``json_files``, whose ``sender`` is group 1 of ``sender_pattern`` in its name, or else null. A plain log that
+        is too large to hold becomes several rows of whole records, whose ``file_id`` rises in the order of the log.
         """
         cutoff = F.lit(history_until and history_until.isoformat()).cast("timestamp_ntz")
         is_history = F.coalesce(F.col("arrived_at") <= cutoff, F.lit(False))
         sender = F.nullif(F.regexp_extract("file_name", sender_pattern or "()", 1), F.lit("")).alias("sender")
-        described = [F.xxhash64("file_name").alias("file_id"), "file_name", sender, "arrived_at", "content"]
-        tables = {f"{feed}_files": self._files(feed, True).where(~is_history).select(*described) for feed in self.feeds}
+        described = ["file_id", "file_name", sender, "arrived_at", "content"]
+        tables = {f"{feed}_files": self._numbered(feed).where(~is_history).select(*described) for feed in self.feeds}
         history = {feed: self._documents(feed, True).where(is_history) for feed in self.feeds}
         rows = landed_transactions(history, self.grammar)
         tables["processed_txns"] = rows.select(*CANONICAL_COLUMNS, F.col("arrived_at").alias("loaded_at"))
@@ -156,6 +157,20 @@ class IngestJob:
         lines = self._files(feed, stream, but_shared=True).withColumn("content", F.explode(F.split("content", "\n")))
         return lines.union(self.source.shared_pieces(self.spark, folder, "\n", stream=stream))
 
+    def _numbered(self, feed: str) -> DataFrame:
+        """The stream of a feed's files with a ``file_id``, and in place of logs too large to hold their parts."""
+        file_id = F.xxhash64("file_name")
+        if feed != TEXT_FEED:
+            return self._files(feed, True).withColumn("file_id", file_id)
+        folder, marker = self.folders.raw(feed), self.grammar.markers[0].usual_spelling
+        source = replace(self.source, shared_bytes=self.source.held_bytes)
+        whole = source.whole_files(self.spark, folder, stream=True, is_json=False, but_shared=True)
+        part_bytes = min(self.source.shared_bytes, self.source.held_bytes)
+        parts = _with_records(source.shared_parts(self.spark, folder, marker, part_bytes, stream=True), self.grammar)
+        # Half the hash leaves room to add any position.
+        part_id = F.shiftright(file_id, 1) + F.col("position")
+        return stack([whole, parts]).withColumn("file_id", F.coalesce(part_id, file_id))
+
     def _files(self, feed: str, stream: bool, but_shared: bool = False) -> DataFrame:
         options = {"stream": stream, "is_json": feed == JSON_FEED, "but_shared": but_shared}
         return self.source.whole_files(self.spark, self.folders.raw(feed), **options)
@@ -178,4 +193,4 @@ def _with_records(pieces: DataFrame, grammar: LogGrammar) -> DataFrame:
     judged = pieces.select("file_name", "arrived_at", has_record.alias("has_record"))
     by_log = judged.mapInArrow(verdicts, judged.schema).repartition(1).groupBy("file_name")
     bare = by_log.applyInArrow(if_without_record, judged.schema)
-    return pieces.where(has_record).union(bare.select("file_name", "arrived_at", F.lit(UNREADABLE)))
+    return stack([pieces.where(has_record), bare.select("file_name", "arrived_at", F.lit(UNREADABLE).alias("content"))])

@@ -16,6 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milewright.plans.curation import upsert_landed_files
+from milewright.plans.parsing.feeds import ARRIVAL_ORDER, landed_transactions, read_feeds
 from milewright.plans.quality import file_ingest_manifest
 from milewright.sources.landing import FileSource
 from milewright.streaming import stream_first_seen_refs, stream_silent_senders
@@ -267,3 +268,18 @@ def test_published_tables_keep_history_and_unprocessed_files_apart(spark, tmp_pa
     merged = upsert_landed_files(spark, tables)
     assert tuples_of(merged, "transaction_ref", "action") == [("TXN-1-A", "replaced"), ("TXN-2-A", "inserted")]
     assert tuples_of(stream_silent_senders(spark, tables), "sender") == [("north",)]
+
+
+def test_a_log_too_large_to_hold_is_published_with_all_its_records_in_order(spark, tmp_path):
+    land(tmp_path, "text/huge.txt", "".join(LOG.replace("0042", str(n)) for n in range(100)))
+    land(tmp_path, "text/held.txt", LOG * 5)
+    land(tmp_path, "text/only markers.txt", f"{LOG.splitlines()[0]}\n" * 300)
+    job = IngestJob(spark, str(tmp_path), source=FileSource(shared_bytes=1000, held_bytes=5000))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "7003"}):
+        job.publish(str(tmp_path / "tables"), None)
+    feeds = read_feeds(spark, str(tmp_path / "tables"))
+    rows = landed_transactions(feeds).orderBy(*ARRIVAL_ORDER).select("file_name", "customer_id").collect()
+    assert [member for name, member in rows if name == "huge.txt"] == [m for n in range(100) for m in (str(n), "77")]
+    assert [member for name, member in rows if name == "only markers.txt"] == [None]
+    ids, names = zip(*tuples_of(feeds["text"], "file_id", "file_name"))
+    assert len(set(ids)) == len(ids) and names.count("held.txt") == 1 and 1 < names.count("huge.txt") < 100
