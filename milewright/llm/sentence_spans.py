@@ -20,6 +20,7 @@ from milewright.llm.documents import document_key, whole_text
 from milewright.llm.groups import attach_groups
 from milewright.sources.scratch import materialize
 
+_STOPS = ".!?…。！？"
 # A line break or a full-width stop, or else a stop with any closing quotes before white space; then all white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*(?=\s))\s*""")
 _CLAUSE_END = re.compile(r"[,;:|，；](?:(?<=[，；])|(?=\s))\s*")
@@ -49,9 +50,29 @@ class SpanRule:
 
     @property
     def certain_words(self) -> int:
-        """The length from which no copy of a passage is missed, provided that it breaks its lines alike."""
+        """The length from which no copy of a passage is missed, between whichever words it breaks its lines."""
         return self.long_words + 2 * self.sentence_words
 
+    def read(self, text: str) -> tuple[list[str], Iterator[tuple[int, range]]]:
+        """A text's pieces, and in order the hash of each of its spans with the positions of its pieces.
+
+        A line break without a stop may end a heading or merely wrap a sentence. A text that has one is read both
+        ways, and has the cuts and the spans of either.
+        """
+        by_line = self.split(text)
+        if all(line.rstrip()[-1:] in _STOPS for line in text.rstrip().split("\n")[:-1]):
+            return by_line, self.spans(by_line)
+        readings = [by_line, self.split(text.replace("\n", " "))]
+        offsets = [[0, *accumulate(map(len, sentences))] for sentences in readings]
+        cuts = sorted(set().union(*offsets))
+        found = {
+            (bisect_left(cuts, starts[positions.start]), bisect_left(cuts, starts[positions.stop]), span)
+            for sentences, starts in zip(readings, offsets)
+            for span, positions in self.spans(sentences)
+        }
+        pieces = [text[start:end] for start, end in pairwise(cuts)]
+        return pieces, ((span, range(first, end)) for first, end, span in sorted(found))
+
     def split(self, text: str) -> list[str]:
         """A text's sentences, each with the white space after it, so that they add up to the text."""
         pieces = []
@@ -94,7 +115,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     @F.arrow_udf("array<struct<span long, occurrences long>>")
     def span_counts(texts: pa.Array) -> pa.Array:
-        hashes = ([span for span, _ in rule.spans(rule.split(text.as_py()))] for text in texts)
+        hashes = ([span for span, _ in rule.read(text.as_py())[1]] for text in texts)
         spans, counts = zip(*(np.unique(np.array(own, np.int64), return_counts=True) for own in hashes))
         counted = pa.StructArray.from_arrays([np.concatenate(spans), np.concatenate(counts)], ["span", "occurrences"])
         return pa.ListArray.from_arrays([0, *accumulate(map(len, spans))], counted)
@@ -151,8 +172,8 @@ def _words_in(plain: str) -> int:
 
 def _cut(text: str, seen: set[int], rule: SpanRule) -> tuple[str, int]:
     """A text without the spans that are in ``seen`` or occur earlier in it, and the number of sentences cut."""
-    sentences, covered = rule.split(text), set()
-    for span, positions in rule.spans(sentences):
+    (sentences, spans), covered = rule.read(text), set()
+    for span, positions in spans:
         if span in seen:
             covered.update(positions)
         seen.add(span)

@@ -69,6 +69,37 @@ def test_copies_of_fifty_words_share_a_span_whatever_surrounds_them(words_per_ma
         assert hashes_around(passage) & hashes_around(passage.upper())
 
 
+def test_a_rewrapped_copy_goes_and_lines_without_stops_still_count_as_sentences(spark):
+    def wrapped(text, gap):
+        return "".join(word + (gap if n % 10 == 4 else " ") for n, word in enumerate(text.split())).strip()
+
+    first, second = (" ".join(f"{letter}{n}" + "." * (n % 10 == 9) for n in range(60)) for letter in "ab")
+    lines = prose(1, 18).replace(". ", "\n").rstrip(".")
+    originals = [(1, first), (2, wrapped(second, "\n")), (3, f"Top\n{lines}\nBottom")]
+    copies = [(4, wrapped(first, "\n")), (5, wrapped(first, "\r\n\r\n")), (6, second), (7, f"Head\n{lines}\nFoot")]
+    cleaned = remove_repeated_spans(documents(spark, originals + copies))
+    assert tuples_of(cleaned, "doc_id", "text") == [*originals, (4, ""), (5, ""), (6, ""), (7, "Head\nFoot")]
+
+
+@pytest.mark.parametrize("words_per_mark", [1, 5, 20, 10**6])
+def test_copies_of_fifty_words_share_a_span_however_they_are_wrapped(words_per_mark):
+    draw, rule = random.Random(0), SpanRule()
+
+    def words_of(count):
+        marks = draw.choices(["", ".", ","], [2 * words_per_mark, 1, 1], k=count)
+        return [f"w{draw.randrange(1000)}{mark}" for mark in marks]
+
+    def hashes_around(passage):
+        words = words_of(draw.randrange(30)) + passage + words_of(draw.randrange(30))
+        text = "".join(word + draw.choices([" ", "\n", "\n\n"], [20, 3, 1])[0] for word in words)
+        pieces, spans = rule.read(text)
+        assert "".join(pieces) == text
+        return {span for span, _ in spans}
+
+    for passage in (words_of(50) for _ in range(300)):
+        assert hashes_around(passage) & hashes_around(passage)
+
+
 def test_short_sentences_at_the_end_of_a_passage_go_with_it(spark):
     passage = f"{prose(1, 18)} Yes. No. Maybe."
     cleaned = remove_repeated_spans(documents(spark, [(1, f"{passage} One end."), (2, f"{passage} Another end.")]))
