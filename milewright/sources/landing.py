@@ -1,7 +1,7 @@
 """The folder layout of an ingest root, and the files that land in it."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from milewright.functions.unpacking import LENIENT_DECODING, UNREADABLE, file_text, is_compressed, unpacked
 from milewright.functions.values import in_utc
 from milewright.session import default_settings
-from milewright.sources.filesystem import as_pattern
+from milewright.sources.arrivals import ANY_AGE, ONE_LIST_PER_TASK, Arrivals, can_follow, with_content
+from milewright.sources.filesystem import as_pattern, exists
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_ANY_AGE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,39 @@ class FileSource:
         shared_bytes: The size above which many tasks share a plain file, if its format can be cut.
         held_bytes: The most that one task holds of a file that cannot be shared, after unpacking. A larger one shows
             as unreadable instead of stopping the job.
+        arrivals_dir: Where the ``Arrivals`` that streams follow are kept. Without it they use Spark's file source.
     """
 
     max_files_per_batch: int | None = None
     shared_bytes: int = 2**23
     held_bytes: int = 2**29
+    arrivals_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_files_per_batch is not None and self.max_files_per_batch < 1:
+            raise ValueError("A batch must be allowed at least one file.")
+
+    def for_streams(
+        self, spark: SparkSession, root: str, arrivals_dir: str, checkpoints: Iterable[str]
+    ) -> "FileSource":
+        """This source for streams of a root's files, with ``Arrivals`` in ``arrivals_dir`` if both stores allow it.
+
+        Streams whose ``checkpoints`` exist stay with the way they began, since the other would take all files again.
+        """
+        follows = exists(spark, arrivals_dir)
+        if not follows and not any(exists(spark, checkpoint) for checkpoint in checkpoints):
+            follows = can_follow(spark, root) and can_follow(spark, arrivals_dir)
+        return replace(self, arrivals_dir=arrivals_dir if follows else None)
+
+    def arrivals(self, spark: SparkSession, folder: str) -> Arrivals | None:
+        """What streams of a feed's folder follow, unless they use Spark's file source."""
+        if not self.arrivals_dir:
+            return None
+        return Arrivals(spark, folder, f"{self.arrivals_dir}/{folder.rpartition('/')[2]}", self.max_files_per_batch)
+
+    def settings(self, spark: SparkSession) -> dict[str, str]:
+        """The settings under which this source's streams should run."""
+        return small_file_settings(spark) | (ONE_LIST_PER_TASK if self.arrivals_dir else {})
 
     def whole_files(
         self, spark: SparkSession, folder: str, *, stream: bool, is_json: bool, but_shared: bool = False
@@ -71,16 +99,17 @@ class FileSource:
         files = self._load(spark, folder, stream, "content", format="binaryFile", schema=_BINARY_FILE)
         files = files.where(~self._is_shared()) if but_shared else files
         name, content, fits = F.col("name"), F.col("content"), F.col("size") <= self.held_bytes
-        plain = files.where(fits & ~is_compressed(name))
-        packed = files.where(fits & is_compressed(name)).withColumn("content", unpacked(name, content, self.held_bytes))
+        plain, packed = files.where(fits & ~is_compressed(name)), files.where(fits & is_compressed(name))
+        if stream and self.arrivals_dir:
+            plain, packed = with_content(plain, folder), with_content(packed, folder)
+        packed = packed.withColumn("content", unpacked(name, content, self.held_bytes))
         oversized = files.where(~fits).withColumn("content", F.lit(UNREADABLE.encode()))
         with default_settings(spark, LENIENT_DECODING):
             return _described(plain.union(packed).union(oversized), file_text(content, is_json))
 
     def shared_pieces(self, spark: SparkSession, folder: str, cut_at: str, *, stream: bool) -> DataFrame:
         """One row for each piece between the occurrences of a text in the large plain files, of any size."""
-        pieces = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
-        return _described(pieces, F.make_valid_utf8("value"))
+        return _described(self._pieces(spark, folder, cut_at, stream), F.make_valid_utf8("value"))
 
     def shared_parts(self, spark: SparkSession, folder: str, cut_at: str, part_bytes: int, *, stream: bool) -> DataFrame:
         """Like ``shared_pieces``, but with neighbours joined again into parts of about ``part_bytes``.
@@ -99,22 +128,31 @@ class FileSource:
                         part += cut_at.encode() + text
                     yield pa.record_batch([[name], [arrived_at], [position], [part.decode()]], schema=schema)
 
-        pieces = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
-        placed = _described(pieces, F.make_valid_utf8("value"), "position")
+        placed = _described(self._pieces(spark, folder, cut_at, stream), F.make_valid_utf8("value"), "position")
         return placed.mapInArrow(joined, placed.schema)
 
+    def _pieces(self, spark: SparkSession, folder: str, cut_at: str, stream: bool) -> DataFrame:
+        shared = self._load(spark, folder, stream, "value", format="text", lineSep=cut_at).where(self._is_shared())
+        if stream and self.arrivals_dir:
+            return with_content(shared, folder, cut_at).withColumn("value", F.col("content").cast("string"))
+        return shared
+
     def _is_shared(self) -> Column:
         return (F.col("size") > min(self.shared_bytes, self.held_bytes)) & ~is_compressed(F.col("name"))
 
     def _load(self, spark: SparkSession, folder: str, stream: bool, column: str, **options: str) -> DataFrame:
         """A column with its file's ``name``, ``size`` and time. A filter on these skips files without opening them.
 
-        ``position`` is the byte at which the block of the file begins that the row was read from.
+        ``position`` is the byte at which the block of the file begins that the row was read from. Streams of
+        ``Arrivals`` lack the column until ``with_content`` opens the files that the filters leave.
         """
+        if stream and (arrivals := self.arrivals(spark, folder)):
+            name = F.replace(F.substring_index("path", "/", -1), F.lit("%"), F.lit("%25"))
+            return arrivals.stream().withColumns({"name": name, "modified": F.timestamp_millis("modified_ms")})
         if self.max_files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
         reader, path = (spark.readStream, as_pattern(folder)) if stream else (spark.read, folder)
-        files = reader.load(path, maxFileAge=_ANY_AGE, **options)
+        files = reader.load(path, maxFileAge=ANY_AGE, **options)
         facts = [f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time", "block_start")]
         return files.select(column, *facts).toDF(column, "name", "size", "modified", "position")
 

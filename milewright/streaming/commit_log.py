@@ -56,10 +56,10 @@ class CommitLog:
         )
 
     def files_taken(self, source: Source, after: int, until: int) -> DataFrame:
-        """One row for each file between two offsets of a source."""
+        """One row for each file between two offsets of a source, with its ``path`` as a URI."""
         logs = self._logs(f"{self._checkpoint}/sources/{source.number}")
-        entries = self.spark.read.schema("batchId bigint").json([logs[n] for n in range(after + 1, until + 1)])
-        return entries.where(F.col("batchId").between(after + 1, until))
+        entries = self.spark.read.json([logs[n] for n in range(after + 1, until + 1)], "path string, batchId bigint")
+        return entries.where(F.col("batchId").between(after + 1, until)).select("path")
 
     def files_written(self, batch_id: int) -> list[str]:
         """The Parquet files of one batch, one for each of its tasks. Every tenth log or so repeats all earlier ones."""

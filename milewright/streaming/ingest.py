@@ -5,11 +5,13 @@ Records go from file to Parquet without a shuffle, and are parsed by built-in ex
 
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from milewright.functions.unpacking import UNREADABLE
 from milewright.plans.parsing.feeds import landed_transactions, stack
 from milewright.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, FEEDS, JSON_FEED, TEXT_FEED
 from milewright.sources import filesystem
-from milewright.sources.landing import FileSource, LandingRoot, small_file_settings
+from milewright.sources.arrivals import Arrivals
+from milewright.sources.landing import FileSource, LandingRoot
 from milewright.sources.tables import table_path
 from milewright.streaming.commit_log import CommitLog, Source
 from milewright.streaming.monitoring import BatchMetrics, ConsolePreview
@@ -72,12 +75,17 @@ class IngestJob:
         # The text feed comes first in the plan, with two sources and five scans that each skip the others' files.
         sources = {TEXT_FEED: Source(0, 0), JSON_FEED: Source(2, 5) if TEXT_FEED in self.feeds else Source(0, 0)}
         log = CommitLog(self.spark, self.folders.checkpoint(PARQUET_SINK), self.folders.processed)
-        return BatchMetrics(log, self.folders.metrics, {feed: sources[feed] for feed in self.feeds})
+        arrivals = self._arrivals(self._stream_source)
+        return BatchMetrics(log, self.folders.metrics, {feed: sources[feed] for feed in self.feeds}, arrivals)
 
     @cached_property
     def transactions(self) -> DataFrame:
-        """The stream of canonical rows."""
-        return self._parse(self.feeds, stream=True)
+        """The stream of canonical rows, for queries that are started within ``watching``."""
+        return self._parse(self._stream_source, self.feeds, stream=True)
+
+    def watching(self, every: str | None = DEFAULT_INTERVAL) -> QueryGroup:
+        """A context for queries on ``transactions``, which searches the raw folders once for all of them."""
+        return self._group(self._stream_source, every)
 
     def check_feeds(self) -> dict[str, str]:
         """Each feed's status: ``read``, or ``skipped`` for as long as its folder is missing."""
@@ -93,7 +101,7 @@ class IngestJob:
 
         A failure of any sink stops the others, and is logged and raised.
         """
-        with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
+        with self.watching(every) as group:
             statuses = self.check_feeds()
             writer = self.transactions.writeStream.format("parquet").option("path", self.folders.processed)
             group.start(PARQUET_SINK, writer, self.folders.checkpoint(PARQUET_SINK))
@@ -121,15 +129,18 @@ class IngestJob:
         is_history = F.coalesce(F.col("arrived_at") <= cutoff, F.lit(False))
         sender = F.nullif(F.regexp_extract("file_name", sender_pattern or "()", 1), F.lit("")).alias("sender")
         described = ["file_id", "file_name", sender, "arrived_at", "content"]
-        tables = {f"{feed}_files": self._numbered(feed).where(~is_history).select(*described) for feed in self.feeds}
-        history = {feed: self._documents(feed, True).where(is_history) for feed in self.feeds}
+        progress = LandingRoot(str(tables_dir))
+        source = self._source_for(progress, "table_arrivals", ["processed_txns", *(f"{feed}_files" for feed in FEEDS)])
+        unprocessed = {feed: self._numbered(source, feed).where(~is_history) for feed in self.feeds}
+        tables = {f"{feed}_files": files.select(*described) for feed, files in unprocessed.items()}
+        history = {feed: self._documents(source, feed, True).where(is_history) for feed in self.feeds}
         rows = landed_transactions(history, self.grammar)
         tables["processed_txns"] = rows.select(*CANONICAL_COLUMNS, F.col("arrived_at").alias("loaded_at"))
-        with QueryGroup(self.spark, every, small_file_settings(self.spark)) as group:
+        with self._group(source, every) as group:
             self.check_feeds()
             for name, rows in tables.items():
                 writer = rows.writeStream.format("parquet").option("path", table_path(tables_dir, name))
-                group.start(name, writer, LandingRoot(str(tables_dir)).checkpoint(name))
+                group.start(name, writer, progress.checkpoint(name))
             group.wait()
 
     def read(self) -> DataFrame:
@@ -139,31 +150,54 @@ class IngestJob:
     def dry_run(self) -> DataFrame:
         """The canonical rows of all files that the raw folders have now. Nothing is written or marked as taken."""
         present = [feed for feed, status in self.check_feeds().items() if status == "read"]
-        return self._parse(present, stream=False)
+        return self._parse(self.source, present, stream=False)
+
+    @cached_property
+    def _stream_source(self) -> FileSource:
+        return self._source_for(self.folders, "arrivals", [PARQUET_SINK, PREVIEW_SINK])
+
+    def _source_for(self, progress: LandingRoot, name: str, sinks: Sequence[str]) -> FileSource:
+        checkpoints = map(progress.checkpoint, sinks)
+        return self.source.for_streams(self.spark, self.folders.path, progress.checkpoint(name), checkpoints)
+
+    def _arrivals(self, source: FileSource) -> dict[str, Arrivals]:
+        return {feed: found for feed in self.feeds if (found := source.arrivals(self.spark, self.folders.raw(feed)))}
+
+    def _group(self, source: FileSource, every: str | None) -> QueryGroup:
+        arrivals = self._arrivals(source).values()
+
+        def search() -> None:
+            in_this_job = inheritable_thread_target(self.spark)
+            with ThreadPoolExecutor() as pool:
+                for running in [pool.submit(in_this_job(of_feed.search)) for of_feed in arrivals]:
+                    running.result()
+
+        return QueryGroup(self.spark, every, source.settings(self.spark), search if arrivals else None)
 
-    def _parse(self, feeds: Sequence[str], stream: bool) -> DataFrame:
-        documents = {feed: self._documents(feed, stream) for feed in FEEDS if feed in feeds}
+    def _parse(self, source: FileSource, feeds: Sequence[str], stream: bool) -> DataFrame:
+        documents = {feed: self._documents(source, feed, stream) for feed in FEEDS if feed in feeds}
         return landed_transactions(documents, self.grammar).select(*CANONICAL_COLUMNS)
 
-    def _documents(self, feed: str, stream: bool) -> DataFrame:
+    def _documents(self, source: FileSource, feed: str, stream: bool) -> DataFrame:
         """A feed's files, and in place of large ones pieces that give the same rows."""
         folder = self.folders.raw(feed)
         if feed == TEXT_FEED:
             marker = self.grammar.markers[0].usual_spelling
-            pieces = _with_records(self.source.shared_pieces(self.spark, folder, marker, stream=stream), self.grammar)
-            return self._files(feed, stream, but_shared=True).union(pieces)
+            pieces = _with_records(source.shared_pieces(self.spark, folder, marker, stream=stream), self.grammar)
+            return self._files(source, feed, stream, but_shared=True).union(pieces)
         if not self.json_lines:
-            return self._files(feed, stream)
-        lines = self._files(feed, stream, but_shared=True).withColumn("content", F.explode(F.split("content", "\n")))
-        return lines.union(self.source.shared_pieces(self.spark, folder, "\n", stream=stream))
+            return self._files(source, feed, stream)
+        small = self._files(source, feed, stream, but_shared=True)
+        lines = small.withColumn("content", F.explode(F.split("content", "\n")))
+        return lines.union(source.shared_pieces(self.spark, folder, "\n", stream=stream))
 
-    def _numbered(self, feed: str) -> DataFrame:
+    def _numbered(self, source: FileSource, feed: str) -> DataFrame:
         """The stream of a feed's files with a ``file_id``, and in place of logs too large to hold their parts."""
         file_id = F.xxhash64("file_name")
         if feed != TEXT_FEED:
-            return self._files(feed, True).withColumn("file_id", file_id)
+            return self._files(source, feed, True).withColumn("file_id", file_id)
         folder, marker = self.folders.raw(feed), self.grammar.markers[0].usual_spelling
-        source = replace(self.source, shared_bytes=self.source.held_bytes)
+        source = replace(source, shared_bytes=source.held_bytes)
         whole = source.whole_files(self.spark, folder, stream=True, is_json=False, but_shared=True)
         part_bytes = min(self.source.shared_bytes, self.source.held_bytes)
         parts = _with_records(source.shared_parts(self.spark, folder, marker, part_bytes, stream=True), self.grammar)
@@ -171,9 +205,9 @@ class IngestJob:
         part_id = F.shiftright(file_id, 1) + F.col("position")
         return stack([whole, parts]).withColumn("file_id", F.coalesce(part_id, file_id))
 
-    def _files(self, feed: str, stream: bool, but_shared: bool = False) -> DataFrame:
+    def _files(self, source: FileSource, feed: str, stream: bool, but_shared: bool = False) -> DataFrame:
         options = {"stream": stream, "is_json": feed == JSON_FEED, "but_shared": but_shared}
-        return self.source.whole_files(self.spark, self.folders.raw(feed), **options)
+        return source.whole_files(self.spark, self.folders.raw(feed), **options)
 
 
 def _with_records(pieces: DataFrame, grammar: LogGrammar) -> DataFrame:

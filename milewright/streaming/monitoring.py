@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from milewright.functions.values import in_utc, is_unreadable
 from milewright.plans.parsing.feeds import stack
 from milewright.schema import CANONICAL_SCHEMA
+from milewright.sources.arrivals import Arrivals
 from milewright.sources.outputs import AppendTable
 from milewright.streaming.commit_log import CommitLog, Source
 
@@ -22,12 +24,14 @@ class BatchMetrics:
     """A table with one row per batch and feed: source offsets, files, rows, unreadable rows and duration.
 
     The figures come from what each batch has committed, so those that a crash kept from being stored are stored
-    after the restart. ``sources`` gives each feed's source in the stream.
+    after the restart. ``sources`` gives each feed's source in the stream, and ``arrivals`` what that follows, if any.
     """
 
-    def __init__(self, log: CommitLog, path: str, sources: Mapping[str, Source]):
+    def __init__(
+        self, log: CommitLog, path: str, sources: Mapping[str, Source], arrivals: Mapping[str, Arrivals] | None = None
+    ):
         self.table = AppendTable(log.spark, path, _METRICS_SCHEMA)
-        self._log, self._sources = log, sources
+        self._log, self._sources, self._arrivals = log, sources, arrivals or {}
         self._next_batch_id = self.table.next_batch_id()
 
     def record(self) -> None:
@@ -50,7 +54,10 @@ class BatchMetrics:
         counted, rows = [written.select("source_type", is_unreadable().alias("unreadable"))], []
         for feed, source in self._sources.items():
             start, end = starts[source.scan], batch.offsets[source.scan]
-            counted.append(log.files_taken(source, start, end).select(F.lit(feed).alias("file_of")))
+            files = log.files_taken(source, start, end)
+            if feed in self._arrivals:
+                files = self._arrivals[feed].files_in([unquote(row.path) for row in files.collect()])
+            counted.append(files.select(F.lit(feed).alias("file_of")))
             figures = {
                 "batch_no": batch_id,
                 "source_type": feed,

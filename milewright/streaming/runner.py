@@ -1,12 +1,14 @@
 """Start streaming queries that belong together, watch them, and stop them together."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from types import TracebackType
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milewright.session import default_settings
@@ -20,10 +22,19 @@ class QueryGroup:
     """A context in which queries run. Leaving it, normally or by any query's failure, stops all of them.
 
     ``every`` is the time between batches, such as ``"1 minute"``. With None the queries take what is there and end.
-    ``settings`` hold within the context, except for those that the deployment has chosen itself.
+    ``settings`` hold within the context, except for those that the deployment has chosen itself. ``prepare`` gets
+    the queries' input ready: it is called before the first one starts, and by ``wait`` shortly before each batch.
     """
 
-    def __init__(self, spark: SparkSession, every: str | None, settings: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        every: str | None,
+        settings: Mapping[str, str] | None = None,
+        prepare: Callable[[], None] | None = None,
+    ):
+        self._prepare, self._prepare_due = prepare, 0.0 if prepare else math.inf
+        self._interval = max(_POLL_SECONDS, _seconds(spark, every)) if prepare and every else None
         self._settings = default_settings(spark, settings or {})
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._queries: dict[str, StreamingQuery] = {}
@@ -40,6 +51,8 @@ class QueryGroup:
 
     def start(self, name: str, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query that resumes from the progress kept in ``checkpoint``."""
+        if not self._queries:
+            self._prepare_if_due()
         self._queries[name] = writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
         self._cleanup.callback(self._queries[name].stop)
         logger.info("Started %s with its progress in %s", name, checkpoint)
@@ -64,8 +77,18 @@ class QueryGroup:
                     raise failure
             if not running:
                 return
+            self._prepare_if_due()
             running[0].awaitTermination(_POLL_SECONDS)
 
+    def _prepare_if_due(self) -> None:
+        if (began := time.time()) < self._prepare_due:
+            return
+        self._prepare()
+        now = time.time()
+        # Spark starts its batches when the clock shows a multiple of the interval.
+        lead = 2 * (now - began + _POLL_SECONDS)
+        self._prepare_due = now + -(now + lead) % self._interval if self._interval else math.inf
+
     def _log_status(self) -> None:
         for name, query in self._queries.items():
             status, progress = query.status, query.lastProgress
@@ -80,6 +103,11 @@ class QueryGroup:
             )
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    end = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(end)).first()[0] / 1000
+
+
 def _monitor(step: Callable[[], None]) -> None:
     try:
         step()
