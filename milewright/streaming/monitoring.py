@@ -18,6 +18,7 @@ _METRICS_SCHEMA = """
     batch_no int, source_type string, started_at timestamp_ntz, start_offset bigint, end_offset bigint,
     file_count bigint, row_count bigint, unreadable_rows bigint, duration_ms bigint
 """
+_IDS_PER_TASK = 2**33
 
 
 class BatchMetrics:
@@ -78,7 +79,7 @@ class ConsolePreview:
     """A sink that prints the first rows of every batch in full, and counts the rows that it received and showed.
 
     Spark's console sink brings the whole batch into the application's memory to print a few rows; this one fetches
-    only what it prints.
+    only what it prints, in the same pass that counts the rows.
     """
 
     max_rows: int = 5
@@ -87,7 +88,9 @@ class ConsolePreview:
 
     def show(self, batch: DataFrame, batch_id: int) -> None:
         """Print one batch."""
-        size, rows = batch.count(), batch.take(self.max_rows)
+        place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        leading = batch.select(F.when(place_in_task < self.max_rows, F.struct("*")).alias("row"))
+        size, rows = leading.agg(F.count("*"), F.slice(F.collect_list("row"), 1, self.max_rows)).first()
         lines = [" | ".join("NULL" if value is None else str(value) for value in row) for row in (batch.columns, *rows)]
         print(f"Batch {batch_id}: {len(rows)} of {size} rows", *lines, sep="\n", flush=True)
         self.rows_received += size

@@ -283,3 +283,10 @@ def test_a_log_too_large_to_hold_is_published_with_all_its_records_in_order(spar
     assert [member for name, member in rows if name == "only markers.txt"] == [None]
     ids, names = zip(*tuples_of(feeds["text"], "file_id", "file_name"))
     assert len(set(ids)) == len(ids) and names.count("held.txt") == 1 and 1 < names.count("huge.txt") < 100
+
+
+def test_the_preview_reads_a_batch_once(spark):
+    read, preview = spark.sparkContext.accumulator(0), ConsolePreview()
+    rows = spark.sparkContext.parallelize(range(12), 4).map(lambda n: read.add(1) or (n,))
+    preview.show(rows.toDF("n int"), 0)
+    assert (read.value, preview.rows_received, preview.rows_shown) == (12, 12, 5)
