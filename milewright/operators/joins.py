@@ -91,6 +91,18 @@ def narrowing(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], D
     return narrow
 
 
+def has_heavy_key(rows: DataFrame, keys: Sequence[Column | str], tasks: int) -> Column:
+    """True where the key alone has over half of the rows that each of ``tasks`` would get on average; never null.
+
+    A sample names these keys, at most about two per task. It can err either way, so this only chooses between plans
+    that give the same result. The rows are counted first, so pass a stored table.
+    """
+    key_hash, samples = F.xxhash64(*keys), _SAMPLES_PER_TASK * tasks
+    sampled = _rows_per_key(rows.sample(samples / max(samples, rows.count()), seed=0), key_hash, "sampled")
+    heavy = sampled.where(F.col("sampled") * 2 > _SAMPLES_PER_TASK)
+    return key_hash.isin([key["_hash"] for key in heavy.collect()])
+
+
 def _plain_bytes(table: DataFrame) -> int:
     """A table's size as JSON text, which follows its size in memory however well its files are compressed."""
     return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

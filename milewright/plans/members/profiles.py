@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from milewright.functions import extras
 from milewright.functions.values import clean_channel, clean_route, has_member, month_of, present, total
 from milewright.operators.aggregates import exact_percentiles, most_frequent
+from milewright.operators.joins import has_heavy_key
 from milewright.operators.ordered import OrderedScan
 from milewright.plans.curation.current import current_transactions, latest_versions, read_current, read_stored
 from milewright.plans.curation.enrichment import with_extras
+from milewright.session import shuffle_partitions
 from milewright.sources.scratch import materialize
 
 SCORING_DAY = date(2025, 1, 1)
@@ -18,25 +20,24 @@ SCORING_DAY = date(2025, 1, 1)
 # The order of a member's transactions.
 TRAVEL_ORDER = ("transaction_date", "loaded_at", "transaction_ref")
 
+_ASPECTS = ["channel", "departure", "arrival", "cabin"]
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 
 
 def preferences(stored: DataFrame) -> DataFrame:
-    """Each member's most frequent value for the aspects channel, departure, arrival and cabin."""
+    """Each member's most frequent value for the aspects channel, departure, arrival and cabin.
+
+    Most members have few rows in any one task, so counting ahead of a shuffle merges little. Their transactions are
+    brought together first, as one row each. Only members too heavy for one task are counted where their rows lie.
+    """
     columns = ["customer_id", "channel", "departure", "arrival", "additional_data"]
     current = with_extras(current_transactions(stored, columns).where(has_member()), extras.cabin)
-    aspects = F.map_from_arrays(
-        F.lit(["channel", "departure", "arrival", "cabin"]), F.array(clean_channel(), *clean_route(), "cabin")
-    )
-    known = current.select("customer_id", F.explode(aspects).alias("aspect", "value")).where(present("value"))
-    return most_frequent(known.groupBy(*known.columns).count(), ["customer_id", "aspect"], "value").select(
-        "customer_id",
-        "aspect",
-        F.col("top_value").alias("favourite"),
-        F.col("top_count").alias("favourite_count"),
-        F.col("row_count").alias("known_count"),
-        "distinct_values",
-    )
+    choices = materialize(current.select("customer_id", clean_channel(), *clean_route(), "cabin"))
+    # After the shuffle, each row becomes one per aspect.
+    tasks = len(_ASPECTS) * shuffle_partitions(stored.sparkSession)
+    is_heavy = has_heavy_key(choices, ["customer_id"], tasks)
+    by_member = choices.where(~is_heavy).repartition(tasks, "customer_id")
+    return _favourites(by_member).unionByName(_favourites(choices.where(is_heavy)))
 
 
 def rfm_scores(stored: DataFrame, scoring_day: date) -> DataFrame:
@@ -116,3 +117,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count how members stay with or change their channel from one transaction to the next."""
     return channel_moves(read_current(spark, tables_dir))
+
+
+def _favourites(choices: DataFrame) -> DataFrame:
+    aspects = F.map_from_arrays(F.lit(_ASPECTS), F.array(*_ASPECTS))
+    known = choices.select("customer_id", F.explode(aspects).alias("aspect", "value")).where(present("value"))
+    return most_frequent(known.groupBy(*known.columns).count(), ["customer_id", "aspect"], "value").select(
+        "customer_id",
+        "aspect",
+        F.col("top_value").alias("favourite"),
+        F.col("top_count").alias("favourite_count"),
+        F.col("row_count").alias("known_count"),
+        "distinct_values",
+    )

@@ -134,6 +134,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_sizes(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Compute a result and tell the rows, or another metric, of each shuffle in its plan, from the last one back."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    nodes, sizes = [frame._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop(0)
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply(metric).value())
+    return sizes
+
+
 def run_sql(statement: str, tables_dir: str) -> list[dict]:
     """Run DuckDB SQL over the input tables that a folder has."""
     with duckdb.connect() as connection:

@@ -14,7 +14,7 @@ from milewright.operators.aggregates import exact_percentiles, first_row, last_r
 from milewright.operators.bloom import build_filter, probe_filter
 from milewright.operators.cooccurrence import count_together
 from milewright.operators.graphs import connected_components, hop_counts, page_rank
-from milewright.operators.joins import lookup_join, narrow_to, pair_join
+from milewright.operators.joins import has_heavy_key, lookup_join, narrow_to, pair_join
 from milewright.operators.meetings import repeated_meetings
 from milewright.operators.ordered import OrderedScan, as_of_join
 from milewright.plans.programme import airport_hub_rank
@@ -56,6 +56,14 @@ def test_first_and_last_rows_stay_whole_and_rank_null_lowest(spark):
     assert tuples_of(last_row(rows, ["key"], ["time"])) == [("k", 2, None)]
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_only_a_key_that_would_crowd_a_task_is_heavy(spark, hot):
+    rows = hot_range(spark, 30_000).replace(0, hot, "key")
+    is_heavy = has_heavy_key(rows, ["key"], 8)
+    assert tuples_of(rows.where(is_heavy).groupBy("key").count()) == [(hot, 10_000)]
+    assert rows.where(~is_heavy).count() == 20_000
+
+
 def test_percentiles_are_exact_across_blocks(spark):
     draw = random.Random(1)
     keys = [key for key, _, _ in skewed_rows(500)]

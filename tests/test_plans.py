@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milewright.jobs import JOBS
 from milewright.plans.parsing.feeds import evenly_parsed, landed_transactions, read_feeds
 from tests.odd_rows import odd_tables
-from tests.support import leg, plan_of, tuples_of, write_tables
+from tests.support import leg, plan_of, shuffle_sizes, tuples_of, write_tables
 
 PYTHON_ON_EXECUTORS = re.compile("EvalPython|InArrow|InPandas")
 
@@ -70,6 +70,16 @@ def test_a_statement_takes_one_scan_and_no_join(spark, many_files_dir):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_preferences_are_counted_after_one_shuffle_of_a_row_per_transaction(run):
+    rows = [leg(day, f"A{day}-B{day}", member, channel="web") for member in "abcde" for day in range(4)]
+    assert shuffle_sizes(run(JOBS["member_preferences"], processed_txns=rows)) == [len(rows)]
+
+
+def test_preferences_of_a_pooled_account_are_counted_before_they_are_shuffled(run):
+    rows = [leg(day, member="pool") for day in range(500)] + [leg(0), leg(1)]
+    assert sum(shuffle_sizes(run(JOBS["member_preferences"], processed_txns=rows))) < 50
+
+
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
 

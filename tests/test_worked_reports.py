@@ -85,6 +85,22 @@ def test_a_tied_favourite_is_the_least_value(run):
     assert tuples_of(preferences.where("aspect in ('channel', 'cabin')")) == [("a", "channel", "app", 2, 5, 3)]
 
 
+def test_preferences_count_current_and_unreferenced_rows_of_light_and_heavy_members(run):
+    pooled = [leg(day, "ams-BOS", "pool") for day in range(30)]
+    tied = [leg(0, **bag(booking_class=cabin)) for cabin in "YJY"]
+    withdrawn = [leg(1, loaded_at=EARLIER), leg(1) | {"customer_id": None}]
+    unreferenced = [{"customer_id": "a", "channel": " "}] * 2
+    rows = [*pooled, *tied, *withdrawn, *unreferenced, leg(0, member=""), {"customer_id": "b"}, {}]
+    assert tuples_of(run(members.member_preferences, processed_txns=rows)) == [
+        ("a", "arrival", "LIS", 1, 1, 1),
+        ("a", "cabin", "Y", 1, 1, 1),
+        ("a", "channel", "", 2, 2, 1),
+        ("a", "departure", "OSL", 1, 1, 1),
+        ("pool", "arrival", "BOS", 30, 30, 1),
+        ("pool", "departure", "AMS", 30, 30, 1),
+    ]
+
+
 def test_scores_count_the_members_who_are_strictly_worse(run):
     rows = [leg(730, points=5), leg(0, points=5), leg(729, member="b", points=10), leg(729, member="c", points=None)]
     assert tuples_of(run(members.member_rfm_scores, processed_txns=[*rows, leg(731, member="d")])) == [
