channel_points_rollup: count members without a copy per depth

Symptom: channel_points_rollup shuffled 168 MB for a 32 MB table of a million rows.
Evidence: The distinct count inside the roll-up copied each member's sums to all four depths and shuffled them with the member number: 1.2 million rows and 37 MB for a result of 1,263 rows.
Fix: Shuffle the sums once by member and mark the member's first row in each group, so the roll-up only adds. A pooled account brings at most one row per month, channel and feed to that step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 351 s, shuffle 1.76 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1039 -> 987 s, shuffle 10.69 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 196 -> 314 s, shuffle 1.64 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.53 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,8 @@
 """What the programme gives out, by channel, promotion, fare and tier. Every transaction is counted once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions import extras
@@ -14,7 +16,8 @@ from milewright.sources.scratch import materialize
 def points_rollup(stored: DataFrame) -> DataFrame:
     """Transactions, members and points by month, channel and feed; ``depth`` counts the columns that a row groups by.
 
-    Rows are summed per member first, so it is those sums that the roll-up copies to its four depths.
+    Rows are summed per member first, which leaves even a pooled account one row per month, channel and feed. A member
+    then counts on their first row in each group, so the roll-up only adds and shuffles no member numbers.
     """
     columns = ["customer_id", "transaction_date", "earned_points", "channel", "source_type"]
     levels = ("txn_month", "channel", "source_type")
@@ -23,10 +26,14 @@ def points_rollup(stored: DataFrame) -> DataFrame:
         .groupBy(month_of("transaction_date").alias("txn_month"), clean_channel(), "source_type", "customer_id")
         .agg(F.count("*").alias("transactions"), total("earned_points").alias("points"))
     )
-    rolled = per_member.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+    firsts = {f"first_at_{n}": _is_members_first(levels[:n], levels[n:]) for n in range(len(levels) + 1)}
+    marked = per_member.withColumns(firsts)
+    members_by_depth = [F.count(F.when(F.col(name), null_if_empty(F.col("customer_id")))) for name in firsts]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    rolled = marked.rollup(*levels).agg(
+        depth.alias("depth"),
         F.sum("transactions").alias("transactions"),
-        F.count_distinct(null_if_empty(F.col("customer_id"))).alias("members"),
+        F.array(*members_by_depth)[depth].alias("members"),
         F.sum("points").alias("points"),
     )
     return rolled.select("depth", *levels, "transactions", "members", "points")
@@ -137,3 +144,13 @@ def perk_uptake_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the moves between tiers and how long members held the old one, to tune the qualification rules."""
     return tier_moves(member_tier_history(spark, tables_dir))
+
+
+def _is_members_first(group: Sequence[str], finer: Sequence[str]) -> Column:
+    """True on a member's first row in a ``group``, within which their rows all differ in the ``finer`` columns.
+
+    Ordering by ``finer`` lets the windows of all depths share one shuffle and one sort.
+    """
+    if not finer:
+        return F.lit(True)
+    return F.row_number().over(Window.partitionBy("customer_id", *group).orderBy(*finer)) == 1

@@ -80,6 +80,12 @@ def test_preferences_of_a_pooled_account_are_counted_before_they_are_shuffled(ru
     assert sum(shuffle_sizes(run(JOBS["member_preferences"], processed_txns=rows))) < 50
 
 
+def test_the_rollup_shuffles_a_member_neither_per_depth_nor_per_transaction(run):
+    rows = [leg(day, member=f"m{n}") for n in range(50) for day in range(3)]
+    subtotals, by_member, *_ = shuffle_sizes(run(JOBS["channel_points_rollup"], processed_txns=rows))
+    assert subtotals < by_member == 50
+
+
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
 

@@ -151,6 +151,24 @@ def test_depth_tells_a_subtotal_from_a_null_group(run):
     ]
 
 
+def test_a_member_counts_once_in_every_subtotal_and_null_group(run):
+    january = [leg(0), leg(0), leg(1, source_type="json"), leg(2, channel="web"), leg(0, member="")]
+    undated = [{"customer_id": "a"}, {"customer_id": "a"}, {"customer_id": "b", "source_type": None}, {}]
+    assert tuples_of(run(programme.channel_points_rollup, processed_txns=january + undated)) == [
+        (0, None, None, None, 8, 2, 4),
+        (1, None, None, None, 4, 2, 0),
+        (1, FIRST_DAY, None, None, 4, 1, 4),
+        (2, None, None, None, 4, 2, 0),
+        (2, FIRST_DAY, None, None, 3, 1, 3),
+        (2, FIRST_DAY, "web", None, 1, 1, 1),
+        (3, None, None, None, 1, 1, 0),
+        (3, None, None, "text", 3, 1, 0),
+        (3, FIRST_DAY, None, "json", 1, 1, 1),
+        (3, FIRST_DAY, None, "text", 2, 1, 2),
+        (3, FIRST_DAY, "web", "text", 1, 1, 1),
+    ]
+
+
 def test_a_route_is_compared_with_the_month_before_even_if_it_was_not_among_the_ten(run):
     january = [leg(0, f"OSL-{letter}") for letter in "ABCDEFGHIJK"] + [leg(0, "AMS-ams")]
     top = run(programme.top_routes_by_month, processed_txns=[*january, leg(31, "osl-K"), leg(90, "OSL-K")])
