channel_points_rollup: shuffle only the first key of each bag

Symptom: channel_points_rollup still shuffled 142 MB for a 32 MB table of a million rows.
Evidence: Deduplication wrote 109 MB of that. Every row carried its whole attribute bag, which the report uses only to decide which feed wins when versions tie on all earlier columns.
Fix: When the feed is wanted and the bag is not, cut each bag after its first key, which picks the same feed. A two-column pass first makes sure that no first key occurs in two feeds; if one does, the bags stay whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 351 s, shuffle 1.76 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1039 -> 987 s, shuffle 10.69 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.33 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 196 -> 314 s, shuffle 1.64 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.53 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -63,6 +63,8 @@ def current_transactions(stored: DataFrame, columns: Sequence[str] = STORED_COLU
     """Each reference's current row and every row without a reference, with the number of ``versions`` behind it."""
     if "versions" in stored.columns:
         return stored.select(*columns, "versions")
+    if "source_type" in columns and "additional_data" not in columns:
+        stored = _with_short_bags(stored)
     unreferenced = stored.where(F.col("transaction_ref").isNull()).select(*columns, F.lit(1).alias("versions"))
     return unreferenced.unionByName(latest_versions(stored, columns, F.count("*").alias("versions")))
 
@@ -74,3 +76,17 @@ def dedup_transactions(spark: SparkSession, tables_dir: str, folder: str | None
     """
     current = current_transactions(read_stored(spark, tables_dir))
     return ReplacedTable(spark, f"{output_folder(spark, folder, 'dedup_transactions')}/current").replace(current)
+
+
+def _with_short_bags(stored: DataFrame) -> DataFrame:
+    """Keep only as much of the attribute bags as decides which feed wins a tie between versions.
+
+    Bags with different first keys rank by those keys, and the feeds write keys of their own. So every bag is cut after
+    its first colon, unless the table does have a first key in two feeds.
+    """
+    bag = F.col("additional_data")
+    has_key, first_key = bag.contains(":"), F.concat(F.substring_index(bag, ":", 1), F.lit(":"))
+    feeds = stored.where(has_key).select(first_key.alias("first_key"), "source_type").distinct()
+    if not feeds.groupBy("first_key").count().where(F.col("count") > 1).isEmpty():
+        return stored
+    return stored.withColumn("additional_data", F.when(has_key, first_key).otherwise(bag))

@@ -86,6 +86,12 @@ def test_the_rollup_shuffles_a_member_neither_per_depth_nor_per_transaction(run)
     assert subtotals < by_member == 50
 
 
+def test_the_rollup_leaves_the_values_of_the_bags_out_of_its_shuffles(run):
+    note = "x" * 100_000
+    rows = [leg(0, additional_data=f'{{"booking_notes": "{note}"}}'), leg(1), leg(2, source_type="json")]
+    assert sum(shuffle_sizes(run(JOBS["channel_points_rollup"], processed_txns=rows), "dataSize")) < len(note)
+
+
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
 

@@ -3,6 +3,9 @@
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
+
+import pytest
 
 from milewright.plans import curation, members, programme
 from tests.support import FIRST_DAY, leg, tuples_of
@@ -169,6 +172,28 @@ def test_a_member_counts_once_in_every_subtotal_and_null_group(run):
     ]
 
 
+# The broken bags are made up for the test.
+@pytest.mark.parametrize(
+    ("text_bags", "json_bags"),
+    [
+        (['{"b": "1"}', '{"b": "3"}', "a:z", "{}", "", None], ['{"a":9}', '{"c":0}', "a1:", "a", '{"b"', "{}", None]),
+        (['{"b": "1"}', '{"b": "3"}'], ['{"b": "2"}', '{"b": "3"}']),
+    ],
+    ids=["own_keys", "shared_key"],
+)
+def test_tied_versions_count_for_the_feed_with_the_greater_bag(run, text_bags, json_bags):
+    ties = list(product(text_bags, json_bags))
+    rows = [
+        leg(0, flight=f"ZZ{n}", channel=f"{n:02}", source_type=feed, additional_data=text)
+        for n, tie in enumerate(ties)
+        for feed, text in zip(["text", "json"], tie)
+    ]
+    feeds = run(programme.channel_points_rollup, processed_txns=rows).where("depth = 3")
+    assert [feed for _, feed in tuples_of(feeds, "channel", "source_type")] == [
+        "json" if nested is not None and (flat is None or nested > flat) else "text" for flat, nested in ties
+    ]
+
+
 def test_a_route_is_compared_with_the_month_before_even_if_it_was_not_among_the_ten(run):
     january = [leg(0, f"OSL-{letter}") for letter in "ABCDEFGHIJK"] + [leg(0, "AMS-ams")]
     top = run(programme.top_routes_by_month, processed_txns=[*january, leg(31, "osl-K"), leg(90, "OSL-K")])
