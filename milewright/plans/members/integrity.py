@@ -1,20 +1,23 @@
 """Signs of misuse: repeated claims for one flight, accounts that share references, and people who share an account."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milewright.functions.values import clean_route, has_member, present, total
 from milewright.operators.aggregates import first_row
 from milewright.operators.graphs import connected_components
-from milewright.operators.joins import lookup_join
+from milewright.operators.joins import has_heavy_key, lookup_join
 from milewright.plans.curation.current import current_transactions, latest_versions, read_current, read_stored
+from milewright.session import shuffle_partitions
 from milewright.sources.scratch import materialize
 
 
 def repeated_claims(stored: DataFrame) -> DataFrame:
     """One row per member, flight and day with several references; all but the first loaded count as excess."""
     leg, claim_order = ["customer_id", "flight_no", "transaction_date"], ["loaded_at", "transaction_ref"]
-    current = latest_versions(stored, [*leg, *claim_order, "earned_points"])
+    current = _possible_repeats(stored, [*leg, *claim_order, "earned_points"])
     claims = current.where(has_member() & present(*leg)).withColumn("flight_no", F.upper("flight_no"))
     legs = first_row(
         claims, leg, claim_order, F.count("*").alias("claims"), total("earned_points").alias("total_points")
@@ -97,3 +100,30 @@ def linked_member_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_account_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find accounts that several people seem to earn on, because one person cannot have flown a day's legs."""
     return account_sharing(read_current(spark, tables_dir))
+
+
+def _possible_repeats(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The latest versions of at least those references that share their leg with another, which few do.
+
+    They are found by shuffling only the reference and a hash of the leg of every version. Outdated versions and equal
+    hashes can only keep more rows, and a leg too heavy for one task is kept as a whole.
+    """
+    if "versions" in stored.columns:
+        # Saved current rows have no shuffle by reference that the suspects could go along with.
+        return latest_versions(stored, columns)
+    leg = ["customer_id", F.upper("flight_no"), "transaction_date"]
+    tasks = shuffle_partitions(stored.sparkSession)
+    is_heavy = has_heavy_key(stored, leg, tasks)
+    reference, on_leg = F.col("transaction_ref"), Window.partitionBy("leg_hash").orderBy("transaction_ref")
+    suspects = (
+        stored.where(has_member() & present("flight_no", "transaction_date", "transaction_ref") & ~is_heavy)
+        .select(F.xxhash64(*leg).alias("leg_hash"), reference)
+        .repartition(tasks, "leg_hash")
+        .withColumns({"before": F.lag(reference).over(on_leg), "after": F.lead(reference).over(on_leg)})
+        .where((reference != F.col("before")) | (reference != F.col("after")))
+        .select(reference)
+    )
+    # A join would shuffle all rows again. Instead each suspect adds a version of nulls, which never wins.
+    marked = stored.unionByName(suspects, allowMissingColumns=True)
+    current = latest_versions(marked, columns, F.bool_or(F.col("loaded_at").isNull()).alias("is_suspect"))
+    return current.where(F.col("is_suspect") | is_heavy).drop("is_suspect")

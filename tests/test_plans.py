@@ -92,6 +92,22 @@ def test_the_rollup_leaves_the_values_of_the_bags_out_of_its_shuffles(run):
     assert sum(shuffle_sizes(run(JOBS["channel_points_rollup"], processed_txns=rows), "dataSize")) < len(note)
 
 
+def test_only_claims_that_share_a_leg_are_shuffled_by_leg_in_full(run):
+    rows = [leg(day) for day in range(100)] * 2 + [leg(0, transaction_ref="again")]
+    assert shuffle_sizes(run(JOBS["double_credit_claims"], processed_txns=rows))[0] <= 2
+
+
+@pytest.mark.parametrize("references", [1, 500])
+def test_a_heavy_leg_stays_out_of_the_search_for_shared_legs(run, references):
+    rows = [leg(0, transaction_ref=str(n % references)) for n in range(500)] + [leg(1), leg(2)]
+    assert shuffle_sizes(run(JOBS["double_credit_claims"], processed_txns=rows))[-1] == 2
+
+
+def test_saved_current_rows_are_searched_for_claims_in_one_shuffle(run, tmp_path):
+    run(JOBS["dedup_transactions"], processed_txns=[leg(0), leg(1)]).write.parquet(f"{tmp_path}/current_txns.parquet")
+    assert shuffle_sizes(run(JOBS["double_credit_claims"])) == [2]
+
+
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
 

@@ -140,6 +140,20 @@ def test_the_first_loaded_claim_is_the_rightful_one_and_a_replay_is_no_claim(run
     assert tuples_of(run(members.double_credit_claims, processed_txns=claims)) == [("a", "ZZ1", on(0), 2, "B", 12, 7)]
 
 
+def test_claims_count_on_the_leg_of_their_current_version_whether_it_is_light_or_heavy(run):
+    heavy = [leg(9, transaction_ref=f"H{n:03}") for n in range(150)]
+    moved_in = [leg(0, transaction_ref="A", loaded_at=EARLIER), leg(1, flight="zz1", transaction_ref="A", points=None)]
+    moved_out = [leg(2), leg(2, transaction_ref="B", loaded_at=EARLIER), {"transaction_ref": "B"}]
+    never_loaded = [leg(3), leg(3, transaction_ref="z", points=5, loaded_at=None)]
+    no_claims = [leg(4), leg(4), leg(4, transaction_ref=None), leg(5, member=""), leg(5, "AMS-BOS", member="")]
+    rows = [*heavy, leg(0), leg(1), leg(1, "AMS-BOS"), *moved_in, *moved_out, *never_loaded, *no_claims, {}]
+    assert tuples_of(run(members.double_credit_claims, processed_txns=rows)) == [
+        ("a", "ZZ1", on(1), 3, "A", 2, 2),
+        ("a", "ZZ1", on(3), 2, "z", 6, 1),
+        ("a", "ZZ1", on(9), 150, "H000", 150, 149),
+    ]
+
+
 def test_depth_tells_a_subtotal_from_a_null_group(run):
     rows = [leg(0, points=1, channel=" Web"), leg(1, points=2, channel="web", source_type="json"), {"earned_points": 4}]
     assert tuples_of(run(programme.channel_points_rollup, processed_txns=rows)) == [
