@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milewright.jobs import JOBS
+from milewright.plans.curation.current import latest_versions
 from milewright.plans.parsing.feeds import evenly_parsed, landed_transactions, read_feeds
 from tests.odd_rows import odd_tables
 from tests.support import leg, plan_of, shuffle_sizes, tuples_of, write_tables
@@ -108,6 +109,13 @@ def test_saved_current_rows_are_searched_for_claims_in_one_shuffle(run, tmp_path
     assert shuffle_sizes(run(JOBS["double_credit_claims"])) == [2]
 
 
+def test_versions_are_sorted_by_a_short_hash_that_merges_no_references(spark):
+    stored = spark.range(300_000).select(F.md5(F.hex("id")).alias("transaction_ref"), F.col("id").alias("loaded_at"))
+    assert stored.select(F.hash("transaction_ref")).distinct().count() < 300_000
+    latest = latest_versions(stored, ["transaction_ref", "loaded_at"])
+    assert "xxhash64" not in plan_of(latest) and latest.count() == 300_000
+
+
 def test_sketches_of_heavy_hitters_are_merged_in_two_steps(spark, many_files_dir):
     assert plan_of(JOBS["approx_heavy_hitters"](spark, many_files_dir)).count("Exchange") == 2
 
